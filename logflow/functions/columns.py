@@ -40,14 +40,3 @@ def first_case(branches: Iterable[tuple[Column, object]], data_type: str) -> Col
     for condition, value in branches:
         chain = F.when(condition, value) if chain is None else chain.when(condition, value)
     return (F.lit(None) if chain is None else chain).cast(data_type)
-
-
-def count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many of the ``length`` elements of a sorted array are at most ``value``, by bisection."""
-    strides = literal([1 << bit for bit in reversed(range(length.bit_length()))], "array<int>")
-
-    def advance(count: Column, stride: Column) -> Column:
-        further = count + stride
-        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)

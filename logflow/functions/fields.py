@@ -46,12 +46,13 @@ def overlay(*layers: Column | str) -> Column:
     return F.concat(*(F.coalesce(layer, F.array()) for layer in layers))
 
 
-def last_per_name(pairs: Column | str, *, keep_empty: bool = True) -> Column:
-    """The last pair of each name, sorted by name. The list is never null.
+def last_per_name(pairs: str, *, keep_empty: bool = True) -> Column:
+    """The last pair of each name in a column, sorted by name. The list is never null.
 
     A name is left out if it or its last value is null, or, without ``keep_empty``, empty.
     """
-    numbered = F.transform(overlay(pairs), lambda p, i: F.struct(p["name"].alias("name"), i, p["value"].alias("value")))
+    names, values = F.col(pairs)["name"], F.col(pairs)["value"]
+    numbered = F.arrays_zip(names.alias("name"), F.sequence(F.lit(1), F.array_size(pairs)), values.alias("value"))
 
     def is_kept(text: Column) -> Column:
         return text.isNotNull() if keep_empty else text != ""
@@ -62,14 +63,29 @@ def last_per_name(pairs: Column | str, *, keep_empty: bool = True) -> Column:
             lambda p, i: is_kept(p["name"]) & is_kept(p["value"]) & ~p["name"].eqNullSafe(F.get(ordered, i + 1)["name"]),
         )
 
-    return F.transform(let(F.sort_array(numbered), winners), lambda p: pair(p["name"], p["value"]))
+    # Lambdas are interpreted, so lists with nothing to leave out, which most are, bypass them.
+    is_clean = (
+        ~F.array_contains(values, "")
+        & ~F.array_contains(names, "")
+        & (F.array_size(F.array_distinct(names)) == F.array_size(pairs))
+    )
+    cleaned = F.transform(let(F.sort_array(numbered), winners), lambda p: pair(p["name"], p["value"]))
+    return overlay(F.when(is_clean, F.sort_array(pairs)).otherwise(cleaned))
 
 
-def set_fields(pairs: Column | str = "pairs") -> Column:
+def set_fields(pairs: str = "pairs") -> Column:
     """All fields that are set, sorted by name. The list is never null."""
     return last_per_name(pairs, keep_empty=False)
 
 
+def each_pair(pairs: str) -> Column:
+    """A generator of one (name, value) row per pair of a computed column.
+
+    For a bare column, Spark would add a filter on its size, and compute the column again for that.
+    """
+    return F.inline(F.concat(pairs))
+
+
 def json_object(pairs: Column | str) -> Column:
     """Pairs with distinct names as a flat JSON object on one line."""
     return F.to_json(F.map_from_entries(pairs))

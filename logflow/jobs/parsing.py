@@ -94,6 +94,7 @@ class ParsedTable:
 def _with_outcome(messages: DataFrame, parser: Parser) -> DataFrame:
     return (
         parser.match(messages)
-        .withColumns({"tags": tag_set("own_tags", "rule_tags"), "fields": set_fields(overlay("pairs", "captures"))})
+        .withColumns({"tags": tag_set("own_tags", "rule_tags"), "fields": overlay("pairs", "captures")})
+        .withColumn("fields", set_fields("fields"))
         .drop("rule_tags", "captures")
     )

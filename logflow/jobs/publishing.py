@@ -12,7 +12,7 @@ from logflow.operators.bulk import BulkSettings, pack_requests
 from logflow.operators.feed import BACKLOG_SIZE, Feed, atom_document, backlog
 from logflow.operators.history import HistoryFormat, color_legend
 from logflow.operators.ordering import OrderedScan, position
-from logflow.operators.records import event_members
+from logflow.operators.records import to_events
 from logflow.sinks.files import output_folder, write_document, write_lines, write_table
 from logflow.sources.documents import DATE_MEMBER, parse_documents
 from logflow.storage.workspace import materialize
@@ -47,7 +47,7 @@ def write_events(messages: DataFrame, topic: str, output: str) -> JobResult:
     require(topic=topic)
     target = output_folder(messages.sparkSession, output) / "records"
     counts = Observation()
-    events = messages.select("msg_id", F.lit(topic).alias("topic"), event_members().alias("members"))
+    events = to_events(messages).select("msg_id", F.lit(topic).alias("topic"), "members")
     records = events.withColumn("value", json_object("members")).observe(counts, F.count("*").alias("events"))
     stored = write_table(records, target)
     return finished("events", stored, **counts.get)

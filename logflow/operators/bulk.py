@@ -53,16 +53,12 @@ def pack_requests(messages: DataFrame, settings: BulkSettings, earlier: DataFram
     number = F.col("number")
     if earlier is not None:
         number += F.coalesce(earlier.agg(F.max("last_number")).scalar(), F.lit(0))
-    parts = (
-        scan(messages, number=position(1))
-        .withColumn("document", select_pairs(add=DOCUMENT_MEMBERS))
-        .select(
-            number.alias("last_number"),
-            F.array("msg_id").alias("msg_ids"),
-            F.array_size("document").alias("members"),
-            F.col("recvd").alias("closed_at"),
-            F.concat(F.lit(ACTION_LINE), json_object("document")).alias("text"),
-        )
+    parts = select_pairs(scan(messages, number=position(1)), add=DOCUMENT_MEMBERS).select(
+        number.alias("last_number"),
+        F.array("msg_id").alias("msg_ids"),
+        F.array_size("selected").alias("members"),
+        F.col("recvd").alias("closed_at"),
+        F.concat(F.lit(ACTION_LINE), json_object("selected")).alias("text"),
     )
     if earlier is not None:
         unfinished = earlier.where(~F.col("is_full")).withColumn("text", F.rtrim("body", F.lit("\n")))

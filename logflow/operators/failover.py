@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from logflow.errors import require_positive
-from logflow.functions.columns import count_at_most, literal
-from logflow.operators.ordering import running_sum, scan
+from logflow.functions.columns import literal
+from logflow.operators.ordering import running_sum, scan, search_sorted
 
 # The most (change, partition) entries that a timeline built into the plan may come to.
 MAX_TIMELINE_ENTRIES = 200_000
@@ -59,8 +59,8 @@ def _down_by_search(records: DataFrame, changes: list[Row]) -> DataFrame:
             open_outages[change.affected] += change.step
         moments.append(moment)
         down_after.append([partition for partition, count in open_outages.items() if count])
-    passed = count_at_most(literal(moments, "array<timestamp_ntz>"), len(moments), F.col("recvd"))
-    return records.withColumn("_down", F.get(literal(down_after, "array<array<int>>"), passed))
+    searched = search_sorted(records, literal(moments, "array<timestamp_ntz>"), len(moments), F.col("recvd"), "_passed")
+    return searched.withColumn("_down", F.get(literal(down_after, "array<array<int>>"), "_passed")).drop("_passed")
 
 
 def _down_by_scan(records: DataFrame, changes: DataFrame, width: int) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from logflow.functions.columns import EXACT_JSON, count_at_most, let, literal, to_column
+from logflow.functions.columns import EXACT_JSON, literal, to_column
 
 ARRIVAL = ("recvd", "msg_id")
 
@@ -32,6 +32,9 @@ BLOCKS_PER_PARTITION = 4
 SAMPLES_PER_BLOCK = 16
 # Bounds all that is collected or built into the plan: the sample, the cuts and the block summaries.
 MAX_BLOCKS = 1 << 16
+# Keys are not cut into blocks smaller than this; one task sorts that many rows in no time.
+MIN_BLOCK_ROWS = 50_000
+MIN_BLOCK_ROWS_SETTING = "spark.logflow.minBlockRows"
 
 _BLOCK = "_block"
 
@@ -104,21 +107,24 @@ class OrderedScan:
         order: Sequence[str] = ARRIVAL,
         sample_from: DataFrame | None = None,
     ):
-        key = F.struct(*by) if by else F.lit(0)
         self._order = F.struct(*order)
-        place = F.struct(key.alias("key"), self._order.alias("at")).alias("place")
-        places = (rows if sample_from is None else sample_from).select(place)
-        self._cuts = _cuts_of_large_keys(places)
         self._window = Window.partitionBy(*by, _BLOCK).orderBy(*order)
+        key = F.struct(*by) if by else F.lit(0)
+        key_hash = F.xxhash64(key)
+        place = F.struct(key_hash.alias("hash"), key.alias("key"), self._order.alias("at"))
+        places = (rows if sample_from is None else sample_from).select(place.alias("place"))
+        self._cuts = _cuts_of_large_keys(places, _min_block_rows(rows) if by else 1)
 
         # Block n starts at the n-th cut. Block 0 stands for "this key is not cut".
-        block = F.lit(0)
-        if self._cuts:
-            cuts = literal(self._cuts, ArrayType(places.schema["place"].dataType))
-            block = count_at_most(cuts, len(self._cuts), place)
-            if by:
-                block = let(block, lambda n: F.when(F.get(cuts, n - 1)["key"] == key, n).otherwise(0))
-        self._rows = rows.withColumn(_BLOCK, block)
+        if not self._cuts:
+            self._rows = rows.withColumn(_BLOCK, F.lit(0))
+            return
+        self._may_be_cut = key_hash.isin([cut["hash"] for cut in self._cuts if cut["at"] is None])
+        place_type = places.schema["place"].dataType.toNullable()
+        cuts = literal(self._cuts, ArrayType(place_type))
+        searched = search_sorted(rows, cuts, len(self._cuts), F.when(self._may_be_cut, place.cast(place_type)), _BLOCK)
+        block = F.col(_BLOCK)
+        self._rows = searched.withColumn(_BLOCK, F.when(F.get(cuts, block - 1)["key"] == key, block).otherwise(0))
 
     @property
     def rows(self) -> DataFrame:
@@ -135,7 +141,7 @@ class OrderedScan:
     def _inherited_by_block(self, columns: dict[str, Running]) -> Column:
         """A constant array with, for each block, the chained summaries of its key's earlier blocks."""
         summaries = (
-            self._rows.where(F.col(_BLOCK) > 0)
+            self._rows.where(self._may_be_cut)
             .groupBy(_BLOCK)
             .agg(*(running.summary(self._order).alias(name) for name, running in columns.items()))
         )
@@ -153,21 +159,43 @@ class OrderedScan:
         return literal(inherited, ArrayType(StructType(summaries.schema.fields[1:])))
 
 
-def _cuts_of_large_keys(places: DataFrame) -> list[dict]:
-    """Sorted (key, at) points at which blocks start. A key's first has no ``at``, so it sorts first."""
+def _min_block_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
+
+
+def _cuts_of_large_keys(places: DataFrame, min_block_rows: int) -> list[dict]:
+    """The sorted places at which blocks start. A key's first has no ``at``, so it sorts before all its rows."""
     partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS) * SAMPLES_PER_BLOCK
-    sample = places.sample(min(1.0, sample_size / max(places.count(), 1)), seed=0)
+    total = places.count()
+    blocks = min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS, total // min_block_rows)
+    if blocks < 2:
+        return []
+    sample = places.sample(min(1.0, blocks * SAMPLES_PER_BLOCK / total), seed=0)
     evenly_spaced = F.filter(F.sort_array(F.collect_list("place")), lambda _, i: i % SAMPLES_PER_BLOCK == 0)
     points = json.loads(sample.agg(F.to_json(evenly_spaced, EXACT_JSON)).collect()[0][0])
 
     cuts = []
-    for key, (_, *inner_points) in groupby(points, operator.itemgetter("key")):
-        if inner_points:
-            cuts += [{"key": key, "at": None}, *inner_points]
+    for _, (first, *others) in groupby(points, operator.itemgetter("key")):
+        if others:
+            cuts += [{**first, "at": None}, *others]
     return cuts
 
 
+def search_sorted(rows: DataFrame, ascending: Column, length: int, value: Column, name: str) -> DataFrame:
+    """Add how many of the ``length`` elements of a sorted array are at most ``value``; 0 for null.
+
+    The bisection takes one projection per step. As a loop in a lambda it would be interpreted, which
+    makes comparing structs some twenty times slower.
+    """
+    count = F.col(name)
+    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
+    for bit in reversed(range(length.bit_length())):
+        further = count + (1 << bit)
+        is_passed = F.try_element_at(ascending, further) <= F.col("_sought")
+        rows = rows.withColumn(name, F.when(is_passed, further).otherwise(count))
+    return rows.drop("_sought")
+
+
 def scan(rows: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ARRIVAL, **columns: Running) -> DataFrame:
     """Add running columns per ``by`` key, or over the whole table without one."""
     return OrderedScan(rows, by, order).add(**columns).rows

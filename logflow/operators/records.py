@@ -97,25 +97,31 @@ def rendered_pairs(templates: Mapping[str, str]) -> Column:
 
 
 def select_pairs(
+    messages: DataFrame,
     *,
     keys: Sequence[str] = ("*",),
     exclude: Sequence[str] = (),
     shift: int = 0,
     add: Mapping[str, str] | None = None,
-) -> Column:
-    """The set fields whose names match a glob of ``keys`` and none of ``exclude``, sorted by name.
+) -> DataFrame:
+    """Add ``selected``: the set fields whose names match a glob of ``keys`` and none of ``exclude``.
 
     Names lose their first ``shift`` characters; should two become equal, the later pair holds.
-    ``add`` maps further names to templates, and replaces selected fields of those names.
+    ``add`` maps further names to templates, and replaces fields of those names. The list is sorted by name.
     """
-    return set_fields(overlay(_selected(F.col("pairs"), keys, exclude, shift), rendered_pairs(add or {})))
+    chosen = overlay(_selected(F.col("pairs"), keys, exclude, shift), rendered_pairs(add or {}))
+    return messages.withColumn("selected", chosen).withColumn("selected", set_fields("selected"))
 
 
-def event_members() -> Column:
-    """A message in the versioned event layout, as pairs sorted by name."""
-    own = set_fields(_selected(F.col("pairs"), [EVENT_PREFIX + "*"]))
-    members = _selected(own, shift=len(EVENT_PREFIX))
-    return last_per_name(overlay(rendered_pairs(EVENT_DEFAULTS), members, rendered_pairs(EVENT_FORCED)))
+def to_events(messages: DataFrame) -> DataFrame:
+    """Add ``members``: the message in the versioned event layout, as pairs sorted by name."""
+    own = _selected(set_fields("members"), shift=len(EVENT_PREFIX))
+    return (
+        messages.withColumn("members", _selected(F.col("pairs"), [EVENT_PREFIX + "*"]))
+        .withColumn("members", F.when(F.array_size("members") > 0, own))
+        .withColumn("members", overlay(rendered_pairs(EVENT_DEFAULTS), "members", rendered_pairs(EVENT_FORCED)))
+        .withColumn("members", last_per_name("members"))
+    )
 
 
 def _selected(pairs: Column, keys: Sequence[str] = ("*",), exclude: Sequence[str] = (), shift: int = 0) -> Column:

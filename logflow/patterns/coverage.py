@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logflow.functions.columns import literal_rows
 from logflow.functions.text import shape
 from logflow.functions.times import HOUR, period_start
-from logflow.operators.ordering import row_count, top_per_key, top_rows, with_key_size
+from logflow.operators.ordering import top_per_key, top_rows, with_key_size
 from logflow.patterns.parser import Parser
 from logflow.storage.workspace import materialize
 
@@ -15,16 +15,18 @@ def rule_coverage(messages: DataFrame, parser: Parser) -> DataFrame:
     """The messages that each rule wins, and their share. The row without a rule counts the unmatched."""
     outcomes = [{"rule_id": rule.rule_id, "won": 0} for rule in parser.rules] + [{"won": 0}]
     won = messages.select(parser.winning_rule().alias("rule_id"), F.lit(1).alias("won"))
+    every_outcome = literal_rows(messages.sparkSession, outcomes, "rule_id:bigint,won:int")
+    counts = won.unionByName(every_outcome).groupBy("rule_id").agg(F.sum("won").alias("messages"))
     rule_id = F.col("rule_id")
+    # One row per rule, so the counts fit into one list beside their total.
     return (
-        won.unionByName(literal_rows(messages.sparkSession, outcomes, "rule_id:bigint,won:int"))
-        .groupBy("rule_id")
-        .agg(F.sum("won").alias("messages"))
+        counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("messages").alias("total"))
+        .select(F.inline("counts"), "total")
         .select(
-            "rule_id",
+            rule_id,
             F.when(rule_id.isNotNull(), ~rule_id.isin(list(parser.unusable))).alias("is_usable"),
             "messages",
-            F.try_divide("messages", row_count(messages)).alias("share"),
+            F.try_divide("messages", "total").alias("share"),
         )
     )
 

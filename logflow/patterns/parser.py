@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from logflow.errors import ConfigError
 from logflow.functions.columns import first_case, literal
-from logflow.functions.fields import last_value, overlay, pair, tag_set
+from logflow.functions.fields import overlay, tag_set
 from logflow.functions.text import or_empty
 from logflow.patterns.library import load_library
-from logflow.patterns.rules import Pattern, PatternCompiler, Rule, compile_rules, load_rules
+from logflow.patterns.rules import Capture, Pattern, PatternCompiler, Rule, compile_rules, load_rules
 
 MAX_NAME_BYTES = 1023
 
 _SEPARATOR = "\x1f"
+_RULE_TABLE_TYPE = "array<struct<rule_id:bigint,text:string,tags:array<string>,names:array<string>>>"
 
 
 class Parser:
@@ -38,7 +39,7 @@ class Parser:
         self._usable, self.unusable = compile_rules(spark, self.rules, library)
         self._prefix = prefix
         self._text = or_empty(text_column)
-        self._matches = [self._text.rlike(pattern.search_regex) for _, pattern in self._usable]
+        self._matches = [pattern.matches(self._text) for _, pattern in self._usable]
 
     @classmethod
     def from_tables(cls, match_rules: DataFrame, pattern_lines: DataFrame, ruleset: str = "main") -> "Parser":
@@ -62,19 +63,38 @@ class Parser:
         ``captures`` lists the references that took part, as pairs in opening order. ``only``
         limits it to the fields that the caller is going to read.
         """
-        rules = [rule for rule, _ in self._usable]
+        wanted = [
+            [capture for capture in pattern.captures if only is None or self._name_of(capture) in only]
+            for _, pattern in self._usable
+        ]
+        table = [
+            {"rule_id": rule.rule_id, "text": rule.pattern_text, "tags": rule.tags, "names": [*map(self._name_of, own)]}
+            for (rule, _), own in zip(self._usable, wanted)
+        ]
         winner = F.col("_winner")
+        won = F.get(literal(table, _RULE_TABLE_TYPE), winner)
+        branches = [
+            (winner == number, pattern, own) for number, ((_, pattern), own) in enumerate(zip(self._usable, wanted))
+        ]
+
+        def took_part(captured: Column, index: Column) -> Column:
+            doubtful = (
+                (is_winner & (index == place), self._text.rlike(pattern.took_part_regex(capture)))
+                for is_winner, pattern, own in branches
+                for place, capture in enumerate(own)
+                if capture.may_be_empty
+            )
+            return (captured["value"] != "") | first_case(doubtful, "boolean")
+
+        captured = F.arrays_zip(won["names"].alias("name"), F.col("_values").alias("value"))
+        captures = F.when(F.array_contains("_values", ""), F.filter(captured, took_part)).otherwise(captured)
         return (
-            messages.withColumn("_winner", first_case(zip(self._matches, range(len(rules))), "int"))
+            messages.withColumn("_winner", first_case(zip(self._matches, range(len(table))), "int"))
+            .transform(_with_values, self._text, branches)
             .withColumns(
-                {
-                    "rule_id": F.get(literal(self._rule_ids, "array<bigint>"), winner),
-                    "pattern_text": F.get(literal([rule.pattern_text for rule in rules], "array<string>"), winner),
-                    "rule_tags": F.get(literal([list(rule.tags) for rule in rules], "array<array<string>>"), winner),
-                    "captures": _captures(self._text, [p for _, p in self._usable], winner, self._prefix, only),
-                }
+                {"rule_id": won["rule_id"], "pattern_text": won["text"], "rule_tags": won["tags"], "captures": captures}
             )
-            .drop("_winner")
+            .drop("_winner", "_values")
         )
 
     def parse(self, messages: DataFrame, only: Collection[str] | None = None) -> DataFrame:
@@ -85,6 +105,10 @@ class Parser:
             .drop("pattern_text", "rule_tags", "captures")
         )
 
+    def _name_of(self, capture: Capture) -> str:
+        """The name that a capture is stored under: at most 1023 bytes, cut between characters."""
+        return (self._prefix + capture.field).encode()[:MAX_NAME_BYTES].decode(errors="ignore")
+
     @property
     def _rule_ids(self) -> list[int]:
         return [rule.rule_id for rule, _ in self._usable]
@@ -105,64 +129,45 @@ def extract(
     ``types`` casts columns; a value that does not fit becomes null. An unusable pattern is an error.
     """
     pattern = PatternCompiler(messages.sparkSession, library).compile(pattern_text)
-    fields = list(dict.fromkeys(capture.field for capture in pattern.captures))
     types = types or {}
-    if unknown := set(types) - set(fields):
+    if unknown := set(types) - {capture.field for capture in pattern.captures}:
         raise ConfigError(f"the pattern captures no {', '.join(sorted(unknown))}")
 
     text = or_empty(text_column)
-    matches = text.rlike(pattern.search_regex)
+    matches = pattern.matches(text)
     if matched_only:
         messages, matches = messages.where(matches), F.lit(True)
+
+    columns = {}
+    for place, capture in enumerate(pattern.captures):
+        value = F.col("_values")[place]
+        took_part = value != ""
+        if capture.may_be_empty:
+            took_part |= value.isNotNull() & text.rlike(pattern.took_part_regex(capture))
+        columns[capture.field] = F.when(took_part, value).otherwise(columns.get(capture.field))
     return (
         messages.withColumn("is_matched", matches)
-        .withColumn("_captures", _captures(text, [pattern], F.when(F.col("is_matched"), 0)))
-        .withColumns(
-            {name: last_value(field_name("", name), "_captures").try_cast(types.get(name, "string")) for name in fields}
-        )
-        .drop("_captures")
+        .transform(_with_values, text, [(F.col("is_matched"), pattern, pattern.captures)])
+        .withColumns({name: column.try_cast(types.get(name, "string")) for name, column in columns.items()})
+        .drop("_values")
     )
 
 
-def field_name(prefix: str, field: str) -> str:
-    """The name that a capture is stored under: at most 1023 bytes, cut between characters."""
-    return (prefix + field).encode()[:MAX_NAME_BYTES].decode(errors="ignore")
-
-
-def _captures(
-    text: Column, patterns: Sequence[Pattern], winner: Column, prefix: str = "", only: Collection[str] | None = None
-) -> Column:
-    """The pairs captured by ``patterns[winner]``, which is known to match.
+def _with_values(
+    messages: DataFrame, text: Column, branches: Sequence[tuple[Column, Pattern, Sequence[Capture]]]
+) -> DataFrame:
+    """Add ``_values``: the given captures of the first branch whose condition holds. Its pattern must match.
 
     ``regexp_extract`` would match once per capture. One ``regexp_replace`` yields them all, joined
     by a separator that the text does not contain: a control character, followed if need be by the
     text's own SHA-256.
     """
-    separator = F.when(text.contains(_SEPARATOR), F.concat(F.lit(_SEPARATOR), F.sha2(text, 256))).otherwise(_SEPARATOR)
-    wanted = [[c for c in p.captures if only is None or field_name(prefix, c.field) in only] for p in patterns]
-    all_names = [[field_name(prefix, capture.field) for capture in captures] for captures in wanted]
-    all_groups = [_SEPARATOR.join("${" + capture.group + "}" for capture in captures) for captures in wanted]
-    names = F.get(literal(all_names, "array<array<string>>"), winner)
-    replacement = F.replace(F.get(literal(all_groups, "array<string>"), winner), F.lit(_SEPARATOR), separator)
-    joined = first_case(
-        (
-            (winner == number, F.regexp_replace(text, pattern.consuming_regex, replacement))
-            for number, pattern in enumerate(patterns)
-            if wanted[number]
-        ),
-        "string",
-    )
+    usual, separator = F.lit(_SEPARATOR), F.col("_separator")
+    unique = F.when(text.contains(usual), F.concat(usual, F.sha2(text, 256))).otherwise(usual)
 
-    def took_part(captured: Column, index: Column) -> Column:
-        took_part_though_empty = first_case(
-            (
-                ((winner == number) & (index == place), text.rlike(pattern.took_part_regex(capture)))
-                for number, pattern in enumerate(patterns)
-                for place, capture in enumerate(wanted[number])
-                if capture.may_be_empty
-            ),
-            "boolean",
-        )
-        return (captured["value"] != "") | took_part_though_empty
+    def joined(pattern: Pattern, captures: Sequence[Capture]) -> Column:
+        groups = F.lit(_SEPARATOR.join(f"${{{capture.group}}}" for capture in captures))
+        return F.regexp_replace(text, pattern.consuming_regex, F.replace(groups, usual, separator))
 
-    return F.filter(F.zip_with(names, F.split(joined, separator), pair), took_part)
+    values = first_case(((holds, joined(pattern, own)) for holds, pattern, own in branches if own), "string")
+    return messages.withColumn("_separator", unique).withColumn("_values", F.split(values, separator)).drop("_separator")

@@ -6,11 +6,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.errors import ConfigError
 from logflow.patterns.library import REFERENCE
+from logflow.patterns.prefilter import required_text
 from logflow.sources.tables import collect_settings
 
 log = logging.getLogger(__name__)
@@ -51,9 +52,13 @@ class Pattern:
     body: str
     captures: tuple[Capture, ...]
 
-    @property
-    def search_regex(self) -> str:
-        return _PERL_LINES + self.body
+    def matches(self, text: Column) -> Column:
+        """Whether the pattern occurs anywhere in the text."""
+        found = text.rlike(_PERL_LINES + self.body)
+        prefix, inner = required_text(self.body)
+        if prefix:
+            return text.startswith(prefix) & found
+        return text.contains(inner) & found if inner else found
 
     @property
     def exact_regex(self) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.functions.fields import last_value
+from logflow.functions.fields import each_pair, last_value
 from logflow.jobs.parsing import ParsedTable, store_parsed, store_templates, write_parsed_lines
 from logflow.operators.access import failed_login_streaks, hourly_web_traffic, web_requests
 from logflow.patterns.coverage import commonest_shapes, rule_coverage, rule_overlap, sample_per_program
@@ -105,7 +105,7 @@ QUALIFY failures % 5 = 0
 def grok_capture_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """How captures are named: after the first colon, or after the pattern if bare, behind a prefix."""
     parser = Parser(spark, [Rule(1, "%{STRING} %{NUMBER:took:int} ms")], WORDS_AND_NUMBERS, prefix=".parsed.")
-    return parser.match(_messages(spark, data_dir)).select("msg_id", F.inline("captures"))
+    return parser.match(_messages(spark, data_dir)).select("msg_id", each_pair("captures"))
 
 
 GROK_CAPTURE_NAMES_SQL = """

@@ -106,7 +106,7 @@ FROM (SELECT msg_id, name, arg_max(value, priority) AS text FROM candidates GROU
 
 def ordered_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored documents in the order of their HOST member, with the progress on every tenth."""
-    documents = parse_documents(read_table(spark, data_dir, "stored_docs"), ["HOST"])
+    documents = parse_documents(read_table(spark, data_dir, "stored_docs", spread=True), ["HOST"])
     readable = materialize(documents.select("object_id", "is_readable", F.col("members")[0].alias("sort_value")))
     return with_progress(readable.where("is_readable").drop("is_readable"), ["sort_value", "object_id"])
 
@@ -122,7 +122,7 @@ FROM (
 
 def history_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored documents, in date order, as a history file for a log visualiser."""
-    job = export_history(read_table(spark, data_dir, "stored_docs"), new_folder(spark, "history"))
+    job = export_history(read_table(spark, data_dir, "stored_docs", spread=True), new_folder(spark, "history"))
     return job.records.select("object_id", "line_no", "line")
 
 
@@ -137,7 +137,7 @@ HISTORY_EXPORT_JOB_SQL = f"SELECT object_id, line_no, line FROM {_HISTORY}"
 
 def history_color_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored documents as a history file in which every host has its own colour."""
-    job = export_history(read_table(spark, data_dir, "stored_docs"), new_folder(spark, "history"), color_key="${HOST}")
+    job = export_history(read_table(spark, data_dir, "stored_docs", spread=True), new_folder(spark, "history"), color_key="${HOST}")
     return job.records.select("object_id", "line_no", "color", "line")
 
 

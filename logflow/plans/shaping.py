@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions import numbers, text
-from logflow.functions.fields import field, pairs_of, set_fields
+from logflow.functions.fields import each_pair, field, pairs_of, set_fields
 from logflow.functions.templates import TIME_MACROS, render
 from logflow.operators.records import (
     OnError,
@@ -134,8 +134,9 @@ GROUP BY msg_id
 def value_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application's own fields without their prefix and secrets, and two computed pairs."""
     computed = {"HOST": "${HOST}", "origin": "${PROGRAM}@${SOURCE}"}
-    pairs = select_pairs(keys=["app.*"], exclude=["app.secret*"], shift=len("app."), add=computed)
-    return read_table(spark, data_dir, "log_messages", spread=True).select("msg_id", F.inline(pairs))
+    messages = read_table(spark, data_dir, "log_messages")
+    selected = select_pairs(messages, keys=["app.*"], exclude=["app.secret*"], shift=len("app."), add=computed)
+    return selected.select("msg_id", each_pair("selected"))
 
 
 VALUE_PAIRS_SQL = f"""
@@ -198,3 +199,11 @@ SELECT msg_id, coalesce(printf('%f', ({sql.suffixed("used")})::DOUBLE / nullif({
 FROM (SELECT msg_id, {sql.field("used")} AS used, {sql.field("total")} AS total FROM log_messages)
 WHERE used IS NOT NULL OR total IS NOT NULL
 """
+
+
+def xml_escape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message as text that is safe inside XML."""
+    return read_table(spark, data_dir, "log_messages").select("msg_id", text.xml_escape("message").alias("escaped"))
+
+
+XML_ESCAPE_SQL = f"SELECT msg_id, {sql.xml_escape('message')} AS escaped FROM log_messages"

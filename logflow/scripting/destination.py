@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import repeat
+from itertools import islice, repeat
 from typing import Any, Literal
 
 import pyarrow as pa
@@ -198,14 +198,24 @@ def _arguments(batch: pa.RecordBatch, mode: str, param_names: Sequence[str]) ->
     """For each row, what the handler is called with after the worker."""
     params = [{} for _ in range(batch.num_rows)]
     for i, name in enumerate(param_names):
-        for own, value in zip(params, batch[f"_param_{i}"].to_pylist()):
+        for own, value in zip(params, _to_list(batch[f"_param_{i}"])):
             if own.get(name) is None:
                 own[name] = value
     if mode == "pairs":
         return (({name: value for name, value in own.items() if value not in (None, "")},) for own in params)
-    if mode == "formatted":
-        records = batch["_record"].to_pylist()
-    else:
-        columns = (column.to_pylist() for column in batch["_record"].flatten())
-        records = (Message(dict(zip(names, values)), timestamp) for names, values, timestamp in zip(*columns))
+    records = _to_list(batch["_record"]) if mode == "formatted" else _messages(batch["_record"])
     return zip(records, params) if param_names else zip(records)
+
+
+def _messages(records: pa.StructArray) -> Iterator[Message]:
+    names, values, timestamps = records.flatten()
+    pairs = zip(_to_list(names.flatten()), _to_list(values.flatten()))
+    for count, timestamp in zip(_to_list(names.value_lengths()), _to_list(timestamps)):
+        yield Message(dict(islice(pairs, count)), timestamp)
+
+
+def _to_list(array: pa.Array) -> list:
+    """``to_pylist``, but through NumPy where that keeps the values; it is several times faster."""
+    if pa.types.is_string(array.type) or (pa.types.is_integer(array.type) and not array.null_count):
+        return array.to_numpy(zero_copy_only=False).tolist()
+    return array.to_pylist()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logflow.functions.fields import last_named, last_per_name, last_value, pairs_of
+from logflow.functions.fields import each_pair, last_named, last_per_name, last_value, pair, pairs_of
 from logflow.functions.numbers import parse_digits
 from logflow.functions.text import or_empty
 from logflow.functions.times import seconds_between
@@ -29,21 +29,17 @@ def to_records(polls: DataFrame, keep: Sequence[str] = ("poll_id", "polled", "ho
     A text or number becomes the message. A table's texts and numbers become fields, except that the
     one named MESSAGE becomes the message. Any other result gives an empty record.
     """
-    return (
-        polls.where(_succeeded())
-        .withColumn("_reported", _reported())
-        .select(
-            *keep,
-            F.lit("info").alias("severity"),
-            or_empty(last_value(MESSAGE_NAME, "_reported")).alias("message"),
-            F.filter("_reported", lambda entry: entry["name"] != MESSAGE_NAME).alias("fields"),
-        )
+    return _with_reported(polls).select(
+        *keep,
+        F.lit("info").alias("severity"),
+        or_empty(last_value(MESSAGE_NAME, "_reported")).alias("message"),
+        F.filter("_reported", lambda entry: entry["name"] != MESSAGE_NAME).alias("fields"),
     )
 
 
 def reported_values(polls: DataFrame) -> DataFrame:
     """One row per successful call and name that it reported."""
-    return polls.where(_succeeded()).select("monitor_id", F.inline(_reported()), "poll_id", "polled")
+    return _with_reported(polls).select("monitor_id", each_pair("_reported"), "poll_id", "polled")
 
 
 def latest_values(values: DataFrame) -> DataFrame:
@@ -100,14 +96,16 @@ def _succeeded() -> Column:
     return F.col("error_text").isNull()
 
 
-def _reported() -> Column:
-    """What a call reported, as pairs sorted by name; a scalar result is named MESSAGE."""
-    kind = F.col("kind")
+def _with_reported(polls: DataFrame) -> DataFrame:
+    """The successful calls with what they reported, as pairs sorted by name; a scalar is named MESSAGE."""
     flat = F.filter("entries", lambda entry: entry["kind"].isin(*TEXT_KINDS) & entry["value"].isNotNull())
+    of_table = F.transform(flat, lambda entry: pair(entry["name"], entry["value"]))
+    of_scalar = pairs_of({MESSAGE_NAME: F.col("scalar_text")})
+    kind = F.col("kind")
     return (
-        F.when(kind == "table", last_per_name(flat))
-        .when(kind.isin(*TEXT_KINDS) & F.col("scalar_text").isNotNull(), pairs_of({MESSAGE_NAME: F.col("scalar_text")}))
-        .otherwise(F.array())
+        polls.where(_succeeded())
+        .withColumn("_reported", F.when(kind == "table", of_table).when(kind.isin(*TEXT_KINDS), of_scalar))
+        .withColumn("_reported", last_per_name("_reported"))
     )
 
 
