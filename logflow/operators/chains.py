@@ -49,9 +49,9 @@ def _link_to_writers(steps: DataFrame) -> DataFrame:
 def _follow_to_roots(nodes: DataFrame) -> DataFrame:
     """Give every node its root's value and its distance from the root.
 
-    Each pass replaces a link by the link's link. A node that is still open can only point to one
-    that was open a pass earlier, so finished nodes drop out and the passes shrink. Both sides of
-    the join are stored tables, so adaptive execution splits the partition of a much-linked node.
+    Each pass replaces a link by the link's link, and writes only the nodes that were still open.
+    Both sides of the join are stored tables, so Spark broadcasts the open nodes once they are few,
+    and until then adaptive execution splits the partition of a much-linked node.
     """
     is_open = F.col("link").isNotNull()
     finished = []
@@ -61,7 +61,9 @@ def _follow_to_roots(nodes: DataFrame) -> DataFrame:
         finished.append(nodes.where(~is_open))
         if not progress.get["open"]:
             return reduce(DataFrame.unionByName, finished)
-        targets = nodes.select(F.col("msg_id").alias("link"), F.struct("value", "hops", "link").alias("target"))
+        targets = reduce(DataFrame.unionByName, finished[:-1], nodes).select(
+            F.col("msg_id").alias("link"), F.struct("value", "hops", "link").alias("target")
+        )
         nodes = (
             nodes.where(is_open)
             .join(targets, "link")

@@ -188,10 +188,22 @@ def _run_task(
                     error_text = describe_error(error)
                 errors.append(error_text)
                 outputs.append(worker.output)
+            emitted = _output_array(outputs, output_type, errors)
             kept = batch.select(range(batch.schema.get_field_index("_record")))
-            yield kept.append_column("error_text", pa.array(errors, pa.string())).append_column(
-                "output", pa.array(outputs, output_type)
-            )
+            yield kept.append_column("error_text", pa.array(errors, pa.string())).append_column("output", emitted)
+
+
+def _output_array(outputs: list, output_type: pa.DataType, errors: list[str | None]) -> pa.Array:
+    """The outputs in Arrow form. One that does not fit the type is left out and noted in ``errors``."""
+    try:
+        return pa.array(outputs, output_type)
+    except (pa.ArrowException, ValueError, TypeError, OverflowError):
+        for i, output in enumerate(outputs):
+            try:
+                pa.scalar(output, output_type)
+            except Exception as error:
+                outputs[i], errors[i] = None, errors[i] or describe_error(error)
+        return pa.array(outputs, output_type)
 
 
 def _arguments(batch: pa.RecordBatch, mode: str, param_names: Sequence[str]) -> Iterable[tuple]:
