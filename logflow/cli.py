@@ -30,6 +30,7 @@ from logflow.sinks.files import output_folder, write_table
 from logflow.sinks.queue import Producer
 from logflow.sources.documents import DATE_MEMBER
 from logflow.sources.tables import read_as, stream_as
+from logflow.storage.workspace import temporary_tables
 from logflow.streaming import forwarding, ordered, summaries, timers
 from logflow.streaming.job import StreamJob
 
@@ -403,7 +404,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        result = args.run(get_session(), args)
+        with temporary_tables():
+            result = args.run(get_session(), args)
     except ConfigError as error:
         print(f"logflow: {error}", file=sys.stderr)
         return 2

@@ -4,6 +4,8 @@
 shifts epoch values and moves times that fall into a daylight-saving gap. Nothing here does.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ HOUR = 3600
 _SECONDS_FROM_YEAR_ONE_TO_EPOCH = 62_135_596_800
 
 
+def time_literal(moment: date | None) -> Column:
+    """A Python date or naive datetime as a constant. ``lit`` would read it in the local zone."""
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+
+
 def sent_time() -> Column:
     """When a message was sent: the sender's own stamp, or else the receive time."""
     return F.coalesce("stamp", "recvd")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from logflow.functions.times import time_literal
 from logflow.jobs.result import JobResult, finished
 from logflow.operators.severity import SeverityModel
 from logflow.sinks.files import output_folder, write_table
@@ -17,7 +18,7 @@ def classify_severity(messages: DataFrame, output: str) -> JobResult:
     spark = messages.sparkSession
     folder = output_folder(spark, output)
     last_day = messages.agg(F.max("recvd").cast("date")).collect()[0][0]
-    for_training = F.col("severity").isNotNull() & (F.col("recvd") < F.lit(last_day).cast("timestamp_ntz"))
+    for_training = F.col("severity").isNotNull() & (F.col("recvd") < time_literal(last_day))
 
     trained = SeverityModel.train(messages.where(for_training))
     (folder / "model").replace(lambda path: trained.save(spark, path))

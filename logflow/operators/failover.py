@@ -5,6 +5,7 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from logflow.errors import require_positive
 from logflow.functions.columns import literal
@@ -59,7 +60,7 @@ def _down_by_search(records: DataFrame, changes: list[Row]) -> DataFrame:
             open_outages[change.affected] += change.step
         moments.append(moment)
         down_after.append([partition for partition, count in open_outages.items() if count])
-    searched = search_sorted(records, literal(moments, "array<timestamp_ntz>"), len(moments), F.col("recvd"), "_passed")
+    searched = search_sorted(records, moments, TimestampNTZType(), F.col("recvd"), "_passed")
     return searched.withColumn("_down", F.get(literal(down_after, "array<array<int>>"), "_passed")).drop("_passed")
 
 

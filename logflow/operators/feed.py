@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logflow.errors import require, require_positive
 from logflow.functions.templates import message_or_time_value, render
 from logflow.functions.text import xml_escape
+from logflow.functions.times import time_literal
 from logflow.operators.ordering import ARRIVAL, top_per_key, top_rows, with_key_size
 
 BACKLOG_SIZE = 100
@@ -43,11 +44,17 @@ def backlog(messages: DataFrame, size: int = BACKLOG_SIZE, by: Sequence[str] = (
     if by:
         newest = top_per_key(messages, by, [F.desc(name) for name in ARRIVAL], size)
     else:
-        newest = top_rows(messages, [F.col(name) for name in ARRIVAL], size, ascending=False)
+        newest = top_rows(_since_nth_newest(messages, size), [F.col(name) for name in ARRIVAL], size, ascending=False)
     sized = with_key_size(newest, messages, by, "_size")
     return sized.select((F.col("_size") - F.col("place")).alias("entry_id"), *messages.columns)
 
 
+def _since_nth_newest(messages: DataFrame, n: int) -> DataFrame:
+    """Finding the time first reads one column; the filter then skips nearly all row groups of the others."""
+    since = messages.select("recvd").orderBy(F.desc("recvd")).limit(n).agg(F.min("recvd")).collect()[0][0]
+    return messages.where(F.col("recvd") >= time_literal(since))
+
+
 def extend_backlog(previous: DataFrame, messages: DataFrame, size: int = BACKLOG_SIZE) -> DataFrame:
     """The backlog after more messages came, in any order. Those evicted earlier still count for the ids."""
     evicted = F.coalesce(previous.agg(F.min("entry_id")).scalar(), F.lit(0))

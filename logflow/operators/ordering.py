@@ -22,7 +22,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from logflow.functions.columns import EXACT_JSON, literal, to_column
 
@@ -51,6 +51,8 @@ class Running:
     """Joins an earlier and a later summary; neither is ``None``."""
     merge: Callable[[Column, Column], Column]
     """The final value, from the inherited summary (null if none) and the value within the block."""
+    looks_ahead: bool = False
+    """Whether a block inherits the summary of its whole key, instead of that of the blocks before it."""
 
 
 def running_sum(amount: Column | str) -> Running:
@@ -63,6 +65,18 @@ def running_sum(amount: Column | str) -> Running:
     )
 
 
+def key_total(amount: Column | str) -> Running:
+    """The sum of a non-null integer over all rows of the key."""
+    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+    return Running(
+        within_block=lambda window: F.sum(amount).over(window.rowsBetween(*everything)),
+        summary=lambda _: F.sum(amount),
+        chain=operator.add,
+        merge=F.coalesce,
+        looks_ahead=True,
+    )
+
+
 def position(start: int = 0) -> Running:
     """Each row's number, counted from ``start`` without gaps."""
     return Running(
@@ -121,10 +135,10 @@ class OrderedScan:
             return
         self._may_be_cut = key_hash.isin([cut["hash"] for cut in self._cuts if cut["at"] is None])
         place_type = places.schema["place"].dataType.toNullable()
-        cuts = literal(self._cuts, ArrayType(place_type))
-        searched = search_sorted(rows, cuts, len(self._cuts), F.when(self._may_be_cut, place.cast(place_type)), _BLOCK)
+        searched = search_sorted(rows, self._cuts, place_type, F.when(self._may_be_cut, place), _BLOCK)
         block = F.col(_BLOCK)
-        self._rows = searched.withColumn(_BLOCK, F.when(F.get(cuts, block - 1)["key"] == key, block).otherwise(0))
+        key_of_block = F.get(literal([cut["key"] for cut in self._cuts], ArrayType(place_type["key"].dataType)), block - 1)
+        self._rows = searched.withColumn(_BLOCK, F.when(key_of_block == key, block).otherwise(0)) if by else searched
 
     @property
     def rows(self) -> DataFrame:
@@ -139,7 +153,7 @@ class OrderedScan:
         return self
 
     def _inherited_by_block(self, columns: dict[str, Running]) -> Column:
-        """A constant array with, for each block, the chained summaries of its key's earlier blocks."""
+        """A constant array of what each block inherits."""
         summaries = (
             self._rows.where(self._may_be_cut)
             .groupBy(_BLOCK)
@@ -148,17 +162,24 @@ class OrderedScan:
         as_json = summaries.select(_BLOCK, F.to_json(F.struct(*columns), EXACT_JSON))
         summary_of = {block: json.loads(text) for block, text in as_json.collect()}
 
-        inherited, so_far = [], {}
-        for block, cut in enumerate(self._cuts, start=1):
-            if cut["at"] is None:
-                so_far = {}
-            inherited.append(dict(so_far))
-            for name, summary in summary_of.get(block, {}).items():
-                if summary is not None:
-                    so_far[name] = columns[name].chain(so_far[name], summary) if name in so_far else summary
+        inherited = []
+        for _, blocks in groupby(enumerate(self._cuts, start=1), lambda numbered: numbered[1]["key"]):
+            inherited += _chain_summaries([summary_of.get(block, {}) for block, _ in blocks], columns)
         return literal(inherited, ArrayType(StructType(summaries.schema.fields[1:])))
 
 
+def _chain_summaries(summaries: list[dict], columns: dict[str, Running]) -> list[dict]:
+    """From the summaries of one key's successive blocks, what each of them inherits."""
+    earlier, so_far = [], {}
+    for summary in summaries:
+        earlier.append(dict(so_far))
+        for name, value in summary.items():
+            if value is not None:
+                so_far[name] = columns[name].chain(so_far[name], value) if name in so_far else value
+    whole = {name: value for name, value in so_far.items() if columns[name].looks_ahead}
+    return [before | whole for before in earlier]
+
+
 def _min_block_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
 
@@ -181,18 +202,19 @@ def _cuts_of_large_keys(places: DataFrame, min_block_rows: int) -> list[dict]:
     return cuts
 
 
-def search_sorted(rows: DataFrame, ascending: Column, length: int, value: Column, name: str) -> DataFrame:
-    """Add how many of the ``length`` elements of a sorted array are at most ``value``; 0 for null.
+def search_sorted(rows: DataFrame, ascending: list, data_type: DataType, value: Column, name: str) -> DataFrame:
+    """Add how many of the sorted constants are at most ``value``; 0 for null.
 
-    The bisection takes one projection per step. As a loop in a lambda it would be interpreted, which
-    makes comparing structs some twenty times slower.
+    The bisection takes one projection per step, which holds just the constants that it can probe.
+    As a loop in a lambda it would be interpreted, and comparing structs there is very slow.
     """
     count = F.col(name)
-    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
-    for bit in reversed(range(length.bit_length())):
-        further = count + (1 << bit)
-        is_passed = F.try_element_at(ascending, further) <= F.col("_sought")
-        rows = rows.withColumn(name, F.when(is_passed, further).otherwise(count))
+    rows = rows.withColumns({"_sought": value.cast(data_type), name: F.lit(0)})
+    for bit in reversed(range(len(ascending).bit_length())):
+        stride = 1 << bit
+        probes = literal(ascending[stride - 1 :: 2 * stride], ArrayType(data_type))
+        is_passed = F.get(probes, F.shiftright(count, bit + 1)) <= F.col("_sought")
+        rows = rows.withColumn(name, F.when(is_passed, count + stride).otherwise(count))
     return rows.drop("_sought")
 
 

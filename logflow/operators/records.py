@@ -8,11 +8,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from logflow.functions.columns import to_column
 from logflow.functions.fields import field, last_per_name, overlay, pair, pairs_of, set_fields, tag_set
 from logflow.functions.numbers import parse_int32
 from logflow.functions.templates import COLUMN_MACROS, message_or_time_value, message_value, render
 from logflow.functions.text import or_empty
+from logflow.sources.tables import SCHEMAS
 
 # The versioned event layout: where its members are kept, which are forced, and the defaults.
 EVENT_PREFIX = ".eventv1."
@@ -37,6 +40,18 @@ class SetField:
     only_if_unset: bool = False
 
 
+def as_messages(records: DataFrame, **columns: Column | str) -> DataFrame:
+    """Give a source's records the columns of a message, so that parsers and destinations take them.
+
+    ``columns`` says where message columns come from, such as ``source="socket"``. Those that are
+    neither given nor present are null. The records keep their own columns.
+    """
+    given = {name: to_column(column) for name, column in columns.items()}
+    layout = DataType.fromDDL(SCHEMAS["log_messages"])
+    missing = {each.name: F.lit(None).cast(each.dataType) for each in layout if each.name not in records.columns}
+    return records.withColumns(missing | given)
+
+
 def merge_producers(producers: Mapping[str, DataFrame]) -> DataFrame:
     """All records of all producers, each with its ``origin``. Columns that a producer lacks are null."""
     labelled = (records.select(F.lit(name).alias("origin"), "*") for name, records in producers.items())

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from logflow.functions.columns import literal
 from logflow.functions.text import WILDCARD, or_empty, tokens
+from logflow.sources.tables import collect_settings
 
 # The model is a table of (severities x features) numbers, however much it is trained on.
 FEATURES = 1 << 16
-MAX_SEVERITIES = 64
+MAX_SEVERITIES = 256
 SMOOTHING = 0.1
 
 
@@ -25,18 +26,14 @@ class SeverityModel:
 
     @classmethod
     def train(cls, messages: DataFrame) -> "SeverityModel":
-        """Learn from the messages that have a severity.
-
-        Headers define eight severities. Should broken ones bring more than ``MAX_SEVERITIES``, the
-        rarest are never predicted.
-        """
+        """Learn from the messages that have a severity. Headers define eight; far more are an error."""
         labelled = messages.where(F.col("severity").isNotNull())
-        commonest = labelled.groupBy("severity").count().orderBy(F.desc("count"), "severity").limit(MAX_SEVERITIES)
-        severities = [row.severity for row in commonest.collect()]
+        seen = collect_settings(labelled.select("severity").distinct(), "severities", MAX_SEVERITIES)
+        severities = [row.severity for row in seen]
         if len(severities) < 2:
             return cls(severities, None)
         label = F.array_position(literal(severities, "array<string>"), F.col("severity")) - 1
-        examples = _with_features(labelled.where(F.col("severity").isin(severities)).withColumn("label", label))
+        examples = _with_features(labelled.withColumn("label", label))
         return cls(severities, NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="").fit(examples))
 
     @classmethod

@@ -11,6 +11,7 @@ from logflow.functions.fields import field, set_fields
 from logflow.functions.numbers import parse_digits, parse_suffixed
 from logflow.functions.text import or_empty
 from logflow.operators.ordering import ARRIVAL, last_set, latest_per_key, scan
+from logflow.storage.workspace import materialize
 
 FIELD_STATE_SCHEMA = "host string, name string, value string, msg_id bigint, recvd timestamp_ntz"
 
@@ -28,8 +29,10 @@ def track(messages: DataFrame, key: Column, value: Column) -> DataFrame:
 
 
 def lookup(messages: DataFrame, key: Column, value: Column) -> DataFrame:
-    """Like :func:`track`, for the messages that have a key and only read it."""
-    return track(messages.where(key.isNotNull()), key, value).where(~F.col("is_set")).drop("is_set")
+    """For the messages that have a key and only read it: ``state_key``, ``state_value`` and ``set_by``."""
+    accesses = messages.select(*ARRIVAL, key.alias("key"), value.alias("value")).where(F.col("key").isNotNull())
+    tracked = track(materialize(accesses), F.col("key"), F.col("value"))
+    return tracked.where(~F.col("is_set")).select("msg_id", "state_key", "state_value", "set_by")
 
 
 def field_settings(messages: DataFrame) -> DataFrame:
@@ -48,7 +51,8 @@ def traffic_per_user(messages: DataFrame) -> DataFrame:
     involved = messages.select(
         *ARRIVAL, field("session").alias("session"), field("user").alias("user"), field("bytes").alias("size")
     ).where(size.isNotNull() | (session.isNotNull() & F.col("user").isNotNull()))
-    requests = track(involved, session, F.when(session.isNotNull(), F.col("user"))).where(size.isNotNull())
+    login = F.when(session.isNotNull(), F.col("user"))
+    requests = track(materialize(involved), session, login).where(size.isNotNull())
     return (
         requests.withColumn("size", parse_digits(size, 12))
         .groupBy(F.col("recvd").cast("date").alias("day"), F.col("state_value").alias("user_name"))

@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.functions.fields import each_pair, last_value
+from logflow.functions.fields import each_pair, json_object, last_value
+from logflow.functions.templates import render
 from logflow.jobs.parsing import ParsedTable, store_parsed, store_templates, write_parsed_lines
 from logflow.operators.access import failed_login_streaks, hourly_web_traffic, web_requests
+from logflow.operators.records import as_messages, select_pairs
+from logflow.operators.topics import checksum_key, with_partition
 from logflow.patterns.coverage import commonest_shapes, rule_coverage, rule_overlap, sample_per_program
 from logflow.patterns.library import expand_library, winning_definitions
 from logflow.patterns.parser import Parser
 from logflow.patterns.rules import Rule
 from logflow.patterns.suggestion import suggest_rules
 from logflow.plans import sql
+from logflow.plans.sending import TOPIC_WIDTH
+from logflow.sources.sockets import assemble_lines
 from logflow.sources.tables import read_table
 from logflow.storage.workspace import new_folder
 
@@ -34,6 +39,15 @@ def grok_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.records.select("msg_id", "rule_id", "tags", "fields")
 
 
+def socket_log_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole log path: socket frames become lines, lines are parsed, and their fields go to a topic as JSON."""
+    lines = assemble_lines(read_table(spark, data_dir, "socket_frames")).lines
+    parsed = configured_parser(spark, data_dir).parse(as_messages(lines, source="socket"))
+    keyed = with_partition(parsed, checksum_key(render("${SOURCE}/${client}")), TOPIC_WIDTH)
+    records = select_pairs(keyed, add={"MESSAGE": "${MESSAGE}"}).withColumn("value", json_object("selected"))
+    return records.select("socket", "line_no", "rule_id", "tags", "partition_no", "value")
+
+
 def word_or_number_tag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A two-rule parser: capture and tag each message's first word or, failing that, its first number."""
     rules = [Rule(1, "%{STRING:field}", ["matched", "string"]), Rule(2, "%{NUMBER:field}", ["matched", "number"])]

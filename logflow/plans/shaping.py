@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions import numbers, text
-from logflow.functions.fields import each_pair, field, pairs_of, set_fields
-from logflow.functions.templates import TIME_MACROS, render
+from logflow.functions.fields import each_pair, field, json_object, pairs_of, set_fields
+from logflow.functions.templates import COLUMN_MACROS, TIME_MACROS, render
 from logflow.operators.records import (
     OnError,
     SetField,
@@ -148,6 +148,27 @@ WHERE name <> '' AND value <> ''
 """
 
 
+def format_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message as one JSON object: its header values, and the fields that do not start with a dot."""
+    header = {name: f"${{{name}}}" for name in COLUMN_MACROS}
+    selected = select_pairs(read_table(spark, data_dir, "log_messages", spread=True), exclude=[".*"], add=header)
+    return selected.select("msg_id", json_object("selected").alias("json"))
+
+
+FORMAT_JSON_SQL = f"""
+WITH members AS (
+    SELECT * FROM {sql.set_fields()}
+    WHERE name NOT LIKE '.%' AND name NOT IN ('HOST', 'SOURCE', 'PROGRAM', 'PID', 'MESSAGE')
+    UNION ALL
+    SELECT msg_id, unnest(['HOST', 'SOURCE', 'PROGRAM', 'PID', 'MESSAGE']),
+           unnest([host, source, program, pid, message])
+    FROM log_messages)
+SELECT msg_id,
+       coalesce(to_json(map_from_entries(list((name, value) ORDER BY name) FILTER (value <> '')))::VARCHAR, '{{}}') AS json
+FROM members GROUP BY msg_id
+"""
+
+
 def cast_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``bytes`` field as a 32-bit integer under each failure policy. The failures are logged per policy."""
     messages = read_table(spark, data_dir, "log_messages")
@@ -195,7 +216,7 @@ def float_div(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FLOAT_DIV_SQL = f"""
-SELECT msg_id, coalesce(printf('%f', ({sql.suffixed("used")})::DOUBLE / nullif({sql.suffixed("total")}, 0)), 'NaN') AS quotient
+SELECT msg_id, {sql.float_div("used", "total")} AS quotient
 FROM (SELECT msg_id, {sql.field("used")} AS used, {sql.field("total")} AS total FROM log_messages)
 WHERE used IS NOT NULL OR total IS NOT NULL
 """

@@ -25,6 +25,10 @@ def suffixed(text: str) -> str:
         )::HUGEINT AS BIGINT) END"""
 
 
+def float_div(dividend: str, divisor: str) -> str:
+    return f"coalesce(printf('%f', ({suffixed(dividend)})::DOUBLE / nullif({suffixed(divisor)}, 0)), 'NaN')"
+
+
 def tag_set(tags: str) -> str:
     return f"list_sort(list_distinct(coalesce({tags}, [])))"
 

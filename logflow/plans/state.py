@@ -1,7 +1,6 @@
 """Queries that carry counters and keyed state from message to message."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logflow.functions.fields import field
 from logflow.functions.text import or_empty
@@ -9,10 +8,11 @@ from logflow.jobs.upserts import FieldStateTable
 from logflow.operators.chains import resolve_chains
 from logflow.operators.ordering import ARRIVAL, OrderedScan, position, scan
 from logflow.operators.state import lookup, track, traffic_per_user, volume_fill
+from logflow.operators.template_calls import render_with_calls
 from logflow.plans import sql
-from logflow.streaming.replay import time_slice
 from logflow.sources.tables import read_table
 from logflow.storage.workspace import new_folder
+from logflow.streaming.replay import time_ranges
 
 
 def running_counter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ SESSIONS = f"""(SELECT *, {sql.field("session")} AS session, {sql.field("user")}
 def state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each message of a session that names no user, the user of the login before it."""
     readers = lookup(read_table(spark, data_dir, "log_messages"), field("session"), field("user"))
-    return readers.select("msg_id", F.col("state_key").alias("session"), F.col("state_value").alias("user_name"), "set_by")
+    return readers.withColumnsRenamed({"state_key": "session", "state_value": "user_name"})
 
 
 STATE_LOOKUP_SQL = f"""
@@ -77,6 +77,20 @@ WHERE size IS NOT NULL GROUP BY 1, 2
 """
 
 
+def template_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A template with function calls: the program that the host ran before, its present one, and a quotient."""
+    template = "${HOST}: $(state ${HOST}) -> $(state ${HOST} ${PROGRAM}), fill $(// ${used} ${total})"
+    return render_with_calls(read_table(spark, data_dir, "log_messages", spread=True), template)
+
+
+TEMPLATE_FUNCTIONS_SQL = f"""
+SELECT msg_id, concat(
+    host, ': ', lag(program) OVER (PARTITION BY coalesce(host, '') ORDER BY recvd, msg_id), ' -> ', program,
+    ', fill ', {sql.float_div(sql.field("used"), sql.field("total"))}) AS line
+FROM log_messages
+"""
+
+
 def state_chain_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every job message, the user who started its chain of spawned jobs, and how many spawns ago."""
     resolved = resolve_chains(read_table(spark, data_dir, "log_messages"), field("job"), field("user"), field("parent"))
@@ -87,9 +101,9 @@ def state_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored latest value of every field on every host, merged in three loads with the middle one late."""
     messages = read_table(spark, data_dir, "log_messages")
     table = FieldStateTable(spark, new_folder(spark, "state"))
-    third = time_slice(messages, "recvd", 3)
-    for number in (0, 2, 1):
-        table.merge(messages.where(third == number), f"third-{number}")
+    first, second, third = time_ranges(messages, "recvd", 3)
+    for load_id, stretch in {"first": first, "third": third, "late second": second}.items():
+        table.merge(messages.where(stretch), load_id)
     return table.read()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logflow.functions.text import byte_size, line_feeds, lines
 from logflow.functions.times import MINUTE, epoch_seconds, from_epoch_seconds
-from logflow.operators.ordering import OrderedScan, running_sum
+from logflow.operators.ordering import OrderedScan, key_total, running_sum
 from logflow.storage.workspace import materialize
 
 FRAME_ORDER = ("recvd", "frame_id")
@@ -35,13 +35,10 @@ def assemble_lines(frames: DataFrame, carry: DataFrame | None = None) -> Assembl
     A running count of line feeds tells every piece which line it belongs to. Lines that lie inside
     one frame are then done; only the pieces at the frames' edges are grouped, one line per group.
     """
-    own = frames.where(F.col("payload") != "").select(
-        "socket", "frame_id", "recvd", "payload", line_feeds("payload").cast("bigint").alias("line_count")
-    )
+    own = frames.select("socket", *FRAME_ORDER, "payload", line_feeds("payload").cast("bigint").alias("line_count"))
     texts = own if carry is None else own.unionByName(carry)
-    counted = OrderedScan(texts, ["socket"], FRAME_ORDER, sample_from=frames).add(ended=running_sum("line_count")).rows
-    counted = materialize(counted)
-    totals = materialize(counted.groupBy("socket").agg(F.max("ended").alias("total")))
+    ordered = OrderedScan(texts, ["socket"], FRAME_ORDER)
+    counted = materialize(ordered.add(ended=running_sum("line_count"), total=key_total("line_count")).rows)
 
     pos = F.col("pos")
     pieces = counted.select("*", F.posexplode(F.split("payload", "\n")).alias("pos", "piece")).select(
@@ -50,10 +47,11 @@ def assemble_lines(frames: DataFrame, carry: DataFrame | None = None) -> Assembl
         "frame_id",
         "recvd",
         "piece",
+        "total",
         ((pos > 0) & (pos < F.col("line_count"))).alias("is_whole"),
         (pos < F.col("line_count")).alias("ends_line"),
     )
-    edges = pieces.where(~F.col("is_whole") & (F.col("ends_line") | (F.col("piece") != ""))).join(totals, "socket")
+    edges = pieces.where(~F.col("is_whole") & (F.col("ends_line") | (F.col("piece") != "")))
     is_finished = F.col("line_no") <= F.col("total")
 
     last = F.element_at("parts", -1)
@@ -63,16 +61,17 @@ def assemble_lines(frames: DataFrame, carry: DataFrame | None = None) -> Assembl
         .agg(F.sort_array(F.collect_list(F.struct(*FRAME_ORDER, "piece"))).alias("parts"))
         .select("socket", "line_no", last["frame_id"], last["recvd"], F.array_join("parts.piece", ""))
     )
-    finished = pieces.where("is_whole").drop("is_whole", "ends_line").union(joined)
+    finished = pieces.where("is_whole").drop("total", "is_whole", "ends_line").union(joined)
 
     # An unfinished line stays in pieces, so a socket that never sends a line feed forms no huge
     # group. The count goes into a row without a time, which sorts before all frames.
     unfinished = edges.where(~is_finished).select(
         "socket", "frame_id", "recvd", F.col("piece").alias("payload"), F.lit(0).cast("bigint").alias("line_count")
     )
+    totals = counted.groupBy("socket").agg(F.max("total").alias("line_count"))
     return Assembly(
         lines=finished.withColumn("message", _without_final_return(F.col("piece"))).drop("piece"),
-        carry=unfinished.unionByName(totals.withColumnRenamed("total", "line_count"), allowMissingColumns=True),
+        carry=unfinished.unionByName(totals, allowMissingColumns=True),
     )
 
 

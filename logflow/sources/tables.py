@@ -36,6 +36,7 @@ SCHEMAS = {
 
 MAX_SETTINGS_ROWS = 10_000
 _ROW_GROUP_BYTES = 128 << 20
+_SMALLEST_SHARE_BYTES = 256 << 10
 
 
 def read_as(spark: SparkSession, path: str, table: str, *, spread: bool = False) -> DataFrame:
@@ -49,8 +50,8 @@ def read_as(spark: SparkSession, path: str, table: str, *, spread: bool = False)
     if spread:
         cores = spark.sparkContext.defaultParallelism
         size = Folder(spark, path).file_size()
-        if size is not None and size < cores * _ROW_GROUP_BYTES // 2:
-            return rows.repartition(cores, rows.columns[0])
+        if size is not None and 2 * _SMALLEST_SHARE_BYTES <= size < cores * _ROW_GROUP_BYTES // 2:
+            return rows.repartition(min(cores, size // _SMALLEST_SHARE_BYTES), rows.columns[0])
     return rows
 
 
@@ -73,9 +74,9 @@ def stream_as(
     return spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **options).parquet(inbox)
 
 
-def collect_settings(settings: DataFrame, what: str) -> list[Row]:
-    """Fetch configuration that is compiled into a plan, refusing a table too large to be that."""
-    rows = settings.orderBy(settings.columns[0]).limit(MAX_SETTINGS_ROWS + 1).collect()
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise ConfigError(f"more than {MAX_SETTINGS_ROWS} {what}; divide them among several jobs")
+def collect_settings(settings: DataFrame, what: str, most: int = MAX_SETTINGS_ROWS) -> list[Row]:
+    """Fetch values that are compiled into a plan, sorted by the first column. Too many are an error."""
+    rows = settings.orderBy(settings.columns[0]).limit(most + 1).collect()
+    if len(rows) > most:
+        raise ConfigError(f"one job cannot take more than {most} {what}")
     return rows

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logflow.functions.fields import tag_set
-from logflow.functions.times import iso_date, plus_seconds
+from logflow.functions.times import iso_date, plus_seconds, time_literal
 
 # What a timer uses when it is given no period or message.
 DEFAULT_PERIOD_S = 10
@@ -33,11 +33,8 @@ def ticks(runs: DataFrame, after: datetime | None = None, until: datetime | None
         whole_seconds = (moment - F.col("started")).cast("bigint")
         return F.greatest(F.floor(whole_seconds / period_seconds()), F.lit(0))
 
-    def at(moment: datetime) -> Column:
-        return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-    done = F.lit(0).cast("bigint") if after is None else ticks_by(at(after))
-    last = ticks_by(F.col("stopped") if until is None else F.least("stopped", at(until)))
+    done = F.lit(0).cast("bigint") if after is None else ticks_by(time_literal(after))
+    last = ticks_by(F.col("stopped") if until is None else F.least("stopped", time_literal(until)))
     chunk_start, last_tick = F.col("_chunk_start"), F.col("_last")
     return (
         runs.withColumns({"_first": done + 1, "_last": last})

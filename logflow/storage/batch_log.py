@@ -20,7 +20,7 @@ class BatchLog:
 
     def __init__(self, folder: Folder, schema: StructType | str):
         self.folder = folder
-        self._reader = folder.spark.read.schema(schema)
+        self._reader = folder.spark.read.schema(schema).option("recursiveFileLookup", True)
 
     def has(self, batch_id: int) -> bool:
         return (self.folder / batch_folder_name(batch_id)).exists()
@@ -33,7 +33,7 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._read(self.folder.names())
+        return self._reader.parquet(self.folder.path) if self.folder.exists() else self._read([])
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest batch, or of the newest one before batch ``before``."""

@@ -18,6 +18,9 @@ class KeyedTable:
     they were grouped into loads. A load writes only its own rows, so it costs its own size and
     not the table's; every ``loads_per_snapshot`` loads are folded into a new snapshot. A load is
     applied once per ``load_id``, so one that was stopped can simply be run again.
+
+    Parts that were superseded a whole snapshot ago move to ``history``. That keeps the folders
+    that every load lists short, and leaves running readers time to finish.
     """
 
     def __init__(
@@ -29,6 +32,7 @@ class KeyedTable:
     ):
         self._loads = folder / "loads"
         self._snapshots = folder / "snapshots"
+        self._history = folder / "history"
         self._reader = folder.spark.read.schema(schema)
         self._merge = merge
         self._loads_per_snapshot = loads_per_snapshot
@@ -41,12 +45,12 @@ class KeyedTable:
 
         ``unique`` promises that no key occurs twice in ``rows``, which saves a shuffle.
         """
-        load = self._load_folder(load_id)
-        load.write_once((rows if unique else self._merge(rows)).write.parquet)
+        self._load_folder(load_id).write_once((rows if unique else self._merge(rows)).write.parquet)
         parts = self._live_parts()
         if len(parts) > self._loads_per_snapshot:
+            self._move_superseded_to_history()
             (self._snapshots / _sequence_of(parts[-1].name)).write_once(self.read().write.parquet)
-        return self._reader.parquet(load.path)
+        return self._reader.parquet(self._load_folder(load_id).path)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key columns occur in ``keys``."""
@@ -61,11 +65,21 @@ class KeyedTable:
         label = quote(str(load_id), safe="")
         names = self._loads.names()
         for name in names:
-            if name.partition("-")[2] == label:
+            if _label_of(name) == label:
                 return self._loads / name
+        if (moved := self._history / f"load-{label}").exists():
+            return moved
         sequence = int(_sequence_of(names[-1])) + 1 if names else 0
         return self._loads / f"{sequence:010d}-{label}"
 
+    def _move_superseded_to_history(self) -> None:
+        *older, covered = self._snapshots.names() or [""]
+        for name in older:
+            (self._snapshots / name).move_to(self._history / f"snapshot-{name}")
+        for name in self._loads.names():
+            if _sequence_of(name) <= covered:
+                (self._loads / name).move_to(self._history / f"load-{_label_of(name)}")
+
     def _live_parts(self) -> list[Folder]:
         covered = max(self._snapshots.names(), default="")
         snapshot = [self._snapshots / covered] if covered else []
@@ -74,3 +88,7 @@ class KeyedTable:
 
 def _sequence_of(load_name: str) -> str:
     return load_name.partition("-")[0]
+
+
+def _label_of(load_name: str) -> str:
+    return load_name.partition("-")[2]

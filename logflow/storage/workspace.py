@@ -4,14 +4,28 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logflow.errors import ConfigError
+from logflow.storage.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class _Intermediate(Folder):
+    """A folder that :func:`materialize` made in this run, under a name of its own."""
+
+    def discard(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+
+_made_in_scope: ContextVar[list[_Intermediate] | None] = ContextVar("made_in_scope", default=None)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
@@ -43,4 +57,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(_Intermediate(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """On leaving, remove the tables that :func:`materialize` made inside. Write all results before that."""
+    made: list[_Intermediate] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for table in made:
+            table.discard()

@@ -17,6 +17,7 @@ from logflow.operators.ordering import ARRIVAL, OrderedScan, last_set, latest_pe
 from logflow.sources.sockets import CARRY_SCHEMA, LINE_SCHEMA, assemble_lines
 from logflow.storage.batch_log import BatchLog
 from logflow.storage.keyed_table import KeyedTable
+from logflow.storage.workspace import temporary_tables
 from logflow.streaming.job import StreamJob
 
 
@@ -139,9 +140,10 @@ class SocketIngest(StreamJob):
         return stream.writeStream.foreachBatch(self.process)
 
     def process(self, frames: DataFrame, batch_id: int) -> None:
-        assembly = assemble_lines(frames, self._carry.latest(before=batch_id))
-        self._messages.append(assembly.lines, batch_id)
-        self._carry.append(assembly.carry, batch_id)
+        with temporary_tables():
+            assembly = assemble_lines(frames, self._carry.latest(before=batch_id))
+            self._messages.append(assembly.lines, batch_id)
+            self._carry.append(assembly.carry, batch_id)
 
     def read(self) -> DataFrame:
         return self._messages.read()

@@ -14,8 +14,8 @@ def tokens(text: str | None) -> list[str]:
     return re.findall(r"\S+", text or "", re.ASCII)
 
 
-def parsed_messages(data_dir: str, ruleset: str = "main") -> list[dict]:
-    """Every message with the ``rule_id``, ``tags`` and ``fields`` that the ruleset gives it."""
+def parsed_messages(data_dir: str, ruleset: str = "main", messages: list[dict] | None = None) -> list[dict]:
+    """The stored or given messages with the ``rule_id``, ``tags`` and ``fields`` that the ruleset gives it."""
     library = {}
     for line in sorted(stored(data_dir, "pattern_lines"), key=lambda line: (line["origin"] == "custom", line["line_id"])):
         name, expression, *_ = [*re.split("[ \t]+", line["line_text"].lstrip(" \t"), maxsplit=1), ""]
@@ -25,7 +25,7 @@ def parsed_messages(data_dir: str, ruleset: str = "main") -> list[dict]:
     usable = [(rule, *compiled) for rule in rules if (compiled := compile_pattern(rule["pattern_text"], library))]
 
     parsed = []
-    for message in stored(data_dir, "log_messages"):
+    for message in messages or stored(data_dir, "log_messages"):
         rule_id, tags, fields = None, set(message["tags"] or ()), fields_of(message)
         for rule, regex, names in usable:
             if found := regex.search(message["message"] or ""):

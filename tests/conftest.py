@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # Even tiny keys are cut into blocks, as the large ones of real data are.
         MIN_BLOCK_ROWS_SETTING: "1",
     }
-    session = get_session("local[*]", settings)
+    # A failed task is tried once more, as it would be on a cluster.
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -55,6 +56,21 @@ def any_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings for the length of one test."""
+    before = {}
+
+    def change(settings: dict) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -22,11 +22,9 @@ from tests.support import assert_same_rows, at, frame, messages, parquet_rows, r
 
 
 @pytest.fixture
-def many_files(spark):
+def many_files(configure):
     """Keeps small shuffles in many partitions, as large ones are, so that order across files is tested."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
 
 
 def documents(spark, **docs):

@@ -7,6 +7,7 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.sql import functions as F
 
+from logflow import ConfigError
 from logflow.functions.fields import field, set_fields
 from logflow.operators.bulk import BulkSettings, pack_requests
 from logflow.operators.chains import resolve_chains
@@ -16,6 +17,7 @@ from logflow.operators.history import color_legend
 from logflow.operators.records import OnError, SetField, count_failed_casts, override_source, rewrite, select_pairs
 from logflow.operators.severity import SeverityModel
 from logflow.operators.state import track
+from logflow.operators.template_calls import render_with_calls
 from logflow.sources.sockets import assemble_lines, line_rates
 from logflow.sources.tables import read_table
 from logflow.sources.timers import TICKS_PER_CHUNK, ticks
@@ -31,6 +33,23 @@ def test_state_is_read_and_set_in_arrival_order(spark):
     assert values(track(table, F.lit("key"), field("v")), "state_value") == ["", "1", "1", "2", "2"]
 
 
+@pytest.mark.parametrize(
+    "template, expected",
+    [
+        ("$(// ${MESSAGE} 4) $(// 1) $(// 1 2 3)", ["500.000000 NaN NaN", "NaN NaN NaN", "0.250000 NaN NaN"]),
+        ("<$(state k)|$(state k ${MESSAGE})|$(state k)>", ["<|2K|2K>", "<2K||>", "<|1|1>"]),
+        ("[$(state)$(state k v w)$(state k)]", ["[]"] * 3),
+    ],
+)
+def test_template_functions(spark, template, expected):
+    assert values(render_with_calls(messages(spark, ["2K", None, "1"]), template), "line") == expected
+
+
+def test_an_unknown_template_function_is_refused(spark):
+    with pytest.raises(ConfigError, match="nope"):
+        render_with_calls(messages(spark, ["a"]), "$(nope 1)")
+
+
 def test_a_chain_of_thousands_and_a_parent_of_thousands(spark):
     spawns = [with_fields(job="deep", parent="deep"), with_fields(job="leaf", parent="root")] * 1500
     table = messages(spark, [with_fields(job="root", user="ann"), with_fields(job="deep", parent="root"), *spawns])

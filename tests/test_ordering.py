@@ -5,9 +5,10 @@ import random
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from logflow.operators import ordering
-from logflow.operators.ordering import OrderedScan, last_set, last_set_before, position, running_sum, scan
+from logflow.operators.ordering import OrderedScan, key_total, last_set, last_set_before, position, running_sum, scan
 from tests.support import assert_same_rows, at, frame, records, values
 
 SCHEMA = "msg_id bigint, recvd timestamp_ntz, host string, zone int, amount int, note string"
@@ -40,12 +41,19 @@ def test_scan_equals_a_window(spark, by, count):
         {
             "number": F.row_number().over(window),
             "total": F.sum("amount").over(window),
+            "whole": F.sum("amount").over(Window.partitionBy(*by)),
             "held": F.last("note", True).over(window),
             "before": F.lag(neighbour).over(window),
         }
     )
     scanned = scan(
-        rows, by, number=position(1), total=running_sum("amount"), held=last_set("note"), before=last_set_before(neighbour)
+        rows,
+        by,
+        number=position(1),
+        total=running_sum("amount"),
+        whole=key_total("amount"),
+        held=last_set("note"),
+        before=last_set_before(neighbour),
     )
     assert_same_rows(records(scanned), records(expected))
 
@@ -69,8 +77,7 @@ def test_result_does_not_depend_on_the_partitioning(spark):
 
 @pytest.mark.parametrize("length", [0, 1, 2, 7, 8, 9])
 def test_bisection_counts_the_elements_up_to_a_value(spark, length):
-    evens = F.array(*(F.lit(2 * i) for i in range(length))).cast("array<bigint>")
-    found = ordering.search_sorted(spark.range(-1, 20), evens, length, F.col("id"), "count")
+    found = ordering.search_sorted(spark.range(-1, 20), [2 * i for i in range(length)], LongType(), F.col("id"), "count")
     assert values(found, "count", "id") == [sum(2 * i <= value for i in range(length)) for value in range(-1, 20)]
 
 

@@ -1,5 +1,6 @@
 """The ready-made queries that SQL cannot state, against brute force or their promised accuracy."""
 
+import json
 import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -9,7 +10,7 @@ import pytest
 
 from logflow.plans import insight, parsing, sending, state, streams
 from tests import brute_force
-from tests.support import as_dict, assert_same_rows, fields_of, records, stored
+from tests.support import as_dict, assert_same_rows, fields_of, records, run_sql, stored
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -42,6 +43,18 @@ def test_parsing_a_stream_to_a_topic_matches_brute_force(spark, data_dir):
     assert_same_rows(records(streams.parse_to_topic_job(spark, data_dir)), expected)
 
 
+def test_the_socket_log_path_matches_brute_force(spark, data_dir):
+    lines = [{**line, "tags": [], "pairs": []} for line in run_sql(streams.SOCKET_INGEST_JOB_SQL, data_dir).to_pylist()]
+    expected = []
+    for line in brute_force.parsed_messages(data_dir, messages=lines):
+        fields = as_dict(line["fields"]) | ({"MESSAGE": line["message"]} if line["message"] else {})
+        partition_no = zlib.crc32(f"{line['socket']}/{fields.get('client', '')}".encode()) % 8
+        kept = {name: line[name] for name in ("socket", "line_no", "rule_id", "tags")}
+        expected.append({**kept, "partition_no": partition_no, "value": fields})
+    rows = records(parsing.socket_log_path(spark, data_dir))
+    assert_same_rows([{**row, "value": json.loads(row["value"])} for row in rows], expected)
+
+
 def test_job_chains_match_brute_force(spark, data_dir):
     expected = brute_force.job_owners(stored(data_dir, "log_messages"))
     assert_same_rows(records(state.state_chain_resolve(spark, data_dir)), expected)

@@ -12,7 +12,7 @@ from logflow.sources.tables import MAX_SETTINGS_ROWS, collect_settings
 from logflow.storage.batch_log import BatchLog
 from logflow.storage.folders import Folder
 from logflow.storage.keyed_table import KeyedTable
-from logflow.storage.workspace import materialize, shared_root
+from logflow.storage.workspace import materialize, shared_root, temporary_tables
 from tests.support import parquet_rows, values
 
 
@@ -29,6 +29,15 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_tables_only(spark):
+    outside = materialize(spark.range(3))
+    with temporary_tables():
+        inside = [Path(path.removeprefix("file:")) for path in materialize(spark.range(3)).inputFiles()]
+        assert inside and all(path.exists() for path in inside)
+    assert not any(path.parent.exists() for path in inside)
+    assert ids(outside) == [0, 1, 2]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
@@ -82,3 +91,4 @@ def test_loads_apply_once_across_stops_and_snapshots(spark, output):
     assert values(reopened().read(), "n", "id") == [5, 4, 3, 2, 1]
     assert values(reopened().read(keys=spark.range(3, 9)), "n", "id") == [2, 1]
     assert any("snapshots" in path for path in reopened().read().inputFiles())
+    assert len(Folder(spark, f"{output}/loads").names()) == 2
