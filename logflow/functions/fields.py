@@ -58,10 +58,11 @@ def last_per_name(pairs: str, *, keep_empty: bool = True) -> Column:
         return text.isNotNull() if keep_empty else text != ""
 
     def winners(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda p, i: is_kept(p["name"]) & is_kept(p["value"]) & ~p["name"].eqNullSafe(F.get(ordered, i + 1)["name"]),
-        )
+        def wins(p: Column, i: Column) -> Column:
+            is_last = ~p["name"].eqNullSafe(F.get(ordered, i + 1)["name"])
+            return is_kept(p["name"]) & is_kept(p["value"]) & is_last
+
+        return F.filter(ordered, wins)
 
     # Lambdas are interpreted, so lists with nothing to leave out, which most are, bypass them.
     is_clean = (

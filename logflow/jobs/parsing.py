@@ -28,7 +28,8 @@ def store_parsed(messages: DataFrame, parser: Parser, output: str) -> JobResult:
     target = output_folder(messages.sparkSession, output) / "parsed"
     counts = Observation()
     parsed = _with_outcome(messages.withColumnRenamed("tags", "own_tags"), parser)
-    stored = write_table(parsed.observe(counts, F.count("*").alias("messages"), F.count("rule_id").alias("matched")), target)
+    counted = parsed.observe(counts, F.count("*").alias("messages"), F.count("rule_id").alias("matched"))
+    stored = write_table(counted, target)
     return finished("parse", stored, **counts.get, unusable_rules=parser.unusable)
 
 
@@ -63,7 +64,11 @@ class ParsedTable:
     def add(self, messages: DataFrame, parser: Parser, load_id: str) -> None:
         """Parse messages that the table does not hold yet, and store them."""
         parsed = _with_outcome(messages.withColumnRenamed("tags", "own_tags"), parser)
-        unrevised = {"revision": F.lit(0), "old_rule_id": F.lit(None).cast("bigint"), "change": F.lit(None).cast("string")}
+        unrevised = {
+            "revision": F.lit(0),
+            "old_rule_id": F.lit(None).cast("bigint"),
+            "change": F.lit(None).cast("string"),
+        }
         self._table.upsert(parsed.withColumns(unrevised), load_id, unique=True)
 
     def reparse(self, parser: Parser, load_id: str) -> DataFrame:

@@ -65,7 +65,9 @@ def deliver_topics(
     return finished("topic delivery", receipts, **spooled.report, is_sent=producer is not None)
 
 
-def rebuild_queues(messages: DataFrame, attempts: DataFrame, destinations: Sequence[Destination], output: str) -> JobResult:
+def rebuild_queues(
+    messages: DataFrame, attempts: DataFrame, destinations: Sequence[Destination], output: str
+) -> JobResult:
     """Write what each acknowledged destination is still owed, in order, to ``output/queues/dest_id=<id>``."""
     target = output_folder(messages.sparkSession, output) / "queues"
     stored = write_table(pending_queues(messages, attempts, destinations), target, by=["dest_id"], order=["queue_no"])

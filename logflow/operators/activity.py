@@ -11,7 +11,8 @@ from logflow.sources.timers import DEFAULT_PERIOD_S
 def counts_per_period(messages: DataFrame, seconds: int = DEFAULT_PERIOD_S) -> DataFrame:
     """The messages of every period from the first message's to the last one's, empty ones included."""
     require_positive(seconds=seconds)
-    first, last = messages.agg(period_number(F.min("recvd"), seconds), period_number(F.max("recvd"), seconds)).collect()[0]
+    span = messages.agg(period_number(F.min("recvd"), seconds), period_number(F.max("recvd"), seconds))
+    first, last = span.collect()[0]
     grid = messages.sparkSession.range(0) if first is None else messages.sparkSession.range(first, last + 1)
     return (
         messages.select(period_number("recvd", seconds).alias("period"), F.lit(1).alias("messages"))

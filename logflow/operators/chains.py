@@ -39,10 +39,11 @@ def _link_to_writers(steps: DataFrame) -> DataFrame:
     write = access(F.when(~reads | copies, F.col("key")), True)
     accesses = steps.select("*", F.inline(F.array(read, write))).where(F.col("slot").isNotNull())
     writer = last_set(F.when(F.col("is_write"), F.col("msg_id")))
+    link = F.when(reads, F.col("writer"))
     return (
         scan(accesses, ["slot"], [*ARRIVAL, "is_write"], writer=writer)
         .where(F.col("is_write") != reads)
-        .select("msg_id", "key", "value", copies.cast("int").alias("hops"), F.when(reads, F.col("writer")).alias("link"))
+        .select("msg_id", "key", "value", copies.cast("int").alias("hops"), link.alias("link"))
     )
 
 
@@ -64,8 +65,5 @@ def _follow_to_roots(nodes: DataFrame) -> DataFrame:
         targets = reduce(DataFrame.unionByName, finished[:-1], nodes).select(
             F.col("msg_id").alias("link"), F.struct("value", "hops", "link").alias("target")
         )
-        nodes = (
-            nodes.where(is_open)
-            .join(targets, "link")
-            .select("msg_id", "key", "target.value", (F.col("hops") + F.col("target.hops")).alias("hops"), "target.link")
-        )
+        hops = (F.col("hops") + F.col("target.hops")).alias("hops")
+        nodes = nodes.where(is_open).join(targets, "link").select("msg_id", "key", "target.value", hops, "target.link")

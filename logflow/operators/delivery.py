@@ -50,9 +50,12 @@ def delay_quantiles(messages: DataFrame, attempts: DataFrame) -> DataFrame:
     Quantiles come from mergeable summaries, so no destination's delays are sorted in one task. Each
     is a delay that occurs, within 0.05% of the wanted rank.
     """
-    successes = attempts.where(F.col("outcome") == SUCCESS).groupBy("msg_id", "dest_id").agg(F.min("attempted").alias("at"))
+    quantiles = (F.col("quantiles")[i].alias(name) for i, name in enumerate(QUANTILES))
     return (
-        successes.join(messages.select("msg_id", "recvd"), "msg_id")
+        attempts.where(F.col("outcome") == SUCCESS)
+        .groupBy("msg_id", "dest_id")
+        .agg(F.min("attempted").alias("at"))
+        .join(messages.select("msg_id", "recvd"), "msg_id")
         .withColumn("delay", micros_between("recvd", "at"))
         .groupBy("dest_id")
         .agg(
@@ -60,7 +63,7 @@ def delay_quantiles(messages: DataFrame, attempts: DataFrame) -> DataFrame:
             F.percentile_approx("delay", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
             F.max("delay").alias("max_us"),
         )
-        .select("dest_id", "delivered", *(F.col("quantiles")[i].alias(name) for i, name in enumerate(QUANTILES)), "max_us")
+        .select("dest_id", "delivered", *quantiles, "max_us")
     )
 
 
@@ -73,7 +76,8 @@ def pending_queues(messages: DataFrame, attempts: DataFrame, destinations: Itera
     pending = (
         owed.join(tried, ["dest_id", "msg_id"], "left")
         .where(~F.coalesce("is_settled", F.lit(False)))
-        .select("dest_id", "msg_id", "recvd", (F.coalesce("last_attempt", F.lit(0)) + 1).alias("next_attempt"), "message")
+        .withColumn("next_attempt", F.coalesce("last_attempt", F.lit(0)) + 1)
+        .select("dest_id", "msg_id", "recvd", "next_attempt", "message")
     )
     queued = scan(materialize(pending), ["dest_id"], queue_no=position(1))
     return queued.select("dest_id", "msg_id", "queue_no", "next_attempt", "message")

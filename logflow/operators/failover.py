@@ -72,5 +72,6 @@ def _down_by_scan(records: DataFrame, changes: DataFrame, width: int) -> DataFra
         f"_open_{partition}": running_sum(F.when(F.col("affected") == partition, F.col("step")).otherwise(0))
         for partition in range(width)
     }
-    down = F.array_compact(F.array(*(F.when(F.col(name) > 0, partition) for partition, name in enumerate(open_outages))))
-    return scan(timeline, **open_outages).where(F.col("affected").isNull()).select(*records.columns, down.alias("_down"))
+    if_down = (F.when(F.col(name) > 0, partition) for partition, name in enumerate(open_outages))
+    scanned = scan(timeline, **open_outages).where(F.col("affected").isNull())
+    return scanned.select(*records.columns, F.array_compact(F.array(*if_down)).alias("_down"))

@@ -36,7 +36,8 @@ def color_legend(rows: DataFrame, key: Column, order: Sequence[str] = ARRIVAL, s
     ``first`` holds the ``order`` columns of the key's first row, and ``messages`` counts its rows.
     There may be as many keys as rows, so the legend is numbered like any large table.
     """
-    keys = rows.groupBy(key.alias("color_key")).agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("messages"))
+    first = F.min(F.struct(*order)).alias("first")
+    keys = rows.groupBy(key.alias("color_key")).agg(first, F.count("*").alias("messages"))
     numbered = scan(materialize(keys), order=["first"], key_no=position(1))
     return numbered.withColumn("color", palette_color(F.col("key_no"), start_hue))
 

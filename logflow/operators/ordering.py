@@ -135,10 +135,12 @@ class OrderedScan:
             return
         self._may_be_cut = key_hash.isin([cut["hash"] for cut in self._cuts if cut["at"] is None])
         place_type = places.schema["place"].dataType.toNullable()
-        searched = search_sorted(rows, self._cuts, place_type, F.when(self._may_be_cut, place), _BLOCK)
-        block = F.col(_BLOCK)
-        key_of_block = F.get(literal([cut["key"] for cut in self._cuts], ArrayType(place_type["key"].dataType)), block - 1)
-        self._rows = searched.withColumn(_BLOCK, F.when(key_of_block == key, block).otherwise(0)) if by else searched
+        self._rows = search_sorted(rows, self._cuts, place_type, F.when(self._may_be_cut, place), _BLOCK)
+        if by:
+            # The hash only spares most rows the search. Whether a block is the row's is decided by the key.
+            keys = literal([cut["key"] for cut in self._cuts], ArrayType(place_type["key"].dataType))
+            block = F.col(_BLOCK)
+            self._rows = self._rows.withColumn(_BLOCK, F.when(F.get(keys, block - 1) == key, block).otherwise(0))
 
     @property
     def rows(self) -> DataFrame:

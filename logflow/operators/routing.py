@@ -67,7 +67,9 @@ def check_destinations(destinations: Iterable[Destination]) -> tuple[list[Destin
     valid, invalid = [], {}
     for destination in destinations:
         if destination.fault:
-            log.warning("destination %s (%s) is skipped: %s", destination.dest_id, destination.dest_name, destination.fault)
+            log.warning(
+                "destination %s (%s) is skipped: %s", destination.dest_id, destination.dest_name, destination.fault
+            )
             invalid[destination.dest_id] = destination.fault
         else:
             valid.append(destination)
@@ -87,7 +89,9 @@ def route(messages: DataFrame, destinations: Iterable[Destination]) -> DataFrame
     return messages.where(F.col("source").isin(list(listeners))).select("*", F.inline(table[F.col("source")]))
 
 
-def rendered_per_destination(destinations: Iterable[Destination], template_of: Callable[[Destination], str | None]) -> Column:
+def rendered_per_destination(
+    destinations: Iterable[Destination], template_of: Callable[[Destination], str | None]
+) -> Column:
     """On routed rows, each destination's own template rendered; null where it has none."""
     users = defaultdict(list)
     for destination in destinations:

@@ -51,7 +51,8 @@ class SeverityModel:
         """Add ``predicted``, from the text alone; null if nothing was learned. Also works on a stream."""
         scored = self.bayes.transform(_with_features(messages)) if self.bayes else messages
         choice = F.col("prediction").cast("int") if self.bayes else F.lit(0)
-        return scored.select(*messages.columns, F.get(literal(self.severities, "array<string>"), choice).alias("predicted"))
+        predicted = F.get(literal(self.severities, "array<string>"), choice)
+        return scored.select(*messages.columns, predicted.alias("predicted"))
 
 
 def _with_features(messages: DataFrame) -> DataFrame:

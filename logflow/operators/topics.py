@@ -76,6 +76,8 @@ def partition_loads(messages: DataFrame, keys: Mapping[str, Column], widths: Seq
     return (
         per_key.unionByName(every_partition, allowMissingColumns=True)
         .groupBy("key_name", "width", "partition_no")
-        .agg(F.sum("messages").alias("messages"), F.count("value").alias("distinct_keys"), F.sum("bytes").alias("bytes"))
+        .agg(
+            F.sum("messages").alias("messages"), F.count("value").alias("distinct_keys"), F.sum("bytes").alias("bytes")
+        )
         .withColumn("load_ratio", F.try_divide(F.col("messages") * F.col("width"), total))
     )

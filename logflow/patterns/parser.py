@@ -170,4 +170,5 @@ def _with_values(
         return F.regexp_replace(text, pattern.consuming_regex, F.replace(groups, usual, separator))
 
     values = first_case(((holds, joined(pattern, own)) for holds, pattern, own in branches if own), "string")
-    return messages.withColumn("_separator", unique).withColumn("_values", F.split(values, separator)).drop("_separator")
+    separated = messages.withColumn("_separator", unique)
+    return separated.withColumn("_values", F.split(values, separator)).drop("_separator")

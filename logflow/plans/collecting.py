@@ -32,7 +32,8 @@ def throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 THROUGHPUT_SQL = f"""
 SELECT socket, date_trunc('minute', recvd) AS minute_start, sum({sql.line_feeds("payload")})::BIGINT AS line_count,
-       second(max(recvd)) - second(min(recvd)) AS elapsed_s, if(elapsed_s = 0, line_count, line_count // elapsed_s) AS per_second
+       second(max(recvd)) - second(min(recvd)) AS elapsed_s,
+       if(elapsed_s = 0, line_count, line_count // elapsed_s) AS per_second
 FROM socket_frames GROUP BY 1, 2
 """
 
@@ -51,9 +52,11 @@ TICKS = """(
 
 HEARTBEAT_JOB_SQL = f"""
 SELECT *, json_merge_patch('{{}}', json_object(
-    'HOST', host, 'PROGRAM', program, 'MESSAGE', message, 'PRIORITY', severity, 'DATE', {sql.iso_date("tick_at")}))::VARCHAR AS json
+    'HOST', host, 'PROGRAM', program, 'MESSAGE', message, 'PRIORITY', severity, 'DATE',
+    {sql.iso_date("tick_at")}))::VARCHAR AS json
 FROM (
-    SELECT run_id, tick_no, tick_at, coalesce(host_override, host) AS host, program_override AS program, 'info' AS severity,
+    SELECT run_id, tick_no, tick_at, coalesce(host_override, host) AS host, program_override AS program,
+           'info' AS severity,
            coalesce(message, 'Trigger source is trigger happy.') AS message, {sql.tag_set("tags")} AS tags
     FROM {TICKS})
 """
@@ -67,7 +70,8 @@ def probe_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 REPORTED_VALUES = """(
     SELECT monitor_id, e.name, arg_max(e.value, i) AS value, poll_id, polled
     FROM (SELECT *, unnest(entries) AS e, generate_subscripts(entries, 1) AS i FROM probe_results)
-    WHERE error_text IS NULL AND kind = 'table' AND e.kind IN ('string', 'number') AND e.name IS NOT NULL AND e.value IS NOT NULL
+    WHERE error_text IS NULL AND kind = 'table' AND e.kind IN ('string', 'number') AND e.name IS NOT NULL
+      AND e.value IS NOT NULL
     GROUP BY ALL
     UNION
     SELECT monitor_id, 'MESSAGE', scalar_text, poll_id, polled FROM probe_results
@@ -93,9 +97,11 @@ WITH readings AS (
     WHERE error_text IS NULL AND kind = 'table' AND e.name IN ('rx_bytes', 'tx_bytes')
     QUALIFY row_number() OVER (PARTITION BY poll_id, e.name ORDER BY i DESC) = 1
         AND e.kind IN ('string', 'number') AND amount IS NOT NULL)
-SELECT poll_id, name, monitor_id, if(rise < 0, NULL, rise) AS delta, elapsed_s, delta / nullif(elapsed_s, 0) AS per_second
+SELECT poll_id, name, monitor_id, if(rise < 0, NULL, rise) AS delta, elapsed_s,
+       delta / nullif(elapsed_s, 0) AS per_second
 FROM (
-    SELECT *, amount - lag(amount) OVER counter AS rise, (epoch_us(polled) - lag(epoch_us(polled)) OVER counter) / 1e6 AS elapsed_s
+    SELECT *, amount - lag(amount) OVER counter AS rise,
+           (epoch_us(polled) - lag(epoch_us(polled)) OVER counter) / 1e6 AS elapsed_s
     FROM readings WINDOW counter AS (PARTITION BY monitor_id, name ORDER BY polled, poll_id))
 WHERE rise IS NOT NULL
 """
@@ -116,16 +122,19 @@ WHERE missed >= 1
 """
 
 _LISTING_LINES = f"""(
-    SELECT *, {sql.tokens("line")} AS cells, regexp_replace(line, '^[[:space:]]*([^[:space:]]+[[:space:]]+){{4}}', '') AS cmd
+    SELECT *, {sql.tokens("line")} AS cells,
+           regexp_replace(line, '^[[:space:]]*([^[:space:]]+[[:space:]]+){{4}}', '') AS cmd
     FROM (
-        SELECT sample_id, polled, host, len(pieces) AS piece_count, unnest(pieces) AS line, generate_subscripts(pieces, 1) AS line_no
+        SELECT sample_id, polled, host, len(pieces) AS piece_count, unnest(pieces) AS line,
+               generate_subscripts(pieces, 1) AS line_no
         FROM (SELECT DISTINCT *, string_split(listing, chr(10)) AS pieces FROM process_listings))
     WHERE line_no > 1 AND (line_no < piece_count OR line <> ''))"""
 
 
 def parse_process_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per process of every listing."""
-    return processes(read_table(spark, data_dir, "process_listings")).select("sample_id", "line_no", "host", *PROCESS_COLUMNS)
+    listings = read_table(spark, data_dir, "process_listings")
+    return processes(listings).select("sample_id", "line_no", "host", *PROCESS_COLUMNS)
 
 
 PARSE_PROCESS_TABLE_SQL = f"""
@@ -138,7 +147,8 @@ FROM {_LISTING_LINES} WHERE len(cells) >= 5
 
 def process_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each process listing as one JSON record of name-value pairs; the failed polls are set aside."""
-    return write_process_records(read_table(spark, data_dir, "process_listings"), new_folder(spark, "processes")).records
+    listings = read_table(spark, data_dir, "process_listings")
+    return write_process_records(listings, new_folder(spark, "processes")).records
 
 
 PROCESS_MONITOR_JOB_SQL = f"""
@@ -160,7 +170,8 @@ def process_usage_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROCESS_USAGE_TOP_SQL = f"""
-SELECT host, day, (row_number() OVER (PARTITION BY host, day ORDER BY max(rss) DESC, command))::INTEGER AS place, command,
+SELECT host, day, (row_number() OVER (PARTITION BY host, day ORDER BY max(rss) DESC, command))::INTEGER AS place,
+       command,
        max(rss)::BIGINT AS peak_rss, max(processes) AS peak_processes, count(*) AS samples
 FROM (
     SELECT sample_id, coalesce(host, '') AS host, polled::DATE AS day, cells[5] AS command,

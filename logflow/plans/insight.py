@@ -24,7 +24,8 @@ def resample_to_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 RESAMPLE_TO_TICKS_SQL = """
 WITH placed AS (SELECT msg_id, time_bucket(INTERVAL 10 SECOND, recvd) AS period_start FROM log_messages)
 SELECT period_start, count(msg_id) AS messages
-FROM (SELECT unnest(generate_series(min(period_start), max(period_start), INTERVAL 10 SECOND)) AS period_start FROM placed)
+FROM (SELECT unnest(generate_series(min(period_start), max(period_start), INTERVAL 10 SECOND)) AS period_start
+      FROM placed)
 LEFT JOIN placed USING (period_start) GROUP BY 1
 """
 
@@ -79,7 +80,8 @@ def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 HOT_KEYS_SQL = f"""
 SELECT key_name, coalesce(key_value, '') AS key_value, count(*) AS estimate
 FROM (
-    SELECT unnest(['host', 'program', 'session']) AS key_name, unnest([host, program, {sql.last_value("session")}]) AS key_value
+    SELECT unnest(['host', 'program', 'session']) AS key_name,
+           unnest([host, program, {sql.last_value("session")}]) AS key_value
     FROM log_messages)
 GROUP BY 1, 2 HAVING 100 * count(*) >= (SELECT count(*) FROM log_messages)
 """

@@ -53,14 +53,17 @@ def word_or_number_tag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = [Rule(1, "%{STRING:field}", ["matched", "string"]), Rule(2, "%{NUMBER:field}", ["matched", "number"])]
     parser = Parser(spark, rules, WORDS_AND_NUMBERS)
     job = write_parsed_lines(_messages(spark, data_dir), parser, new_folder(spark, "tagged"))
-    return job.records.select("msg_id", F.when(F.col("rule_id").isNotNull(), last_value("field")).alias("field"), "tags")
+    captured = F.when(F.col("rule_id").isNotNull(), last_value("field"))
+    return job.records.select("msg_id", captured.alias("field"), "tags")
 
 
 WORD_OR_NUMBER_TAG_JOB_SQL = f"""
 SELECT msg_id, coalesce(word, number) AS field, {sql.tag_set("list_concat(tags, added)")} AS tags
 FROM (
-    SELECT *, nullif(regexp_extract(message, '[a-zA-Z]+'), '') AS word, nullif(regexp_extract(message, '[0-9]+'), '') AS number,
-           CASE WHEN word IS NOT NULL THEN ['matched', 'string'] WHEN number IS NOT NULL THEN ['matched', 'number'] END AS added
+    SELECT *, nullif(regexp_extract(message, '[a-zA-Z]+'), '') AS word,
+           nullif(regexp_extract(message, '[0-9]+'), '') AS number,
+           CASE WHEN word IS NOT NULL THEN ['matched', 'string']
+                WHEN number IS NOT NULL THEN ['matched', 'number'] END AS added
     FROM log_messages)
 """
 
@@ -74,10 +77,12 @@ def grok_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 _WEB_REQUESTS = r"""(
     SELECT msg_id, host, recvd, coalesce(m.client <> '', false) AS is_matched, nullif(m.client, '') AS client,
            nullif(m.method, '') AS method, nullif(m.path, '') AS path, nullif(m.query, '')[2:] AS query,
-           try_cast(m.status AS INTEGER) AS status, try_cast(m.bytes AS BIGINT) AS bytes, try_cast(m.ms AS INTEGER) AS ms
+           try_cast(m.status AS INTEGER) AS status, try_cast(m.bytes AS BIGINT) AS bytes,
+           try_cast(m.ms AS INTEGER) AS ms
     FROM (
         SELECT *, regexp_extract(
-            message, '^([^ ]+) "([A-Z]+) ([^ ?]+)(\?[^ ]*)? HTTP/1\.[01]" ([0-9]{3}) (?:([0-9]{1,12})|-) ([0-9]{1,9})ms',
+            message,
+            '^([^ ]+) "([A-Z]+) ([^ ?]+)(\?[^ ]*)? HTTP/1\.[01]" ([0-9]{3}) (?:([0-9]{1,12})|-) ([0-9]{1,9})ms',
             ['client', 'method', 'path', 'query', 'status', 'bytes', 'ms']) AS m
         FROM log_messages))"""
 
@@ -105,7 +110,8 @@ def login_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 LOGIN_FAILURE_ALERTS_SQL = """
 WITH logins AS (
     SELECT msg_id, recvd, unnest(regexp_extract(
-        message, '^login (ok|failed) for (?:stranger )?([^ ]+) from ([^ ]+) port [0-9]', ['outcome', 'user_name', 'client']))
+        message, '^login (ok|failed) for (?:stranger )?([^ ]+) from ([^ ]+) port [0-9]',
+        ['outcome', 'user_name', 'client']))
     FROM log_messages
 ), streaks AS (
     SELECT *, count(*) FILTER (outcome = 'ok') OVER (PARTITION BY client ORDER BY recvd, msg_id) AS resets FROM logins)
@@ -185,9 +191,11 @@ def grok_reparse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GROK_REPARSE_MERGE_SQL = f"""
 WITH {sql.RULES}, winners AS (
-    SELECT msg_id, min(rule_id) FILTER (ruleset = 'main') AS old_rule_id, min(rule_id) FILTER (ruleset = 'trial') AS new_rule_id
+    SELECT msg_id, min(rule_id) FILTER (ruleset = 'main') AS old_rule_id,
+           min(rule_id) FILTER (ruleset = 'trial') AS new_rule_id
     FROM matches GROUP BY msg_id)
-SELECT winners.*, CASE WHEN old_rule_id IS NULL THEN 'gained' WHEN new_rule_id IS NULL THEN 'lost' ELSE 'moved' END AS change
+SELECT winners.*,
+       CASE WHEN old_rule_id IS NULL THEN 'gained' WHEN new_rule_id IS NULL THEN 'lost' ELSE 'moved' END AS change
 FROM winners LEFT JOIN rules old ON old.rule_id = old_rule_id LEFT JOIN rules new ON new.rule_id = new_rule_id
 WHERE old.pattern_text IS DISTINCT FROM new.pattern_text
 """
@@ -201,7 +209,8 @@ def unmatched_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 UNMATCHED_SHAPES_SQL = f"""
 WITH {sql.RULES}, shapes AS (
     SELECT coalesce(array_to_string(
-               list_transform({sql.tokens("message")}, lambda t: if(regexp_matches(t, '[0-9]'), '<*>', t)), ' '), '') AS shape,
+               list_transform({sql.tokens("message")}, lambda t: if(regexp_matches(t, '[0-9]'), '<*>', t)),
+               ' '), '') AS shape,
            count(*) AS messages, min(msg_id) AS first_msg_id
     FROM parsed WHERE rule_id IS NULL GROUP BY 1)
 SELECT (row_number() OVER (ORDER BY messages DESC, shape))::INTEGER AS place, * FROM shapes QUALIFY place <= 100
@@ -216,7 +225,8 @@ def unmatched_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned template of every unparsed message; the templates are stored with their counts."""
-    return store_templates(_messages(spark, data_dir), configured_parser(spark, data_dir), new_folder(spark, "mined")).records
+    parser = configured_parser(spark, data_dir)
+    return store_templates(_messages(spark, data_dir), parser, new_folder(spark, "mined")).records
 
 
 def rule_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:

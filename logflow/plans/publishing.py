@@ -78,7 +78,8 @@ WITH members AS (
     SELECT msg_id, count(*) AS members, to_json(map(list(name ORDER BY name), list(value ORDER BY name))) AS document
     FROM members WHERE value <> '' GROUP BY msg_id
 ), numbered AS (SELECT msg_id, row_number() OVER (ORDER BY recvd, msg_id) AS n FROM log_messages)
-SELECT n // 100 AS batch_no, '/logs/message/_bulk' AS path, count(*)::INTEGER AS records, sum(members)::BIGINT AS members,
+SELECT n // 100 AS batch_no, '/logs/message/_bulk' AS path, count(*)::INTEGER AS records,
+       sum(members)::BIGINT AS members,
        arg_min(msg_id, n) AS first_msg_id, arg_max(msg_id, n) AS last_msg_id, max(n) % 100 = 99 AS is_full,
        string_agg('\n{{"create":null}}\n' || document, '' ORDER BY n) || '\n' AS body, strlen(body) AS content_length
 FROM documents JOIN numbered USING (msg_id) GROUP BY 1
@@ -96,7 +97,8 @@ WITH candidates AS (
     SELECT msg_id, name[10:] AS name, value, 1 AS priority FROM {sql.set_fields()} WHERE starts_with(name, '.eventv1.')
     UNION ALL
     SELECT msg_id, unnest(['host', '@version', '@timestamp', 'message', 'type']),
-           unnest([coalesce(host, ''), '1', {sql.iso_date(sql.SENT)}, coalesce(message, ''), 'generic']), unnest([2, 2, 0, 0, 0])
+           unnest([coalesce(host, ''), '1', {sql.iso_date(sql.SENT)}, coalesce(message, ''), 'generic']),
+           unnest([2, 2, 0, 0, 0])
     FROM log_messages)
 SELECT msg_id, 'logs' AS topic, list({{name: name, value: text}} ORDER BY name) AS members,
        to_json(map(list(name ORDER BY name), list(text ORDER BY name)))::VARCHAR AS value
@@ -129,7 +131,8 @@ def history_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 _HISTORY = f"""(
     SELECT object_id, coalesce({sql.member("DATE")}, '') AS date, coalesce({sql.member("HOST")}, '') AS host,
            row_number() OVER (ORDER BY date, object_id) - 1 AS line_no,
-           concat(date, '|', host, '@', {sql.member("SOURCE")}, '|M|', host, '/', {sql.member("PROGRAM")}, '/msgs') AS line
+           concat(date, '|', host, '@', {sql.member("SOURCE")}, '|M|', host, '/', {sql.member("PROGRAM")},
+               '/msgs') AS line
     FROM {sql.READABLE_DOCS})"""
 
 HISTORY_EXPORT_JOB_SQL = f"SELECT object_id, line_no, line FROM {_HISTORY}"
@@ -137,7 +140,8 @@ HISTORY_EXPORT_JOB_SQL = f"SELECT object_id, line_no, line FROM {_HISTORY}"
 
 def history_color_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored documents as a history file in which every host has its own colour."""
-    job = export_history(read_table(spark, data_dir, "stored_docs", spread=True), new_folder(spark, "history"), color_key="${HOST}")
+    dump = read_table(spark, data_dir, "stored_docs", spread=True)
+    job = export_history(dump, new_folder(spark, "history"), color_key="${HOST}")
     return job.records.select("object_id", "line_no", "color", "line")
 
 

@@ -98,7 +98,8 @@ FROM log_messages
 def script_message_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """A script builds a new message from each record and renders a template on it."""
     messages = read_table(spark, data_dir, "log_messages", spread=True)
-    return ScriptDestination(examples.SUMMARIZER, mode="raw").run(messages).select("msg_id", F.col("output").alias("line"))
+    outcomes = ScriptDestination(examples.SUMMARIZER, mode="raw").run(messages)
+    return outcomes.select("msg_id", F.col("output").alias("line"))
 
 
 SCRIPT_MESSAGE_API_SQL = f"""

@@ -25,7 +25,8 @@ def configured_destinations(spark: SparkSession, data_dir: str) -> list[Destinat
 def log_path_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the routing configuration: each message's payload for every valid destination that listens."""
     messages = read_table(spark, data_dir, "log_messages")
-    return route_to_destinations(messages, configured_destinations(spark, data_dir), new_folder(spark, "routed")).records
+    job = route_to_destinations(messages, configured_destinations(spark, data_dir), new_folder(spark, "routed"))
+    return job.records
 
 
 LOG_PATH_ROUTING_JOB_SQL = f"""
@@ -77,7 +78,8 @@ def topic_sync_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     brokers = spark.conf.get(BROKERS_SETTING, None)
     producer = Producer(brokers, properties={"linger.ms": "1000"}, sync=True) if brokers else None
     messages = read_table(spark, data_dir, "log_messages")
-    return deliver_topics(messages, configured_destinations(spark, data_dir), new_folder(spark, "spool"), producer).records
+    job = deliver_topics(messages, configured_destinations(spark, data_dir), new_folder(spark, "spool"), producer)
+    return job.records
 
 
 def partition_random(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,8 @@ WITH records AS (
         WHERE topic = 'events' AND down_from <= recvd AND (down_until IS NULL OR down_until > recvd)), []) AS down
     FROM log_messages)
 SELECT msg_id, wanted, ((wanted + coalesce(steps, 7)) % 8)::INTEGER AS partition_no, steps IS NOT NULL AS is_available
-FROM (SELECT *, list_filter(range(8), lambda step: NOT list_contains(down, (wanted + step) % 8))[1] AS steps FROM records)
+FROM (SELECT *, list_filter(range(8), lambda step: NOT list_contains(down, (wanted + step) % 8))[1] AS steps
+      FROM records)
 """
 
 
@@ -123,13 +126,15 @@ GROUP BY 1, 2
 
 def delivery_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail delay from receipt to successful delivery, per destination."""
-    return delay_quantiles(read_table(spark, data_dir, "log_messages"), read_table(spark, data_dir, "delivery_attempts"))
+    messages, attempts = (read_table(spark, data_dir, table) for table in ("log_messages", "delivery_attempts"))
+    return delay_quantiles(messages, attempts)
 
 
 def undelivered_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each acknowledged destination's queue from what was neither delivered nor dropped."""
     messages, attempts = (read_table(spark, data_dir, table) for table in ("log_messages", "delivery_attempts"))
-    return rebuild_queues(messages, attempts, configured_destinations(spark, data_dir), new_folder(spark, "queues")).records
+    job = rebuild_queues(messages, attempts, configured_destinations(spark, data_dir), new_folder(spark, "queues"))
+    return job.records
 
 
 UNDELIVERED_REPLAY_SQL = f"""

@@ -27,12 +27,17 @@ log = logging.getLogger(__name__)
 
 def fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, socket frames and probe results as one log. Repeats are kept."""
-    layouts = {
-        "log_messages": ("msg_id AS origin_id", "recvd", "host", "program", "message"),
-        "socket_frames": ("frame_id AS origin_id", "recvd", "payload AS message"),
-        "probe_results": ("poll_id AS origin_id", "polled AS recvd", "host", "probe AS program", "scalar_text AS message"),
+    messages, frames, polls = (
+        read_table(spark, data_dir, table) for table in ("log_messages", "socket_frames", "probe_results")
+    )
+    producers = {
+        "log_messages": messages.selectExpr("msg_id AS origin_id", "recvd", "host", "program", "message"),
+        "socket_frames": frames.selectExpr("frame_id AS origin_id", "recvd", "payload AS message"),
+        "probe_results": polls.selectExpr(
+            "poll_id AS origin_id", "polled AS recvd", "host", "probe AS program", "scalar_text AS message"
+        ),
     }
-    return merge_producers({table: read_table(spark, data_dir, table).selectExpr(*layout) for table, layout in layouts.items()})
+    return merge_producers(producers)
 
 
 FAN_IN_SQL = """
@@ -89,7 +94,8 @@ def time_macros(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TIME_MACROS_SQL = f"""
 SELECT msg_id, {sql.epoch_seconds("recvd")} AS recvd_epoch, {sql.epoch_seconds(sql.SENT)} AS unixtime,
-       {sql.iso_date("recvd")} AS r_isodate, {sql.iso_date(sql.SENT)} AS isodate, {sql.classic_date(sql.SENT)} AS date_text
+       {sql.iso_date("recvd")} AS r_isodate, {sql.iso_date(sql.SENT)} AS isodate,
+       {sql.classic_date(sql.SENT)} AS date_text
 FROM log_messages
 """
 
@@ -121,12 +127,14 @@ def rewrite_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REWRITE_FIELDS_SQL = f"""
 WITH settled AS (
-    SELECT msg_id, concat(host, '/', program) AS origin, coalesce({sql.field("user")}, {sql.field("session")}, 'nobody') AS who
+    SELECT msg_id, concat(host, '/', program) AS origin,
+           coalesce({sql.field("user")}, {sql.field("session")}, 'nobody') AS who
     FROM log_messages)
 SELECT msg_id, list({{name: name, value: value}} ORDER BY name) AS fields
 FROM (
     SELECT * FROM {sql.set_fields()} WHERE name NOT IN ('origin', 'user', 'label')
-    UNION ALL SELECT msg_id, unnest(['origin', 'user', 'label']), unnest([origin, who, who || '@' || origin]) FROM settled)
+    UNION ALL SELECT msg_id, unnest(['origin', 'user', 'label']), unnest([origin, who, who || '@' || origin])
+        FROM settled)
 GROUP BY msg_id
 """
 
@@ -164,7 +172,8 @@ WITH members AS (
            unnest([host, source, program, pid, message])
     FROM log_messages)
 SELECT msg_id,
-       coalesce(to_json(map_from_entries(list((name, value) ORDER BY name) FILTER (value <> '')))::VARCHAR, '{{}}') AS json
+       coalesce(to_json(map_from_entries(list((name, value) ORDER BY name) FILTER (value <> '')))::VARCHAR,
+           '{{}}') AS json
 FROM members GROUP BY msg_id
 """
 
@@ -182,7 +191,8 @@ CAST_PAIRS_SQL = f"""
 SELECT msg_id, policy, {sql.int32("raw")} AS bytes_int,
        CASE WHEN bytes_int IS NULL AND policy = 'fallback-to-string' THEN raw END AS bytes_text
 FROM (
-    SELECT msg_id, {sql.field("bytes")} AS raw, unnest(['drop-message', 'drop-property', 'fallback-to-string']) AS policy
+    SELECT msg_id, {sql.field("bytes")} AS raw,
+           unnest(['drop-message', 'drop-property', 'fallback-to-string']) AS policy
     FROM log_messages)
 WHERE raw IS NULL OR bytes_int IS NOT NULL OR policy <> 'drop-message'
 """

@@ -68,10 +68,12 @@ def crc32(text: str) -> str:
 
 def color(number: str) -> str:
     """The legend's colour, by the six sectors of the hue circle."""
-    return f"""list_transform([({number} * 0.618033988749895::DOUBLE) % 1 * 6], lambda h: array_to_string(list_transform(
-        [[0, 1 - h % 1, 1], [h % 1, 0, 1], [1, 0, 1 - h % 1], [1, h % 1, 0], [1 - h % 1, 1, 0], [0, 1, h % 1]]
-            [floor(h)::INTEGER + 1],
-        lambda dim: printf('%02X', floor(0.95::DOUBLE * (1 - 0.95::DOUBLE * dim) * 255)::INTEGER)), ''))[1]"""
+    return f"""list_transform([({number} * 0.618033988749895::DOUBLE) % 1 * 6], lambda h: array_to_string(
+        list_transform(
+            [[0, 1 - h % 1, 1], [h % 1, 0, 1], [1, 0, 1 - h % 1], [1, h % 1, 0], [1 - h % 1, 1, 0], [0, 1, h % 1]]
+                [floor(h)::INTEGER + 1],
+            lambda dim: printf('%02X', floor(0.95::DOUBLE * (1 - 0.95::DOUBLE * dim) * 255)::INTEGER)),
+        ''))[1]"""
 
 
 def render(template: str) -> str:
@@ -144,4 +146,5 @@ RULES = f"""{LIBRARY}, rules AS MATERIALIZED (
     SELECT ruleset, rule_id, msg_id FROM rules JOIN log_messages ON regexp_matches(coalesce(message, ''), regex)
 ), parsed AS (
     SELECT * FROM log_messages
-    LEFT JOIN (SELECT msg_id, min(rule_id) AS rule_id FROM matches WHERE ruleset = 'main' GROUP BY msg_id) USING (msg_id))"""
+    LEFT JOIN (SELECT msg_id, min(rule_id) AS rule_id FROM matches WHERE ruleset = 'main' GROUP BY msg_id)
+    USING (msg_id))"""

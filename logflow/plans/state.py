@@ -18,7 +18,7 @@ from logflow.streaming.replay import time_ranges
 def running_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's number in the whole log, from 0, and among those of its host and program, from 1."""
     sender = ["host", "program"]
-    messages = read_table(spark, data_dir, "log_messages").select(*ARRIVAL, *(or_empty(name).alias(name) for name in sender))
+    messages = read_table(spark, data_dir, "log_messages").select(*ARRIVAL, *sender).fillna("")
     counted = OrderedScan(scan(messages, ordinal=position()), sender, sample_from=messages).add(counter=position(1))
     return counted.rows.select("msg_id", "ordinal", "counter")
 
@@ -38,7 +38,8 @@ def state_track(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STATE_TRACK_SQL = f"""
 SELECT msg_id, state_key, announced IS NOT NULL AS is_set,
-       coalesce(last_value(announced IGNORE NULLS) OVER (PARTITION BY state_key ORDER BY recvd, msg_id), '') AS state_value
+       coalesce(last_value(announced IGNORE NULLS) OVER (PARTITION BY state_key ORDER BY recvd, msg_id), '')
+           AS state_value
 FROM (SELECT *, coalesce(host, '') AS state_key, {sql.field("release")} AS announced FROM log_messages)
 """
 

@@ -104,9 +104,10 @@ class ScriptDestination:
             drop_failed_casts=self.on_error == OnError.DROP_MESSAGE,
             output_type=to_arrow_type(output_type),
         )
-        schema = StructType(prepared.schema.fields[: len(keep) + 1]).add("error_text", "string").add("output", output_type)
+        passed_through = StructType(prepared.schema.fields[: len(keep) + 1])
+        handled = prepared.mapInArrow(task, passed_through.add("error_text", "string").add("output", output_type))
         status = F.when(F.col("error_text").isNull(), DELIVERED).otherwise(DROPPED)
-        return prepared.mapInArrow(task, schema).select(*keep, status.alias("status"), "error_text", "output", "failed_casts")
+        return handled.select(*keep, status.alias("status"), "error_text", "output", "failed_casts")
 
     def _constant_values(self) -> dict[str, int | str]:
         try:

@@ -49,7 +49,9 @@ def _summarize(worker: Worker, message: Message) -> None:
 
 
 def _list_pairs(worker: Worker, pairs: dict[str, int | str]) -> int:
-    worker.emit([(name, "int" if isinstance(value, int) else "string", str(value)) for name, value in sorted(pairs.items())])
+    worker.emit(
+        [(name, "int" if isinstance(value, int) else "string", str(value)) for name, value in sorted(pairs.items())]
+    )
     if "HOST" not in pairs:
         raise LookupError("the message has no host")
     return int("MESSAGE" in pairs)

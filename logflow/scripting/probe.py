@@ -39,7 +39,7 @@ def call_probe(ticks: DataFrame, probe: Probe) -> DataFrame:
 def _run_task(batches: Iterable[pa.RecordBatch], *, probe: Probe, result_schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         results = pa.RecordBatch.from_pylist([_result(probe, tick) for tick in batch.to_pylist()], result_schema)
-        yield pa.RecordBatch.from_arrays([*batch.columns, *results.columns], [*batch.schema.names, *result_schema.names])
+        yield pa.record_batch(batch.columns + results.columns, batch.schema.names + result_schema.names)
 
 
 def _result(probe: Probe, tick: dict[str, Any]) -> dict[str, Any]:
@@ -48,7 +48,9 @@ def _result(probe: Probe, tick: dict[str, Any]) -> dict[str, Any]:
     except Exception as error:
         return {"error_text": describe_error(error)}
     kind, text = _kind_and_text(value)
-    entries = [(str(name), *_kind_and_text(each)) for name, each in value.items()] if isinstance(value, Mapping) else None
+    entries = None
+    if isinstance(value, Mapping):
+        entries = [(str(name), *_kind_and_text(each)) for name, each in value.items()]
     return {"kind": kind, "scalar_text": text, "entries": entries}
 
 

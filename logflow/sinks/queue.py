@@ -31,7 +31,12 @@ class Producer:
     def options(self, topic: str | None = None) -> dict[str, str]:
         """The connector's options for a topic."""
         waiting = {"acks": "all", "max.in.flight.requests.per.connection": "1"} if self.sync else {}
-        merged = {**self.properties, **self.topic_properties.get(topic, {}), **waiting, "bootstrap.servers": self.brokers}
+        merged = {
+            **self.properties,
+            **self.topic_properties.get(topic, {}),
+            **waiting,
+            "bootstrap.servers": self.brokers,
+        }
         return {f"kafka.{name}": value for name, value in merged.items()}
 
     def send(self, records: DataFrame) -> None:

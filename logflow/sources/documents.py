@@ -35,7 +35,7 @@ def parse_documents(dump: DataFrame, members: Sequence[str]) -> DataFrame:
     texts = F.array(*(_string_or_null(F.col("object")[name]) for name in members)).cast("array<string>")
     return (
         dump.withColumn("sealed", sealed)
-        .select("object_id", F.when(is_whole, F.try_variant_get("sealed", "$[0]", "map<string,variant>")).alias("object"))
+        .withColumn("object", F.when(is_whole, F.try_variant_get("sealed", "$[0]", "map<string,variant>")))
         .select("object_id", F.col("object").isNotNull().alias("is_readable"), texts.alias("members"))
         .distinct()
     )

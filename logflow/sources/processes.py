@@ -53,7 +53,9 @@ def listing_records(listings: DataFrame) -> DataFrame:
 
     def pairs_of_line(cells: Column, index: Column) -> Column:
         line_no = (index + 2).cast("string")
-        return F.array(*(pair(F.concat(line_no, F.lit(f".{name}")), cells[i]) for i, name in enumerate(PROCESS_COLUMNS)))
+        return F.array(
+            *(pair(F.concat(line_no, F.lit(f".{name}")), cells[i]) for i, name in enumerate(PROCESS_COLUMNS))
+        )
 
     first_short = F.array_position(F.transform("_body", lambda line: _is_complete(line, width)), False)
     error_text = F.when(F.col("listing").isNull(), "no listing").when(

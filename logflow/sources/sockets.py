@@ -13,6 +13,7 @@ from logflow.storage.workspace import materialize
 FRAME_ORDER = ("recvd", "frame_id")
 LINE_SCHEMA = "socket string, line_no bigint, frame_id bigint, recvd timestamp_ntz, message string"
 CARRY_SCHEMA = "socket string, frame_id bigint, recvd timestamp_ntz, payload string, line_count bigint"
+TOTALS_SCHEMA = "socket string, frames bigint, line_count bigint, bytes bigint, last_recvd timestamp_ntz"
 
 
 class Assembly(NamedTuple):

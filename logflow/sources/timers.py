@@ -36,13 +36,14 @@ def ticks(runs: DataFrame, after: datetime | None = None, until: datetime | None
     done = F.lit(0).cast("bigint") if after is None else ticks_by(time_literal(after))
     last = ticks_by(F.col("stopped") if until is None else F.least("stopped", time_literal(until)))
     chunk_start, last_tick = F.col("_chunk_start"), F.col("_last")
+    chunk_end = F.least(chunk_start + TICKS_PER_CHUNK - 1, last_tick)
     return (
         runs.withColumns({"_first": done + 1, "_last": last})
         .where(F.col("_first") <= last_tick)
         .withColumn("_chunk_start", F.explode(F.sequence("_first", "_last", F.lit(TICKS_PER_CHUNK))))
         # A fixed count, since adaptive execution would merge partitions that look small but expand.
         .repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "run_id", "_chunk_start")
-        .withColumn("tick_no", F.explode(F.sequence(chunk_start, F.least(chunk_start + TICKS_PER_CHUNK - 1, last_tick))))
+        .withColumn("tick_no", F.explode(F.sequence(chunk_start, chunk_end)))
         .select(*runs.columns, "tick_no", plus_seconds("started", F.col("tick_no") * period_seconds()).alias("tick_at"))
     )
 

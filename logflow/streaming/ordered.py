@@ -67,10 +67,10 @@ class KeyedState(_KeyedScanJob):
 
     def __init__(self, spark: SparkSession, output: str, key: Column, value: Column):
         super().__init__(spark, output)
-        self._key, self._value = key, value
+        self._key, self._value = key.cast("string"), value.cast("string")
 
     def _prepare(self, messages: DataFrame) -> DataFrame:
-        keyed = messages.select(*ARRIVAL, self._key.cast("string").alias("state_key"), self._value.cast("string").alias("value"))
+        keyed = messages.select(*ARRIVAL, self._key.alias("state_key"), self._value.alias("value"))
         return keyed.where(F.col("state_key").isNotNull())
 
     def _reduce(self, rows: DataFrame) -> DataFrame:

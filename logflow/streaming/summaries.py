@@ -12,7 +12,7 @@ from logflow.patterns.coverage import hourly_coverage
 from logflow.patterns.parser import Parser
 from logflow.sinks.files import write_document
 from logflow.sources.probes import latest_values, reported_values
-from logflow.sources.sockets import socket_totals
+from logflow.sources.sockets import TOTALS_SCHEMA, socket_totals
 from logflow.sources.tables import SCHEMAS
 from logflow.storage.batch_log import BatchLog
 from logflow.storage.keyed_table import KeyedTable
@@ -111,8 +111,7 @@ class SocketIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        schema = "batch_id bigint, socket string, frames bigint, line_count bigint, bytes bigint, last_recvd timestamp_ntz"
-        self._intake = BatchLog(self.folder / "intake", schema)
+        self._intake = BatchLog(self.folder / "intake", f"batch_id bigint, {TOTALS_SCHEMA}")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.process)
@@ -122,7 +121,8 @@ class SocketIntake(StreamJob):
             return
         intake = Observation()
         totals = socket_totals(frames).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._intake.append(totals.observe(intake, F.sum("frames").alias("frames"), F.sum("bytes").alias("bytes")), batch_id)
+        observed = totals.observe(intake, F.sum("frames").alias("frames"), F.sum("bytes").alias("bytes"))
+        self._intake.append(observed, batch_id)
         log.info("batch %s took in %s", batch_id, intake.get)
 
     def read(self, by: str = "socket") -> DataFrame:

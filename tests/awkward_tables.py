@@ -16,18 +16,19 @@ import pyarrow.parquet as pq
 # Clocks on the American west coast skip from 02:00 to 03:00 on this day.
 BEGIN = datetime(2025, 3, 9, 0, 30)
 
-HOSTS = ["gw-1"] * 5 + [None, "", " gw-1", "GW-1", "é", "\U0001f600", "￮", "a\nb", "a/b", "a"]
+HOSTS = ["gw-1"] * 5 + [None, "", " gw-1", "GW-1", "é", "\U0001f600", "\uffee", "a\nb", "a/b", "a"]
 PROGRAMS = ["web", "web", "b/", "auth", None, "", "${HOST}", "100%s"]
 SOURCES = ["s_app", "s_app", "s_relay", "s_tcp", "S_APP", "", None]
-TAGS = [None, [], [None], ["b", "a", "b", None, ""], ["relayed", "Relayed"], ["\U0001f600", "￮"]]
+TAGS = [None, [], [None], ["b", "a", "b", None, ""], ["relayed", "Relayed"], ["\U0001f600", "\uffee"]]
 NUMBERS = [
     *("0", "-0", "+7", "007", "128", "1", "3", "-3MB", "2Ki", "12gib", "5b", "5001", "999999999999", "1000000000000"),
     *("2147483647", "2147483648", "-2147483648", "-2147483649", "9223372036854775807", "-9223372036854775808"),
     *("9223372036854775808", "9007199254740992Ki", "1.5G", "4i", "-", " 5", "5 ", "5\n", "٣", "1e3", "", None),
 ]
 TEXTS = [
-    *(None, "", " \t", "12 ab", "٣ é", "42", "a<b>&amp;\"c'", "two\nlines failed", "a\rb", "nul\x00 \x1f sep", "%s ${HOST}"),
-    *("it took 15 ms and 16 ms", "key= rest", "key=a\x1fb rest", "key=v", "opt", "opt x", "dup 1 2", "dup 1", "a\xa0b 1\x0bc"),
+    *(None, "", " \t", "12 ab", "٣ é", "42", "a<b>&amp;\"c'", "two\nlines failed", "a\rb", "nul\x00 \x1f sep"),
+    *("%s ${HOST}", "it took 15 ms and 16 ms", "key= rest", "key=a\x1fb rest", "key=v", "opt", "opt x"),
+    *("dup 1 2", "dup 1", "a\xa0b 1\x0bc"),
     *("login ok for ann from 10.0.0.1 port 22", "login ok for bob from 10.0.0.2 port x", "ab " * 2000),
     *["login failed for stranger eve from 10.0.0.1 port 22: no"] * 8,
     *["login failed for stranger from 10.0.0.2 port 1"] * 2,
@@ -47,15 +48,16 @@ FIELD_VALUES = {
 }
 RARE_NAMES = [
     *(None, "", "USER", "HOST", "MESSAGE", "DATE", "@message", "origin", "label", "client", "field", "value", "maybe"),
-    *("app.", "app.region", "app.HOST", "app.origin", "app.secret", "app.secrets.x", "apps", "app_x", "￮", "\U0001f600"),
+    *("app.", "app.region", "app.HOST", "app.origin", "app.secret", "app.secrets.x", "apps", "app_x"),
+    *("\uffee", "\U0001f600"),
     *(".eventv1.", ".eventv1.host", ".eventv1.type", ".eventv1.message", ".eventv1.@timestamp", ".eventv10.x"),
 ]
-PATTERN_LINES = [
-    ("custom", "WORD [a-z]+"),
-    *(("directory", line) for line in ("WORD [A-Z]+", "N x", "\t N \t[0-9]+", "# N y", "", "LONELY  ", "n [0-9]", "A#B b ")),
-    *(("directory", line) for line in ("ANY [^ ]*", "PEER %{ANY:client} port %{N}", "DEEP (%{PEER:a:b})|%{N}", "ODD %{a-b}")),
-    *(("directory", line) for line in ("LOOP %{BACK}", "BACK %{N}%{LOOP}", "LOST %{NOWHERE}", "OPEN (a", "$1 \\\\%{N}\\$")),
+PATTERN_FILE = [
+    *("WORD [A-Z]+", "N x", "\t N \t[0-9]+", "# N y", "", "LONELY  ", "n [0-9]", "A#B b "),
+    *("ANY [^ ]*", "PEER %{ANY:client} port %{N}", "DEEP (%{PEER:a:b})|%{N}", "ODD %{a-b}"),
+    *("LOOP %{BACK}", "BACK %{N}%{LOOP}", "LOST %{NOWHERE}", "OPEN (a", "$1 \\\\%{N}\\$"),
 ]
+PATTERN_LINES = [("custom", "WORD [a-z]+"), *(("directory", line) for line in PATTERN_FILE)]
 RULES = [
     ("main", "%{LOOP}", ["never"]),
     ("main", "^login %{WORD:user} for .* from %{PEER}", ["auth", None, "auth"]),
@@ -86,10 +88,17 @@ DESTINATIONS = [
     ("File", ["s_app"], "x", None, None, None, None, False),
 ]
 LISTING_LINES = [
-    *("1 0.5 100 200 init", " 2\t10\x0b30\f40\rsh  -c x ", "3 4,2 1.2g - web", "4 1. 1000000000000 5 init\r", "5 .5 100 1 é"),
+    "1 0.5 100 200 init",
+    " 2\t10\x0b30\f40\rsh  -c x ",
+    "3 4,2 1.2g - web",
+    "4 1. 1000000000000 5 init\r",
+    "5 .5 100 1 é",
     *(f"{pid} 0 100 1 cmd{pid}" for pid in range(6, 12)),
 ]
-BROKEN_DOCS = [None, "", "[]", "null", '"x"', "1", '{"HOST": "a"', '{"HOST": "a"} x', '{"a": 1},{"b": 2}', "{'HOST': 'a'}"]
+BROKEN_DOCS = [
+    *(None, "", "[]", "null", '"x"', "1"),
+    *('{"HOST": "a"', '{"HOST": "a"} x', '{"a": 1},{"b": 2}', "{'HOST': 'a'}"),
+]
 
 _INT_COLUMNS = {"freq_s", "attempt", "width", "partition_no"}
 
@@ -133,11 +142,15 @@ class _Maker(random.Random):
 
     def message(self, msg_id: int) -> dict:
         names = self.choices(list(FIELD_VALUES), k=self.randrange(12)) + self.choices(RARE_NAMES, k=self.randrange(4))
-        pairs = [{"name": name, "value": self.choice(FIELD_VALUES.get(name, ["x", '"\n', " ", "", None]))} for name in names]
+        pairs = [
+            {"name": name, "value": self.choice(FIELD_VALUES.get(name, ["x", '"\n', " ", "", None]))} for name in names
+        ]
         return {
             "msg_id": msg_id,
             "recvd": self.moment(),
-            "stamp": self.choice([None, self.moment(), datetime(1969, 12, 31, 23, 59, 58, 500_000), datetime(2024, 12, 25)]),
+            "stamp": self.choice(
+                [None, self.moment(), datetime(1969, 12, 31, 23, 59, 58, 500_000), datetime(2024, 12, 25)]
+            ),
             "source": self.choice(SOURCES),
             "host": self.choice(HOSTS),
             "program": self.choice(PROGRAMS),
@@ -151,9 +164,18 @@ class _Maker(random.Random):
 
     def document(self, number: int) -> dict:
         dates = ["1741487400", "0", "99", "9999999999", "10000000000", "-1", "", "Mar  9", 5, {"$date": 1}, None]
-        members = {"DATE": self.choice(dates), "HOST": self.choice([*HOSTS, ["a"]]), "host": "x", "relay": {"SOURCE": "y"}}
-        members |= {name: self.choice(["x", "", "1", "null", '{"a"', 1, 1.5, True]) for name in ("SOURCE", "PROGRAM", "PID")}
-        doc = json.dumps(dict(self.sample(list(members.items()), self.choice([0, 5, 7, 7]))), ensure_ascii=number % 2 == 0)
+        members = {
+            "DATE": self.choice(dates),
+            "HOST": self.choice([*HOSTS, ["a"]]),
+            "host": "x",
+            "relay": {"SOURCE": "y"},
+        }
+        members |= {
+            name: self.choice(["x", "", "1", "null", '{"a"', 1, 1.5, True]) for name in ("SOURCE", "PROGRAM", "PID")
+        }
+        doc = json.dumps(
+            dict(self.sample(list(members.items()), self.choice([0, 5, 7, 7]))), ensure_ascii=number % 2 == 0
+        )
         return {"object_id": f"id{number}", "doc": BROKEN_DOCS[number] if number < len(BROKEN_DOCS) else f" {doc}\n"}
 
     def socket_frame(self, frame_id: int) -> dict:
@@ -166,7 +188,9 @@ class _Maker(random.Random):
         kinds = ["string", "number", "number", "table", "boolean", None]
         entries = [
             {"name": name, "kind": self.choice(kinds), "value": self.choice(NUMBERS + [str(poll_id)] * 30)}
-            for name in self.choices(["rx_bytes", "rx_bytes", "tx_bytes", "MESSAGE", "message", "", None], k=self.randrange(6))
+            for name in self.choices(
+                ["rx_bytes", "rx_bytes", "tx_bytes", "MESSAGE", "message", "", None], k=self.randrange(6)
+            )
         ]
         return {
             "poll_id": poll_id,
@@ -195,13 +219,21 @@ class _Maker(random.Random):
             "started": started,
             "stopped": started + timedelta(seconds=seconds),
             "freq_s": 1 if run_id == 0 else self.choice([None, 0, -1, 7, 2**31 - 1]),
-            **{name: self.choice([None, "", 'é"\n']) for name in ("host", "message", "host_override", "program_override")},
+            **{
+                name: self.choice([None, "", 'é"\n'])
+                for name in ("host", "message", "host_override", "program_override")
+            },
             "tags": self.choice(TAGS),
         }
 
     def outages(self) -> list[dict]:
-        spans = [("events", partition, BEGIN + timedelta(seconds=10), BEGIN + timedelta(seconds=30)) for partition in range(8)]
-        spans += [(self.choice(["events", "other"]), self.randrange(-1, 10), self.moment(), self.moment()) for _ in range(40)]
+        spans = [
+            ("events", partition, BEGIN + timedelta(seconds=10), BEGIN + timedelta(seconds=30))
+            for partition in range(8)
+        ]
+        spans += [
+            (self.choice(["events", "other"]), self.randrange(-1, 10), self.moment(), self.moment()) for _ in range(40)
+        ]
         spans.append(("events", 7, BEGIN + timedelta(seconds=7200), None))
         return [dict(zip(("topic", "partition_no", "down_from", "down_until"), span)) for span in spans]
 

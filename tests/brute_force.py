@@ -17,11 +17,14 @@ def tokens(text: str | None) -> list[str]:
 def parsed_messages(data_dir: str, ruleset: str = "main", messages: list[dict] | None = None) -> list[dict]:
     """The stored or given messages with the ``rule_id``, ``tags`` and ``fields`` that the ruleset gives it."""
     library = {}
-    for line in sorted(stored(data_dir, "pattern_lines"), key=lambda line: (line["origin"] == "custom", line["line_id"])):
+    lines = stored(data_dir, "pattern_lines")
+    for line in sorted(lines, key=lambda line: (line["origin"] == "custom", line["line_id"])):
         name, expression, *_ = [*re.split("[ \t]+", line["line_text"].lstrip(" \t"), maxsplit=1), ""]
         if expression and not name.startswith("#"):
             library[name] = expression
-    rules = sorted((rule for rule in stored(data_dir, "match_rules") if rule["ruleset"] == ruleset), key=lambda r: r["rule_id"])
+    rules = sorted(
+        (rule for rule in stored(data_dir, "match_rules") if rule["ruleset"] == ruleset), key=lambda r: r["rule_id"]
+    )
     usable = [(rule, *compiled) for rule in rules if (compiled := compile_pattern(rule["pattern_text"], library))]
 
     parsed = []

@@ -56,7 +56,9 @@ def test_division_gives_six_decimals_or_nan(spark):
 
 def test_division_rounds_the_exact_double(spark):
     chance = random.Random(1)
-    operands = [(chance.randrange(-(2**a), 2**a), chance.randrange(1, 2**b)) for a in range(1, 64) for b in range(1, 64)]
+    operands = [
+        (chance.randrange(-(2**a), 2**a), chance.randrange(1, 2**b)) for a in range(1, 64) for b in range(1, 64)
+    ]
     near_ties = [(chance.randrange(10**digits) * 2 + 1, 2_000_000) for digits in range(14) for _ in range(300)]
     expected = {(str(a), str(b)): f"{float(a) / float(b):f}" for a, b in operands + near_ties}
     assert_maps(spark, float_div("x.a", "x.b"), expected, "struct<a:string,b:string>")
@@ -67,18 +69,30 @@ def test_xml_escaping(spark):
 
 
 def test_lines_end_at_line_feeds_only(spark):
-    assert_maps(spark, text.lines("x"), {"": [], "\n": [""], "a\r\n\nb": ["a\r", "", "b"], "a\n\n": ["a", ""], None: None})
+    assert_maps(
+        spark, text.lines("x"), {"": [], "\n": [""], "a\r\n\nb": ["a\r", "", "b"], "a\n\n": ["a", ""], None: None}
+    )
 
 
 def test_shapes_mask_whole_tokens_of_any_length(spark):
     long_word = "x" * 200_000
-    expected = {" a1b\t c\x0b2 ": "<*> c <*>", "a\xa0b ٣": "a\xa0b ٣", None: "", f"{long_word} {long_word}1": f"{long_word} <*>"}
+    expected = {
+        " a1b\t c\x0b2 ": "<*> c <*>",
+        "a\xa0b ٣": "a\xa0b ٣",
+        None: "",
+        f"{long_word} {long_word}1": f"{long_word} <*>",
+    }
     assert_maps(spark, text.shape("x"), expected)
 
 
 def test_times_ignore_the_session_zone(spark):
     in_a_gap = datetime(2025, 3, 9, 2, 30, 5, 999_999)
-    moments = [in_a_gap, datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(2024, 11, 3, 1, 30), datetime(9999, 12, 31)]
+    moments = [
+        in_a_gap,
+        datetime(1969, 12, 31, 23, 59, 59, 500_000),
+        datetime(2024, 11, 3, 1, 30),
+        datetime(9999, 12, 31),
+    ]
     forms = F.struct(
         times.epoch_seconds("x"), times.iso_date("x"), times.classic_date("x"), times.period_start("x", times.HOUR)
     )
@@ -94,7 +108,9 @@ def test_times_ignore_the_session_zone(spark):
 
 
 def test_palette(spark):
-    assert_maps(spark, palette_color(F.col("x")), {1: "0C4FF2", 2: "92F20C", 3: "F20CD5", 4: "0CF2CB", 5: "F2880C"}, "int")
+    assert_maps(
+        spark, palette_color(F.col("x")), {1: "0C4FF2", 2: "92F20C", 3: "F20CD5", 4: "0CF2CB", 5: "F2880C"}, "int"
+    )
 
 
 @pytest.mark.parametrize("saturation", [0.0, 0.95])
@@ -118,7 +134,7 @@ def test_the_last_pair_of_a_name_holds(spark):
 
 def test_cleaned_pair_lists_match_a_dict(spark):
     chance = random.Random(2)
-    texts = ["a", "b", "c", "B", "é", "\U0001f600", "￮"] * 3 + ["", None]
+    texts = ["a", "b", "c", "B", "é", "\U0001f600", "\uffee"] * 3 + ["", None]
     options = [{"name": name, "value": value} for name in texts for value in texts] + [None] * 20
     lists = [None, [None], *(chance.choices(options, k=chance.randrange(6)) for _ in range(2000))]
     table = messages(spark, [{"pairs": pairs} for pairs in lists])

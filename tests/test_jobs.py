@@ -55,7 +55,9 @@ def test_only_full_requests_reach_the_outbox_also_after_a_rerun(spark, output):
     for _ in range(2):
         job = publishing.write_bulk_requests(messages(spark, list("abcdefg")), output, BulkSettings(3, "audit", "line"))
     outbox = parquet_rows(f"{output}/requests/box=outbox")
-    assert sorted((row["path"], row["msg_ids"]) for row in outbox) == [("/audit/line/_bulk", ids) for ids in ([1, 2], [3, 4, 5])]
+    assert sorted((row["path"], row["msg_ids"]) for row in outbox) == [
+        ("/audit/line/_bulk", ids) for ids in ([1, 2], [3, 4, 5])
+    ]
     assert [row["msg_ids"] for row in parquet_rows(f"{output}/requests/box=unfinished")] == [[6, 7]]
     assert job.report == {"requests": 3, "full": 2}
 
@@ -83,7 +85,9 @@ def test_routing_reports_and_gives_every_valid_destination_an_output(spark, outp
         Destination(4, "misspelt", "socket", ["s"], socket_type="Push"),
     ]
     for _ in range(2):
-        job = sending.route_to_destinations(messages(spark, [{"source": "s", "message": "m"}] * 2), destinations, output)
+        job = sending.route_to_destinations(
+            messages(spark, [{"source": "s", "message": "m"}] * 2), destinations, output
+        )
     assert job.report["sent"] == {1: 2, 2: 0}
     assert job.report["invalid_destinations"] == {3: "no topic name given", 4: "unknown socket type 'Push'"}
     assert sorted(path.name for path in Path(output, "routed").glob("dest_id=*")) == ["dest_id=1", "dest_id=2"]
@@ -107,7 +111,9 @@ def test_topic_partitions_and_queues_are_stored_in_order(spark, medium_dir, outp
 def test_each_peer_has_its_own_folder(spark, output):
     sockets = [Destination(1, "in turn", "socket", ["s"], width=2)]
     sending.send_to_sockets(messages(spark, [{"source": "s", "message": text} for text in "abc"]), sockets, output)
-    shares = [sorted(row["payload"] for row in parquet_rows(f"{output}/sockets/dest_id=1/peer={peer}")) for peer in (0, 1)]
+    shares = [
+        sorted(row["payload"] for row in parquet_rows(f"{output}/sockets/dest_id=1/peer={peer}")) for peer in (0, 1)
+    ]
     assert shares == [["a", "c"], ["b"]]
 
 
@@ -122,28 +128,40 @@ def test_the_queue_connector_gets_records_and_properties(spark, output, tmp_path
                 def write(self, rows):
                     for row in rows:
                         assert row.value != "refuse", "not acknowledged"
-                        (tmp_path / row.topic).write_text(json.dumps([row.partition, row.key.hex(), row.value, options]))
+                        (tmp_path / row.topic).write_text(
+                            json.dumps([row.partition, row.key.hex(), row.value, options])
+                        )
                     return WriterCommitMessage()
 
             return Writer()
 
     spark.dataSource.register(Recorder)
-    topics = [Destination(i, name, "topic", ["s"], name, key_template="${MESSAGE}", width=8) for i, name in enumerate("ab")]
-    producer = Producer("queue.test:9092", {"linger.ms": "5"}, {"b": {"linger.ms": "9"}}, sync=True, connector="Recorder")
+    topics = [
+        Destination(i, name, "topic", ["s"], name, key_template="${MESSAGE}", width=8) for i, name in enumerate("ab")
+    ]
+    producer = Producer(
+        "queue.test:9092", {"linger.ms": "5"}, {"b": {"linger.ms": "9"}}, sync=True, connector="Recorder"
+    )
     job = sending.deliver_topics(messages(spark, [{"source": "s", "message": "hello"}]), topics, output, producer)
 
     assert values(job.records, "is_sent", "topic") == [True, True]
     for topic, linger in (("a", "5"), ("b", "9")):
         *record, options = json.loads((tmp_path / topic).read_text())
         assert record == [6, "86a61036", "hello"]
-        assert options.items() >= {"kafka.bootstrap.servers": "queue.test:9092", "kafka.acks": "all", "kafka.linger.ms": linger}.items()
+        assert options.items() >= {
+            "kafka.bootstrap.servers": "queue.test:9092",
+            "kafka.acks": "all",
+            "kafka.linger.ms": linger,
+        }.items()
     with pytest.raises(Exception, match="not acknowledged"):
         sending.deliver_topics(messages(spark, [{"source": "s", "message": "refuse"}]), topics, output, producer)
 
 
 def test_json_lines_hold_the_returned_records(spark, awkward_dir, tmp_path):
     beats = collecting.write_heartbeats(read_table(spark, awkward_dir, "timer_runs"), str(tmp_path / "beats"))
-    polls = collecting.write_process_records(read_table(spark, awkward_dir, "process_listings"), str(tmp_path / "polls"))
+    polls = collecting.write_process_records(
+        read_table(spark, awkward_dir, "process_listings"), str(tmp_path / "polls")
+    )
 
     assert sorted(text_lines(tmp_path / "beats/lines")) == values(beats.records, "json", "json")
     assert sorted(text_lines(tmp_path / "polls/lines")) == values(polls.records, "json", "json")

@@ -81,7 +81,10 @@ def test_overriding_twice_changes_nothing(spark):
 
 def test_failed_casts_are_counted_per_policy(spark):
     table = messages(spark, [with_fields(n="42"), with_fields(n="x"), with_fields(n="")])
-    counts = {row.policy: (row.failed_casts, row.dropped_messages) for row in count_failed_casts(table, "n", list(OnError)).collect()}
+    counts = {
+        row.policy: (row.failed_casts, row.dropped_messages)
+        for row in count_failed_casts(table, "n", list(OnError)).collect()
+    }
     assert counts == {"drop-message": (1, 1), "drop-property": (1, 0), "fallback-to-string": (1, 0)}
 
 
@@ -99,10 +102,16 @@ def test_a_feed_is_well_formed(spark):
 
 @pytest.mark.parametrize(
     "count, size, expected",
-    [(250, 100, [(99, True), (100, True), (51, False)]), (5, 3, [(2, True), (3, True)]), (2, 1, [(1, True), (1, True)])],
+    [
+        (250, 100, [(99, True), (100, True), (51, False)]),
+        (5, 3, [(2, True), (3, True)]),
+        (2, 1, [(1, True), (1, True)]),
+    ],
 )
 def test_request_sizes(spark, count, size, expected):
-    requests = records(pack_requests(messages(spark, [f"line\n{i}" for i in range(count)]), BulkSettings(size)), "batch_no")
+    requests = records(
+        pack_requests(messages(spark, [f"line\n{i}" for i in range(count)]), BulkSettings(size)), "batch_no"
+    )
     assert [(len(request["msg_ids"]), request["is_full"]) for request in requests] == expected
     documents = [json.loads(line) for request in requests for line in request["body"].split("\n")[2::2]]
     assert [document["@message"] for document in documents] == [f"line\n{i}" for i in range(count)]
@@ -119,13 +128,23 @@ def test_failover_walks_to_the_next_partition(spark, limit):
     outages = [{"topic": "t", "partition_no": p, "down_from": at(a), "down_until": b and at(b)} for p, a, b in spans]
     arrivals = messages(spark, [{"recvd": at(second)} for second in (9, 10, 20, 30, 40)]).withColumn("wanted", F.lit(1))
     routed = records(avoid_outages(arrivals, frame(spark, "partition_outages", outages), "t", 4, limit), "msg_id")
-    assert [(row["partition_no"], row["is_available"]) for row in routed] == [(1, True), (3, True), (0, False), (3, True), (2, True)]
+    assert [(row["partition_no"], row["is_available"]) for row in routed] == [
+        (1, True),
+        (3, True),
+        (0, False),
+        (3, True),
+        (2, True),
+    ]
 
 
 def test_both_ways_of_failover_agree(spark, any_dir):
-    arrivals = read_table(spark, any_dir, "log_messages").select("msg_id", "recvd", F.pmod(F.hash("host"), 8).alias("wanted"))
+    arrivals = read_table(spark, any_dir, "log_messages").select(
+        "msg_id", "recvd", F.pmod(F.hash("host"), 8).alias("wanted")
+    )
     outages = read_table(spark, any_dir, "partition_outages")
-    searched, scanned = (records(avoid_outages(arrivals, outages, "events", 8, limit)) for limit in (MAX_TIMELINE_ENTRIES, 0))
+    searched, scanned = (
+        records(avoid_outages(arrivals, outages, "events", 8, limit)) for limit in (MAX_TIMELINE_ENTRIES, 0)
+    )
     assert_same_rows(scanned, searched)
 
 
@@ -134,7 +153,10 @@ def test_lines_do_not_depend_on_frames_or_runs(spark):
     lines = ["".join(chance.choices("ab\ré", k=chance.choice([0, 3, 200]))) for _ in range(60)]
     text = "".join(line + "\r\n" for line in lines) + "unfinished"
     cuts = [0, *sorted(chance.choices(range(len(text)), k=400)), len(text)]
-    frames = [{"frame_id": i, "recvd": at(i // 7), "socket": "s", "payload": text[a:b]} for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    frames = [
+        {"frame_id": i, "recvd": at(i // 7), "socket": "s", "payload": text[a:b]}
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:]))
+    ]
 
     received, carry = [], None
     for run in (frames[:150], frames[150:151], [], frames[151:]):
@@ -164,7 +186,8 @@ def test_a_long_timer_run_is_shared_by_many_tasks(spark):
 
 
 @pytest.mark.parametrize(
-    "severities, expected", [([None, None], [None, None]), (["err", None], ["err", "err"]), (["err", "info"], ["err", "info"])]
+    "severities, expected",
+    [([None, None], [None, None]), (["err", None], ["err", "err"]), (["err", "info"], ["err", "info"])],
 )
 def test_a_stored_severity_model_predicts_what_it_has_seen(spark, output, severities, expected):
     training = [{"message": text, "severity": each} for text, each in zip(["job j1x rc=1", "job j2y rc=0"], severities)]

@@ -59,7 +59,8 @@ def test_scan_equals_a_window(spark, by, count):
 
 
 def test_later_columns_build_on_earlier_ones_without_another_shuffle(spark):
-    ordered = OrderedScan(skewed_rows(spark, 2000), ["host"]).add(number=position(1)).add(triangle=running_sum("number"))
+    ordered = OrderedScan(skewed_rows(spark, 2000), ["host"]).add(number=position(1))
+    ordered.add(triangle=running_sum("number"))
     assert all(row["triangle"] == row["number"] * (row["number"] + 1) // 2 for row in records(ordered.rows))
     assert ordered.rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
@@ -77,7 +78,9 @@ def test_result_does_not_depend_on_the_partitioning(spark):
 
 @pytest.mark.parametrize("length", [0, 1, 2, 7, 8, 9])
 def test_bisection_counts_the_elements_up_to_a_value(spark, length):
-    found = ordering.search_sorted(spark.range(-1, 20), [2 * i for i in range(length)], LongType(), F.col("id"), "count")
+    found = ordering.search_sorted(
+        spark.range(-1, 20), [2 * i for i in range(length)], LongType(), F.col("id"), "count"
+    )
     assert values(found, "count", "id") == [sum(2 * i <= value for i in range(length)) for value in range(-1, 20)]
 
 

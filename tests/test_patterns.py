@@ -90,7 +90,8 @@ def test_a_parser_without_rules_passes_everything(spark):
 
 def test_hundreds_of_rules(spark):
     patterns = [f"^event{number} %{{STRING:who}} %{{PAIR}}" for number in range(300)]
-    assert [fields.get("who") for fields in captured(spark, patterns, ["event0 a 1-2", "event299 b 1-2", "x"])] == ["a", "b", None]
+    found = captured(spark, patterns, ["event0 a 1-2", "event299 b 1-2", "x"])
+    assert [fields.get("who") for fields in found] == ["a", "b", None]
 
 
 def test_extract_casts_and_checks_its_settings(spark):
@@ -132,7 +133,9 @@ def test_required_text(regex, expected):
     assert required_text(regex) == expected
 
 
-_ATOMS = st.sampled_from(["a", "b", "ab", "c", ".", "^", "$", "[ab]", "[^a]", "[(|]", r"[\]a]", r"\(", r"\|", r"\w", "}", "]", ""])
+_ATOMS = st.sampled_from(
+    ["a", "b", "ab", "c", ".", "^", "$", "[ab]", "[^a]", "[(|]", r"[\]a]", r"\(", r"\|", r"\w", "}", "]", ""]
+)
 _REGEXES = st.recursive(
     _ATOMS,
     lambda inner: st.one_of(
@@ -167,13 +170,15 @@ def test_a_word_position_opens_at_ten_variants_of_four_tokens(spark):
 def test_suggestions_use_the_narrowest_pattern_and_keep_labels(spark):
     texts = [f"moved {name} id={number}, range ({number}-9)" for number, name in enumerate(NAMES)]
     [suggestion] = records(suggest_rules(messages(spark, texts), LIBRARY))
-    assert suggestion["pattern_text"] == r"^\s*moved\s+%{STRING:moved}\s+id=%{NUMBER:id},\s+range\s+\(%{PAIR:range}\)\s*$"
+    expected = r"^\s*moved\s+%{STRING:moved}\s+id=%{NUMBER:id},\s+range\s+\(%{PAIR:range}\)\s*$"
+    assert suggestion["pattern_text"] == expected
     assert (suggestion["messages"], suggestion["share"]) == (10, 1.0)
 
 
 def test_a_sample_depends_on_its_seed_only(spark):
     table = messages(spark, ["same"] * 200)
     first, reordered, reseeded = (
-        values(sample_per_program(rows, 5, seed), "msg_id") for rows, seed in ((table, 1), (table.repartition(7), 1), (table, 2))
+        values(sample_per_program(rows, 5, seed), "msg_id")
+        for rows, seed in ((table, 1), (table.repartition(7), 1), (table, 2))
     )
     assert first == reordered != reseeded

@@ -167,7 +167,9 @@ def test_field_profile_counts_exactly_and_estimates_closely(spark, data_dir):
 def test_severity_model_halves_the_error_on_the_unseen_day(spark, medium_dir):
     messages = stored(medium_dir, "log_messages")
     last_day = max(message["recvd"] for message in messages).date()
-    training = [message for message in messages if message["severity"] is not None and message["recvd"].date() < last_day]
+    training = [
+        message for message in messages if message["severity"] is not None and message["recvd"].date() < last_day
+    ]
     commonest = Counter(message["severity"] for message in training).most_common(1)[0][0]
 
     rows = records(insight.severity_classifier(spark, medium_dir))
@@ -179,5 +181,7 @@ def test_severity_model_halves_the_error_on_the_unseen_day(spark, medium_dir):
 
 def test_severity_depends_on_the_text_alone(spark, awkward_dir):
     text_of = {message["msg_id"]: message["message"] or "" for message in stored(awkward_dir, "log_messages")}
-    answers = {(text_of[row["msg_id"]], row["predicted"]) for row in records(insight.severity_classifier(spark, awkward_dir))}
+    answers = {
+        (text_of[row["msg_id"]], row["predicted"]) for row in records(insight.severity_classifier(spark, awkward_dir))
+    }
     assert len(answers) == len({text for text, _ in answers})

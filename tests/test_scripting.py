@@ -55,7 +55,9 @@ def test_an_error_drops_one_record_into_the_dead_letters(spark, output):
     assert values(job.records, "status") == ["delivered", "dropped", "delivered"]
     assert job.report == {"processed": 3, "delivered": 2, "dropped": 1, "failed_casts": 0}
     [letter] = parquet_rows(f"{output}/dead_letters")
-    assert (letter["msg_id"], letter["message"], letter["tags"], letter["error_text"]) == (2, "bad", ["t"], "KeyError: 'bad'")
+    assert (letter["msg_id"], letter["message"], letter["tags"], letter["error_text"]) == (
+        2, "bad", ["t"], "KeyError: 'bad'"
+    )
 
 
 def test_configured_constants_are_in_place_before_the_start_handler(spark):
@@ -96,7 +98,10 @@ def test_an_output_of_the_wrong_type_drops_only_its_record(spark):
 
 
 def test_each_counting_script_has_its_own_folder(spark, output):
-    printers = {"text": ScriptDestination(examples.TEXT_PRINTER), "whole": ScriptDestination(examples.MESSAGE_PRINTER, "raw")}
+    printers = {
+        "text": ScriptDestination(examples.TEXT_PRINTER),
+        "whole": ScriptDestination(examples.MESSAGE_PRINTER, "raw"),
+    }
     run_counting_scripts(messages(spark, ["a", None, "c"]), printers, output)
     for name in printers:
         assert sorted(text_lines(f"{output}/lines/destination={name}")) == [" 2", "a 1", "c 3"]

@@ -30,10 +30,14 @@ from tests.support import arrow_table, assert_same_rows, at, frame, message_rows
 
 DESTINATIONS = [Destination(dest_id, "output", "file", ["s"], "folder") for dest_id in (1, 2, 3)]
 MESSAGES = message_rows(
-    [{"source": "s", "host": "ab"[i % 2], "message": f"m{i}", "pairs": [("user", f"u{i}")] * (i % 5 == 0)} for i in range(14)]
+    [
+        {"source": "s", "host": "ab"[i % 2], "message": f"m{i}", "pairs": [("user", f"u{i}")] * (i % 5 == 0)}
+        for i in range(14)
+    ]
 )
 FRAMES = [
-    {"frame_id": i, "recvd": at(i), "socket": "s", "payload": payload} for i, payload in enumerate("a\nb c\r \nd e\n f\ng".split(" ") * 2)
+    {"frame_id": i, "recvd": at(i), "socket": "s", "payload": payload}
+    for i, payload in enumerate(["a\nb", "c\r", "\nd", "e\n", "f\ng"] * 2)
 ]
 
 
@@ -167,7 +171,9 @@ def test_a_running_timer_ticks_on_the_wall_clock(spark, output):
 
 
 def test_no_tick_repeats_when_a_batch_does_or_the_clock_steps_back(spark, output):
-    timers = frame(spark, "timer_runs", [{"run_id": 1, "started": at(0), "host": "h"}, {"run_id": 2, "started": at(15)}])
+    timers = frame(
+        spark, "timer_runs", [{"run_id": 1, "started": at(0), "host": "h"}, {"run_id": 2, "started": at(15)}]
+    )
     job = Monitor(spark, output, timers, examples.uptime_probe)
     for batch_id, seconds in ((0, []), (1, [20]), (1, [20]), (2, [5]), (3, [31])):
         job.process(frame(spark, "now timestamp_ntz", [{"now": at(second)} for second in seconds]), batch_id)
