@@ -97,6 +97,11 @@ _FEED = (
     _needed("--entry-description", "template of an entry's description"),
     _optional("--link", "the feed's link", ""),
 )
+_PRODUCER = (
+    _optional("--brokers", "Kafka brokers to send the records to"),
+    _assignments("--property", "[TOPIC:]NAME=VALUE", "a producer property, for all topics or for one"),
+    _optional("--sync", "wait until all replicas have acknowledged", action="store_true"),
+)
 _SCRIPT = (
     _needed("--script", "a Script object, as module:name"),
     _optional("--mode", "what the handler gets", "formatted", choices=["formatted", "raw", "pairs"]),
@@ -128,6 +133,14 @@ def _feed(args: Namespace) -> Feed:
     return Feed(args.title, args.entry_title, args.entry_description, args.link)
 
 
+def _producer(args: Namespace) -> Producer:
+    properties: dict[str, dict[str, str]] = {}
+    for scoped_name, value in args.property:
+        topic, _, name = scoped_name.rpartition(":")
+        properties.setdefault(topic, {})[name] = value
+    return Producer(args.brokers, properties.pop("", {}), properties, bool(args.sync))
+
+
 def _script(args: Namespace) -> ScriptDestination:
     def hinted(assignments: list[tuple[str, str]]) -> dict[str, Hinted]:
         return {name.partition(":")[0]: Hinted(text, name.partition(":")[2] or "string") for name, text in assignments}
@@ -204,20 +217,10 @@ def sockets(spark: SparkSession, args: Namespace) -> JobResult:
     return sending.send_to_sockets(_messages(spark, args), _destinations(spark, args), args.output)
 
 
-@_command(
-    *_BATCH,
-    _DESTINATIONS,
-    _optional("--brokers", "Kafka brokers to send the spooled records to"),
-    _assignments("--property", "[TOPIC:]NAME=VALUE", "a producer property, for all topics or for one"),
-    _optional("--sync", "wait until all replicas have acknowledged", action="store_true"),
-)
+@_command(*_BATCH, _DESTINATIONS, *_PRODUCER)
 def topics(spark: SparkSession, args: Namespace) -> JobResult:
     """Spool the topic destinations' records, and send them if brokers are given."""
-    properties: dict[str, dict[str, str]] = {}
-    for scoped_name, value in args.property:
-        topic, _, name = scoped_name.rpartition(":")
-        properties.setdefault(topic, {})[name] = value
-    producer = Producer(args.brokers, properties.pop("", {}), properties, bool(args.sync)) if args.brokers else None
+    producer = _producer(args) if args.brokers else None
     return sending.deliver_topics(_messages(spark, args), _destinations(spark, args), args.output, producer)
 
 
@@ -318,6 +321,12 @@ def stream_fan_out(spark: SparkSession, args: Namespace) -> None:
     _follow(forwarding.FanOut(spark, args.output, _destinations(spark, args)), args)
 
 
+@_command(*_STREAM, _DESTINATIONS, *_PRODUCER)
+def stream_topics(spark: SparkSession, args: Namespace) -> None:
+    """Send arriving messages to the topic destinations."""
+    _follow(forwarding.TopicDelivery(spark, args.output, _destinations(spark, args), _producer(args)), args)
+
+
 @_command(*_STREAM, *_SCRIPT)
 def stream_script(spark: SparkSession, args: Namespace) -> None:
     """Hand messages to a user-written destination as they arrive."""

@@ -79,6 +79,11 @@ def set_fields(pairs: str = "pairs") -> Column:
     return last_per_name(pairs, keep_empty=False)
 
 
+def fields_map(pairs: str = "pairs") -> Column:
+    """All fields that are set, as a map."""
+    return F.map_from_entries(set_fields(pairs))
+
+
 def each_pair(pairs: str) -> Column:
     """A generator of one (name, value) row per pair of a computed column.
 

@@ -18,6 +18,7 @@ import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from math import isqrt
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -37,6 +38,8 @@ MIN_BLOCK_ROWS = 50_000
 MIN_BLOCK_ROWS_SETTING = "spark.logflow.minBlockRows"
 
 _BLOCK = "_block"
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+_EARLY_LIMIT_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -182,15 +185,18 @@ def _chain_summaries(summaries: list[dict], columns: dict[str, Running]) -> list
     return [before | whole for before in earlier]
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _min_block_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
 
 
 def _cuts_of_large_keys(places: DataFrame, min_block_rows: int) -> list[dict]:
     """The sorted places at which blocks start. A key's first has no ``at``, so it sorts before all its rows."""
-    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = places.count()
-    blocks = min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS, total // min_block_rows)
+    blocks = min(BLOCKS_PER_PARTITION * _shuffle_partitions(places), MAX_BLOCKS, total // min_block_rows)
     if blocks < 2:
         return []
     sample = places.sample(min(1.0, blocks * SAMPLES_PER_BLOCK / total), seed=0)
@@ -235,11 +241,20 @@ def latest_per_key(rows: DataFrame, by: Sequence[str], order: Sequence[str] = AR
 def top_per_key(rows: DataFrame, by: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows of every key, with their ``place`` from 1.
 
-    For up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000) rows, Spark applies the limit
-    in every task before the shuffle, so a hot key sends no more than ``count`` rows per task.
+    For up to 1000 rows, Spark applies the limit in every task before the shuffle, so a hot key
+    sends no more than ``count`` rows per task. Where that is still much, or the limit is higher,
+    the key is first reduced in separate shares.
     """
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+    def first_rows(candidates: DataFrame, *share: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*by, *share).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= count)
+
+    partitions = _shuffle_partitions(rows)
+    if count > _EARLY_LIMIT_ROWS or count * partitions > _min_block_rows(rows):
+        salted = rows.withColumn("_share", F.spark_partition_id() % isqrt(partitions))
+        rows = first_rows(salted, F.col("_share")).drop("_share")
+    return first_rows(rows)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, *, ascending: bool = True) -> DataFrame:

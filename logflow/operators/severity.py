@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logflow.functions.columns import literal
 from logflow.functions.text import WILDCARD, or_empty, tokens
 from logflow.sources.tables import collect_settings
+from logflow.storage.workspace import materialize
 
 # The model is a table of (severities x features) numbers, however much it is trained on.
 FEATURES = 1 << 16
@@ -27,14 +28,18 @@ class SeverityModel:
     @classmethod
     def train(cls, messages: DataFrame) -> "SeverityModel":
         """Learn from the messages that have a severity. Headers define eight; far more are an error."""
+        # Masking leaves few distinct texts. Counting them first keeps the dense per-task sums of
+        # the estimator, which all meet in one task per severity, from growing with the log.
         labelled = messages.where(F.col("severity").isNotNull())
-        seen = collect_settings(labelled.select("severity").distinct(), "severities", MAX_SEVERITIES)
+        counted = materialize(labelled.groupBy("severity", _masked().alias("masked")).count())
+        seen = collect_settings(counted.select("severity").distinct(), "severities", MAX_SEVERITIES)
         severities = [row.severity for row in seen]
         if len(severities) < 2:
             return cls(severities, None)
         label = F.array_position(literal(severities, "array<string>"), F.col("severity")) - 1
-        examples = _with_features(labelled.withColumn("label", label))
-        return cls(severities, NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="").fit(examples))
+        examples = _with_features(counted.withColumn("label", label), F.col("masked"))
+        estimator = NaiveBayes(smoothing=SMOOTHING, weightCol="count", probabilityCol="", rawPredictionCol="")
+        return cls(severities, estimator.fit(examples))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SeverityModel":
@@ -49,18 +54,18 @@ class SeverityModel:
 
     def predict(self, messages: DataFrame) -> DataFrame:
         """Add ``predicted``, from the text alone; null if nothing was learned. Also works on a stream."""
-        scored = self.bayes.transform(_with_features(messages)) if self.bayes else messages
+        scored = self.bayes.transform(_with_features(messages, _masked())) if self.bayes else messages
         choice = F.col("prediction").cast("int") if self.bayes else F.lit(0)
         predicted = F.get(literal(self.severities, "array<string>"), choice)
         return scored.select(*messages.columns, predicted.alias("predicted"))
 
 
-def _with_features(messages: DataFrame) -> DataFrame:
+def _with_features(rows: DataFrame, masked: Column) -> DataFrame:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(messages.withColumn("terms", _terms()))
+    return hashing.transform(rows.withColumn("terms", tokens(masked)))
 
 
-def _terms() -> Column:
-    """Tokens with ids, addresses and measurements masked. Short codes, like ``503`` or ``rc=1``, stay."""
-    masked = F.regexp_replace(or_empty("message"), r"(?<!\S)(?!(?:\w+=)?[0-9]{1,3}(?!\S))[^\s0-9]*+[0-9]\S*+", WILDCARD)
-    return tokens(masked)
+def _masked() -> Column:
+    """The message with ids, addresses and measurements masked. Short codes, like ``503`` or ``rc=1``, stay."""
+    token_with_digit = r"(?<!\S)(?!(?:\w++=)?[0-9]{1,3}(?!\S))[^\s0-9]*+[0-9]\S*+"
+    return F.regexp_replace(or_empty("message"), token_with_digit, WILDCARD)

@@ -8,6 +8,7 @@
     What was last stored under KEY, by an earlier message or further left in the template.
 
 Arguments are templates without white space. ``state`` with any other number of them gives nothing.
+In these templates, ``$NAME`` is short for ``${NAME}``.
 """
 
 import re
@@ -22,6 +23,7 @@ from logflow.operators.ordering import ARRIVAL, last_set, scan
 from logflow.storage.workspace import materialize
 
 _CALL = re.compile(r"\$\(([^()]*)\)")
+_BARE_NAME = re.compile(r"\$([A-Za-z_][A-Za-z0-9_]*)")
 
 
 def render_with_calls(messages: DataFrame, template: str) -> DataFrame:
@@ -31,7 +33,7 @@ def render_with_calls(messages: DataFrame, template: str) -> DataFrame:
     becomes a row, together with the text that follows it. The rows are scanned per key, and then
     put together again per message.
     """
-    texts, accesses = _split_at_state_calls(template)
+    texts, accesses = _split_at_state_calls(_BARE_NAME.sub(r"${\1}", template))
     if not accesses:
         return messages.select("msg_id", texts[0].alias("line"))
 

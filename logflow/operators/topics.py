@@ -10,6 +10,11 @@ from logflow.functions.fields import pairs_of
 from logflow.functions.text import byte_size
 from logflow.operators.routing import Destination, rendered_per_destination, route_payloads
 
+RECORD_SCHEMA = (
+    "dest_id bigint, msg_id bigint, recvd timestamp_ntz, topic string, partition_no int, record_key bigint,"
+    " key binary, value string"
+)
+
 
 def checksum_key(text: Column | str) -> Column:
     """A record key from the unsigned CRC-32 of a text, so that equal texts share a partition."""

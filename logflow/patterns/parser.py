@@ -86,15 +86,15 @@ class Parser:
             )
             return (captured["value"] != "") | first_case(doubtful, "boolean")
 
-        captured = F.arrays_zip(won["names"].alias("name"), F.col("_values").alias("value"))
-        captures = F.when(F.array_contains("_values", ""), F.filter(captured, took_part)).otherwise(captured)
+        captures = F.when(F.array_contains("_values", ""), F.filter("_all", took_part)).otherwise(F.col("_all"))
         return (
             messages.withColumn("_winner", first_case(zip(self._matches, range(len(table))), "int"))
             .transform(_with_values, self._text, branches)
+            .withColumn("_all", F.arrays_zip(won["names"].alias("name"), F.col("_values").alias("value")))
             .withColumns(
                 {"rule_id": won["rule_id"], "pattern_text": won["text"], "rule_tags": won["tags"], "captures": captures}
             )
-            .drop("_winner", "_values")
+            .drop("_winner", "_values", "_all")
         )
 
     def parse(self, messages: DataFrame, only: Collection[str] | None = None) -> DataFrame:

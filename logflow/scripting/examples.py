@@ -1,15 +1,21 @@
 """Small scripts that show the API, and serve as starting points for one's own."""
 
+import logging
 from typing import Any
 
 from logflow.scripting.api import Message, Script, Template, Worker
 from logflow.scripting.shipping import ship_by_value
 
+log = logging.getLogger(__name__)
 ship_by_value(__name__, Script.__module__)
 
 
-def _nothing_to_do(worker: Worker) -> None:
-    """The start or stop handler of a script that holds no resources."""
+def _announce_start(worker: Worker) -> None:
+    log.debug("script started with %s", worker.constants)
+
+
+def _announce_stop(worker: Worker) -> None:
+    log.debug("script stopped")
 
 
 def _print_text(worker: Worker, text: str, params: dict[str, Any]) -> None:
@@ -63,27 +69,27 @@ def _check_one_line(worker: Worker, payload: str) -> None:
         raise ValueError("the payload has more than one line")
 
 
-TEXT_PRINTER = Script(_print_text, start=_nothing_to_do, stop=_nothing_to_do)
+TEXT_PRINTER = Script(_print_text, start=_announce_start, stop=_announce_stop)
 """Formatted mode: emits the text and the ``counter`` parameter."""
 
-MESSAGE_PRINTER = Script(_print_message, start=_nothing_to_do, stop=_nothing_to_do)
+MESSAGE_PRINTER = Script(_print_message, start=_announce_start, stop=_announce_stop)
 """Raw mode: emits the record's MESSAGE and the ``counter`` parameter."""
 
-SIZE_CHECKER = Script(_check_size, start=_nothing_to_do, stop=_nothing_to_do)
+SIZE_CHECKER = Script(_check_size, start=_announce_start, stop=_announce_stop)
 """Raw mode: refuses records whose ``bytes`` field is no plain count."""
 
-SIZE_WATCHER = Script(_compare_size, start=_read_threshold, stop=_nothing_to_do, defaults={"threshold": 1000})
+SIZE_WATCHER = Script(_compare_size, start=_read_threshold, stop=_announce_stop, defaults={"threshold": 1000})
 """Emits whether the ``size`` parameter is over the ``threshold`` constant."""
 SIZE_WATCHER_OUTPUT = "struct<who:string,size:int,threshold:int,is_over:boolean>"
 
-SUMMARIZER = Script(_summarize, start=_compile_summary, stop=_nothing_to_do)
+SUMMARIZER = Script(_summarize, start=_compile_summary, stop=_announce_stop)
 """Raw mode: builds a new message from each record, and emits a template rendered on it."""
 
-PAIR_LISTER = Script(_list_pairs, start=_nothing_to_do, stop=_nothing_to_do)
+PAIR_LISTER = Script(_list_pairs, start=_announce_start, stop=_announce_stop)
 """Pairs mode: emits the pairs with their kinds; fails without HOST and declines without MESSAGE."""
 PAIR_LISTER_OUTPUT = "array<struct<name:string,kind:string,value:string>>"
 
-LINE_CHECKER = Script(_check_one_line, start=_nothing_to_do, stop=_nothing_to_do)
+LINE_CHECKER = Script(_check_one_line, start=_announce_start, stop=_announce_stop)
 """Formatted mode: emits the payload, and refuses it if a line-based receiver would split it."""
 
 

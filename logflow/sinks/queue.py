@@ -16,7 +16,8 @@ class Producer:
     ``properties`` go to the Kafka producer as they are, and ``topic_properties`` override them for
     single topics. With ``sync``, a record counts as sent only when all replicas have acknowledged
     it, and the next request waits for that. A record that is refused fails its task, which Spark
-    then retries: delivery is at least once.
+    then retries: delivery is at least once. Tasks send side by side, so a partition may
+    receive its records out of arrival order.
     """
 
     brokers: str

@@ -13,6 +13,7 @@ DEFAULT_PERIOD_S = 10
 DEFAULT_MESSAGE = "Trigger source is trigger happy."
 
 TICKS_PER_CHUNK = 4096
+TICKS_PER_TASK = 2_000_000
 
 
 def period_seconds() -> Column:
@@ -35,19 +36,23 @@ def ticks(runs: DataFrame, after: datetime | None = None, until: datetime | None
 
     done = F.lit(0).cast("bigint") if after is None else ticks_by(time_literal(after))
     last = ticks_by(F.col("stopped") if until is None else F.least("stopped", time_literal(until)))
-    chunk_start, last_tick = F.col("_chunk_start"), F.col("_last")
-    chunk_end = F.least(chunk_start + TICKS_PER_CHUNK - 1, last_tick)
+    due = runs.withColumns({"_first": done + 1, "_last": last}).where(F.col("_first") <= F.col("_last"))
+    chunk_end = F.least(F.col("_chunk_start") + TICKS_PER_CHUNK - 1, "_last")
     return (
-        runs.withColumns({"_first": done + 1, "_last": last})
-        .where(F.col("_first") <= last_tick)
-        .withColumn("_chunk_start", F.explode(F.sequence("_first", "_last", F.lit(TICKS_PER_CHUNK))))
-        # A fixed count, since adaptive execution would merge partitions that look small but expand.
-        .repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "run_id", "_chunk_start")
-        .withColumn("tick_no", F.explode(F.sequence(chunk_start, chunk_end)))
+        due.withColumn("_chunk_start", F.explode(F.sequence("_first", "_last", F.lit(TICKS_PER_CHUNK))))
+        .repartition(_tasks_for(due), "run_id", "_chunk_start")
+        .withColumn("tick_no", F.explode(F.sequence("_chunk_start", chunk_end)))
         .select(*runs.columns, "tick_no", plus_seconds("started", F.col("tick_no") * period_seconds()).alias("tick_at"))
     )
 
 
+def _tasks_for(due: DataFrame) -> int:
+    """Sized by the ticks to come. Adaptive execution would only see the chunks, which are tiny."""
+    total = due.agg(F.sum(F.col("_last") - F.col("_first") + 1)).collect()[0][0] or 0
+    cores = due.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, total // TICKS_PER_CHUNK), total // TICKS_PER_TASK)
+
+
 def heartbeats(timer_ticks: DataFrame) -> DataFrame:
     """The record that each tick emits, with the timer's overrides and tags, also as a JSON line."""
     records = timer_ticks.select(

@@ -1,9 +1,8 @@
 """An append-only table with one folder per micro-batch."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from logflow.storage.folders import Folder
+from logflow.storage.folders import Folder, read_folders
 
 
 def batch_folder_name(batch_id: int) -> str:
@@ -18,9 +17,9 @@ class BatchLog:
     neither loses nor repeats rows.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | str):
+    def __init__(self, folder: Folder, schema: str):
         self.folder = folder
-        self._reader = folder.spark.read.schema(schema).option("recursiveFileLookup", True)
+        self._schema = schema
 
     def has(self, batch_id: int) -> bool:
         return (self.folder / batch_folder_name(batch_id)).exists()
@@ -29,19 +28,18 @@ class BatchLog:
         """Store a batch unless it is there already, and return what is stored for it."""
         target = self.folder / batch_folder_name(batch_id)
         target.write_once(rows.write.parquet)
-        return self._reader.parquet(target.path)
+        return self._read([target])
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._reader.parquet(self.folder.path) if self.folder.exists() else self._read([])
+        return self._read([self.folder] if self.folder.exists() else [])
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest batch, or of the newest one before batch ``before``."""
-        if before is None:
-            return self._read(self.folder.names()[-1:])
-        if self.has(before - 1):
-            return self._read([batch_folder_name(before - 1)])
-        return self._read([name for name in self.folder.names() if name < batch_folder_name(before)][-1:])
-
-    def _read(self, names: list[str]) -> DataFrame:
-        return self._reader.parquet(*((self.folder / name).path for name in names))
+        if before is not None and self.has(before - 1):
+            return self._read([self.folder / batch_folder_name(before - 1)])
+        names = [name for name in self.folder.names() if before is None or name < batch_folder_name(before)]
+        return self._read([self.folder / name for name in names[-1:]])
+
+    def _read(self, folders: list[Folder]) -> DataFrame:
+        return read_folders(self.folder.spark, self._schema, folders)

@@ -8,11 +8,11 @@ system that renames folders atomically. Nothing here deletes anything.
 import posixpath
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -90,3 +90,11 @@ class Folder:
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+def read_folders(spark: SparkSession, schema: str, folders: Sequence[Folder]) -> DataFrame:
+    """The Parquet files in and below the folders; without any folder, an empty table."""
+    if not folders:
+        # The limit tells the optimizer that there is nothing to read.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*(folder.path for folder in folders), recursiveFileLookup=True)

@@ -1,12 +1,12 @@
 """Upserts into plain Parquet: a snapshot plus the loads that came after it."""
 
 from collections.abc import Callable
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from logflow.storage.folders import Folder
+from logflow.storage.folders import Folder, read_folders
 
 LOADS_PER_SNAPSHOT = 16
 
@@ -26,14 +26,14 @@ class KeyedTable:
     def __init__(
         self,
         folder: Folder,
-        schema: StructType | str,
+        schema: str,
         merge: Callable[[DataFrame], DataFrame],
         loads_per_snapshot: int = LOADS_PER_SNAPSHOT,
     ):
         self._loads = folder / "loads"
         self._snapshots = folder / "snapshots"
         self._history = folder / "history"
-        self._reader = folder.spark.read.schema(schema)
+        self._read = partial(read_folders, folder.spark, schema)
         self._merge = merge
         self._loads_per_snapshot = loads_per_snapshot
 
@@ -50,12 +50,12 @@ class KeyedTable:
         if len(parts) > self._loads_per_snapshot:
             self._move_superseded_to_history()
             (self._snapshots / _sequence_of(parts[-1].name)).write_once(self.read().write.parquet)
-        return self._reader.parquet(self._load_folder(load_id).path)
+        return self._read([self._load_folder(load_id)])
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key columns occur in ``keys``."""
         parts = self._live_parts()
-        rows = self._reader.parquet(*(part.path for part in parts))
+        rows = self._read(parts)
         if parts and keys is not None:
             rows = rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)
         return self._merge(rows) if len(parts) > 1 else rows

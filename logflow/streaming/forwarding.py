@@ -10,10 +10,11 @@ from logflow.errors import require, require_positive
 from logflow.functions.columns import EXACT_JSON
 from logflow.functions.templates import DEFAULT_TEMPLATE, macro_names, message_or_time_value, render
 from logflow.operators.history import LIVE_FORMAT, HistoryFormat
-from logflow.operators.routing import Destination, route
-from logflow.operators.topics import checksum_key, with_partition
+from logflow.operators.routing import Destination, check_destinations, route
+from logflow.operators.topics import RECORD_SCHEMA, checksum_key, topic_records, with_partition
 from logflow.patterns.parser import Parser
 from logflow.scripting.destination import ScriptDestination, outcome_metrics
+from logflow.sinks.queue import Producer
 from logflow.sources.tables import SCHEMAS
 from logflow.storage.batch_log import BatchLog, batch_folder_name
 from logflow.streaming.job import StreamJob
@@ -99,6 +100,30 @@ class ParseToTopic(StreamJob):
         return self.spark.read.schema(self.SCHEMA).parquet((self.folder / "records").path)
 
 
+class TopicDelivery(StreamJob):
+    """Sends a stream to the topic destinations, and keeps a copy of each acknowledged batch in ``output/sent``.
+
+    A batch that is stopped while it is being sent is sent again.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, destinations: Sequence[Destination], producer: Producer):
+        super().__init__(spark, output)
+        self._topics, _ = check_destinations(each for each in destinations if each.driver == "topic")
+        self._producer = producer
+        self._sent = BatchLog(self.folder / "sent", RECORD_SCHEMA)
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return topic_records(stream, self._topics).writeStream.foreachBatch(self.process)
+
+    def process(self, records: DataFrame, batch_id: int) -> None:
+        if not self._sent.has(batch_id):
+            self._producer.send(records)
+            self._sent.append(records, batch_id)
+
+    def read(self) -> DataFrame:
+        return self._sent.read()
+
+
 class ScriptStream(StreamJob):
     """Feeds a user-written destination, and records each message's outcome once in ``output/outcomes``."""
 

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logflow.operators.delivery import STATUS_PART_SCHEMA, current_status, merge_status_parts, status_parts
 from logflow.operators.feed import BACKLOG_SIZE, Feed, atom_document, extend_backlog
@@ -20,6 +20,8 @@ from logflow.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class _UpsertJob(StreamJob):
     """A job that merges every batch into ``table``."""
@@ -36,6 +38,8 @@ class _UpsertJob(StreamJob):
 class HourlyCoverage(_UpsertJob):
     """Keeps the messages per hour and winning rule in ``output/counts``."""
 
+    STATE_PARTITIONS = 2
+
     def __init__(self, spark: SparkSession, output: str, parser: Parser):
         super().__init__(spark, output)
         self._parser = parser
@@ -46,6 +50,16 @@ class HourlyCoverage(_UpsertJob):
             lambda counts: counts.groupBy("hour_start", "rule_id").agg(F.max("messages").alias("messages")),
         )
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query keeps one state store per shuffle partition, as set when it first starts. The
+        # session's number suits the messages; it would be far too high for a few counts per hour.
+        session_partitions = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.STATE_PARTITIONS)
+        try:
+            return super().start(stream, every)
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, session_partitions)
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return hourly_coverage(stream, self._parser).writeStream.outputMode("update").foreachBatch(self.process)
 

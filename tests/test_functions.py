@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logflow.functions import text, times
 from logflow.functions.colors import hsv_hex, palette_color
-from logflow.functions.fields import field, last_per_name, last_value, set_fields, tag_set
+from logflow.functions.fields import field, fields_map, last_per_name, last_value, set_fields, tag_set
 from logflow.functions.numbers import float_div, parse_int32, parse_suffixed
 from logflow.functions.templates import message_or_time_value, render
 from logflow.operators.topics import checksum_key, key_bytes
@@ -129,6 +129,7 @@ def test_the_last_pair_of_a_name_holds(spark):
     lists = [[("a", "1"), ("A", "2"), ("a", "3"), None], [("a", "1"), ("a", "")], [("a", "1"), ("a", None)], [], None]
     table = messages(spark, [{"pairs": pairs} for pairs in lists])
     assert values(table, last_value("a")) == ["3", "", None, None, None]
+    assert values(table, fields_map()) == [[("A", "2"), ("a", "3")], [], [], [], []]
     assert values(table, field("a")) == ["3", None, None, None, None]
 
 

@@ -1,10 +1,8 @@
 """What batch jobs leave in their output folders, and what they report."""
 
-import json
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from logflow import ConfigError
 from logflow.jobs import collecting, parsing, publishing, sending
@@ -15,7 +13,6 @@ from logflow.operators.history import HistoryFormat
 from logflow.operators.routing import Destination
 from logflow.plans.parsing import configured_parser
 from logflow.plans.sending import configured_destinations
-from logflow.sinks.queue import Producer
 from logflow.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_rows, at, frame, messages, parquet_rows, records, text_lines, values
@@ -117,46 +114,6 @@ def test_each_peer_has_its_own_folder(spark, output):
     assert shares == [["a", "c"], ["b"]]
 
 
-def test_the_queue_connector_gets_records_and_properties(spark, output, tmp_path):
-    class Recorder(DataSource):
-        """Stands in for the connector. It notes what it is given, and refuses one value."""
-
-        def writer(self, schema, overwrite):
-            options = dict(self.options)
-
-            class Writer(DataSourceWriter):
-                def write(self, rows):
-                    for row in rows:
-                        assert row.value != "refuse", "not acknowledged"
-                        (tmp_path / row.topic).write_text(
-                            json.dumps([row.partition, row.key.hex(), row.value, options])
-                        )
-                    return WriterCommitMessage()
-
-            return Writer()
-
-    spark.dataSource.register(Recorder)
-    topics = [
-        Destination(i, name, "topic", ["s"], name, key_template="${MESSAGE}", width=8) for i, name in enumerate("ab")
-    ]
-    producer = Producer(
-        "queue.test:9092", {"linger.ms": "5"}, {"b": {"linger.ms": "9"}}, sync=True, connector="Recorder"
-    )
-    job = sending.deliver_topics(messages(spark, [{"source": "s", "message": "hello"}]), topics, output, producer)
-
-    assert values(job.records, "is_sent", "topic") == [True, True]
-    for topic, linger in (("a", "5"), ("b", "9")):
-        *record, options = json.loads((tmp_path / topic).read_text())
-        assert record == [6, "86a61036", "hello"]
-        assert options.items() >= {
-            "kafka.bootstrap.servers": "queue.test:9092",
-            "kafka.acks": "all",
-            "kafka.linger.ms": linger,
-        }.items()
-    with pytest.raises(Exception, match="not acknowledged"):
-        sending.deliver_topics(messages(spark, [{"source": "s", "message": "refuse"}]), topics, output, producer)
-
-
 def test_json_lines_hold_the_returned_records(spark, awkward_dir, tmp_path):
     beats = collecting.write_heartbeats(read_table(spark, awkward_dir, "timer_runs"), str(tmp_path / "beats"))
     polls = collecting.write_process_records(

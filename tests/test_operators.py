@@ -39,6 +39,7 @@ def test_state_is_read_and_set_in_arrival_order(spark):
         ("$(// ${MESSAGE} 4) $(// 1) $(// 1 2 3)", ["500.000000 NaN NaN", "NaN NaN NaN", "0.250000 NaN NaN"]),
         ("<$(state k)|$(state k ${MESSAGE})|$(state k)>", ["<|2K|2K>", "<2K||>", "<|1|1>"]),
         ("[$(state)$(state k v w)$(state k)]", ["[]"] * 3),
+        ("$MESSAGE@$HOST $5", ["2K@ $5", "@ $5", "1@ $5"]),
     ],
 )
 def test_template_functions(spark, template, expected):
