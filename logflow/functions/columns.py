@@ -34,6 +34,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def in_small_methods(value: Column) -> Column:
+    """The same value, compiled into many small methods instead of its stage's single one.
+
+    The JVM never optimises a method of more than 8000 bytes, which a few dozen regular expressions
+    exceed. A projection with a lambda in it is compiled apart from its stage, and is split up.
+    """
+    return F.when(F.exists(F.array(F.lit(True)), lambda always: always), value)
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on expensive columns. Spark would push a ``where`` below them, and compute them once per mention."""
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def first_case(branches: Iterable[tuple[Column, object]], data_type: str) -> Column:
     """The value of the first branch whose condition holds; null if none does or none is given."""
     chain = None

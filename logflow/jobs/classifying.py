@@ -28,4 +28,4 @@ def classify_severity(messages: DataFrame, output: str) -> JobResult:
     accuracy = F.avg((F.col("predicted") == F.col("severity")).cast("int")).alias("last_day_accuracy")
     predictions = model.predict(messages.where(~for_training)).select("msg_id", "severity", "predicted")
     stored = write_table(predictions.observe(score, accuracy), folder / "predictions")
-    return finished("severity", stored, **score.get)
+    return finished(folder, stored, **score.get)

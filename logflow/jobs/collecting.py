@@ -13,11 +13,11 @@ from logflow.storage.workspace import materialize
 
 def write_heartbeats(runs: DataFrame, output: str) -> JobResult:
     """Write one JSON line per tick of every timer run to ``output/lines``."""
-    target = output_folder(runs.sparkSession, output) / "lines"
+    folder = output_folder(runs.sparkSession, output)
     records = heartbeats(ticks(runs))
     counts = Observation()
-    write_lines(records.observe(counts, F.count("*").alias("ticks")), "json", target)
-    return finished("heartbeats", records, **counts.get)
+    write_lines(records.observe(counts, F.count("*").alias("ticks")), "json", folder / "lines")
+    return finished(folder, records, **counts.get)
 
 
 def write_process_records(listings: DataFrame, output: str) -> JobResult:
@@ -31,7 +31,7 @@ def write_process_records(listings: DataFrame, output: str) -> JobResult:
     write_table(polls.where(failed).select("sample_id", "polled", "host", "error_text"), folder / "failed")
     records = polls.where(~failed).drop("error_text")
     write_lines(records, "json", folder / "lines")
-    return finished("process monitor", records, **counts.get)
+    return finished(folder, records, **counts.get)
 
 
 def write_probe_records(polls: DataFrame, output: str) -> JobResult:
@@ -40,4 +40,4 @@ def write_probe_records(polls: DataFrame, output: str) -> JobResult:
     counts = Observation()
     write_table(failed_polls(polls).observe(counts, F.count("*").alias("failed")), folder / "failed")
     records = write_table(to_records(polls).distinct(), folder / "records")
-    return finished("probe records", records, **counts.get)
+    return finished(folder, records, **counts.get)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.functions.columns import EXACT_JSON
+from logflow.functions.columns import EXACT_JSON, where_computed
 from logflow.functions.fields import PAIRS_TYPE, overlay, set_fields, tag_set
 from logflow.jobs.result import JobResult, finished
 from logflow.operators.ordering import latest_per_key
@@ -25,41 +25,38 @@ def store_parsed(messages: DataFrame, parser: Parser, output: str) -> JobResult:
 
     The input columns are kept (the message's own tags as ``own_tags``), so it can be parsed anew.
     """
-    target = output_folder(messages.sparkSession, output) / "parsed"
+    folder = output_folder(messages.sparkSession, output)
     counts = Observation()
     parsed = _with_outcome(messages.withColumnRenamed("tags", "own_tags"), parser)
     counted = parsed.observe(counts, F.count("*").alias("messages"), F.count("rule_id").alias("matched"))
-    stored = write_table(counted, target)
-    return finished("parse", stored, **counts.get, unusable_rules=parser.unusable)
+    stored = write_table(counted, folder / "parsed")
+    return finished(folder, stored, **counts.get, unusable_rules=parser.unusable)
 
 
 def write_parsed_lines(messages: DataFrame, parser: Parser, output: str) -> JobResult:
     """Write every message, matched or not, with its tags and pairs as a JSON line to ``output/lines``."""
-    target = output_folder(messages.sparkSession, output) / "lines"
+    folder = output_folder(messages.sparkSession, output)
     parsed = parser.parse(messages)
     record = F.struct("msg_id", "recvd", "host", "program", "message", "rule_id", "tags", "pairs")
-    write_lines(parsed, F.to_json(record, EXACT_JSON), target)
-    return finished("parse to lines", parsed, unusable_rules=parser.unusable)
+    write_lines(parsed, F.to_json(record, EXACT_JSON), folder / "lines")
+    return finished(folder, parsed, unusable_rules=parser.unusable)
 
 
 def store_templates(messages: DataFrame, parser: Parser, output: str) -> JobResult:
     """Learn templates from the unmatched messages, and write them with their counts to ``output/templates``."""
-    target = output_folder(messages.sparkSession, output) / "templates"
+    folder = output_folder(messages.sparkSession, output)
     templated = assign_templates(parser.unmatched(messages), keep=["msg_id"])
     counts = Observation()
-    write_table(template_counts(templated).observe(counts, F.count("*").alias("templates")), target)
-    return finished("mine templates", templated, **counts.get)
+    write_table(template_counts(templated).observe(counts, F.count("*").alias("templates")), folder / "templates")
+    return finished(folder, templated, **counts.get)
 
 
-class ParsedTable:
+class ParsedTable(KeyedTable):
     """Stored parsed messages, which revised rules can be run over again."""
 
     def __init__(self, spark: SparkSession, output: str):
         folder = output_folder(spark, output)
-        self._table = KeyedTable(folder, _REVISED_SCHEMA, lambda rows: latest_per_key(rows, ["msg_id"], ["revision"]))
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+        super().__init__(folder, _REVISED_SCHEMA, lambda rows: latest_per_key(rows, ["msg_id"], ["revision"]))
 
     def add(self, messages: DataFrame, parser: Parser, load_id: str) -> None:
         """Parse messages that the table does not hold yet, and store them."""
@@ -69,7 +66,7 @@ class ParsedTable:
             "old_rule_id": F.lit(None).cast("bigint"),
             "change": F.lit(None).cast("string"),
         }
-        self._table.upsert(parsed.withColumns(unrevised), load_id, unique=True)
+        self.upsert(parsed.withColumns(unrevised), load_id, unique=True)
 
     def reparse(self, parser: Parser, load_id: str) -> DataFrame:
         """Parse all stored messages again, merge in those whose outcome differs, and return them.
@@ -86,14 +83,9 @@ class ParsedTable:
             .when(new_pattern.isNull(), "lost")
             .otherwise("moved")
         )
-        # As a filter, the comparison would be pushed below the parser and run it once per mention.
-        next_revision = F.when(~F.col("_old").eqNullSafe(F.struct(*_OUTCOME)), F.array(F.col("revision") + 1))
-        revised = (
-            _with_outcome(stored, parser)
-            .withColumn("revision", F.explode(next_revision))
-            .withColumns({"old_rule_id": F.col("_old.rule_id"), "change": change})
-        )
-        return self._table.upsert(revised.drop("_old"), load_id, unique=True)
+        revised = where_computed(_with_outcome(stored, parser), ~F.col("_old").eqNullSafe(F.struct(*_OUTCOME)))
+        history = {"revision": F.col("revision") + 1, "old_rule_id": F.col("_old.rule_id"), "change": change}
+        return self.upsert(revised.withColumns(history).drop("_old"), load_id, unique=True)
 
 
 def _with_outcome(messages: DataFrame, parser: Parser) -> DataFrame:

@@ -20,10 +20,11 @@ from logflow.storage.workspace import materialize
 
 def publish_feed(messages: DataFrame, feed: Feed, output: str, size: int = BACKLOG_SIZE) -> JobResult:
     """Write the newest ``size`` messages as the Atom document ``output/feed/feed.xml``."""
-    target = output_folder(messages.sparkSession, output) / "feed"
+    folder = output_folder(messages.sparkSession, output)
+    target = folder / "feed"
     document = materialize(atom_document(backlog(messages, size), feed))
     write_document(document, "feed", target, "feed.xml")
-    return finished("feed", document, file=(target / "feed.xml").path)
+    return finished(folder, document, file=(target / "feed.xml").path)
 
 
 def write_bulk_requests(messages: DataFrame, output: str, settings: BulkSettings = BulkSettings()) -> JobResult:
@@ -31,26 +32,26 @@ def write_bulk_requests(messages: DataFrame, output: str, settings: BulkSettings
 
     Full ones go to ``box=outbox``, to be sent; an unfinished last one stays in ``box=unfinished``.
     """
-    target = output_folder(messages.sparkSession, output) / "requests"
+    folder = output_folder(messages.sparkSession, output)
     counts = Observation()
     requests = (
         pack_requests(messages, settings)
         .withColumn("box", F.when(F.col("is_full"), "outbox").otherwise("unfinished"))
         .observe(counts, F.count("*").alias("requests"), F.count_if("is_full").alias("full"))
     )
-    stored = write_table(requests, target, by=["box"])
-    return finished("bulk index", stored.drop("box"), **counts.get)
+    stored = write_table(requests, folder / "requests", by=["box"])
+    return finished(folder, stored.drop("box"), **counts.get)
 
 
 def write_events(messages: DataFrame, topic: str, output: str) -> JobResult:
     """Write every message as a versioned JSON event for ``topic`` to ``output/records``."""
     require(topic=topic)
-    target = output_folder(messages.sparkSession, output) / "records"
+    folder = output_folder(messages.sparkSession, output)
     counts = Observation()
     events = to_events(messages).select("msg_id", F.lit(topic).alias("topic"), "members")
     records = events.withColumn("value", json_object("members")).observe(counts, F.count("*").alias("events"))
-    stored = write_table(records, target)
-    return finished("events", stored, **counts.get)
+    stored = write_table(records, folder / "records")
+    return finished(folder, stored, **counts.get)
 
 
 def export_history(
@@ -97,4 +98,4 @@ def export_history(
         history = plain.join(legend, "color_key", "left").withColumn("line", F.concat_ws("|", "line", "color"))
     write_lines(history, "line", folder / "history", order=order)
     numbered = OrderedScan(history, order=order, sample_from=plain).add(line_no=position()).rows
-    return finished("history export", numbered.drop("is_readable", "sort_value", "color_key"), **counts.get)
+    return finished(folder, numbered.drop("is_readable", "sort_value", "color_key"), **counts.get)

@@ -1,11 +1,14 @@
 """What a batch job hands back."""
 
+import json
 import logging
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from logflow.storage.folders import Folder, run_stamp
+
 log = logging.getLogger(__package__)
 
 
@@ -17,6 +20,8 @@ class JobResult:
     """Counters and complaints, ready to be printed as JSON."""
 
 
-def finished(job: str, records: DataFrame, **report: Any) -> JobResult:
-    log.info("%s finished: %s", job, report)
+def finished(folder: Folder, records: DataFrame, **report: Any) -> JobResult:
+    """Log the report, and keep it under ``_reports`` in the job's output folder."""
+    log.info("finished %s: %s", folder.path, report)
+    (folder / "_reports" / f"{run_stamp()}.json").write_text(json.dumps(report) + "\n")
     return JobResult(records, report)

@@ -29,7 +29,7 @@ def run_script(messages: DataFrame, destination: ScriptDestination, output: str)
     slimmed = handled.withColumn("record", F.when(is_dropped, F.col("record")))
     outcomes = write_table(slimmed.observe(counts, *outcome_metrics()), folder / "outcomes")
     write_table(outcomes.where(is_dropped).select("record.*", "error_text"), folder / "dead_letters")
-    return finished("script", outcomes.drop("record"), **counts.get)
+    return finished(folder, outcomes.drop("record"), **counts.get)
 
 
 def run_counting_scripts(messages: DataFrame, destinations: Mapping[str, ScriptDestination], output: str) -> JobResult:
@@ -38,7 +38,7 @@ def run_counting_scripts(messages: DataFrame, destinations: Mapping[str, ScriptD
     A script's own variables live in one task only, so the count comes from Spark. The lines that a
     script emits go to ``output/lines/destination=<name>``.
     """
-    target = output_folder(messages.sparkSession, output) / "lines"
+    folder = output_folder(messages.sparkSession, output)
     if not destinations:
         raise ConfigError("no script given")
     for destination in destinations.values():
@@ -52,5 +52,5 @@ def run_counting_scripts(messages: DataFrame, destinations: Mapping[str, ScriptD
     )
     counts = Observation()
     outcomes = materialize(reduce(DataFrame.unionByName, runs).observe(counts, *outcome_metrics()))
-    write_lines(outcomes.where(F.col("output").isNotNull()), "output", target, by=["destination"])
-    return finished("counting scripts", outcomes, **counts.get)
+    write_lines(outcomes.where(F.col("output").isNotNull()), "output", folder / "lines", by=["destination"])
+    return finished(folder, outcomes, **counts.get)

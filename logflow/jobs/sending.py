@@ -16,34 +16,35 @@ from logflow.sinks.queue import Producer
 
 def route_to_destinations(messages: DataFrame, destinations: Sequence[Destination], output: str) -> JobResult:
     """Write each valid destination's payloads to ``output/routed/dest_id=<id>``, in one pass."""
-    target = output_folder(messages.sparkSession, output) / "routed"
+    folder = output_folder(messages.sparkSession, output)
+    target = folder / "routed"
     valid, invalid = check_destinations(destinations)
     payloads = route_payloads(messages, valid).select("dest_id", "msg_id", "driver", "payload")
     stored = write_table(payloads, target, by=["dest_id"])
-    sent = {destination.dest_id: 0 for destination in valid} | dict(stored.groupBy("dest_id").count().collect())
+    sent = {destination.dest_id: 0 for destination in valid} | _count_per_destination(stored)
     for dest_id, count in sent.items():
         if not count:
             (target / f"dest_id={dest_id}").create()
-    return finished("route", stored, sent=sent, invalid_destinations=invalid)
+    return finished(folder, stored, sent=sent, invalid_destinations=invalid)
 
 
 def send_to_sockets(messages: DataFrame, destinations: Sequence[Destination], output: str) -> JobResult:
     """Write what each peer of each socket destination gets to ``output/sockets/dest_id=<id>/peer=<n>``."""
-    target = output_folder(messages.sparkSession, output) / "sockets"
+    folder = output_folder(messages.sparkSession, output)
     sockets, invalid = check_destinations(each for each in destinations if each.driver == "socket")
-    stored = write_table(send_to_peers(messages, sockets), target, by=["dest_id", "peer"])
-    return finished("socket send", stored, invalid_destinations=invalid)
+    stored = write_table(send_to_peers(messages, sockets), folder / "sockets", by=["dest_id", "peer"])
+    return finished(folder, stored, invalid_destinations=invalid)
 
 
 def write_topics(
     messages: DataFrame, destinations: Sequence[Destination], output: str, *, keyed_only: bool = False
 ) -> JobResult:
     """Write topic records to ``output/topics/topic=<name>/partition_no=<n>``, each in arrival order."""
-    target = output_folder(messages.sparkSession, output) / "topics"
+    folder = output_folder(messages.sparkSession, output)
     topics, invalid = check_destinations(each for each in destinations if each.driver == "topic")
     records = topic_records(messages, [each for each in topics if each.key_template is not None or not keyed_only])
-    stored = write_table(records, target, by=["topic", "partition_no"], order=ARRIVAL)
-    return finished("topics", stored, invalid_destinations=invalid)
+    stored = write_table(records, folder / "topics", by=["topic", "partition_no"], order=ARRIVAL)
+    return finished(folder, stored, invalid_destinations=invalid)
 
 
 def deliver_topics(
@@ -54,6 +55,7 @@ def deliver_topics(
     Returns a receipt per topic and partition. Sending raises unless every record was acknowledged.
     Without a producer the records stay in the spool, and the receipts have ``is_sent`` false.
     """
+    folder = output_folder(messages.sparkSession, output)
     spooled = write_topics(messages, destinations, output)
     if producer:
         producer.send(spooled.records)
@@ -62,13 +64,19 @@ def deliver_topics(
         .agg(F.count("*").alias("records"), F.sum(F.octet_length("value")).alias("bytes"))
         .withColumn("is_sent", F.lit(producer is not None))
     )
-    return finished("topic delivery", receipts, **spooled.report, is_sent=producer is not None)
+    return finished(folder, receipts, **spooled.report, is_sent=producer is not None)
 
 
 def rebuild_queues(
     messages: DataFrame, attempts: DataFrame, destinations: Sequence[Destination], output: str
 ) -> JobResult:
     """Write what each acknowledged destination is still owed, in order, to ``output/queues/dest_id=<id>``."""
-    target = output_folder(messages.sparkSession, output) / "queues"
-    stored = write_table(pending_queues(messages, attempts, destinations), target, by=["dest_id"], order=["queue_no"])
-    return finished("queue rebuild", stored)
+    folder = output_folder(messages.sparkSession, output)
+    queues = pending_queues(messages, attempts, destinations)
+    stored = write_table(queues, folder / "queues", by=["dest_id"], order=["queue_no"])
+    return finished(folder, stored, queued=_count_per_destination(stored))
+
+
+def _count_per_destination(stored: DataFrame) -> dict[int, int]:
+    """From the folder names and file footers of an output that is stored by destination."""
+    return dict(stored.groupBy("dest_id").count().collect())

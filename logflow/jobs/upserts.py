@@ -9,41 +9,36 @@ from logflow.operators.state import FIELD_STATE_SCHEMA, field_settings, latest_s
 from logflow.sinks.files import output_folder
 from logflow.sources.documents import MESSAGE_MEMBERS, typed_messages
 from logflow.storage.keyed_table import KeyedTable
-from logflow.storage.workspace import materialize
+from logflow.storage.workspace import materialize, temporary_tables
 
 _DOCUMENT_SCHEMA = "object_id string, stamp timestamp_ntz, " + ", ".join(f"{name} string" for name in MESSAGE_MEMBERS)
 
 
-class DocumentTable:
+class DocumentTable(KeyedTable):
     """Typed messages from dumps of a document collection, one per ``object_id``."""
 
     def __init__(self, spark: SparkSession, output: str):
         folder = output_folder(spark, output)
+        super().__init__(folder / "messages", _DOCUMENT_SCHEMA, lambda rows: rows.dropDuplicates(["object_id"]))
         self._unreadable = folder / "unreadable"
-        self._table = KeyedTable(folder / "messages", _DOCUMENT_SCHEMA, lambda rows: rows.dropDuplicates(["object_id"]))
 
     def merge(self, dump: DataFrame, load_id: str) -> None:
         """Merge a dump. The ids of its unreadable documents go to ``unreadable/load=<load_id>``."""
-        if self._table.has(load_id):
+        if self.has(load_id):
             return
-        documents = materialize(typed_messages(dump))
         readable = F.col("is_readable")
         set_aside = self._unreadable / f"load={quote(load_id, safe='')}"
-        set_aside.write_once(documents.where(~readable).select("object_id").write.parquet)
-        self._table.upsert(documents.where(readable).drop(readable), load_id, unique=True)
+        with temporary_tables():
+            documents = materialize(typed_messages(dump))
+            set_aside.write_once(documents.where(~readable).select("object_id").write.parquet)
+            self.upsert(documents.where(readable).drop(readable), load_id, unique=True)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
 
-
-class FieldStateTable:
+class FieldStateTable(KeyedTable):
     """The latest value of every field on every host. An older message never replaces a newer one."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self._table = KeyedTable(output_folder(spark, output) / "state", FIELD_STATE_SCHEMA, latest_settings)
+        super().__init__(output_folder(spark, output) / "state", FIELD_STATE_SCHEMA, latest_settings)
 
     def merge(self, messages: DataFrame, load_id: str) -> None:
-        self._table.upsert(field_settings(messages), load_id)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+        self.upsert(field_settings(messages), load_id)

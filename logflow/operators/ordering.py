@@ -34,7 +34,7 @@ SAMPLES_PER_BLOCK = 16
 # Bounds all that is collected or built into the plan: the sample, the cuts and the block summaries.
 MAX_BLOCKS = 1 << 16
 # Keys are not cut into blocks smaller than this; one task sorts that many rows in no time.
-MIN_BLOCK_ROWS = 50_000
+MIN_BLOCK_ROWS = 10_000
 MIN_BLOCK_ROWS_SETTING = "spark.logflow.minBlockRows"
 
 _BLOCK = "_block"

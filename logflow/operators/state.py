@@ -7,7 +7,8 @@ is an ordered scan, not a join, and a key that is shared by a large part of the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logflow.functions.fields import field, set_fields
+from logflow.functions.columns import where_computed
+from logflow.functions.fields import field, last_value, set_fields
 from logflow.functions.numbers import parse_digits, parse_suffixed
 from logflow.functions.text import or_empty
 from logflow.operators.ordering import ARRIVAL, last_set, latest_per_key, scan
@@ -67,13 +68,12 @@ def traffic_per_user(messages: DataFrame) -> DataFrame:
 
 def volume_fill(messages: DataFrame) -> DataFrame:
     """How full every volume of every host is, by its latest report with readable sizes."""
-    reports = (
-        messages.select(
-            or_empty("host").alias("host"), *(field(name).alias(name) for name in ("volume", "used", "total")), *ARRIVAL
-        )
-        .where(F.col("volume").isNotNull())
-        .withColumns({"used": parse_suffixed("used"), "total": parse_suffixed("total")})
-        .where(F.col("used").isNotNull() & (F.col("total") != 0))
+    sized = messages.where(field("volume").isNotNull()).select(
+        or_empty("host").alias("host"),
+        field("volume").alias("volume"),
+        *(parse_suffixed(last_value(name)).alias(name) for name in ("used", "total")),
+        *ARRIVAL,
     )
+    reports = where_computed(sized, F.col("used").isNotNull() & (F.col("total") != 0))
     latest = latest_per_key(reports, ["host", "volume"])
     return latest.select("host", "volume", "msg_id", "used", "total", (F.col("used") / F.col("total")).alias("fill"))

@@ -60,46 +60,35 @@ def load_library(pattern_lines: DataFrame) -> dict[str, str]:
 def expand_library(definitions: DataFrame) -> DataFrame:
     """Every name's expression with its references written out, or ``is_resolved`` false.
 
-    Pass *n* resolves the names whose references were all resolved before, so *n* is their depth.
-    What is left when a pass resolves nothing reaches an undefined name or a cycle.
+    Each pass resolves the names whose references were all resolved by the pass before. What is left
+    when a pass adds nothing reaches an undefined name or a cycle.
     """
-    refers_to = F.regexp_extract_all("expression", F.lit(REFERENCE), 1)
-    is_plain = F.array_size(refers_to) == 0
-    names = materialize(
-        definitions.select(
-            "name",
-            refers_to.alias("refers_to"),
-            F.split("expression", REFERENCE).alias("between"),
-            F.when(is_plain, 0).alias("depth"),
-            F.when(is_plain, F.col("expression")).alias("expanded"),
-        )
-    )
-    depth, progressed = 0, True
-    while progressed:
-        depth += 1
-        newly = Observation()
-        names = materialize(_resolve_next(names, depth).observe(newly, F.count_if(F.col("depth") == depth).alias("n")))
-        progressed = newly.get["n"] > 0
-    return names.select("name", F.col("depth").isNotNull().alias("is_resolved"), "depth", "expanded")
-
-
-def _resolve_next(names: DataFrame, depth: int) -> DataFrame:
-    resolved = names.where(F.col("depth").isNotNull()).select(
-        F.col("name").alias("target"), F.concat(F.lit("(?:"), "expanded", F.lit(")")).alias("group")
-    )
-    ready = (
-        names.where(F.col("depth").isNull())
-        .select("name", F.posexplode("refers_to").alias("pos", "target"))
-        .join(resolved, "target", "left")
+    texts, targets = F.split("expression", REFERENCE), F.regexp_extract_all("expression", F.lit(REFERENCE), 1)
+    numbered = F.posexplode(F.arrays_zip(texts.alias("text"), targets.alias("target")))
+    pieces = materialize(definitions.select("name", numbered).select("name", "pos", "col.*"))
+
+    first_pieces = pieces.where(F.col("pos") == 0)
+    plain = first_pieces.where(F.col("target").isNull())
+    resolved, before, count = plain.select("name", F.lit(0).alias("depth"), F.col("text").alias("expanded")), None, 0
+    while count != before:
+        size = Observation()
+        resolved = materialize(_resolvable(pieces, resolved).observe(size, F.count("*").alias("names")))
+        before, count = count, size.get["names"]
+    every_name = first_pieces.select("name").join(resolved, "name", "left")
+    return every_name.select("name", F.col("depth").isNotNull().alias("is_resolved"), "depth", "expanded")
+
+
+def _resolvable(pieces: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The names that refer to ``resolved`` ones only. A piece is some text and the reference after it, if any."""
+    written_out = F.concat_ws("", "text", F.concat(F.lit("(?:"), "expanded", F.lit(")"))).alias("text")
+    return (
+        pieces.join(resolved.withColumnRenamed("name", "target"), "target", "left")
         .groupBy("name")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "group")))["group"].alias("groups"))
-        .where(F.forall("groups", lambda group: group.isNotNull()))
-    )
-    written_out = F.array_join(F.zip_with("between", "groups", lambda text, group: F.concat_ws("", text, group)), "")
-    return names.join(ready, "name", "left").select(
-        "name",
-        "refers_to",
-        "between",
-        F.when(F.col("groups").isNotNull(), depth).otherwise(F.col("depth")).alias("depth"),
-        F.coalesce("expanded", written_out).alias("expanded"),
+        .agg(
+            F.coalesce(F.max("depth") + 1, F.lit(0)).alias("depth"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("pos", written_out)))["text"], "").alias("expanded"),
+            (F.count("target") == F.count("expanded")).alias("is_complete"),
+        )
+        .where("is_complete")
+        .drop("is_complete")
     )

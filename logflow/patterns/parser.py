@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.errors import ConfigError
-from logflow.functions.columns import first_case, literal
+from logflow.functions.columns import first_case, in_small_methods, literal
 from logflow.functions.fields import overlay, tag_set
 from logflow.functions.text import or_empty
 from logflow.patterns.library import load_library
@@ -15,6 +15,9 @@ from logflow.patterns.rules import Capture, Pattern, PatternCompiler, Rule, comp
 MAX_NAME_BYTES = 1023
 
 _SEPARATOR = "\x1f"
+# About as many rules as leave a stage's generated method small enough to be optimised.
+_MOST_INLINE_TESTS = 20
+_MOST_INLINE_EXTRACTIONS = 4
 _RULE_TABLE_TYPE = "array<struct<rule_id:bigint,text:string,tags:array<string>,names:array<string>>>"
 
 
@@ -47,7 +50,7 @@ class Parser:
 
     def winning_rule(self) -> Column:
         """The id of the first rule that matches, or null. Later rules are not tried."""
-        return first_case(zip(self._matches, self._rule_ids), "bigint")
+        return self._of_first_match(self._rule_ids, "bigint")
 
     def matching_rules(self) -> Column:
         """The ascending ids of all rules that match."""
@@ -88,7 +91,7 @@ class Parser:
 
         captures = F.when(F.array_contains("_values", ""), F.filter("_all", took_part)).otherwise(F.col("_all"))
         return (
-            messages.withColumn("_winner", first_case(zip(self._matches, range(len(table))), "int"))
+            messages.withColumn("_winner", self._of_first_match(range(len(table)), "int"))
             .transform(_with_values, self._text, branches)
             .withColumn("_all", F.arrays_zip(won["names"].alias("name"), F.col("_values").alias("value")))
             .withColumns(
@@ -105,6 +108,10 @@ class Parser:
             .drop("pattern_text", "rule_tags", "captures")
         )
 
+    def _of_first_match(self, values: Sequence[int], data_type: str) -> Column:
+        chosen = first_case(zip(self._matches, values), data_type)
+        return in_small_methods(chosen) if len(values) > _MOST_INLINE_TESTS else chosen
+
     def _name_of(self, capture: Capture) -> str:
         """The name that a capture is stored under: at most 1023 bytes, cut between characters."""
         return (self._prefix + capture.field).encode()[:MAX_NAME_BYTES].decode(errors="ignore")
@@ -170,5 +177,7 @@ def _with_values(
         return F.regexp_replace(text, pattern.consuming_regex, F.replace(groups, usual, separator))
 
     values = first_case(((holds, joined(pattern, own)) for holds, pattern, own in branches if own), "string")
+    if len(branches) > _MOST_INLINE_EXTRACTIONS:
+        values = in_small_methods(values)
     separated = messages.withColumn("_separator", unique)
     return separated.withColumn("_values", F.split(values, separator)).drop("_separator")

@@ -105,7 +105,7 @@ def state_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     first, second, third = time_ranges(messages, "recvd", 3)
     for load_id, stretch in {"first": first, "third": third, "late second": second}.items():
         table.merge(messages.where(stretch), load_id)
-    return table.read()
+    return table.snapshot()
 
 
 STATE_SNAPSHOT_UPSERT_SQL = f"""

@@ -9,6 +9,7 @@ import posixpath
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -61,6 +62,11 @@ class Folder:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def write_text(self, text: str) -> None:
+        """Make the path a small text file. It must not exist yet."""
+        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
+            stream.write(text.encode())
+
     def write_once(self, write: Callable[[str], None]) -> None:
         """Fill the folder by calling ``write`` with a path, unless an earlier run already did."""
         if not self.exists():
@@ -78,8 +84,7 @@ class Folder:
         staged.move_to(self)
 
     def _stage(self, write: Callable[[str], None]) -> "Folder":
-        started = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        staged = self.parent / "_staging" / f"{self.name}-{started}-{uuid.uuid4().hex[:8]}"
+        staged = self.parent / "_staging" / f"{self.name}-{run_stamp()}"
         write(staged.path)
         return staged
 
@@ -92,6 +97,11 @@ class Folder:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def run_stamp() -> str:
+    """A name that is never given twice, and sorts by time."""
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
 def read_folders(spark: SparkSession, schema: str, folders: Sequence[Folder]) -> DataFrame:
     """The Parquet files in and below the folders; without any folder, an empty table."""
     if not folders:

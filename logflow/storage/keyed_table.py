@@ -46,11 +46,17 @@ class KeyedTable:
         ``unique`` promises that no key occurs twice in ``rows``, which saves a shuffle.
         """
         self._load_folder(load_id).write_once((rows if unique else self._merge(rows)).write.parquet)
+        if len(self._live_parts()) > self._loads_per_snapshot:
+            self.snapshot()
+        return self._read([self._load_folder(load_id)])
+
+    def snapshot(self) -> DataFrame:
+        """Fold all loads so far into one folder under ``snapshots``, which any Parquet reader can use."""
         parts = self._live_parts()
-        if len(parts) > self._loads_per_snapshot:
+        if parts and parts[-1].parent == self._loads:
             self._move_superseded_to_history()
             (self._snapshots / _sequence_of(parts[-1].name)).write_once(self.read().write.parquet)
-        return self._read([self._load_folder(load_id)])
+        return self.read()
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key columns occur in ``keys``."""

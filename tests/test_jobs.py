@@ -1,5 +1,6 @@
 """What batch jobs leave in their output folders, and what they report."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -57,6 +58,7 @@ def test_only_full_requests_reach_the_outbox_also_after_a_rerun(spark, output):
     ]
     assert [row["msg_ids"] for row in parquet_rows(f"{output}/requests/box=unfinished")] == [[6, 7]]
     assert job.report == {"requests": 3, "full": 2}
+    assert [json.loads(path.read_text()) for path in Path(output, "_reports").glob("*.json")] == [job.report] * 2
 
 
 @pytest.mark.parametrize("color_key", [None, "${HOST}"])

@@ -92,3 +92,8 @@ def test_loads_apply_once_across_stops_and_snapshots(spark, output):
     assert values(reopened().read(keys=spark.range(3, 9)), "n", "id") == [2, 1]
     assert any("snapshots" in path for path in reopened().read().inputFiles())
     assert len(Folder(spark, f"{output}/loads").names()) == 2
+    reopened().upsert(load(1), "last")
+    for _ in range(2):
+        snapshot = reopened().snapshot()
+        assert values(snapshot, "n", "id") == [6, 4, 3, 2, 1]
+        assert all("snapshots/0000000005" in path for path in snapshot.inputFiles())
