@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITE_SPACE = " \t\n\x0b\f\r"
 WILDCARD = "<*>"
 
 # The characters that XML reserves, and their entities. The ampersand has to go first.
@@ -18,6 +17,10 @@ def unless_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def without_suffix(text: Column, suffix: str) -> Column:
+    return F.when(text.endswith(suffix), F.left(text, F.length(text) - len(suffix))).otherwise(text)
+
+
 def byte_size(text: Column | str) -> Column:
     """The UTF-8 size; 0 for null."""
     return F.octet_length(or_empty(text))

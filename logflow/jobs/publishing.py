@@ -11,12 +11,13 @@ from logflow.jobs.result import JobResult, finished
 from logflow.operators.bulk import BulkSettings, pack_requests
 from logflow.operators.feed import BACKLOG_SIZE, Feed, atom_document, backlog
 from logflow.operators.history import HistoryFormat, color_legend
-from logflow.operators.ordering import OrderedScan, position
 from logflow.operators.records import to_events
 from logflow.sinks.files import output_folder, write_document, write_lines, write_table
 from logflow.sources.documents import DATE_MEMBER, parse_documents
 from logflow.storage.workspace import materialize
 
+HISTORY_ORDER = ("sort_value", "object_id")
+
 
 def publish_feed(messages: DataFrame, feed: Feed, output: str, size: int = BACKLOG_SIZE) -> JobResult:
     """Write the newest ``size`` messages as the Atom document ``output/feed/feed.xml``."""
@@ -91,11 +92,10 @@ def export_history(
     )
     write_table(documents.where(~readable).select("object_id"), folder / "unreadable")
 
-    order = ["sort_value", "object_id"]
-    history = plain = documents.where(readable)
+    history = documents.where(readable).drop(readable)
     if color_key:
-        legend = materialize(color_legend(plain, F.col("color_key"), order, start_hue).select("color_key", "color"))
-        history = plain.join(legend, "color_key", "left").withColumn("line", F.concat_ws("|", "line", "color"))
-    write_lines(history, "line", folder / "history", order=order)
-    numbered = OrderedScan(history, order=order, sample_from=plain).add(line_no=position()).rows
-    return finished(folder, numbered.drop("is_readable", "sort_value", "color_key"), **counts.get)
+        legend = color_legend(history, F.col("color_key"), HISTORY_ORDER, start_hue).select("color_key", "color")
+        colored = history.join(materialize(legend), "color_key", "left")
+        history = colored.withColumn("line", F.concat_ws("|", "line", "color"))
+    write_lines(history, "line", folder / "history", order=HISTORY_ORDER)
+    return finished(folder, history.drop("color_key"), **counts.get)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logflow.errors import require, require_positive
 from logflow.functions.fields import json_object
+from logflow.functions.text import without_suffix
 from logflow.operators.ordering import position, scan
 from logflow.operators.records import select_pairs
 
@@ -61,7 +62,7 @@ def pack_requests(messages: DataFrame, settings: BulkSettings, earlier: DataFram
         F.concat(F.lit(ACTION_LINE), json_object("selected")).alias("text"),
     )
     if earlier is not None:
-        unfinished = earlier.where(~F.col("is_full")).withColumn("text", F.rtrim("body", F.lit("\n")))
+        unfinished = earlier.where(~F.col("is_full")).withColumn("text", without_suffix(F.col("body"), "\n"))
         parts = parts.unionByName(unfinished.select(parts.columns))
 
     return (

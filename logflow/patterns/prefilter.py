@@ -1,22 +1,28 @@
-"""Plain text that every match of a regular expression must have.
+"""Shortcuts that make a search fail sooner, without changing what it finds.
 
-Most rules fail on most messages. Looking for such text first works on the stored bytes, and saves
-decoding the message and starting a matcher for each of those rules.
+Most rules fail on most messages, so that is where a parser spends its time. An expression with any
+syntax that is not understood here simply gets no shortcut.
 """
 
 import re
 
 _GAP = "\0"
+_MARK = "\1"
+_CLASS = r"\[\^?+(?:\\[\WdDwWsSnrt]|[^][\\])+\]"
 # Escapes for one character or position, character classes without nesting, and . ^ $
-_SINGLE = re.compile(r"\\[\WdDwWsSbBnrtAzZ]|\[\^?+(?:\\[\WdDwWsSnrt]|[^][\\])+\]|[.^$]")
+_SINGLE = re.compile(rf"\\[\WdDwWsSbBnrtAzZ]|{_CLASS}|[.^$]")
 # Whatever else could change the meaning of the text around it: other escapes, flags, look-arounds.
 _UNFAMILIAR = re.compile(r"[\\[]|\(\?(?!:|<\w+>)")
 _INNERMOST_GROUP = re.compile(r"\((?:\?:|\?<\w+>)?+([^()]*)\)(?=([?*+{]?))")
 _REPEATED = re.compile(r"(?s).?(?:[?*+]|\{[^}]*\})+")
+_LEADING_RUN = re.compile(rf"((?:\((?:\?:|\?<\w+>)?)*)({_CLASS}|\\[dDwWsS])\+")
 
 
 def required_text(regex: str) -> tuple[str, str]:
-    """What a matching text must start with, and the longest run it must contain. Either may be empty."""
+    """What a matching text must start with, and the longest run it must contain. Either may be empty.
+
+    Looking for these works on the stored bytes, which saves decoding the text and starting a matcher.
+    """
     outline = _SINGLE.sub(_GAP, regex.removeprefix("^"))
     if _UNFAMILIAR.search(outline):
         return "", ""
@@ -27,3 +33,16 @@ def required_text(regex: str) -> tuple[str, str]:
         return "", ""
     runs = _REPEATED.sub(_GAP, outline).split(_GAP)
     return runs[0] if regex.startswith("^") else "", max(runs, key=len)
+
+
+def starting_at_run_starts(regex: str) -> str:
+    """An expression that begins with a run like ``[a-z]+``, made not to try again inside a run.
+
+    If it matched from there, it would already have matched from the run's start. The retries alone
+    make a search quadratic in the length of a word.
+    """
+    if not (run := _LEADING_RUN.match(regex)):
+        return regex
+    openings, member, rest = run[1], run[2], regex[run.end() :]
+    prefix, _ = required_text(f"^{openings}{_MARK}{rest}")
+    return f"(?<!{member}){regex}" if prefix.startswith(_MARK) else regex

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logflow.errors import ConfigError
 from logflow.patterns.library import REFERENCE
-from logflow.patterns.prefilter import required_text
+from logflow.patterns.prefilter import required_text, starting_at_run_starts
 from logflow.sources.tables import collect_settings
 
 log = logging.getLogger(__name__)
@@ -97,7 +97,7 @@ class PatternCompiler:
             Capture(field, f"ref{number}", not is_plain or self._matches_empty(part))
             for number, (field, part) in enumerate(parts)
         )
-        pattern = Pattern(body, captures)
+        pattern = Pattern(starting_at_run_starts(body), captures)
         # A reference inside [...] or \Q...\E, say, does not yield a group.
         self._matches_empty(pattern.consuming_regex + "".join(rf"\k<{capture.group}>" for capture in captures))
         return pattern

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions.templates import render
-from logflow.jobs.publishing import export_history, publish_feed, write_bulk_requests, write_events
+from logflow.jobs.publishing import HISTORY_ORDER, export_history, publish_feed, write_bulk_requests, write_events
 from logflow.operators.feed import Feed, backlog
 from logflow.operators.history import color_legend, with_progress
+from logflow.operators.ordering import position, scan
 from logflow.plans import sql
 from logflow.sources.documents import parse_documents
 from logflow.sources.tables import read_table
@@ -110,7 +111,7 @@ def ordered_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored documents in the order of their HOST member, with the progress on every tenth."""
     documents = parse_documents(read_table(spark, data_dir, "stored_docs", spread=True), ["HOST"])
     readable = materialize(documents.select("object_id", "is_readable", F.col("members")[0].alias("sort_value")))
-    return with_progress(readable.where("is_readable").drop("is_readable"), ["sort_value", "object_id"])
+    return with_progress(readable.where("is_readable").drop("is_readable"), HISTORY_ORDER)
 
 
 ORDERED_SCAN_SQL = f"""
@@ -122,10 +123,14 @@ FROM (
 """
 
 
+def _numbered(history: DataFrame) -> DataFrame:
+    return scan(history, order=HISTORY_ORDER, line_no=position())
+
+
 def history_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored documents, in date order, as a history file for a log visualiser."""
     job = export_history(read_table(spark, data_dir, "stored_docs", spread=True), new_folder(spark, "history"))
-    return job.records.select("object_id", "line_no", "line")
+    return _numbered(job.records).select("object_id", "line_no", "line")
 
 
 _HISTORY = f"""(
@@ -142,7 +147,7 @@ def history_color_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored documents as a history file in which every host has its own colour."""
     dump = read_table(spark, data_dir, "stored_docs", spread=True)
     job = export_history(dump, new_folder(spark, "history"), color_key="${HOST}")
-    return job.records.select("object_id", "line_no", "color", "line")
+    return _numbered(job.records).select("object_id", "line_no", "color", "line")
 
 
 HISTORY_COLOR_EXPORT_JOB_SQL = f"""

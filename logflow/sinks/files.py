@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.errors import require
+from logflow.functions.text import without_suffix
 from logflow.storage.folders import Folder
 
 
@@ -36,7 +37,7 @@ def write_document(document: DataFrame, text: str, target: Folder, file_name: st
     """Write the ``text`` column of a single row as ``target/file_name``, ending in one line feed."""
 
     def write(path: str) -> None:
-        document.select(F.rtrim(text, F.lit("\n"))).coalesce(1).write.text(path)
+        document.select(without_suffix(F.col(text), "\n")).coalesce(1).write.text(path)
         staged = Folder(document.sparkSession, path)
         (staged / staged.names()[0]).move_to(staged / file_name)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logflow.functions.fields import json_object, pair
 from logflow.functions.numbers import parse_digits
-from logflow.functions.text import WHITE_SPACE, lines, or_empty
+from logflow.functions.text import lines, or_empty
 from logflow.operators.ordering import top_per_key
 
 # The columns of a listing. The last one runs to the end of the line.
@@ -98,4 +98,4 @@ def _is_complete(line: Column, width: int) -> Column:
 
 
 def _cells(line: Column, width: int) -> Column:
-    return F.split(F.ltrim(line, F.lit(WHITE_SPACE)), r"\s+", width)
+    return F.split(F.regexp_replace(line, r"\A\s+", ""), r"\s+", width)

@@ -2,10 +2,10 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logflow.functions.text import byte_size, line_feeds, lines
+from logflow.functions.text import byte_size, line_feeds, lines, without_suffix
 from logflow.functions.times import MINUTE, epoch_seconds, from_epoch_seconds
 from logflow.operators.ordering import OrderedScan, key_total, running_sum
 from logflow.storage.workspace import materialize
@@ -71,15 +71,11 @@ def assemble_lines(frames: DataFrame, carry: DataFrame | None = None) -> Assembl
     )
     totals = counted.groupBy("socket").agg(F.max("total").alias("line_count"))
     return Assembly(
-        lines=finished.withColumn("message", _without_final_return(F.col("piece"))).drop("piece"),
+        lines=finished.withColumn("message", without_suffix(F.col("piece"), "\r")).drop("piece"),
         carry=unfinished.unionByName(totals, allowMissingColumns=True),
     )
 
 
-def _without_final_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
 def line_rates(frames: DataFrame) -> DataFrame:
     """Lines per whole second for every socket and minute; all of them if no whole second passed."""
     second = F.col("second")

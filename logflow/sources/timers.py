@@ -13,7 +13,8 @@ DEFAULT_PERIOD_S = 10
 DEFAULT_MESSAGE = "Trigger source is trigger happy."
 
 TICKS_PER_CHUNK = 4096
-TICKS_PER_TASK = 2_000_000
+MIN_TICKS_PER_TASK = 256
+MAX_TICKS_PER_TASK = 2_000_000
 
 
 def period_seconds() -> Column:
@@ -50,7 +51,7 @@ def _tasks_for(due: DataFrame) -> int:
     """Sized by the ticks to come. Adaptive execution would only see the chunks, which are tiny."""
     total = due.agg(F.sum(F.col("_last") - F.col("_first") + 1)).collect()[0][0] or 0
     cores = due.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, total // TICKS_PER_CHUNK), total // TICKS_PER_TASK)
+    return max(1, min(cores, total // MIN_TICKS_PER_TASK), total // MAX_TICKS_PER_TASK)
 
 
 def heartbeats(timer_ticks: DataFrame) -> DataFrame:

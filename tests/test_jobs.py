@@ -65,7 +65,7 @@ def test_only_full_requests_reach_the_outbox_also_after_a_rerun(spark, output):
 def test_history_files_are_in_order_by_file_name(spark, small_dir, output, many_files, color_key):
     job = publishing.export_history(read_table(spark, small_dir, "stored_docs"), output, color_key=color_key)
     assert len(list(Path(output, "history").glob("part-*"))) > 1
-    assert text_lines(f"{output}/history") == values(job.records, "line", "line_no")
+    assert text_lines(f"{output}/history") == [row["line"] for row in records(job.records, "sort_value", "object_id")]
 
 
 def test_history_takes_its_own_order_and_templates(spark, output):

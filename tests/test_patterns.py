@@ -4,7 +4,7 @@ import re
 import warnings
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given, reject, settings
 from hypothesis import strategies as st
 
 from logflow import ConfigError
@@ -12,7 +12,7 @@ from logflow.patterns.coverage import sample_per_program
 from logflow.patterns.library import expand_library, load_library, read_pattern_folder
 from logflow.patterns.mining import assign_templates
 from logflow.patterns.parser import Parser, extract
-from logflow.patterns.prefilter import required_text
+from logflow.patterns.prefilter import required_text, starting_at_run_starts
 from logflow.patterns.rules import PatternError, Rule
 from logflow.patterns.suggestion import suggest_rules
 from tests.support import as_dict, frame, messages, records, values
@@ -71,6 +71,11 @@ def test_a_match_at_the_end_of_a_long_message_is_found(spark):
     assert captured(spark, ["code %{NUMBER:n}"], ["line\n" * 50_000 + "code 9"]) == [{"n": "9"}]
 
 
+def test_a_very_long_word_is_searched_once(spark):
+    text = "a" * 1_000_000 + " took 5 ms"
+    assert captured(spark, ["%{STRING:w} %{NUMBER:n} ms"], [text]) == [{"w": "took", "n": "5"}]
+
+
 def test_unusable_rules_are_reported_and_skipped(spark, caplog):
     library = {**LIBRARY, "PING": "%{PONG}", "PONG": "%{PING}"}
     patterns = ["%{NOWHERE}", "%{PING}", "(a", "a)(b", "[%{STRING}]", "a"]
@@ -146,20 +151,34 @@ _REGEXES = st.recursive(
     ),
     max_leaves=8,
 )
+_TEXTS = st.lists(st.text("aaabbcA(|]}", max_size=6), min_size=20, max_size=20)
 
 
-@given(st.sampled_from(["", "^"]), _REGEXES, st.lists(st.text("abcA(|]}", max_size=5), min_size=20, max_size=20))
-@settings(max_examples=400, deadline=None, database=None, derandomize=True)
-def test_required_text_never_rules_out_a_match(anchor, regex, texts):
+def assume_valid(regex):
     try:
         with warnings.catch_warnings(action="ignore"):
-            compiled = re.compile(anchor + regex)
+            return re.compile(regex)
     except re.error:
-        return
+        reject()
+
+
+@given(st.sampled_from(["", "^"]), _REGEXES, _TEXTS)
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
+def test_required_text_never_rules_out_a_match(anchor, regex, texts):
+    compiled = assume_valid(anchor + regex)
     prefix, inner = required_text(anchor + regex)
     assert all(text.startswith(prefix) and inner in text for text in texts if compiled.search(text))
 
 
+@given(st.sampled_from(["[ab]+{}", "([ab]+){}", "([ab]+{})?b", "([ab]+){{2}}{}", r"(?:\w+|b){}"]), _REGEXES, _TEXTS)
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
+def test_starting_at_run_starts_changes_no_match(form, rest, texts):
+    plain = assume_valid(form.format(rest))
+    hastened = assume_valid(starting_at_run_starts(plain.pattern))
+    for text in texts:
+        assert getattr(hastened.search(text), "regs", None) == getattr(plain.search(text), "regs", None)
+
+
 def test_a_word_position_opens_at_ten_variants_of_four_tokens(spark):
     texts = [f"moved {name} to pool7" for name in NAMES] + [f"saw {name} at home" for name in NAMES[:9]]
     texts += [f"bye {name} now" for name in NAMES]
