@@ -2,11 +2,11 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logflow.functions.times import micros_between
-from logflow.operators.ordering import position, scan
+from logflow.functions.times import HOUR, micros_between, period_start
+from logflow.operators.ordering import position, running_sum, scan
 from logflow.operators.routing import Destination, route
 from logflow.storage.workspace import materialize
 
@@ -69,12 +69,12 @@ def delay_quantiles(messages: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def pending_queues(messages: DataFrame, attempts: DataFrame, destinations: Iterable[Destination]) -> DataFrame:
     """The messages still owed to each acknowledged destination, numbered in arrival order from 1."""
-    owed = route(messages, [destination for destination in destinations if destination.acked])
     tried = attempts.groupBy("dest_id", "msg_id").agg(
-        F.max("attempt").alias("last_attempt"), F.bool_or(F.col("outcome").isin(SUCCESS, DROP)).alias("is_settled")
+        F.max("attempt").alias("last_attempt"), F.bool_or(_settles()).alias("is_settled")
     )
     pending = (
-        owed.join(tried, ["dest_id", "msg_id"], "left")
+        _owed(messages, destinations)
+        .join(tried, ["dest_id", "msg_id"], "left")
         .where(~F.coalesce("is_settled", F.lit(False)))
         .withColumn("next_attempt", F.coalesce("last_attempt", F.lit(0)) + 1)
         .select("dest_id", "msg_id", "recvd", "next_attempt", "message")
@@ -83,6 +83,45 @@ def pending_queues(messages: DataFrame, attempts: DataFrame, destinations: Itera
     return queued.select("dest_id", "msg_id", "queue_no", "next_attempt", "message")
 
 
+def queue_depths(messages: DataFrame, attempts: DataFrame, destinations: Iterable[Destination]) -> DataFrame:
+    """How long each acknowledged destination's queue got, for every hour in which it moved.
+
+    A message is queued from its receipt until its first success or drop; one that is reported earlier
+    leaves at once. ``peak_depth`` is the most that the queue held at any moment of the hour.
+    """
+    settled = attempts.where(_settles()).groupBy("dest_id", "msg_id").agg(F.min("attempted").alias("settled"))
+    leaves = F.when(F.col("settled").isNotNull(), F.greatest("settled", "recvd"))
+    moves = F.array(
+        F.struct(F.col("recvd").alias("at"), F.lit(False).alias("is_exit")),
+        F.struct(leaves.alias("at"), F.lit(True).alias("is_exit")),
+    )
+    timeline = (
+        _owed(messages, destinations)
+        .join(settled, ["dest_id", "msg_id"], "left")
+        .select("dest_id", "msg_id", F.inline(moves))
+        .where(F.col("at").isNotNull())
+    )
+    order, is_exit = ["at", "msg_id", "is_exit"], F.col("is_exit")
+    return (
+        scan(materialize(timeline), ["dest_id"], order, depth=running_sum(F.when(is_exit, -1).otherwise(1)))
+        .groupBy("dest_id", period_start("at", HOUR).alias("hour_start"))
+        .agg(
+            F.count_if(~is_exit).alias("queued"),
+            F.count_if(is_exit).alias("settled"),
+            F.max(F.col("depth") + is_exit.cast("int")).alias("peak_depth"),
+            F.max_by("depth", F.struct(*order)).alias("end_depth"),
+        )
+    )
+
+
+def _owed(messages: DataFrame, destinations: Iterable[Destination]) -> DataFrame:
+    return route(messages, [destination for destination in destinations if destination.acked])
+
+
+def _settles() -> Column:
+    return F.col("outcome").isin(SUCCESS, DROP)
+
+
 def status_parts(attempts: DataFrame) -> DataFrame:
     """Reports in a form that can be merged in any order and any number of times.
 

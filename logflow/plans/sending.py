@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logflow.functions.text import or_empty
 from logflow.jobs.sending import deliver_topics, rebuild_queues, route_to_destinations, send_to_sockets, write_topics
-from logflow.operators.delivery import delay_quantiles, outcome_counts
+from logflow.operators.delivery import delay_quantiles, outcome_counts, queue_depths
 from logflow.operators.failover import avoid_outages
 from logflow.operators.routing import Destination, load_destinations
 from logflow.operators.topics import checksum_key, random_key, with_partition
@@ -130,6 +130,29 @@ def delivery_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_quantiles(messages, attempts)
 
 
+def delivery_queue_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each acknowledged destination's queue got hour by hour, for sizing its buffer."""
+    messages, attempts = (read_table(spark, data_dir, table) for table in ("log_messages", "delivery_attempts"))
+    return queue_depths(messages, attempts, configured_destinations(spark, data_dir))
+
+
+DELIVERY_QUEUE_DEPTH_SQL = f"""
+WITH owed AS (SELECT dest_id, msg_id, recvd FROM {sql.ROUTED} WHERE acked),
+moves AS (
+    SELECT dest_id, msg_id, recvd AS moment, 1 AS step FROM owed
+    UNION ALL
+    SELECT dest_id, msg_id, greatest(recvd, min(attempted)), -1
+    FROM owed JOIN delivery_attempts USING (dest_id, msg_id)
+    WHERE outcome IN ('success', 'drop') GROUP BY dest_id, msg_id, recvd
+), hours AS (
+    SELECT dest_id, date_trunc('hour', moment) AS hour_start, count(*) FILTER (step = 1) AS queued,
+           count(*) FILTER (step = -1) AS settled, max(greatest(depth, depth - step))::BIGINT AS peak_depth
+    FROM (SELECT *, sum(step) OVER (PARTITION BY dest_id ORDER BY moment, msg_id, step DESC) AS depth FROM moves)
+    GROUP BY 1, 2)
+SELECT *, (sum(queued - settled) OVER (PARTITION BY dest_id ORDER BY hour_start))::BIGINT AS end_depth FROM hours
+"""
+
+
 def undelivered_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each acknowledged destination's queue from what was neither delivered nor dropped."""
     messages, attempts = (read_table(spark, data_dir, table) for table in ("log_messages", "delivery_attempts"))
