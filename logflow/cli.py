@@ -78,6 +78,7 @@ _STREAM = (
     _optional("--max-files", "most files to take in per batch", type=int),
     _optional("--max-bytes", "most bytes to take in per batch", type=int),
 )
+_LOAD_ID = _needed("--load-id", "names the load, which is applied once")
 _DESTINATIONS = _needed("--destinations", "Parquet table of destinations")
 _TIMERS = (_needed("--timers", "Parquet table of timers"), _OUTPUT, _optional("--every", "batch interval", "1 second"))
 _RULES = (
@@ -160,6 +161,16 @@ def parse(spark: SparkSession, args: Namespace) -> JobResult:
     return parsing.store_parsed(_messages(spark, args), _parser(spark, args), args.output)
 
 
+@_command(_OUTPUT, *_RULES, _LOAD_ID, _optional("--input", "new messages to add, instead of parsing the stored again"))
+def reparse(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of parsed messages in step with revised rules."""
+    table = parsing.ParsedTable(spark, args.output)
+    if args.input:
+        table.add(_messages(spark, args), _parser(spark, args), args.load_id)
+    else:
+        table.reparse(_parser(spark, args), args.load_id).groupBy("change").count().show()
+
+
 @_command(*_BATCH, *_RULES)
 def mine(spark: SparkSession, args: Namespace) -> JobResult:
     """Learn templates from the messages that no rule matches."""
@@ -261,13 +272,13 @@ def severity(spark: SparkSession, args: Namespace) -> JobResult:
     return classifying.classify_severity(_messages(spark, args), args.output)
 
 
-@_command(*_BATCH, _needed("--load-id", "names the load, which is applied once"))
+@_command(*_BATCH, _LOAD_ID)
 def merge_documents(spark: SparkSession, args: Namespace) -> None:
     """Merge a dump of documents into a typed table."""
     upserts.DocumentTable(spark, args.output).merge(read_as(spark, args.input, "stored_docs"), args.load_id)
 
 
-@_command(*_BATCH, _needed("--load-id", "names the load, which is applied once"))
+@_command(*_BATCH, _LOAD_ID)
 def merge_state(spark: SparkSession, args: Namespace) -> None:
     """Merge messages into the table of each host's latest field values."""
     upserts.FieldStateTable(spark, args.output).merge(_messages(spark, args), args.load_id)

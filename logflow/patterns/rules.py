@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.errors import ConfigError
+from logflow.patterns.dialect import for_java
 from logflow.patterns.library import REFERENCE
 from logflow.patterns.prefilter import required_text, starting_at_run_starts
 from logflow.sources.tables import collect_settings
@@ -79,10 +80,7 @@ class Pattern:
 
 
 class PatternCompiler:
-    """Writes out references from a library, and has the JVM that will run the result check it.
-
-    References become groups, so use named rather than numbered back-references in patterns.
-    """
+    """Writes out references from a library, and has the JVM that will run the result check it."""
 
     def __init__(self, spark: SparkSession, library: Mapping[str, str]):
         self._library = library
@@ -90,11 +88,11 @@ class PatternCompiler:
 
     def compile(self, pattern_text: str) -> Pattern:
         parts: list[tuple[str, str]] = []
-        body = self._expand(pattern_text, (), parts)
+        body = for_java(self._expand(pattern_text, (), parts))
         self._matches_empty(body)
         is_plain = not _CONTEXT_DEPENDENT.search(re.sub(r"\(\?<ref\d+>", "(", body))
         captures = tuple(
-            Capture(field, f"ref{number}", not is_plain or self._matches_empty(part))
+            Capture(field, f"ref{number}", not is_plain or self._matches_empty(for_java(part)))
             for number, (field, part) in enumerate(parts)
         )
         pattern = Pattern(starting_at_run_starts(body), captures)

@@ -19,6 +19,7 @@ SCRIPT = "--script logflow.scripting.examples:TEXT_PRINTER --param counter:int=$
 # The command, the table that it reads, and a folder that it must fill.
 COMMANDS = [
     (f"mine {RULES}", "log_messages", "templates"),
+    (f"reparse {RULES} --load-id 1", "log_messages", "loads"),
     ("events --topic logs", "log_messages", "records"),
     ("bulk-index --batch-size 7 --index audit --type line", "log_messages", "requests/box=outbox"),
     (f"feed {FEED}", "log_messages", "feed"),
@@ -80,6 +81,13 @@ def test_parsing_with_a_pattern_folder_equals_parsing_with_the_table(spark, smal
     assert (report["messages"], len(report["unusable_rules"])) == (expected.count(), 3)
 
 
+def test_reparsing_shows_what_changed(spark, small_dir, output, capsys):
+    common = ["reparse", "--rules", f"{small_dir}/match_rules.parquet", "--output", output]
+    first = ["--load-id", "1", "--input", f"{small_dir}/log_messages.parquet"]
+    assert main([*common, *first]) == main([*common, "--load-id", "2", "--define", "DIGITS=[0-9]+"]) == 0
+    assert "|gained|" in capsys.readouterr().out
+
+
 def test_a_query_can_be_shown(spark, small_dir, capsys):
     assert main(["query", "delivery_stats", "--data-dir", small_dir]) == 0
     assert "|delivered|" in capsys.readouterr().out

@@ -67,6 +67,22 @@ def test_only_line_feeds_end_lines(spark):
     assert captured(spark, ["^%{NUMBER:n}.$"], ["1\r", "2x\n", "3x\r", "x\n4x"]) == [{"n": "1"}, {"n": "2"}, {}, {}]
 
 
+@pytest.mark.parametrize(
+    "pattern, matching, other",
+    [
+        (r"%{NUMBER:n} (['|])%{STRING}\1", "7 |a|", "7 |a'"),
+        (r"%{NUMBER:n} (?P<the_quote>['|])%{STRING}(?P=the_quote)1", "7 'a'1", "7 'a|1"),
+        (r"%{NUMBER:n} (?<q>[(])\(\k<q>", "7 (((", "7 ((7"),
+        ("%{NUMBER:n} [[:upper:]_]$", "7 Z", "7 u"),
+        ("%{NUMBER:n} [^][]$", "7 a", "7 ["),
+        ("%{NUMBER:n} [a&&b]", "7 &", "7 c"),
+        (r"%{NUMBER:n} \Q(\1[\E", r"7 (\1[", "7 7"),
+    ],
+)
+def test_perl_style_syntax(spark, pattern, matching, other):
+    assert [fields.get("n") for fields in captured(spark, [pattern], [matching, other])] == ["7", None]
+
+
 def test_a_match_at_the_end_of_a_long_message_is_found(spark):
     assert captured(spark, ["code %{NUMBER:n}"], ["line\n" * 50_000 + "code 9"]) == [{"n": "9"}]
 
@@ -78,13 +94,13 @@ def test_a_very_long_word_is_searched_once(spark):
 
 def test_unusable_rules_are_reported_and_skipped(spark, caplog):
     library = {**LIBRARY, "PING": "%{PONG}", "PONG": "%{PING}"}
-    patterns = ["%{NOWHERE}", "%{PING}", "(a", "a)(b", "[%{STRING}]", "a"]
+    patterns = ["%{NOWHERE}", "%{PING}", "(a", "a)(b", "[%{STRING}]", r"%{STRING}\1", "[a", "a"]
     parser = Parser(spark, [Rule(number, text) for number, text in enumerate(patterns)], library)
 
     reasons = [reason.partition(":")[0] for reason in parser.unusable.values()]
-    assert reasons == ["undefined name", "cycle", *["invalid expression"] * 3]
+    assert reasons == ["undefined name", "cycle", *["invalid expression"] * 5]
     assert "PING -> PONG -> PING" in caplog.text
-    assert values(parser.parse(messages(spark, ["a"])), "rule_id") == [5]
+    assert values(parser.parse(messages(spark, ["a"])), "rule_id") == [7]
 
 
 def test_a_parser_without_rules_passes_everything(spark):
