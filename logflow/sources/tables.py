@@ -47,10 +47,10 @@ def read_as(spark: SparkSession, path: str, table: str, *, spread: bool = False)
     folders are never shuffled here.
     """
     rows = spark.read.schema(SCHEMAS[table]).parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        size = Folder(spark, path).file_size()
-        if size is not None and 2 * _SMALLEST_SHARE_BYTES <= size < cores * _ROW_GROUP_BYTES // 2:
+    source = Folder(spark, path)
+    if spread and source.is_file():
+        cores, size = spark.sparkContext.defaultParallelism, source.size()
+        if 2 * _SMALLEST_SHARE_BYTES <= size < cores * _ROW_GROUP_BYTES // 2:
             return rows.repartition(min(cores, size // _SMALLEST_SHARE_BYTES), rows.columns[0])
     return rows
 

@@ -41,11 +41,12 @@ class Folder:
         self._file_system.mkdirs(self._hadoop_path)
         return self
 
-    def file_size(self) -> int | None:
-        """The length in bytes if the path is a single file, else ``None``."""
-        if not self._file_system.isFile(self._hadoop_path):
-            return None
-        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
+    def size(self) -> int:
+        """The bytes in and below the path."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist."""

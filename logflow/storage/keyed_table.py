@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame
 from logflow.storage.folders import Folder, read_folders
 
 LOADS_PER_SNAPSHOT = 16
+MAX_LOADS_PER_SNAPSHOT = 256
 
 
 class KeyedTable:
     """A stored table with one row per key, for one writer at a time.
 
     ``merge`` reduces any rows of the table's schema to one per key, and must not depend on how
-    they were grouped into loads. A load writes only its own rows, so it costs its own size and
-    not the table's; every ``loads_per_snapshot`` loads are folded into a new snapshot. A load is
-    applied once per ``load_id``, so one that was stopped can simply be run again.
+    they were grouped into loads. A load is applied once per ``load_id``, so one that was stopped
+    can simply be run again.
+
+    A load writes only its own rows, so it costs its own size and not the table's. Loads are folded
+    into a new snapshot once there are ``loads_per_snapshot`` of them and they amount to a quarter of
+    the old one, so that a large table is seldom rewritten for small loads.
 
     Parts that were superseded a whole snapshot ago move to ``history``. That keeps the folders
     that every load lists short, and leaves running readers time to finish.
@@ -46,7 +50,7 @@ class KeyedTable:
         ``unique`` promises that no key occurs twice in ``rows``, which saves a shuffle.
         """
         self._load_folder(load_id).write_once((rows if unique else self._merge(rows)).write.parquet)
-        if len(self._live_parts()) > self._loads_per_snapshot:
+        if self._is_snapshot_due():
             self.snapshot()
         return self._read([self._load_folder(load_id)])
 
@@ -78,6 +82,12 @@ class KeyedTable:
         sequence = int(_sequence_of(names[-1])) + 1 if names else 0
         return self._loads / f"{sequence:010d}-{label}"
 
+    def _is_snapshot_due(self) -> bool:
+        base, *loads = self._live_parts()
+        if len(loads) < self._loads_per_snapshot:
+            return False
+        return len(loads) >= MAX_LOADS_PER_SNAPSHOT or 4 * sum(load.size() for load in loads) >= base.size()
+
     def _move_superseded_to_history(self) -> None:
         *older, covered = self._snapshots.names() or [""]
         for name in older:

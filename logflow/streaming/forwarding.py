@@ -17,6 +17,7 @@ from logflow.scripting.destination import ScriptDestination, outcome_metrics
 from logflow.sinks.queue import Producer
 from logflow.sources.tables import SCHEMAS
 from logflow.storage.batch_log import BatchLog, batch_folder_name
+from logflow.storage.folders import read_folders
 from logflow.streaming.job import StreamJob
 
 
@@ -151,7 +152,7 @@ class FanOut(StreamJob):
     def __init__(self, spark: SparkSession, output: str, destinations: Sequence[Destination]):
         super().__init__(spark, output)
         self._destinations = destinations
-        self._outputs = (self.folder / "outputs").create()
+        self._outputs = self.folder / "outputs"
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         routed = route(stream, self._destinations).select(*stream.columns, "dest_id")
@@ -166,4 +167,6 @@ class FanOut(StreamJob):
 
     def read(self) -> DataFrame:
         schema = f"{SCHEMAS['log_messages']}, dest_id bigint, batch bigint"
+        if not self._outputs.exists():
+            return read_folders(self.spark, schema, []).drop("batch")
         return self.spark.read.schema(schema).parquet(self._outputs.path).drop("batch")

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from logflow.errors import ConfigError
 from logflow.sinks.files import output_folder
 
 
@@ -22,6 +23,9 @@ class StreamJob(ABC):
         """Work off what has arrived and stop, or with ``every`` (such as ``"10 seconds"``) keep running."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = self.folder / "_checkpoint"
+        if not checkpoint.exists() and self.folder.names():
+            # Batch numbers would start again, and new input would be taken for batches already stored.
+            raise ConfigError(f"{self.folder.path} holds data but no checkpoint; use a new folder")
         return self._writer(stream).option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
 
     @abstractmethod

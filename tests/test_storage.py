@@ -97,3 +97,13 @@ def test_loads_apply_once_across_stops_and_snapshots(spark, output):
         snapshot = reopened().snapshot()
         assert values(snapshot, "n", "id") == [6, 4, 3, 2, 1]
         assert all("snapshots/0000000005" in path for path in snapshot.inputFiles())
+
+
+def test_a_large_table_is_rewritten_only_for_enough_new_data(spark, output):
+    table = KeyedTable(Folder(spark, output), "id bigint", lambda rows: rows.distinct(), loads_per_snapshot=2)
+    for load_id, size in enumerate([50_000, 1, 1, 1]):
+        table.upsert(spark.range(size), load_id)
+    assert not Path(output, "snapshots").exists()
+    table.upsert(spark.range(30_000, 60_000), "large")
+    assert Path(output, "snapshots").exists()
+    assert table.read().count() == 60_000

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from logflow import ConfigError
 from logflow.functions.fields import field
 from logflow.operators.bulk import BulkSettings
 from logflow.operators.feed import Feed
@@ -117,6 +118,13 @@ def test_an_archive_survives_a_reload_and_an_idle_restart(spark, tmp_path, outpu
     assert sorted(text_lines(output)) == ['{"msg_id":1}', '{"msg_id":2,"host":"b"}']
 
 
+def test_an_output_without_its_checkpoint_is_not_continued(spark, tmp_path, output):
+    job = LiveHistory(spark, output)
+    job.process(frame(spark, "msg_id bigint, line string", [{"msg_id": 1, "line": "from another run"}]), 0)
+    with pytest.raises(ConfigError, match="no checkpoint"):
+        Inbox(spark, tmp_path / "inbox").feed(job)
+
+
 def test_intake_stays_within_its_limit(spark, tmp_path, output):
     inbox, job = Inbox(spark, tmp_path / "inbox", "socket_frames"), SocketIntake(spark, output)
     for first in range(0, 10, 2):
