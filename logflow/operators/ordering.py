@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from logflow.functions.columns import EXACT_JSON, literal, to_column
+from logflow.session import shuffle_partitions
 
 ARRIVAL = ("recvd", "msg_id")
 
@@ -185,10 +186,6 @@ def _chain_summaries(summaries: list[dict], columns: dict[str, Running]) -> list
     return [before | whole for before in earlier]
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _min_block_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
 
@@ -196,7 +193,7 @@ def _min_block_rows(rows: DataFrame) -> int:
 def _cuts_of_large_keys(places: DataFrame, min_block_rows: int) -> list[dict]:
     """The sorted places at which blocks start. A key's first has no ``at``, so it sorts before all its rows."""
     total = places.count()
-    blocks = min(BLOCKS_PER_PARTITION * _shuffle_partitions(places), MAX_BLOCKS, total // min_block_rows)
+    blocks = min(BLOCKS_PER_PARTITION * shuffle_partitions(places), MAX_BLOCKS, total // min_block_rows)
     if blocks < 2:
         return []
     sample = places.sample(min(1.0, blocks * SAMPLES_PER_BLOCK / total), seed=0)
@@ -250,7 +247,7 @@ def top_per_key(rows: DataFrame, by: Sequence[str], order: Sequence[Column], cou
         place = F.row_number().over(Window.partitionBy(*by, *share).orderBy(*order))
         return candidates.withColumn("place", place).where(F.col("place") <= count)
 
-    partitions = _shuffle_partitions(rows)
+    partitions = shuffle_partitions(rows)
     if count > _EARLY_LIMIT_ROWS or count * partitions > _min_block_rows(rows):
         salted = rows.withColumn("_share", F.spark_partition_id() % isqrt(partitions))
         rows = first_rows(salted, F.col("_share")).drop("_share")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these; the library also runs on a session that was built elsewhere.
 DEFAULT_SETTINGS = {
@@ -23,3 +23,8 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session of ``rows`` shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

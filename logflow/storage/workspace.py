@@ -62,6 +62,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of finished steps now.
+
+    It does so only when its JVM collects their plans as garbage, which can take half an hour.
+    """
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """On leaving, remove the tables that :func:`materialize` made inside. Write all results before that."""
