@@ -25,7 +25,9 @@ _TOKEN = re.compile(
       \\Q.*?(?:\\E|\Z)
     | \\(?P<numbered>[1-9][0-9]?)
     | (?:\\k<|\(\?P=)(?P<named>\w+)[>)]
+    | \\[pPxN]\{[^}]*\}
     | \\.
+    | (?P<brace>\{(?![0-9]+,?[0-9]*\}))
     | (?P<class_start>\[\^?+)(?P<members>\]?+(?:\\.|\[:[a-z]+:\]|[^\]\\])*)\]
     | (?P<reference>\(\?<ref[0-9]+>)
     | (?P<group>\((?!\?)|\(\?P?<(?P<name>\w+)>)
@@ -40,7 +42,7 @@ def for_java(regex: str) -> str:
 
     Back-references count only the groups that the author wrote, so they are renumbered. The author's
     named groups become plain ones, since Java allows fewer names. In a character class, ``[`` and
-    ``&&`` are operators to Java, and are escaped.
+    ``&&`` are operators to Java, and are escaped. So is every ``{`` that starts no quantifier.
     """
     groups = [token for token in _TOKEN.finditer(regex) if token["group"] or token["reference"]]
     own = [(index, token["name"]) for index, token in enumerate(groups, start=1) if token["group"]]
@@ -56,6 +58,8 @@ def for_java(regex: str) -> str:
             return f"(?:\\{index_of[target]})" if target in index_of else r"\k<missing>"
         if token["class_start"]:
             return f"{token['class_start']}{_MEMBER.sub(member, token['members'])}]"
+        if token["brace"]:
+            return r"\{"
         return "(" if token["group"] else token[0]
 
     return _TOKEN.sub(translate, regex)

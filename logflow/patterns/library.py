@@ -1,38 +1,37 @@
 """The pattern library: lines of ``NAME expression``, from files and from a parser's own settings."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions.columns import literal_rows
-from logflow.functions.text import lines
-from logflow.operators.ordering import position, scan
 from logflow.sources.tables import collect_settings
+from logflow.storage.folders import Folder
 from logflow.storage.workspace import materialize
 
 # %{NAME} or %{NAME:field}; the same text in Python's and in Java's dialect.
 REFERENCE = r"%\{([A-Za-z0-9_]+)(?::([^}]*))?\}"
 
 _DEFINITION = r"(?s)\A[ \t]*+([^ \t#][^ \t]*+)[ \t]++(.+)"
+# With the definitions that are asked for come this many others, which spares a usual library a second query.
+_READ_AHEAD = 1000
 
 
 def read_pattern_folder(spark: SparkSession, folder: str | None, custom: Mapping[str, str] | None = None) -> DataFrame:
     """The lines of every file in ``folder``, by file name, and the ``custom`` definitions.
 
-    The result has the layout of the ``pattern_lines`` table.
+    The result has the layout of the ``pattern_lines`` table. The files are opened one by one,
+    because Spark's readers pass over names that start with ``_`` or ``.``.
     """
-    own = [{"origin": "custom", "pos": i, "line_text": " ".join(item)} for i, item in enumerate((custom or {}).items())]
-    raw = literal_rows(spark, own, "origin:string,file_name:string,pos:int,line_text:string")
-    if folder:
-        files = spark.read.text(folder, wholetext=True).select(
-            F.lit("directory").alias("origin"),
-            "_metadata.file_name",
-            F.posexplode(lines(F.replace("value", F.lit("\r\n"), F.lit("\n")))).alias("pos", "line_text"),
-        )
-        raw = raw.unionByName(files)
-    numbered = scan(raw, order=["file_name", "pos"], line_id=position(1))
-    return numbered.select("line_id", "origin", "file_name", "line_text")
+    rows = [{"origin": "custom", "line_text": " ".join(item)} for item in (custom or {}).items()]
+    for file in Folder(spark, folder).files() if folder else ():
+        lines = re.split(r"\r?\n", file.read_text())
+        lines = lines if lines[-1] else lines[:-1]
+        rows += [{"origin": "directory", "file_name": file.name, "line_text": line} for line in lines]
+    numbered = [{"line_id": number, **row} for number, row in enumerate(rows, start=1)]
+    return literal_rows(spark, numbered, "line_id:bigint,origin:string,file_name:string,line_text:string")
 
 
 def winning_definitions(pattern_lines: DataFrame) -> DataFrame:
@@ -52,11 +51,25 @@ def winning_definitions(pattern_lines: DataFrame) -> DataFrame:
 
 
 def load_library(pattern_lines: DataFrame) -> dict[str, str]:
-    """The winning expression of each name, for compiling rules."""
+    """The winning expression of every name."""
     definitions = winning_definitions(pattern_lines).select("name", "expression")
     return dict(collect_settings(definitions, "pattern definitions"))
 
 
+def load_reached(pattern_lines: DataFrame, patterns: Iterable[str]) -> dict[str, str]:
+    """The winning expressions of the names that the patterns reach. The library may be of any size."""
+    definitions = winning_definitions(pattern_lines).select("name", "expression")
+    fetched, reached, is_all_fetched = {}, {}, False
+    while wanted := {found[0] for text in patterns for found in re.findall(REFERENCE, text)} - reached.keys():
+        if not is_all_fetched and not wanted <= fetched.keys():
+            limit = len(wanted) + _READ_AHEAD
+            rows = definitions.orderBy(~F.col("name").isin(wanted)).limit(limit).collect()
+            fetched, is_all_fetched = fetched | dict(rows), len(rows) < limit
+        reached |= {name: fetched.get(name) for name in wanted}
+        patterns = [fetched[name] for name in wanted & fetched.keys()]
+    return {name: expression for name, expression in reached.items() if expression is not None}
+
+
 def expand_library(definitions: DataFrame) -> DataFrame:
     """Every name's expression with its references written out, or ``is_resolved`` false.
 

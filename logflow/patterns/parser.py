@@ -9,7 +9,7 @@ from logflow.errors import ConfigError
 from logflow.functions.columns import first_case, in_small_methods, literal
 from logflow.functions.fields import overlay, tag_set
 from logflow.functions.text import or_empty
-from logflow.patterns.library import load_library
+from logflow.patterns.library import load_reached
 from logflow.patterns.rules import Capture, Pattern, PatternCompiler, Rule, compile_rules, load_rules
 
 MAX_NAME_BYTES = 1023
@@ -38,7 +38,6 @@ class Parser:
         text_column: str = "message",
     ):
         self.rules = list(rules)
-        self.library = library
         self._usable, self.unusable = compile_rules(spark, self.rules, library)
         self._prefix = prefix
         self._text = or_empty(text_column)
@@ -46,7 +45,14 @@ class Parser:
 
     @classmethod
     def from_tables(cls, match_rules: DataFrame, pattern_lines: DataFrame, ruleset: str = "main") -> "Parser":
-        return cls(match_rules.sparkSession, load_rules(match_rules, ruleset), load_library(pattern_lines))
+        rules = load_rules(match_rules, ruleset)
+        return cls(match_rules.sparkSession, rules, load_reached(pattern_lines, [rule.pattern_text for rule in rules]))
+
+    @property
+    def complaints(self) -> dict[str, object]:
+        """For a job's report: the unusable rules with their reasons, and those that need a deep stack."""
+        recursing = [rule.rule_id for rule, pattern in self._usable if pattern.recurses]
+        return {"unusable_rules": self.unusable, "recursing_rules": recursing}
 
     def winning_rule(self) -> Column:
         """The id of the first rule that matches, or null. Later rules are not tried."""

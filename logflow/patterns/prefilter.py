@@ -8,14 +8,14 @@ import re
 
 _GAP = "\0"
 _MARK = "\1"
-_CLASS = r"\[\^?+(?:\\[\WdDwWsSnrt]|[^][\\])+\]"
+PLAIN_CLASS = r"\[\^?+(?:\\[\WdDwWsSnrt]|[^][\\])+\]"
 # Escapes for one character or position, character classes without nesting, and . ^ $
-_SINGLE = re.compile(rf"\\[\WdDwWsSbBnrtAzZ]|{_CLASS}|[.^$]")
+_SINGLE = re.compile(rf"\\[\WdDwWsSbBnrtAzZ]|{PLAIN_CLASS}|[.^$]")
 # Whatever else could change the meaning of the text around it: other escapes, flags, look-arounds.
 _UNFAMILIAR = re.compile(r"[\\[]|\(\?(?!:|<\w+>)")
 _INNERMOST_GROUP = re.compile(r"\((?:\?:|\?<\w+>)?+([^()]*)\)(?=([?*+{]?))")
 _REPEATED = re.compile(r"(?s).?(?:[?*+]|\{[^}]*\})+")
-_LEADING_RUN = re.compile(rf"((?:\((?:\?:|\?<\w+>)?)*)({_CLASS}|\\[dDwWsS])\+")
+_LEADING_RUN = re.compile(rf"((?:\((?:\?:|\?<\w+>)?)*)({PLAIN_CLASS}|\\[dDwWsS])\+")
 
 
 def required_text(regex: str) -> tuple[str, str]:

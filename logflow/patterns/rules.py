@@ -13,6 +13,8 @@ from logflow.errors import ConfigError
 from logflow.patterns.dialect import for_java
 from logflow.patterns.library import REFERENCE
 from logflow.patterns.prefilter import required_text, starting_at_run_starts
+from logflow.patterns.repeats import without_recursion
+from logflow.session import THREAD_STACK_OPTION
 from logflow.sources.tables import collect_settings
 
 log = logging.getLogger(__name__)
@@ -52,6 +54,8 @@ class Pattern:
 
     body: str
     captures: tuple[Capture, ...]
+    recurses: bool
+    """Whether matching takes stack in proportion to the text: some hundred bytes per repeat of a group."""
 
     def matches(self, text: Column) -> Column:
         """Whether the pattern occurs anywhere in the text."""
@@ -95,9 +99,12 @@ class PatternCompiler:
             Capture(field, f"ref{number}", not is_plain or self._matches_empty(for_java(part)))
             for number, (field, part) in enumerate(parts)
         )
-        pattern = Pattern(starting_at_run_starts(body), captures)
+        looping, recurses = without_recursion(body)
+        pattern = Pattern(starting_at_run_starts(looping), captures, recurses)
         # A reference inside [...] or \Q...\E, say, does not yield a group.
         self._matches_empty(pattern.consuming_regex + "".join(rf"\k<{capture.group}>" for capture in captures))
+        if recurses:
+            log.warning("%r recurses per repeat of a group; long messages need %s", pattern_text, THREAD_STACK_OPTION)
         return pattern
 
     def _expand(self, text: str, ancestors: tuple[str, ...], parts: list[tuple[str, str]]) -> str:

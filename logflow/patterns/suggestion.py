@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.errors import ConfigError
+from logflow.errors import require_positive
 from logflow.functions.columns import literal
 from logflow.functions.text import WILDCARD, tokens
 from logflow.operators.ordering import row_count
@@ -15,8 +15,6 @@ from logflow.patterns.parser import Parser
 from logflow.patterns.rules import Pattern, PatternCompiler, PatternError, Rule
 from logflow.storage.workspace import materialize
 
-MAX_SUGGESTIONS = 1000
-
 # A token such as "id=4f2a," or "(15%)" is a label or punctuation, a value, and more punctuation.
 _TOKEN_PARTS = r"(?s)\A([A-Za-z_]++=|[(\[<\"']*+)(.*[^)\]>\"'%,;:]|)(.*)"
 _ANY_TOKEN = r"\S+"
@@ -29,8 +27,7 @@ def suggest_rules(unmatched: DataFrame, library: Mapping[str, str], count: int =
     narrow means that it accepts few of the values seen anywhere. The drafts are then run, in order,
     as a real parser over all of ``unmatched``, which gives ``messages`` and ``share``.
     """
-    if not 1 <= count <= MAX_SUGGESTIONS:
-        raise ConfigError(f"count must be from 1 to {MAX_SUGGESTIONS}")
+    require_positive(count=count)
     spark = unmatched.sparkSession
     unmatched = materialize(unmatched.select("msg_id", "message"))
     templated = assign_templates(unmatched, keep=unmatched.columns)

@@ -4,15 +4,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Room for a pattern that recurses on every character of a message of a megabyte. A thread takes
+# only as much of its stack from the machine as it really uses.
+THREAD_STACK_OPTION = "-Xss1g"
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+
 # No result depends on these; the library also runs on a session that was built elsewhere.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.driver.defaultJavaOptions": THREAD_STACK_OPTION,
+    "spark.executor.defaultJavaOptions": THREAD_STACK_OPTION,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Keyed state lives on disk, and a batch uploads only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -2,12 +2,13 @@
 
 Data is written under a hidden ``_staging`` folder and renamed into place, so readers and
 restarted jobs never see half of a write. Like Spark's default output committer, this needs a file
-system that renames folders atomically. Nothing here deletes anything.
+system that renames folders atomically. Only what a run has written itself can be deleted.
 """
 
 import posixpath
 import time
 import uuid
+from collections import deque
 from collections.abc import Callable, Sequence
 from contextlib import closing
 from dataclasses import dataclass
@@ -15,6 +16,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+KEEP_REPLACED = 3
+KEEP_REPLACED_SETTING = "spark.logflow.keepReplaced"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -41,9 +45,6 @@ class Folder:
         self._file_system.mkdirs(self._hadoop_path)
         return self
 
-    def is_file(self) -> bool:
-        return self._file_system.isFile(self._hadoop_path)
-
     def size(self) -> int:
         """The bytes in and below the path."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
@@ -55,6 +56,16 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files(self) -> list["Folder"]:
+        """All files right in the folder, hidden ones too, by name."""
+        entries = self._file_system.listStatus(self._hadoop_path)
+        return [self / name for name in sorted(entry.getPath().getName() for entry in entries if entry.isFile())]
+
+    def read_text(self) -> str:
+        """The content of a small text file."""
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return stream.readAllBytes().decode(errors="replace")
+
     def move_to(self, target: "Folder") -> None:
         """Rename to ``target``, which must not exist yet."""
         if target.exists():
@@ -68,21 +79,34 @@ class Folder:
         with closing(self._file_system.create(self._hadoop_path, False)) as stream:
             stream.write(text.encode())
 
-    def write_once(self, write: Callable[[str], None]) -> None:
-        """Fill the folder by calling ``write`` with a path, unless an earlier run already did."""
-        if not self.exists():
-            self._stage(write).move_to(self)
+    def write_once(self, write: Callable[[str], None]) -> "OwnFolder | None":
+        """Fill the folder by calling ``write`` with a path, and return it; unless it was there already."""
+        if self.exists():
+            return None
+        self._stage(write).move_to(self)
+        return OwnFolder(self.spark, self.path)
 
     def replace(self, write: Callable[[str], None]) -> None:
         """Fill the folder anew by calling ``write`` with a path.
 
         The former content stays in place until the new one is complete, and is then kept under
-        ``_replaced`` beside the folder, for rollback.
+        ``_replaced`` beside the folder, for rollback. That takes two renames, between which the folder
+        is missing. Of the contents that this process wrote itself, only the last few are kept.
         """
         staged = self._stage(write)
+        former = self.parent / "_replaced" / staged.name
         if self.exists():
-            self.move_to(self.parent / "_replaced" / staged.name)
-        staged.move_to(self)
+            self.move_to(former)
+        try:
+            staged.move_to(self)
+        finally:
+            if former.exists() and not self.exists():
+                former.move_to(self)
+
+        if self.path in _own_copies:
+            _own_copies[self.path].add(OwnFolder(self.spark, former.path))
+        else:
+            _own_copies[self.path] = Retention(int(self.spark.conf.get(KEEP_REPLACED_SETTING, str(KEEP_REPLACED))))
 
     def _stage(self, write: Callable[[str], None]) -> "Folder":
         staged = self.parent / "_staging" / f"{self.name}-{run_stamp()}"
@@ -98,6 +122,31 @@ class Folder:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+class OwnFolder(Folder):
+    """A folder that the library made in this run, under a name of its own."""
+
+    def discard(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+
+class Retention:
+    """Keeps the last ``keep`` of the folders that it is given, or all of them with ``None``."""
+
+    def __init__(self, keep: int | None):
+        self._keep = keep
+        self._folders: deque[OwnFolder] = deque()
+
+    def add(self, folder: OwnFolder) -> None:
+        if self._keep is not None:
+            self._folders.append(folder)
+            if len(self._folders) > self._keep:
+                self._folders.popleft().discard()
+
+
+# By the path of each output that this process has written: the copies of its own that it replaced since.
+_own_copies: dict[str, Retention] = {}
+
+
 def run_stamp() -> str:
     """A name that is never given twice, and sorts by time."""
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"

@@ -4,17 +4,21 @@ import re
 import warnings
 
 import pytest
-from hypothesis import given, reject, settings
+from hypothesis import HealthCheck, given, reject, settings
 from hypothesis import strategies as st
 
 from logflow import ConfigError
+from logflow.jobs.parsing import store_parsed
 from logflow.patterns.coverage import sample_per_program
-from logflow.patterns.library import expand_library, load_library, read_pattern_folder
+from logflow.patterns.library import expand_library, load_library, load_reached, read_pattern_folder
 from logflow.patterns.mining import assign_templates
 from logflow.patterns.parser import Parser, extract
 from logflow.patterns.prefilter import required_text, starting_at_run_starts
+from logflow.patterns.repeats import without_recursion
 from logflow.patterns.rules import PatternError, Rule
 from logflow.patterns.suggestion import suggest_rules
+from logflow.sources.tables import MAX_SETTINGS_ROWS
+from logflow.storage.workspace import materialize
 from tests.support import as_dict, frame, messages, records, values
 
 LIBRARY = {"STRING": "[a-zA-Z]+", "NUMBER": "[0-9]+", "ANY": "[^ ]*", "PAIR": "(%{NUMBER:left})-%{NUMBER:right}"}
@@ -75,6 +79,8 @@ def test_only_line_feeds_end_lines(spark):
         (r"%{NUMBER:n} (?<q>[(])\(\k<q>", "7 (((", "7 ((7"),
         ("%{NUMBER:n} [[:upper:]_]$", "7 Z", "7 u"),
         ("%{NUMBER:n} [^][]$", "7 a", "7 ["),
+        ('payload {"id":%{NUMBER:n}}', 'payload {"id":7}', "payload 7"),
+        (r"%{NUMBER:n}{,} \p{Lu}{2}\x{21}{", "7{,} AB!{", "7 AB!{"),
         ("%{NUMBER:n} [a&&b]", "7 &", "7 c"),
         (r"%{NUMBER:n} \Q(\1[\E", r"7 (\1[", "7 7"),
     ],
@@ -87,6 +93,29 @@ def test_a_match_at_the_end_of_a_long_message_is_found(spark):
     assert captured(spark, ["code %{NUMBER:n}"], ["line\n" * 50_000 + "code 9"]) == [{"n": "9"}]
 
 
+@pytest.mark.parametrize(
+    "quoted, recursing", [(r'"(?:[^"\\]|\\.)*"', []), (r'"(?>\\.|[^\\"]+)+"', []), (r'"(?:\\.|[^"])*"', [1])]
+)
+def test_a_quoted_value_of_63_kilobytes_is_captured(spark, output, quoted, recursing):
+    value = '"' + r"a \"b\" c" * 7000 + '"'
+    parser = Parser(spark, [Rule(1, "msg=%{QS:text}")], {"QS": quoted})
+    job = store_parsed(materialize(messages(spark, [f"msg={value} end", "msg=none"])), parser, output)
+    assert [as_dict(fields) for fields in values(job.records, "fields")] == [{"text": value}, {}]
+    assert job.report["recursing_rules"] == recursing
+
+
+@pytest.mark.parametrize(
+    "regex, expected",
+    [
+        (r"(a|bc)*d(?:\.[a-z]+){2,}$", (r"(a|bc)*+d(?:\.[a-z]+){2,}+$", False)),
+        ("(?:ab)*a(?:a|b){3}", ("(?:ab)*a(?:a|b){3}", False)),
+        *((regex, (regex, True)) for regex in ("(a|b)*b", "(?i)(a|b)*B", "(a|ab)*c", r"(a|b)*\b", "(?<ref0>a|b)*")),
+    ],
+)
+def test_only_repeats_that_cannot_take_back_become_possessive(regex, expected):
+    assert without_recursion(regex) == expected
+
+
 def test_a_very_long_word_is_searched_once(spark):
     text = "a" * 1_000_000 + " took 5 ms"
     assert captured(spark, ["%{STRING:w} %{NUMBER:n} ms"], [text]) == [{"w": "took", "n": "5"}]
@@ -129,8 +158,16 @@ def test_a_folder_is_read_by_file_name_and_custom_definitions_win(spark, tmp_pat
     (tmp_path / "20 site").write_bytes(b"B site\r\n# C comment\r\nD last line ")
     (tmp_path / "10-base").write_text("A base\nB base\nC first\n\nC second\n")
     (tmp_path / "empty").touch()
+    (tmp_path / "_base").write_text("E underscore")
+    (tmp_path / ".local").write_text("F dot")
     library = load_library(read_pattern_folder(spark, str(tmp_path), {"A": "custom"}))
-    assert library == {"A": "custom", "B": "site", "C": "second", "D": "last line "}
+    assert library == {"A": "custom", "B": "site", "C": "second", "D": "last line ", "E": "underscore", "F": "dot"}
+
+
+def test_only_the_patterns_that_rules_reach_are_loaded(spark):
+    text = "format_string('P%d %s', id, if(id = 0, '%{P0}%{NOWHERE}', format_string('%%{P%d}', id div 10)))"
+    lines = spark.range(3 * MAX_SETTINGS_ROWS).selectExpr("id AS line_id", "'custom' AS origin", f"{text} AS line_text")
+    assert set(load_reached(lines, ["%{P23456:x}", "%{P7}"])) == {"P23456", "P2345", "P234", "P23", "P2", "P7", "P0"}
 
 
 def test_library_expansion_reaches_any_depth(spark):
@@ -195,6 +232,15 @@ def test_starting_at_run_starts_changes_no_match(form, rest, texts):
         assert getattr(hastened.search(text), "regs", None) == getattr(plain.search(text), "regs", None)
 
 
+@given(st.lists(_REGEXES, min_size=3, max_size=3), st.sampled_from(["*", "+", "{2,}"]), _TEXTS)
+@settings(max_examples=1000, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+def test_possessive_repeats_change_no_match(parts, repeat, texts):
+    plain = assume_valid(f"(?:{parts[0]}|{parts[1]}){repeat}(?:{parts[2]})")
+    looping = assume_valid(without_recursion(plain.pattern)[0])
+    for text in texts:
+        assert looping.sub("<>", text, count=1) == plain.sub("<>", text, count=1)
+
+
 def test_a_word_position_opens_at_ten_variants_of_four_tokens(spark):
     texts = [f"moved {name} to pool7" for name in NAMES] + [f"saw {name} at home" for name in NAMES[:9]]
     texts += [f"bye {name} now" for name in NAMES]
