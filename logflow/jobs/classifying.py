@@ -21,11 +21,11 @@ def classify_severity(messages: DataFrame, output: str) -> JobResult:
     for_training = F.col("severity").isNotNull() & (F.col("recvd") < time_literal(last_day))
 
     trained = SeverityModel.train(messages.where(for_training))
-    (folder / "model").replace(lambda path: trained.save(spark, path))
+    (folder / "model").replace(trained.save)
     model = SeverityModel.load(spark, (folder / "model").path)
 
     score = Observation()
     accuracy = F.avg((F.col("predicted") == F.col("severity")).cast("int")).alias("last_day_accuracy")
-    predictions = model.predict(messages.where(~for_training)).select("msg_id", "severity", "predicted")
+    predictions = model.predict(messages.where(~for_training))
     stored = write_table(predictions.observe(score, accuracy), folder / "predictions")
     return finished(folder, stored, **score.get)

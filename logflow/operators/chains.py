@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logflow.functions.text import or_empty
 from logflow.operators.ordering import ARRIVAL, last_set, scan
+from logflow.operators.skew import salted_join
 from logflow.storage.workspace import materialize
 
 
@@ -51,8 +52,7 @@ def _follow_to_roots(nodes: DataFrame) -> DataFrame:
     """Give every node its root's value and its distance from the root.
 
     Each pass replaces a link by the link's link, and writes only the nodes that were still open.
-    Both sides of the join are stored tables, so Spark broadcasts the open nodes once they are few,
-    and until then adaptive execution splits the partition of a much-linked node.
+    The nodes that link to one much-used parent are divided among many tasks.
     """
     is_open = F.col("link").isNotNull()
     finished = []
@@ -66,4 +66,5 @@ def _follow_to_roots(nodes: DataFrame) -> DataFrame:
             F.col("msg_id").alias("link"), F.struct("value", "hops", "link").alias("target")
         )
         hops = (F.col("hops") + F.col("target.hops")).alias("hops")
-        nodes = nodes.where(is_open).join(targets, "link").select("msg_id", "key", "target.value", hops, "target.link")
+        linked = salted_join(nodes.where(is_open), targets, "link", "msg_id")
+        nodes = linked.select("msg_id", "key", "target.value", hops, "target.link")

@@ -2,67 +2,82 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.functions.columns import literal
 from logflow.functions.text import WILDCARD, or_empty, tokens
-from logflow.sources.tables import collect_settings
+from logflow.operators.skew import salted_join
 from logflow.storage.workspace import materialize
 
-# The model is a table of (severities x features) numbers, however much it is trained on.
-FEATURES = 1 << 16
-MAX_SEVERITIES = 256
+# Every severity is credited with this fraction of a message for each of so many possible terms.
 SMOOTHING = 0.1
+POSSIBLE_TERMS = 1 << 16
+
+_TERMS_SCHEMA = "term string, severity string, messages bigint"
+_SEVERITIES_SCHEMA = "severity string, messages bigint, terms bigint"
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Naive Bayes on hashed terms. Training is one pass of integer counts, so it is repeatable."""
+    """Naive Bayes as two tables of counts. They hold only what was seen, so any number of severities fits."""
 
-    severities: list[str]
-    bayes: NaiveBayesModel | None
+    terms: DataFrame
+    """The ``messages`` of each ``severity`` that have a ``term``."""
+    severities: DataFrame
+    """The ``messages`` of each ``severity``, and their ``terms`` in all."""
 
     @classmethod
     def train(cls, messages: DataFrame) -> "SeverityModel":
-        """Learn from the messages that have a severity. Headers define eight; far more are an error."""
-        # Masking leaves few distinct texts. Counting them first keeps the dense per-task sums of
-        # the estimator, which all meet in one task per severity, from growing with the log.
+        """Learn from the messages that have a severity. Masking leaves few distinct texts, which are counted first."""
         labelled = messages.where(F.col("severity").isNotNull())
-        counted = materialize(labelled.groupBy("severity", _masked().alias("masked")).count())
-        seen = collect_settings(counted.select("severity").distinct(), "severities", MAX_SEVERITIES)
-        severities = [row.severity for row in seen]
-        if len(severities) < 2:
-            return cls(severities, None)
-        label = F.array_position(literal(severities, "array<string>"), F.col("severity")) - 1
-        examples = _with_features(counted.withColumn("label", label), F.col("masked"))
-        estimator = NaiveBayes(smoothing=SMOOTHING, weightCol="count", probabilityCol="", rawPredictionCol="")
-        return cls(severities, estimator.fit(examples))
+        texts = materialize(labelled.groupBy("severity", _masked().alias("masked")).count())
+        counted = F.sum("count").alias("messages")
+        return cls(
+            texts.withColumn("term", F.explode(_terms())).groupBy("term", "severity").agg(counted),
+            texts.groupBy("severity").agg(counted, F.sum(F.col("count") * F.array_size(_terms())).alias("terms")),
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SeverityModel":
-        severities = spark.read.schema("severities array<string>").parquet(f"{path}/severities").collect()[0][0]
-        return cls(severities, NaiveBayesModel.load(f"{path}/bayes") if len(severities) > 1 else None)
+        terms = spark.read.schema(_TERMS_SCHEMA).parquet(f"{path}/terms")
+        return cls(terms, spark.read.schema(_SEVERITIES_SCHEMA).parquet(f"{path}/severities"))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        names = spark.range(1, numPartitions=1).select(literal(self.severities, "array<string>").alias("severities"))
-        names.write.parquet(f"{path}/severities")
-        if self.bayes:
-            self.bayes.save(f"{path}/bayes")
+    def save(self, path: str) -> None:
+        self.terms.write.parquet(f"{path}/terms")
+        self.severities.write.parquet(f"{path}/severities")
 
     def predict(self, messages: DataFrame) -> DataFrame:
-        """Add ``predicted``, from the text alone; null if nothing was learned. Also works on a stream."""
-        scored = self.bayes.transform(_with_features(messages, _masked())) if self.bayes else messages
-        choice = F.col("prediction").cast("int") if self.bayes else F.lit(0)
-        predicted = F.get(literal(self.severities, "array<string>"), choice)
-        return scored.select(*messages.columns, predicted.alias("predicted"))
+        """Every message's ``msg_id`` and own ``severity``, and the one ``predicted`` from its text alone.
+
+        That is the likeliest of the severities seen with any of its terms, or else the commonest of
+        all; null if nothing was learned. Each distinct text is scored once.
+        """
+        rows = materialize(messages.select("msg_id", "severity", _masked().alias("masked")))
+        texts = rows.groupBy("masked").agg(F.count("*").alias("copies"))
+        answered = salted_join(rows, self._best(texts), "masked", "msg_id", how="left", counted_in="copies")
+        commonest = self.severities.agg(F.max_by("severity", F.struct("messages", "severity"))).scalar()
+        return answered.select("msg_id", "severity", F.coalesce("best", commonest).alias("predicted"))
+
+    def _best(self, texts: DataFrame) -> DataFrame:
+        uses = materialize(texts.select("*", F.array_size(_terms()).alias("size"), F.explode(_terms()).alias("term")))
+        gains = (
+            salted_join(uses, self.terms, "term", "masked")
+            .groupBy("masked", "copies", "size", "severity")
+            .agg(F.sum(_log(1 + F.col("messages") / SMOOTHING)).alias("gain"))
+        )
+        unseen_term = _log(SMOOTHING / (F.col("terms") + SMOOTHING * POSSIBLE_TERMS))
+        score = _log(F.col("messages")) + F.col("size") * unseen_term + F.col("gain")
+        scored = salted_join(materialize(gains), self.severities, "severity", "masked").groupBy("masked", "copies")
+        return materialize(scored.agg(F.max_by("severity", F.struct(score, "severity")).alias("best")))
+
+
+def _log(value: Column) -> Column:
+    """In whole millionths, which add up to the same in any order."""
+    return (F.log(value) * 1e6).cast("bigint")
 
 
-def _with_features(rows: DataFrame, masked: Column) -> DataFrame:
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(rows.withColumn("terms", tokens(masked)))
+def _terms() -> Column:
+    return F.array_distinct(tokens("masked"))
 
 
 def _masked() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logflow.functions.text import WILDCARD, shape
+from logflow.operators.skew import salted_join
 from logflow.storage.workspace import materialize
 
 MIN_VARIANTS = 10
@@ -25,24 +26,19 @@ def assign_templates(
     differ in one position only meet in an aggregation on the hash of all their other tokens.
     """
     shaped = materialize(messages.where(F.col("message").rlike(r"\S")).select(*keep, shape("message").alias("shape")))
-    shapes = shaped.select("shape").distinct().withColumn("tokens", F.split("shape", " "))
-    slots = _slots(shapes.where(F.array_size("tokens") >= min_tokens))
-
-    # Both lookups are stored first: adaptive execution can then broadcast them if they turn out
-    # small, and otherwise split the partitions of a very common context or shape.
-    varying = materialize(slots.groupBy("context").count().where(F.col("count") >= min_variants).select("context"))
-    widened = materialize(
-        slots.join(varying, "context", "left_semi").groupBy("shape_id").agg(F.collect_list("pos").alias("open"))
-    )
+    shapes = materialize(shaped.groupBy("shape").agg(F.count("*").alias("messages")))
+    slots = _slots(shapes.withColumn("tokens", F.split("shape", " ")).where(F.array_size("tokens") >= min_tokens))
+
+    varying = materialize(slots.groupBy("context").count().where(F.col("count") >= min_variants))
+    open_slots = salted_join(slots, varying, "context", "shape_id", counted_in="count")
+    widened = materialize(open_slots.groupBy("shape_id", "messages").agg(F.collect_list("pos").alias("open")))
     opened = F.transform(
         F.split("shape", " "), lambda token, i: F.when(F.array_contains("open", i), WILDCARD).otherwise(token)
     )
     template = F.when(F.col("open").isNull(), F.col("shape")).otherwise(F.array_join(opened, " "))
-    return (
-        shaped.withColumn("shape_id", _shape_id())
-        .join(widened, "shape_id", "left")
-        .select(*keep, template.alias("template"))
-    )
+    identified = shaped.withColumn("shape_id", _shape_id())
+    joined = salted_join(identified, widened, "shape_id", F.struct(*keep), how="left", counted_in="messages")
+    return joined.select(*keep, template.alias("template"))
 
 
 def template_counts(templated: DataFrame) -> DataFrame:
@@ -71,7 +67,7 @@ def _slots(shapes: DataFrame) -> DataFrame:
 
     halves = F.arrays_zip(contexts(1).alias("high"), contexts(2).alias("low"))
     return (
-        shapes.select(_shape_id().alias("shape_id"), halves.alias("halves"))
-        .select("shape_id", F.posexplode_outer("halves").alias("pos", "others"))
-        .select("shape_id", "pos", F.struct("pos", "others.high", "others.low").alias("context"))
+        shapes.select(_shape_id().alias("shape_id"), "messages", halves.alias("halves"))
+        .select("shape_id", "messages", F.posexplode_outer("halves").alias("pos", "others"))
+        .select("shape_id", "messages", "pos", F.struct("pos", "others.high", "others.low").alias("context"))
     )
