@@ -46,13 +46,14 @@ def overlay(*layers: Column | str) -> Column:
     return F.concat(*(F.coalesce(layer, F.array()) for layer in layers))
 
 
-def last_per_name(pairs: str, *, keep_empty: bool = True) -> Column:
+def last_per_name(pairs: Column | str, *, keep_empty: bool = True) -> Column:
     """The last pair of each name in a column, sorted by name. The list is never null.
 
     A name is left out if it or its last value is null, or, without ``keep_empty``, empty.
     """
-    names, values = F.col(pairs)["name"], F.col(pairs)["value"]
-    numbered = F.arrays_zip(names.alias("name"), F.sequence(F.lit(1), F.array_size(pairs)), values.alias("value"))
+    names, values = to_column(pairs)["name"], to_column(pairs)["value"]
+    numbered = F.arrays_zip(names, F.sequence(F.lit(1), F.array_size(pairs)), values)
+    numbered = numbered.cast("array<struct<name:string,number:int,value:string>>")
 
     def is_kept(text: Column) -> Column:
         return text.isNotNull() if keep_empty else text != ""
@@ -74,7 +75,7 @@ def last_per_name(pairs: str, *, keep_empty: bool = True) -> Column:
     return overlay(F.when(is_clean, F.sort_array(pairs)).otherwise(cleaned))
 
 
-def set_fields(pairs: str = "pairs") -> Column:
+def set_fields(pairs: Column | str = "pairs") -> Column:
     """All fields that are set, sorted by name. The list is never null."""
     return last_per_name(pairs, keep_empty=False)
 

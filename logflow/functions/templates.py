@@ -2,16 +2,19 @@
 
 import re
 from collections.abc import Callable
+from functools import singledispatch
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logflow.functions.fields import last_value
+from logflow.functions.fields import last_value, tag_set
 from logflow.functions.times import classic_date, epoch_seconds, iso_date, sent_time
 
 DEFAULT_TEMPLATE = "${MESSAGE}"
 MACRO = re.compile(r"\$\{([^}]+)\}")
 
+ValueOf = Callable[[str], Column]
+
 # The names that stand for a message's columns rather than for its dynamic fields.
 COLUMN_MACROS = {"HOST": "host", "SOURCE": "source", "PROGRAM": "program", "PID": "pid", "MESSAGE": "message"}
 
@@ -25,6 +28,14 @@ TIME_MACROS: dict[str, Callable[[], Column]] = {
     "R_UNIXTIME": lambda: epoch_seconds("recvd"),
 }
 
+# The other header values, and other spellings of names, which full templates and scopes know.
+HEADER_MACROS: dict[str, Callable[[], Column]] = {
+    "FACILITY": lambda: F.col("facility"),
+    "PRIORITY": lambda: F.col("severity"),
+    "TAGS": lambda: F.array_join(F.array_remove(tag_set("tags"), ""), ","),
+}
+ALIASES = {"MSG": "MESSAGE"}
+
 
 def message_value(name: str) -> Column:
     """What a name means on a message: one of its columns, or else a field."""
@@ -36,12 +47,18 @@ def message_or_time_value(name: str) -> Column:
     return TIME_MACROS[name]().cast("string") if name in TIME_MACROS else message_value(name)
 
 
+def any_value(name: str) -> Column:
+    """Like :func:`message_or_time_value`, with the other header values and the aliases."""
+    return HEADER_MACROS[name]() if name in HEADER_MACROS else message_or_time_value(ALIASES.get(name, name))
+
+
 def macro_names(*templates: str) -> list[str]:
-    """The distinct names that the templates use."""
+    """The distinct names that plain templates use."""
     return list(dict.fromkeys(name for template in templates for name in MACRO.findall(template)))
 
 
-def render(template: str, value_of: Callable[[str], Column] = message_value) -> Column:
+@singledispatch
+def render(template: str, value_of: ValueOf = message_value) -> Column:
     """The template as one concatenation. Unset names give nothing; values are not expanded again."""
     pieces = MACRO.split(template)
     return F.concat_ws("", *(value_of(piece) if i % 2 else F.lit(piece) for i, piece in enumerate(pieces) if piece))

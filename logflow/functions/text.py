@@ -7,6 +7,8 @@ WILDCARD = "<*>"
 
 # The characters that XML reserves, and their entities. The ampersand has to go first.
 XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#39;"}
+# The control characters other than null, tab, line feed, carriage return and next line.
+_CONTROLS = r"\x01-\x08\x0b\x0c\x0e-\x1f\x7f-\x84\x86-\x9f"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -56,3 +58,13 @@ def xml_escape(text: Column | str) -> Column:
     for character, entity in XML_ENTITIES.items():
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
     return escaped
+
+
+def with_visible_controls(text: Column) -> Column:
+    """The text with control characters written as references like ``&#x1b;``."""
+
+    def written(piece: Column) -> Column:
+        return F.when(piece.rlike(f"^[{_CONTROLS}]"), F.format_string("&#x%x;", F.ascii(piece))).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(f"[{_CONTROLS}]|[^{_CONTROLS}]+"), 0)
+    return F.array_join(F.transform(pieces, written), "")

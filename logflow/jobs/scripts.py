@@ -1,8 +1,7 @@
 """Jobs that feed user-written destinations and keep the outcome of every record."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from logflow.jobs.result import JobResult, finished
 from logflow.operators.ordering import position, scan
 from logflow.scripting.destination import DROPPED, ScriptDestination, outcome_metrics
 from logflow.sinks.files import output_folder, write_lines, write_table
-from logflow.storage.workspace import materialize
 
 
 def run_script(messages: DataFrame, destination: ScriptDestination, output: str) -> JobResult:
@@ -32,25 +30,36 @@ def run_script(messages: DataFrame, destination: ScriptDestination, output: str)
     return finished(folder, outcomes.drop("record"), **counts.get)
 
 
-def run_counting_scripts(messages: DataFrame, destinations: Mapping[str, ScriptDestination], output: str) -> JobResult:
-    """Hand every message to each named script, with its number in the whole log as the ``counter`` parameter.
+def run_scripts(
+    messages: DataFrame, destinations: Mapping[str, ScriptDestination], output: str, keep: Sequence[str] = ("msg_id",)
+) -> JobResult:
+    """Hand every message to each named script, in one pass. Their outputs must be of one type.
 
-    A script's own variables live in one task only, so the count comes from Spark. The lines that a
-    script emits go to ``output/lines/destination=<name>``.
+    The outcomes go, with the ``keep`` columns, to ``output/outcomes/destination=<name>``.
     """
     folder = output_folder(messages.sparkSession, output)
     if not destinations:
         raise ConfigError("no script given")
-    for destination in destinations.values():
+    outcomes = []
+    for number, (name, destination) in enumerate(destinations.items()):
         destination.try_start()
-    numbered = scan(messages, counter=position(1))
-    runs = (
-        replace(destination, params={**destination.params, "counter": F.col("counter")})
-        .run(numbered, keep=["msg_id", "counter"])
-        .withColumn("destination", F.lit(name))
-        for name, destination in destinations.items()
-    )
+        messages = destination.with_outcome(messages, f"_outcome_{number}")
+        outcomes.append(F.col(f"_outcome_{number}").withField("destination", F.lit(name)))
     counts = Observation()
-    outcomes = materialize(reduce(DataFrame.unionByName, runs).observe(counts, *outcome_metrics()))
-    write_lines(outcomes.where(F.col("output").isNotNull()), "output", folder / "lines", by=["destination"])
-    return finished(folder, outcomes, **counts.get)
+    rows = messages.select(*keep, F.inline(F.array(*outcomes))).observe(counts, *outcome_metrics())
+    stored = write_table(rows, folder / "outcomes", by=["destination"])
+    return finished(folder, stored, **counts.get)
+
+
+def run_counting_scripts(messages: DataFrame, destinations: Mapping[str, ScriptDestination], output: str) -> JobResult:
+    """:func:`run_scripts`, with each message's number in the whole log as the ``counter`` parameter.
+
+    A script's own variables live in one task only, so the count comes from Spark. The lines that a
+    script emits go to ``output/lines/destination=<name>``.
+    """
+    folder = output_folder(messages.sparkSession, output)
+    counter = {"counter": F.col("counter")}
+    counting = {name: replace(each, params={**each.params, **counter}) for name, each in destinations.items()}
+    job = run_scripts(scan(messages, counter=position(1)), counting, output, keep=["msg_id", "counter"])
+    write_lines(job.records.where(F.col("output").isNotNull()), "output", folder / "lines", by=["destination"])
+    return job

@@ -1,6 +1,5 @@
 """Shaping records: merging, overriding, rewriting, selecting and casting. All work on streams too."""
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
@@ -10,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from logflow.errors import ConfigError
 from logflow.functions.columns import to_column
 from logflow.functions.fields import field, last_per_name, overlay, pair, pairs_of, set_fields, tag_set
 from logflow.functions.numbers import parse_int32
+from logflow.functions.selection import Selection, rendered_pairs
 from logflow.functions.templates import COLUMN_MACROS, message_or_time_value, message_value, render
-from logflow.functions.text import or_empty
+from logflow.functions.text import or_empty, unless_empty
+from logflow.operators.template_calls import with_rendered
 from logflow.sources.tables import SCHEMAS
 
 # The versioned event layout: where its members are kept, which are forced, and the defaults.
@@ -22,6 +24,10 @@ EVENT_PREFIX = ".eventv1."
 EVENT_FORCED = {"host": "${HOST}", "@version": "1"}
 EVENT_DEFAULTS = {"@timestamp": "${ISODATE}", "message": "${MESSAGE}", "type": "generic"}
 
+INT_HINTS = ("int", "int32")
+MEMBERS_TYPE = "array<struct<name:string,kind:string,value:string>>"
+_WITHOUT_NULLS = {"ignoreNullFields": "true"}
+
 
 class OnError(StrEnum):
     """What happens when a value does not fit its type hint."""
@@ -31,6 +37,25 @@ class OnError(StrEnum):
     FALLBACK_TO_STRING = "fallback-to-string"
 
 
+@dataclass(frozen=True)
+class Hinted:
+    """A configured text (a constant, or a template for a value) and its type hint."""
+
+    text: str
+    hint: str = "string"
+
+    @property
+    def is_int(self) -> bool:
+        return self.hint in INT_HINTS
+
+    def rendered(self) -> Column:
+        return render(self.text, message_or_time_value)
+
+    def fails(self) -> Column:
+        """Whether the rendered value is set, yet does not fit the hint."""
+        return fails_int32(unless_empty(self.rendered())) if self.is_int else F.lit(False)
+
+
 @dataclass(frozen=True)
 class SetField:
     """A rewrite rule: set ``name`` to the rendered template, always or only where it is unset."""
@@ -99,60 +124,31 @@ def rewrite(messages: DataFrame, rules: Sequence[SetField]) -> DataFrame:
     """Apply the rules in order; each sees what the earlier ones set."""
     for rule in rules:
         applies = or_empty(message_value(rule.name)) == "" if rule.only_if_unset else F.lit(True)
-        value = render(rule.template, message_or_time_value)
-        column = COLUMN_MACROS.get(rule.name, "pairs")
+        column, value = COLUMN_MACROS.get(rule.name, "pairs"), F.col("_value")
         if column == "pairs":
-            value = overlay("pairs", pairs_of({rule.name: value}))
-        messages = messages.withColumn(column, F.when(applies, value).otherwise(F.col(column)))
+            value = F.when(value.isNotNull(), overlay("pairs", pairs_of({rule.name: value})))
+        messages = with_rendered(messages, {"_value": rule.template}, message_or_time_value, {"_value": applies})
+        messages = messages.withColumn(column, F.coalesce(value, column)).drop("_value")
     return messages
 
 
-def rendered_pairs(templates: Mapping[str, str]) -> Column:
-    return pairs_of({name: render(template, message_or_time_value) for name, template in templates.items()})
-
-
-def select_pairs(
-    messages: DataFrame,
-    *,
-    keys: Sequence[str] = ("*",),
-    exclude: Sequence[str] = (),
-    shift: int = 0,
-    add: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add ``selected``: the set fields whose names match a glob of ``keys`` and none of ``exclude``.
-
-    Names lose their first ``shift`` characters; should two become equal, the later pair holds.
-    ``add`` maps further names to templates, and replaces fields of those names. The list is sorted by name.
-    """
-    chosen = overlay(_selected(F.col("pairs"), keys, exclude, shift), rendered_pairs(add or {}))
-    return messages.withColumn("selected", chosen).withColumn("selected", set_fields("selected"))
+def select_pairs(messages: DataFrame, selection: Selection) -> DataFrame:
+    """Add ``selected``: the pairs of the selection that are set, sorted by name."""
+    return messages.withColumn("selected", selection.candidates()).withColumn("selected", set_fields("selected"))
 
 
 def to_events(messages: DataFrame) -> DataFrame:
     """Add ``members``: the message in the versioned event layout, as pairs sorted by name."""
-    own = _selected(set_fields("members"), shift=len(EVENT_PREFIX))
+    after_prefix = F.lit(len(EVENT_PREFIX) + 1)
+    own = F.transform(set_fields("members"), lambda p: pair(F.substr(p["name"], after_prefix), p["value"]))
     return (
-        messages.withColumn("members", _selected(F.col("pairs"), [EVENT_PREFIX + "*"]))
+        messages.withColumn("members", Selection(keys=[EVENT_PREFIX + "*"]).candidates())
         .withColumn("members", F.when(F.array_size("members") > 0, own))
         .withColumn("members", overlay(rendered_pairs(EVENT_DEFAULTS), "members", rendered_pairs(EVENT_FORCED)))
         .withColumn("members", last_per_name("members"))
     )
 
 
-def _selected(pairs: Column, keys: Sequence[str] = ("*",), exclude: Sequence[str] = (), shift: int = 0) -> Column:
-    if "*" not in keys or exclude:
-        pairs = F.filter(pairs, lambda p: _matches_any(p["name"], keys) & ~_matches_any(p["name"], exclude))
-    if shift:
-        pairs = F.transform(pairs, lambda p: pair(F.substr(p["name"], F.lit(shift + 1)), p["value"]))
-    return pairs
-
-
-def _matches_any(name: Column, globs: Sequence[str]) -> Column:
-    # As LIKE patterns, which Spark turns into plain prefix or suffix tests where it can.
-    patterns = (re.sub(r"[\\%_]", r"\\\g<0>", glob).replace("*", "%").replace("?", "_") for glob in globs)
-    return reduce(lambda matched, pattern: matched | name.like(pattern), patterns, F.lit(False))
-
-
 def fails_int32(text: Column) -> Column:
     """Whether a value is set, yet no 32-bit integer."""
     return text.isNotNull() & parse_int32(text).isNull()
@@ -169,16 +165,47 @@ def cast_field(messages: DataFrame, name: str, policies: Sequence[OnError]) -> D
     return (
         messages.withColumn("as_text", field(name))
         .withColumn("as_int", parse_int32("as_text"))
-        .withColumn("policy", F.explode(F.lit([OnError(each).value for each in policies])))
+        .withColumn("policy", _each_policy(policies))
         .where(~failed | (policy != OnError.DROP_MESSAGE.value))
         .withColumn("as_text", F.when(failed & (policy == OnError.FALLBACK_TO_STRING.value), F.col("as_text")))
     )
 
 
-def count_failed_casts(messages: DataFrame, name: str, policies: Sequence[OnError]) -> DataFrame:
-    """For each policy, how many casts of a field fail and how many messages that costs."""
-    totals = messages.agg(F.count("*").alias("messages"), F.count_if(fails_int32(field(name))).alias("failed_casts"))
-    is_dropping = F.col("policy") == OnError.DROP_MESSAGE.value
-    return totals.select(F.explode(F.lit([OnError(each).value for each in policies])).alias("policy"), "*").withColumn(
-        "dropped_messages", F.when(is_dropping, F.col("failed_casts")).otherwise(0)
+def typed_json(messages: DataFrame, pairs: Mapping[str, Hinted], policies: Sequence[OnError]) -> DataFrame:
+    """Per message and ``policy``: a JSON ``payload`` in which the pairs with an integer hint are numbers.
+
+    ``members`` lists the same pairs by name, each with its ``kind``, and ``failed`` counts the values
+    that do not fit their hint. An empty value gives no member, and is no failure.
+    """
+    if not pairs:
+        raise ConfigError("no pair given")
+    names, policy = sorted(pairs), F.col("policy")
+    texts = F.array(*(unless_empty(pairs[name].rendered()) for name in names))
+    hinted = (F.when(F.lit(pairs[name].is_int), F.col("texts")[i]) for i, name in enumerate(names))
+
+    # Each pair has a form per kind, of which at most one is not null.
+    forms, failed = [], F.lit(0)
+    for i, name in enumerate(names):
+        text, number = F.col("texts")[i], F.col("numbers")[i]
+        if pairs[name].is_int:
+            failed += (text.isNotNull() & number.isNull()).cast("int")
+            forms.append((name, "int", number))
+            text = F.when(number.isNull() & (policy == OnError.FALLBACK_TO_STRING.value), text)
+        forms.append((name, "string", text))
+    members = (
+        F.when(value.isNotNull(), F.array(F.struct(F.lit(name), F.lit(kind), value)).cast(MEMBERS_TYPE))
+        for name, kind, value in forms
+    )
+    return (
+        messages.select("msg_id", texts.alias("texts"))
+        .select("*", F.array(*map(parse_int32, hinted)).alias("numbers"))
+        .select("*", failed.alias("failed"), _each_policy(policies).alias("policy"))
+        .where((F.col("failed") == 0) | (policy != OnError.DROP_MESSAGE.value))
+        .withColumn("members", overlay(*members))
+        .withColumn("payload", F.to_json(F.struct(*(value.alias(name) for name, _, value in forms)), _WITHOUT_NULLS))
+        .select("msg_id", "policy", "failed", "members", "payload")
     )
+
+
+def _each_policy(policies: Sequence[OnError]) -> Column:
+    return F.explode(F.lit([OnError(each).value for each in policies]))

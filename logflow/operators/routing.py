@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logflow.functions.columns import first_case, literal
+from logflow.functions.full_templates import FullTemplate
 from logflow.functions.templates import DEFAULT_TEMPLATE, render
 from logflow.operators.ordering import position, scan
+from logflow.operators.template_calls import with_rendered
 from logflow.sources.tables import collect_settings
 
 log = logging.getLogger(__name__)
@@ -58,8 +60,11 @@ class Destination:
         return (self.width or 0) >= 1
 
 
-def load_destinations(destinations: DataFrame) -> list[Destination]:
-    return [Destination(**row.asDict()) for row in collect_settings(destinations, "destinations")]
+def load_destinations(destinations: DataFrame, *, full_templates: bool = False) -> list[Destination]:
+    """The rows of a ``destinations`` table. Its templates are plain, unless the full language is asked for."""
+    rows = [row.asDict() for row in collect_settings(destinations, "destinations")]
+    wrapped = ("template", "key_template") if full_templates else ()
+    return [Destination(**row | {name: FullTemplate(row[name]) for name in wrapped if row[name]}) for row in rows]
 
 
 def check_destinations(destinations: Iterable[Destination]) -> tuple[list[Destination], dict[int, str]]:
@@ -89,21 +94,31 @@ def route(messages: DataFrame, destinations: Iterable[Destination]) -> DataFrame
     return messages.where(F.col("source").isin(list(listeners))).select("*", F.inline(table[F.col("source")]))
 
 
-def rendered_per_destination(
-    destinations: Iterable[Destination], template_of: Callable[[Destination], str | None]
-) -> Column:
-    """On routed rows, each destination's own template rendered; null where it has none."""
-    users = defaultdict(list)
-    for destination in destinations:
-        users[template_of(destination)].append(destination.dest_id)
-    users.pop(None, None)
-    return first_case(((F.col("dest_id").isin(ids), render(template)) for template, ids in users.items()), "string")
-
-
 def route_payloads(messages: DataFrame, destinations: Sequence[Destination]) -> DataFrame:
-    """:func:`route`, with each destination's rendered ``payload``."""
-    payload = rendered_per_destination(destinations, lambda destination: destination.payload_template)
-    return route(messages, destinations).withColumn("payload", payload)
+    """:func:`route`, with each destination's rendered ``payload`` and ``key_text``; null without a key template.
+
+    Full templates are rendered before the messages are copied, since they may share state. Each sees
+    the messages of its own destination only.
+    """
+    full, listens = {}, {}
+
+    def per_destination(template_of: Callable[[Destination], str | None]) -> Column:
+        branches, sharing = [], defaultdict(list)
+        for each in destinations:
+            template, name = template_of(each), f"_rendered_{len(full)}"
+            if isinstance(template, FullTemplate):
+                full[name], listens[name] = template, F.col("source").isin(list(each.sources or ()))
+                branches.append((F.col("dest_id") == each.dest_id, F.col(name)))
+            elif template is not None:
+                sharing[template].append(each.dest_id)
+        branches += [(F.col("dest_id").isin(ids), render(template)) for template, ids in sharing.items()]
+        return first_case(branches, "string")
+
+    texts = {
+        "payload": per_destination(lambda each: each.payload_template),
+        "key_text": per_destination(lambda each: each.key_template),
+    }
+    return route(with_rendered(messages, full, only_where=listens), destinations).withColumns(texts).drop(*full)
 
 
 def send_to_peers(messages: DataFrame, sockets: Sequence[Destination]) -> DataFrame:

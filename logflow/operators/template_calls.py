@@ -1,71 +1,58 @@
-"""Templates that call functions, written ``$(name argument ...)``.
+"""Rendering templates that may call ``state``, and so depend on the messages before."""
 
-``$(// A B)``
-    A divided by B with six decimals; NaN unless there are exactly two readable numbers.
-``$(state KEY VALUE)``
-    Stores VALUE under KEY, and gives VALUE.
-``$(state KEY)``
-    What was last stored under KEY, by an earlier message or further left in the template.
-
-Arguments are templates without white space. ``state`` with any other number of them gives nothing.
-In these templates, ``$NAME`` is short for ``${NAME}``.
-"""
-
-import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logflow.errors import ConfigError
-from logflow.functions.numbers import NOT_A_NUMBER, float_div
-from logflow.functions.templates import message_or_time_value, render
+from logflow.functions.full_templates import FullTemplate
+from logflow.functions.templates import ValueOf, message_value, render
 from logflow.operators.ordering import ARRIVAL, last_set, scan
 from logflow.storage.workspace import materialize
 
-_CALL = re.compile(r"\$\(([^()]*)\)")
-_BARE_NAME = re.compile(r"\$([A-Za-z_][A-Za-z0-9_]*)")
+_ACCESSES_TYPE = "array<struct<number:int,key:string,value:string>>"
 
 
-def render_with_calls(messages: DataFrame, template: str) -> DataFrame:
-    """The ``msg_id`` and rendered ``line`` of every message.
+def with_rendered(
+    messages: DataFrame,
+    templates: Mapping[str, str],
+    value_of: ValueOf = message_value,
+    only_where: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add a column for each template, plain or full. It is null where its ``only_where`` condition does not hold.
 
-    Without ``state`` this is a projection, and works on a stream. Otherwise each ``state`` call
-    becomes a row, together with the text that follows it. The rows are scanned per key, and then
-    put together again per message.
+    All templates share one state, which each message passes through in their order. Unless one of
+    them reads it, this is a projection and works on a stream. Otherwise only the keys and values of
+    the calls are scanned, and what was read is joined back to the messages.
     """
-    texts, accesses = _split_at_state_calls(_BARE_NAME.sub(r"${\1}", template))
-    if not accesses:
-        return messages.select("msg_id", texts[0].alias("line"))
-
-    calls = [
-        F.struct(F.lit(number), key, value, texts[0] if number == 0 else F.lit(""), texts[number + 1]).cast(
-            "struct<number:int,key:string,value:string,before:string,after:string>"
-        )
-        for number, (key, value) in enumerate(accesses)
-    ]
-    rows = materialize(messages.select(*ARRIVAL, F.inline(F.array(*calls))))
-    part = F.struct("number", F.concat_ws("", "before", "held", "after").alias("text"))
+    accesses: list[Column] = []
+    is_read = False
+
+    def column(template: str, applies: Column) -> Column:
+        def access(key: Column, value: Column | None) -> Column:
+            nonlocal is_read
+            is_read |= value is None
+            accesses.append(F.struct(F.lit(len(accesses)), F.when(applies, key), F.lit(value)))
+            return F.col("_held")[len(accesses) - 1] if value is None else value
+
+        text = template.column(access) if isinstance(template, FullTemplate) else render(template, value_of)
+        return F.when(applies, text)
+
+    columns = {name: column(each, (only_where or {}).get(name, F.lit(True))) for name, each in templates.items()}
+    if not is_read:
+        return messages.withColumns(columns)
+    if messages.isStreaming:
+        raise ConfigError("a template on a stream cannot read state; the job KeyedState keeps it across batches")
+    return messages.join(_held(messages, accesses), "msg_id", "left").withColumns(columns).drop("_held")
+
+
+def _held(messages: DataFrame, accesses: list[Column]) -> DataFrame:
+    """Per message, what each of its reading calls finds, by the call's number."""
+    calls = messages.select(*ARRIVAL, F.inline(F.array(*accesses).cast(_ACCESSES_TYPE))).where("key IS NOT NULL")
     return (
-        scan(rows, ["key"], [*ARRIVAL, "number"], held=last_set("value"))
+        scan(materialize(calls), ["key"], [*ARRIVAL, "number"], held=last_set("value"))
+        .where("value IS NULL AND held IS NOT NULL")
         .groupBy("msg_id")
-        .agg(F.array_join(F.sort_array(F.collect_list(part))["text"], "").alias("line"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("number", "held"))).alias("_held"))
     )
-
-
-def _split_at_state_calls(template: str) -> tuple[list[Column], list[tuple[Column, Column]]]:
-    """The (key, value to store) of each ``state`` call, and the rendered texts around those calls."""
-    stretches, accesses = [[]], []
-    for position, piece in enumerate(_CALL.split(template)):
-        if position % 2 == 0:
-            stretches[-1].append(render(piece, message_or_time_value))
-            continue
-        name, *words = piece.split() or [""]
-        arguments = [render(word, message_or_time_value) for word in words]
-        if name == "//":
-            stretches[-1].append(float_div(*arguments) if len(arguments) == 2 else F.lit(NOT_A_NUMBER))
-        elif name != "state":
-            raise ConfigError(f"unknown template function {name!r}")
-        elif len(arguments) in (1, 2):
-            accesses.append((arguments[0], arguments[1] if len(arguments) == 2 else F.lit(None)))
-            stretches.append([])
-    return [F.concat_ws("", *stretch) for stretch in stretches], accesses

@@ -1,14 +1,18 @@
 """Records for the partitioned topics of a message queue."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logflow.errors import require, require_positive
 from logflow.functions.columns import literal_rows
 from logflow.functions.fields import pairs_of
+from logflow.functions.templates import DEFAULT_TEMPLATE
 from logflow.functions.text import byte_size
-from logflow.operators.routing import Destination, rendered_per_destination, route_payloads
+from logflow.operators.routing import Destination, route_payloads
+from logflow.operators.template_calls import with_rendered
 
 RECORD_SCHEMA = (
     "dest_id bigint, msg_id bigint, recvd timestamp_ntz, topic string, partition_no int, record_key bigint,"
@@ -16,6 +20,20 @@ RECORD_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class Topic:
+    """A topic that takes every message: its name and partitions, and the templates of a record's key and value."""
+
+    name: str
+    width: int
+    key_template: str
+    template: str = DEFAULT_TEMPLATE
+
+    def __post_init__(self):
+        require(topic=self.name, key_template=self.key_template)
+        require_positive(width=self.width)
+
+
 def checksum_key(text: Column | str) -> Column:
     """A record key from the unsigned CRC-32 of a text, so that equal texts share a partition."""
     return F.crc32(text)
@@ -44,10 +62,17 @@ def with_partition(records: DataFrame, key: Column, width: Column | int) -> Data
     )
 
 
+def keyed_records(messages: DataFrame, topic: Topic, keep: Sequence[str]) -> DataFrame:
+    """Per message: the ``keep`` columns, ``topic``, ``key_text``, ``key``, ``partition_no`` and ``value``."""
+    rendered = with_rendered(messages, {"value": topic.template, "key_text": topic.key_template})
+    records = with_partition(rendered, checksum_key("key_text"), topic.width)
+    return records.select(*keep, F.lit(topic.name).alias("topic"), "key_text", "key", "partition_no", "value")
+
+
 def topic_records(messages: DataFrame, topics: Sequence[Destination]) -> DataFrame:
     """The records of valid topic destinations. Those without a key template get random keys."""
     topics = [topic for topic in topics if topic.has_outlets]
-    key = F.coalesce(checksum_key(rendered_per_destination(topics, lambda topic: topic.key_template)), random_key())
+    key = F.coalesce(checksum_key("key_text"), random_key())
     return with_partition(route_payloads(messages, topics), key, F.col("width")).select(
         "dest_id",
         "msg_id",

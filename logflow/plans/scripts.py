@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.jobs.scripts import run_counting_scripts, run_script
-from logflow.operators.records import OnError
+from logflow.functions.fields import PAIRS_TYPE
+from logflow.functions.selection import Selection
+from logflow.jobs.scripts import run_counting_scripts, run_script, run_scripts
+from logflow.operators.records import Hinted, OnError
 from logflow.plans import sql
 from logflow.scripting import examples
-from logflow.scripting.destination import Hinted, ScriptDestination
+from logflow.scripting.destination import ScriptDestination
 from logflow.sources.tables import read_table
 from logflow.storage.workspace import new_folder
 
 
 def _outcomes(spark: SparkSession, data_dir: str, destination: ScriptDestination) -> DataFrame:
-    messages = read_table(spark, data_dir, "log_messages", spread=True)
+    messages = read_table(spark, data_dir, "log_messages")
     return run_script(messages, destination, new_folder(spark, "script")).records
 
 
@@ -63,6 +65,42 @@ FROM (SELECT *, {sql.int32("pid")} AS number FROM log_messages)
 """
 
 
+def script_scopes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that three scripts receive: one scope, the default set, and a choice by scope and name pattern."""
+    selections = {
+        "base": Selection(["base"]),
+        "default": None,
+        "custom": Selection(["nv-pairs"], keys=[".eventv1.*"], exclude=["*secret*"]),
+    }
+    echoes = {
+        name: ScriptDestination(examples.PAIR_ECHO, "pairs", output_type=PAIRS_TYPE, selection=selection)
+        for name, selection in selections.items()
+    }
+    job = run_scripts(read_table(spark, data_dir, "log_messages"), echoes, new_folder(spark, "scopes"))
+    return job.records.selectExpr("msg_id", "destination AS selection", "output AS received")
+
+
+SCRIPT_SCOPES_JOB_SQL = f"""
+WITH headers AS (
+    SELECT msg_id,
+           unnest(['HOST', 'PROGRAM', 'PID', 'MESSAGE', 'FACILITY', 'PRIORITY', 'DATE', 'TAGS', 'SOURCE']) AS name,
+           unnest([host, program, pid, message, facility, severity, {sql.classic_date(sql.SENT)},
+                   array_to_string(list_filter({sql.tag_set("tags")}, lambda tag: tag <> ''), ','), source]) AS value
+    FROM log_messages
+), fields AS (SELECT * FROM {sql.set_fields()} WHERE name NOT IN (SELECT name FROM headers)
+), chosen AS (
+    SELECT 'base' AS selection, * FROM headers WHERE name NOT IN ('TAGS', 'SOURCE')
+    UNION ALL SELECT 'default', * FROM headers
+    UNION ALL SELECT 'default', * FROM fields WHERE name NOT LIKE '.%' OR name LIKE '.SDATA.%'
+    UNION ALL SELECT 'custom', * FROM headers WHERE name IN ('HOST', 'SOURCE', 'PROGRAM', 'PID', 'MESSAGE')
+    UNION ALL SELECT 'custom', * FROM fields
+        WHERE (name NOT LIKE '.%' OR name LIKE '.eventv1.%') AND NOT contains(name, 'secret'))
+SELECT msg_id, selection,
+       coalesce(list({{name: name, value: value}} ORDER BY name) FILTER (value <> ''), []) AS received
+FROM chosen GROUP BY 1, 2
+"""
+
+
 def script_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     """A script fails on malformed sizes; only those records are dropped, into a dead-letter table."""
     destination = ScriptDestination(examples.SIZE_CHECKER, mode="raw")
@@ -97,7 +135,7 @@ FROM log_messages
 
 def script_message_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """A script builds a new message from each record and renders a template on it."""
-    messages = read_table(spark, data_dir, "log_messages", spread=True)
+    messages = read_table(spark, data_dir, "log_messages")
     outcomes = ScriptDestination(examples.SUMMARIZER, mode="raw").run(messages)
     return outcomes.select("msg_id", F.col("output").alias("line"))
 

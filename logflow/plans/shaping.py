@@ -1,18 +1,17 @@
 """Queries that reshape each message by itself: templates, fields, casts and filters."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions import numbers, text
 from logflow.functions.fields import each_pair, field, json_object, pairs_of, set_fields
+from logflow.functions.selection import Selection
 from logflow.functions.templates import COLUMN_MACROS, TIME_MACROS, render
+from logflow.jobs.shaping import write_casts, write_rendered, write_typed_json
 from logflow.operators.records import (
+    Hinted,
     OnError,
     SetField,
-    cast_field,
-    count_failed_casts,
     keep_matching,
     merge_producers,
     override_source,
@@ -21,8 +20,7 @@ from logflow.operators.records import (
 )
 from logflow.plans import sql
 from logflow.sources.tables import read_table
-
-log = logging.getLogger(__name__)
+from logflow.storage.workspace import new_folder
 
 
 def fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +119,7 @@ def rewrite_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         SetField("user", "nobody", only_if_unset=True),
         SetField("label", "${user}@${origin}"),
     ]
-    rewritten = rewrite(read_table(spark, data_dir, "log_messages", spread=True), rules)
+    rewritten = rewrite(read_table(spark, data_dir, "log_messages"), rules)
     return rewritten.select("msg_id", set_fields().alias("fields"))
 
 
@@ -142,9 +140,8 @@ GROUP BY msg_id
 def value_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application's own fields without their prefix and secrets, and two computed pairs."""
     computed = {"HOST": "${HOST}", "origin": "${PROGRAM}@${SOURCE}"}
-    messages = read_table(spark, data_dir, "log_messages")
-    selected = select_pairs(messages, keys=["app.*"], exclude=["app.secret*"], shift=len("app."), add=computed)
-    return selected.select("msg_id", each_pair("selected"))
+    selection = Selection(keys=["app.*"], exclude=["app.secret*"], shift=len("app."), add=computed)
+    return select_pairs(read_table(spark, data_dir, "log_messages"), selection).select("msg_id", each_pair("selected"))
 
 
 VALUE_PAIRS_SQL = f"""
@@ -159,7 +156,8 @@ WHERE name <> '' AND value <> ''
 def format_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as one JSON object: its header values, and the fields that do not start with a dot."""
     header = {name: f"${{{name}}}" for name in COLUMN_MACROS}
-    selected = select_pairs(read_table(spark, data_dir, "log_messages", spread=True), exclude=[".*"], add=header)
+    selection = Selection(keys=["*"], exclude=[".*"], add=header)
+    selected = select_pairs(read_table(spark, data_dir, "log_messages"), selection)
     return selected.select("msg_id", json_object("selected").alias("json"))
 
 
@@ -178,12 +176,65 @@ FROM members GROUP BY msg_id
 """
 
 
+def template_outputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three destinations with full templates: a visualiser line, a JSON event, and the hour a host was last seen."""
+    templates = {
+        "history": "$UNIXTIME|$HOST@$SOURCE|M|$HOST/$PROGRAM/messages",
+        "event": "$(format-json --key .eventv1.* --rekey .eventv1.* --shift 9)",
+        "seen": "$(state $HOST)>$(state $HOST $(// $UNIXTIME 3600)) ${MSG}",
+    }
+    job = write_rendered(read_table(spark, data_dir, "log_messages"), templates, new_folder(spark, "rendered"))
+    side_by_side = job.records.groupBy("msg_id").pivot("destination", list(templates)).agg(F.first("payload"))
+    members = F.array_size(F.json_object_keys("event")).alias("members")
+    return side_by_side.select("msg_id", "history", "event", members, "seen")
+
+
+TEMPLATE_OUTPUTS_JOB_SQL = f"""
+WITH events AS (
+    SELECT msg_id, to_json(map_from_entries(list((name[10:], value) ORDER BY name)))::VARCHAR AS event,
+           count(*)::INTEGER AS members
+    FROM {sql.set_fields()} WHERE name LIKE '.eventv1._%' GROUP BY msg_id
+), timed AS (
+    SELECT *, {sql.epoch_seconds(sql.SENT)} AS unixtime, printf('%f', unixtime / 3600) AS hours FROM log_messages)
+SELECT msg_id, concat(unixtime, '|', host, '@', source, '|M|', host, '/', program, '/messages') AS history,
+       coalesce(event, '{{}}') AS event, coalesce(members, 0) AS members,
+       concat(lag(hours) OVER (PARTITION BY coalesce(host, '') ORDER BY recvd, msg_id), '>', hours, ' ', message)
+           AS seen
+FROM timed LEFT JOIN events USING (msg_id)
+"""
+
+
+def typed_json_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON payloads with the process id, status and size as numbers, under each failure policy."""
+    pairs = {name: Hinted(f"${{{name}}}") for name in ("HOST", "PROGRAM", "MESSAGE")}
+    pairs |= {name: Hinted(f"${{{name}}}", "int") for name in ("PID", "status", "bytes")}
+    messages = read_table(spark, data_dir, "log_messages").select("msg_id", *COLUMN_MACROS.values(), "pairs")
+    return write_typed_json(messages, pairs, list(OnError), new_folder(spark, "typed")).records
+
+
+TYPED_JSON_PAYLOAD_SQL = f"""
+WITH offered AS (
+    SELECT msg_id, unnest(['HOST', 'PROGRAM', 'MESSAGE', 'PID', 'status', 'bytes']) AS name,
+           unnest([host, program, message, pid, {sql.field("status")}, {sql.field("bytes")}]) AS text
+    FROM log_messages
+), judged AS (
+    SELECT *, name IN ('PID', 'status', 'bytes') AS hinted, if(hinted, {sql.int32("text")}, NULL) AS number,
+           hinted AND text <> '' AND number IS NULL AS fails,
+           text <> '' AND (NOT fails OR policy = 'fallback-to-string') AS stays
+    FROM (SELECT *, unnest(['drop-message', 'drop-property', 'fallback-to-string']) AS policy FROM offered))
+SELECT msg_id, policy, (count(*) FILTER (fails))::INTEGER AS failed,
+       coalesce(list({{name: name, kind: if(number IS NULL, 'string', 'int'), value: coalesce(number::VARCHAR, text)}}
+           ORDER BY name) FILTER (stays), []) AS members,
+       concat('{{', string_agg(concat(to_json(name), ':', coalesce(number::VARCHAR, to_json(text)::VARCHAR)), ','
+           ORDER BY name) FILTER (stays), '}}') AS payload
+FROM judged GROUP BY 1, 2 HAVING failed = 0 OR policy <> 'drop-message'
+"""
+
+
 def cast_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``bytes`` field as a 32-bit integer under each failure policy. The failures are logged per policy."""
-    messages = read_table(spark, data_dir, "log_messages")
-    for counts in count_failed_casts(messages, "bytes", list(OnError)).collect():
-        log.info("cast of bytes: %s", counts.asDict())
-    cast = cast_field(messages, "bytes", list(OnError))
+    """The ``bytes`` field as a 32-bit integer under each failure policy. The job's report counts the failures."""
+    messages = read_table(spark, data_dir, "log_messages").select("msg_id", "pairs")
+    cast = write_casts(messages, "bytes", list(OnError), new_folder(spark, "casts")).records
     return cast.select("msg_id", "policy", F.col("as_int").alias("bytes_int"), F.col("as_text").alias("bytes_text"))
 
 

@@ -4,22 +4,24 @@ import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import islice, repeat
+from itertools import islice, repeat, starmap
 from typing import Any, Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType
 
 from logflow.errors import ConfigError
-from logflow.functions.fields import overlay
+from logflow.functions.fields import overlay, pairs_of
 from logflow.functions.numbers import parse_int32
-from logflow.functions.templates import COLUMN_MACROS, DEFAULT_TEMPLATE, message_or_time_value, render
+from logflow.functions.selection import DEFAULT_SCOPES, Selection
+from logflow.functions.templates import COLUMN_MACROS, DEFAULT_TEMPLATE, message_or_time_value
 from logflow.functions.text import unless_empty
 from logflow.functions.times import epoch_seconds
-from logflow.operators.records import OnError, fails_int32
+from logflow.operators.records import Hinted, OnError
+from logflow.operators.template_calls import with_rendered
 from logflow.scripting.api import Message, Script, describe_error
 from logflow.scripting.shipping import ship_by_value
 
@@ -28,19 +30,6 @@ ship_by_value(__name__, Script.__module__)
 
 DELIVERED = "delivered"
 DROPPED = "dropped"
-INT_HINTS = ("int", "int32")
-
-
-@dataclass(frozen=True)
-class Hinted:
-    """A configured text (a constant, or a template for a parameter) and its type hint."""
-
-    text: str
-    hint: str = "string"
-
-    @property
-    def is_int(self) -> bool:
-        return self.hint in INT_HINTS
 
 
 @dataclass(frozen=True)
@@ -48,8 +37,9 @@ class ScriptDestination:
     """A script and how it is fed.
 
     ``mode`` says what a record is handed over as: the rendered ``template`` (formatted), a
-    :class:`Message` (raw), or a dict of the non-empty ``params`` (pairs). In pairs mode the handler
-    must answer with something true; otherwise its answer is ignored. An error drops only that record.
+    :class:`Message` (raw), or a dict of the ``selection`` and the non-empty ``params`` (pairs). With
+    neither of those, the pairs are the default scopes'. In pairs mode the handler must answer with
+    something true; otherwise its answer is ignored. An error drops only that record.
 
     ``params`` are templates with type hints, or ready columns. ``on_error`` decides about a value
     that does not fit its hint. ``output_type`` is the type of what the script emits.
@@ -62,6 +52,7 @@ class ScriptDestination:
     constants: Mapping[str, Hinted] = field(default_factory=dict)
     on_error: OnError = OnError.DROP_PROPERTY
     output_type: str = "string"
+    selection: Selection | None = None
 
     def __post_init__(self):
         if self.script is None or not callable(self.script.handle):
@@ -88,26 +79,28 @@ class ScriptDestination:
         Returns the ``keep`` columns, ``status``, ``error_text``, the script's ``output``, and the
         names of the parameters with ``failed_casts``.
         """
-        prepared = messages.select(
-            *keep,
-            self._failed_casts().alias("failed_casts"),
-            self._record().alias("_record"),
-            *(form.alias(f"_param_{i}") for i, (_, form) in enumerate(self._param_forms())),
-        )
-        output_type = DataType.fromDDL(self.output_type)
+        return self.with_outcome(messages, "_outcome").select(*keep, "_outcome.*")
+
+    def with_outcome(self, messages: DataFrame, name: str) -> DataFrame:
+        """Add what :meth:`run` returns as one struct. Only the handler's arguments leave the JVM."""
         task = partial(
             _run_task,
             script=self.script,
             constants=self._constant_values(),
             mode=self.mode,
-            param_names=[name for name, _ in self._param_forms()],
+            param_names=[param for param, _ in self._param_forms()],
             drop_failed_casts=self.on_error == OnError.DROP_MESSAGE,
-            output_type=to_arrow_type(output_type),
+            output_type=to_arrow_type(DataType.fromDDL(self.output_type)),
         )
-        passed_through = StructType(prepared.schema.fields[: len(keep) + 1])
-        handled = prepared.mapInArrow(task, passed_through.add("error_text", "string").add("output", output_type))
-        status = F.when(F.col("error_text").isNull(), DELIVERED).otherwise(DROPPED)
-        return handled.select(*keep, status.alias("status"), "error_text", "output", "failed_casts")
+
+        def handle(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from task(map(pa.RecordBatch.from_struct_array, batches))
+
+        # Not being deterministic keeps Spark from ever calling the handlers twice for a row.
+        handler = F.arrow_udf(handle, self.outcome_schema).asNondeterministic()
+        params = (form.alias(f"_param_{i}") for i, (_, form) in enumerate(self._param_forms()))
+        arguments = F.struct(self._failed_casts().alias("failed_casts"), "_record", *params)
+        return self._with_record(messages).withColumn(name, handler(arguments)).drop("_record")
 
     def _constant_values(self) -> dict[str, int | str]:
         try:
@@ -115,17 +108,14 @@ class ScriptDestination:
         except ValueError as error:
             raise ConfigError(f"a constant is no integer: {error}") from None
 
-    def _record(self) -> Column:
+    def _with_record(self, messages: DataFrame) -> DataFrame:
         if self.mode == "formatted":
-            return render(self.template, message_or_time_value)
+            return with_rendered(messages, {"_record": self.template}, message_or_time_value)
         if self.mode == "pairs":
-            return F.lit(None).cast("string")
-        pairs = overlay("pairs")
-        return F.struct(
-            F.concat(pairs["name"], F.lit(list(COLUMN_MACROS))).alias("names"),
-            F.concat(pairs["value"], F.array(*COLUMN_MACROS.values())).alias("values"),
-            epoch_seconds("recvd").alias("timestamp"),
-        )
+            pairs = (self.selection or Selection(() if self.params else DEFAULT_SCOPES)).candidates()
+        else:
+            pairs = overlay("pairs", pairs_of({name: F.col(column) for name, column in COLUMN_MACROS.items()}))
+        return messages.withColumn("_record", F.struct(pairs.alias("pairs"), epoch_seconds("recvd").alias("timestamp")))
 
     def _param_forms(self) -> list[tuple[str, Column]]:
         """The forms that each parameter can take; the first that is not null is handed over."""
@@ -134,7 +124,7 @@ class ScriptDestination:
             if isinstance(param, Column):
                 forms.append((name, param))
                 continue
-            text = render(param.text, message_or_time_value)
+            text = param.rendered()
             if not param.is_int:
                 forms.append((name, text))
                 continue
@@ -144,11 +134,8 @@ class ScriptDestination:
         return forms
 
     def _failed_casts(self) -> Column:
-        failures = (
-            F.when(fails_int32(unless_empty(render(param.text, message_or_time_value))), F.lit([name]))
-            for name, param in self.params.items()
-            if isinstance(param, Hinted) and param.is_int
-        )
+        hinted = {name: param for name, param in self.params.items() if isinstance(param, Hinted) and param.is_int}
+        failures = (F.when(param.fails(), F.lit([name])) for name, param in hinted.items())
         return overlay(F.array().cast("array<string>"), *failures)
 
 
@@ -171,7 +158,7 @@ def _run_task(
     param_names: Sequence[str],
     drop_failed_casts: bool,
     output_type: pa.DataType,
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[pa.StructArray]:
     with script.running(constants) as worker:
         for batch in batches:
             errors, outputs = [], []
@@ -190,8 +177,9 @@ def _run_task(
                 errors.append(error_text)
                 outputs.append(worker.output)
             emitted = _output_array(outputs, output_type, errors)
-            kept = batch.select(range(batch.schema.get_field_index("_record")))
-            yield kept.append_column("error_text", pa.array(errors, pa.string())).append_column("output", emitted)
+            statuses = pa.array([DELIVERED if error_text is None else DROPPED for error_text in errors], pa.string())
+            columns = [statuses, pa.array(errors, pa.string()), emitted, batch["failed_casts"]]
+            yield pa.StructArray.from_arrays(columns, ["status", "error_text", "output", "failed_casts"])
 
 
 def _output_array(outputs: list, output_type: pa.DataType, errors: list[str | None]) -> pa.Array:
@@ -215,16 +203,18 @@ def _arguments(batch: pa.RecordBatch, mode: str, param_names: Sequence[str]) ->
             if own.get(name) is None:
                 own[name] = value
     if mode == "pairs":
-        return (({name: value for name, value in own.items() if value not in (None, "")},) for own in params)
-    records = _to_list(batch["_record"]) if mode == "formatted" else _messages(batch["_record"])
+        merged = (selected | own for (selected, _), own in zip(_values_and_times(batch["_record"]), params))
+        return (({name: value for name, value in own.items() if name and value not in (None, "")},) for own in merged)
+    record = batch["_record"]
+    records = _to_list(record) if mode == "formatted" else starmap(Message, _values_and_times(record))
     return zip(records, params) if param_names else zip(records)
 
 
-def _messages(records: pa.StructArray) -> Iterator[Message]:
-    names, values, timestamps = records.flatten()
-    pairs = zip(_to_list(names.flatten()), _to_list(values.flatten()))
-    for count, timestamp in zip(_to_list(names.value_lengths()), _to_list(timestamps)):
-        yield Message(dict(islice(pairs, count)), timestamp)
+def _values_and_times(records: pa.StructArray) -> Iterator[tuple[dict, int]]:
+    lists, timestamps = records.flatten()
+    pairs = zip(*map(_to_list, lists.flatten().flatten()))
+    for count, timestamp in zip(_to_list(lists.value_lengths()), _to_list(timestamps)):
+        yield dict(islice(pairs, count)), timestamp
 
 
 def _to_list(array: pa.Array) -> list:

@@ -7,10 +7,10 @@ import pytest
 
 from logflow import ConfigError
 from logflow.jobs.scripts import run_counting_scripts, run_script
-from logflow.operators.records import OnError
+from logflow.operators.records import Hinted, OnError
 from logflow.scripting import examples
 from logflow.scripting.api import Script, StartError
-from logflow.scripting.destination import Hinted, ScriptDestination
+from logflow.scripting.destination import ScriptDestination
 from logflow.scripting.probe import call_probe
 from logflow.sources.probes import to_records
 from tests.support import as_dict, messages, parquet_rows, records, text_lines, values
