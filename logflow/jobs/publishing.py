@@ -1,5 +1,6 @@
 """Jobs that put messages into the formats of other systems: feeds, search, queues and visualisers."""
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -9,9 +10,11 @@ from logflow.functions.templates import macro_names, render
 from logflow.functions.text import or_empty
 from logflow.jobs.result import JobResult, finished
 from logflow.operators.bulk import BulkSettings, pack_requests
-from logflow.operators.feed import BACKLOG_SIZE, Feed, atom_document, backlog
+from logflow.operators.feed import BACKLOG_SIZE, Feed, atom_document, backlog, with_entry_texts
 from logflow.operators.history import HistoryFormat, color_legend
+from logflow.operators.ordering import sorted_and_numbered
 from logflow.operators.records import to_events
+from logflow.operators.skew import salted_join
 from logflow.sinks.files import output_folder, write_document, write_lines, write_table
 from logflow.sources.documents import DATE_MEMBER, parse_documents
 from logflow.storage.workspace import materialize
@@ -23,7 +26,7 @@ def publish_feed(messages: DataFrame, feed: Feed, output: str, size: int = BACKL
     """Write the newest ``size`` messages as the Atom document ``output/feed/feed.xml``."""
     folder = output_folder(messages.sparkSession, output)
     target = folder / "feed"
-    document = materialize(atom_document(backlog(messages, size), feed))
+    document = materialize(atom_document(backlog(with_entry_texts(messages, feed), size), feed))
     write_document(document, "feed", target, "feed.xml")
     return finished(folder, document, file=(target / "feed.xml").path)
 
@@ -67,7 +70,8 @@ def export_history(
     """Write one history line per stored document to ``output/history``, ordered by ``sort_member``.
 
     Templates name the documents' members. With a ``color_key`` template, each line ends in the
-    colour of its key. The ids of documents that cannot be read go to ``output/unreadable``.
+    colour of its key. ``output/index`` has every line with its ``line_no`` and document. The ids of
+    documents that cannot be read go to ``output/unreadable``.
     """
     folder = output_folder(dump.sparkSession, output)
     require(sort_member=sort_member)
@@ -94,8 +98,16 @@ def export_history(
 
     history = documents.where(readable).drop(readable)
     if color_key:
-        legend = color_legend(history, F.col("color_key"), HISTORY_ORDER, start_hue).select("color_key", "color")
-        colored = history.join(materialize(legend), "color_key", "left")
-        history = colored.withColumn("line", F.concat_ws("|", "line", "color"))
-    write_lines(history, "line", folder / "history", order=HISTORY_ORDER)
-    return finished(folder, history.drop("color_key"), **counts.get)
+        legend = color_legend(history, F.col("color_key"), HISTORY_ORDER, start_hue)
+        legend = materialize(legend.select("color_key", "color", "messages"))
+        colored = salted_join(history, legend, "color_key", "object_id", counted_in="messages")
+        history = colored.withColumn("line", F.concat_ws("|", "line", "color")).drop("messages")
+
+    # Kept as it is, the one sorted copy serves both outputs.
+    numbered = sorted_and_numbered(history.drop("color_key"), HISTORY_ORDER, "line_no").persist(StorageLevel.DISK_ONLY)
+    try:
+        write_lines(numbered, "line", folder / "history")
+        index = write_table(numbered, folder / "index")
+    finally:
+        numbered.unpersist()
+    return finished(folder, index, **counts.get)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from logflow.errors import require, require_positive
 from logflow.functions.fields import json_object
+from logflow.functions.selection import Selection
 from logflow.functions.text import without_suffix
-from logflow.operators.ordering import position, scan
+from logflow.operators.ordering import ARRIVAL, BLOCK, in_aligned_blocks
 from logflow.operators.records import select_pairs
 
 # The request format: what goes before each document, and the members that every document gets.
@@ -41,6 +42,7 @@ REQUEST_SCHEMA = (
     "batch_no bigint, path string, msg_ids array<bigint>, members bigint, last_number bigint,"
     " closed_at timestamp_ntz, is_full boolean, body string"
 )
+_PART_TYPE = "struct<msg_ids:array<bigint>,members:bigint,closed_at:timestamp_ntz,text:string>"
 
 
 def pack_requests(messages: DataFrame, settings: BulkSettings, earlier: DataFrame | None = None) -> DataFrame:
@@ -49,24 +51,25 @@ def pack_requests(messages: DataFrame, settings: BulkSettings, earlier: DataFram
     Messages are numbered from 1 in arrival order, and a request ends before every multiple of the
     batch size, so the first holds one message less. ``is_full`` is false for an unfinished last
     request. Passing the result of the run before as ``earlier`` continues its numbering and fills up
-    its unfinished request. No group is ever larger than one request.
+    its unfinished request. No group is ever larger than one request, and messages are shuffled once.
     """
-    number = F.col("number")
+    first, unfinished = 1, F.lit(None).cast(_PART_TYPE)
+    rows = messages.withColumn("unfinished", unfinished)
     if earlier is not None:
-        number += F.coalesce(earlier.agg(F.max("last_number")).scalar(), F.lit(0))
-    parts = select_pairs(scan(messages, number=position(1)), add=DOCUMENT_MEMBERS).select(
-        number.alias("last_number"),
-        F.array("msg_id").alias("msg_ids"),
-        F.array_size("selected").alias("members"),
-        F.col("recvd").alias("closed_at"),
-        F.concat(F.lit(ACTION_LINE), json_object("selected")).alias("text"),
-    )
-    if earlier is not None:
-        unfinished = earlier.where(~F.col("is_full")).withColumn("text", without_suffix(F.col("body"), "\n"))
-        parts = parts.unionByName(unfinished.select(parts.columns))
+        # The unfinished request sorts before all messages, and takes the last number that it holds.
+        last_number, open_requests = earlier.agg(F.max("last_number"), F.count_if(~F.col("is_full"))).first()
+        first += (last_number or 0) - open_requests
+        unfinished = F.struct("msg_ids", "members", "closed_at", without_suffix(F.col("body"), "\n")).cast(_PART_TYPE)
+        carried = earlier.where(~F.col("is_full")).select(unfinished.alias("unfinished"))
+        rows = rows.unionByName(carried, allowMissingColumns=True)
 
+    numbered = in_aligned_blocks(rows, ARRIVAL, "last_number", first, settings.batch_size)
+    text = F.concat(F.lit(ACTION_LINE), json_object("selected"))
+    part = F.struct(F.array("msg_id"), F.array_size("selected"), "recvd", text).cast(_PART_TYPE)
     return (
-        parts.groupBy(F.expr(f"last_number div {settings.batch_size:d}").alias("batch_no"))
+        select_pairs(numbered, Selection(keys=["*"], add=DOCUMENT_MEMBERS))
+        .select(BLOCK, "last_number", F.inline(F.array(F.coalesce("unfinished", part))))
+        .groupBy(BLOCK, F.expr(f"last_number div {settings.batch_size:d}").alias("batch_no"))
         .agg(
             F.sort_array(F.collect_list(F.struct("last_number", "msg_ids", "text"))).alias("parts"),
             F.sum("members").alias("members"),

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logflow.errors import require, require_positive
-from logflow.functions.templates import message_or_time_value, render
-from logflow.functions.text import xml_escape
-from logflow.functions.times import time_literal
-from logflow.operators.ordering import ARRIVAL, top_per_key, top_rows, with_key_size
+from logflow.functions.templates import message_or_time_value
+from logflow.functions.text import with_visible_controls, xml_escape
+from logflow.operators.ordering import ARRIVAL, row_count, top_per_key, top_rows
+from logflow.operators.template_calls import with_rendered
 
 BACKLOG_SIZE = 100
 
@@ -42,17 +42,10 @@ def backlog(messages: DataFrame, size: int = BACKLOG_SIZE, by: Sequence[str] = (
     """
     require_positive(size=size)
     if by:
-        newest = top_per_key(messages, by, [F.desc(name) for name in ARRIVAL], size)
+        newest, total = top_per_key(messages, by, ARRIVAL, size, ascending=False), F.col("key_size")
     else:
-        newest = top_rows(_since_nth_newest(messages, size), [F.col(name) for name in ARRIVAL], size, ascending=False)
-    sized = with_key_size(newest, messages, by, "_size")
-    return sized.select((F.col("_size") - F.col("place")).alias("entry_id"), *messages.columns)
-
-
-def _since_nth_newest(messages: DataFrame, n: int) -> DataFrame:
-    """Finding the time first reads one column; the filter then skips nearly all row groups of the others."""
-    since = messages.select("recvd").orderBy(F.desc("recvd")).limit(n).agg(F.min("recvd")).collect()[0][0]
-    return messages.where(F.col("recvd") >= time_literal(since))
+        newest, total = top_rows(messages, [F.desc(name) for name in ARRIVAL], size), row_count(messages)
+    return newest.select((total - F.col("place")).alias("entry_id"), *messages.columns)
 
 
 def extend_backlog(previous: DataFrame, messages: DataFrame, size: int = BACKLOG_SIZE) -> DataFrame:
@@ -62,11 +55,15 @@ def extend_backlog(previous: DataFrame, messages: DataFrame, size: int = BACKLOG
     return merged.withColumn("entry_id", F.col("entry_id") + evicted)
 
 
+def with_entry_texts(messages: DataFrame, feed: Feed) -> DataFrame:
+    """Add each message's ``entry_title`` and ``entry_description``."""
+    templates = {"entry_title": feed.entry_title, "entry_description": feed.entry_description}
+    return with_rendered(messages, templates, message_or_time_value)
+
+
 def atom_document(entries: DataFrame, feed: Feed) -> DataFrame:
-    """One row with the number of ``entries`` and the ``feed`` text, for an unkeyed :func:`backlog`."""
-    title, description = (
-        xml_escape(render(template, message_or_time_value)) for template in (feed.entry_title, feed.entry_description)
-    )
+    """One row with the number of ``entries`` and the ``feed`` text, for an unkeyed backlog with its entry texts."""
+    title, description = (with_visible_controls(xml_escape(name)) for name in ("entry_title", "entry_description"))
     entry = F.struct("entry_id", F.format_string(ENTRY_FORMAT, title, description, "entry_id").alias("xml"))
     body = F.array_join(F.sort_array(F.collect_list(entry))["xml"], "")
     return entries.agg(

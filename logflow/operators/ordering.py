@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from logflow.functions.columns import EXACT_JSON, literal, to_column
+from logflow.operators.skew import hot_keys
 from logflow.session import shuffle_partitions
 
 ARRIVAL = ("recvd", "msg_id")
@@ -38,9 +39,8 @@ MAX_BLOCKS = 1 << 16
 MIN_BLOCK_ROWS = 10_000
 MIN_BLOCK_ROWS_SETTING = "spark.logflow.minBlockRows"
 
-_BLOCK = "_block"
-# The default of spark.sql.optimizer.windowGroupLimitThreshold.
-_EARLY_LIMIT_ROWS = 1000
+BLOCK = "_block"
+_PART = "_part"
 
 
 @dataclass(frozen=True)
@@ -115,45 +115,49 @@ class OrderedScan:
 
     ``order`` must tell apart the rows of each ``by`` key; null is a key like any other. Columns
     of a later :meth:`add` may use those of an earlier one, and all share a single shuffle.
-    ``sample_from`` names cheaper rows with about the same distribution to choose the cuts from.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        by: Sequence[str] = (),
-        order: Sequence[str] = ARRIVAL,
-        sample_from: DataFrame | None = None,
-    ):
-        self._order = F.struct(*order)
-        self._window = Window.partitionBy(*by, _BLOCK).orderBy(*order)
+    def __init__(self, rows: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ARRIVAL):
+        self._by, self._order = by, F.struct(*order)
+        self._window = Window.partitionBy(*by, BLOCK).orderBy(*order)
         key = F.struct(*by) if by else F.lit(0)
         key_hash = F.xxhash64(key)
         place = F.struct(key_hash.alias("hash"), key.alias("key"), self._order.alias("at"))
-        places = (rows if sample_from is None else sample_from).select(place.alias("place"))
+        places = rows.select(place.alias("place"))
         self._cuts = _cuts_of_large_keys(places, _min_block_rows(rows) if by else 1)
 
         # Block n starts at the n-th cut. Block 0 stands for "this key is not cut".
         if not self._cuts:
-            self._rows = rows.withColumn(_BLOCK, F.lit(0))
+            self._rows = rows.withColumn(BLOCK, F.lit(0))
             return
         self._may_be_cut = key_hash.isin([cut["hash"] for cut in self._cuts if cut["at"] is None])
         place_type = places.schema["place"].dataType.toNullable()
-        self._rows = search_sorted(rows, self._cuts, place_type, F.when(self._may_be_cut, place), _BLOCK)
+        self._rows = search_sorted(rows, self._cuts, place_type, F.when(self._may_be_cut, place), BLOCK)
         if by:
             # The hash only spares most rows the search. Whether a block is the row's is decided by the key.
             keys = literal([cut["key"] for cut in self._cuts], ArrayType(place_type["key"].dataType))
-            block = F.col(_BLOCK)
-            self._rows = self._rows.withColumn(_BLOCK, F.when(F.get(keys, block - 1) == key, block).otherwise(0))
+            block = F.col(BLOCK)
+            self._rows = self._rows.withColumn(BLOCK, F.when(F.get(keys, block - 1) == key, block).otherwise(0))
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_BLOCK)
+        return self._rows.drop(BLOCK, _PART)
+
+    @property
+    def blocked(self) -> DataFrame:
+        """The rows with the number of their :data:`BLOCK`."""
+        return self._rows
+
+    def deal_in_order(self) -> None:
+        """Send successive blocks to successive partitions, in the same shuffle that the running columns need."""
+        dealt = self._rows.withColumn(_PART, (F.col(BLOCK) / BLOCKS_PER_PARTITION).cast("int"))
+        self._rows = dealt.repartitionById(len(self._cuts) // BLOCKS_PER_PARTITION + 1, _PART)
+        self._window = self._window.partitionBy(_PART, BLOCK, *self._by)
 
     def add(self, **columns: Running) -> "OrderedScan":
         values = {name: running.within_block(self._window) for name, running in columns.items()}
         if self._cuts:
-            inherited = F.get(self._inherited_by_block(columns), F.col(_BLOCK) - 1)
+            inherited = F.get(self._inherited_by_block(columns), F.col(BLOCK) - 1)
             values = {name: columns[name].merge(inherited[name], own) for name, own in values.items()}
         self._rows = self._rows.withColumns(values)
         return self
@@ -162,10 +166,10 @@ class OrderedScan:
         """A constant array of what each block inherits."""
         summaries = (
             self._rows.where(self._may_be_cut)
-            .groupBy(_BLOCK)
+            .groupBy(BLOCK)
             .agg(*(running.summary(self._order).alias(name) for name, running in columns.items()))
         )
-        as_json = summaries.select(_BLOCK, F.to_json(F.struct(*columns), EXACT_JSON))
+        as_json = summaries.select(BLOCK, F.to_json(F.struct(*columns), EXACT_JSON))
         summary_of = {block: json.loads(text) for block, text in as_json.collect()}
 
         inherited = []
@@ -228,6 +232,51 @@ def scan(rows: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ARRIVAL
     return OrderedScan(rows, by, order).add(**columns).rows
 
 
+def number_rows(rows: DataFrame, order: Sequence[str] = ARRIVAL, **keys_of: Sequence[str]) -> DataFrame:
+    """Add several numberings from 0, each per its own key columns, for the price of one scan.
+
+    All share the blocks of the whole table, one pass that counts each key in each block, and one
+    shuffle. The counts stay a table: what a key had before a block joins the block as a leading row.
+    """
+    blocked = OrderedScan(rows, order=order).blocked
+    counts = blocked.groupBy(BLOCK, *dict.fromkeys(name for by in keys_of.values() for name in by)).count()
+    merged, numbers = blocked.withColumn("_one", F.lit(1)), {}
+    for name, by in keys_of.items():
+        # A key has at most one row per block here, so this window is bounded even without a key.
+        before = F.sum("count").over(Window.partitionBy(*by).orderBy(BLOCK)) - F.col("count")
+        leading = counts.groupBy(BLOCK, *by).agg(F.sum("count").alias("count")).select(BLOCK, *by, before.alias(name))
+        merged = merged.unionByName(leading, allowMissingColumns=True)
+        so_far = Window.partitionBy(BLOCK, *by).orderBy("_one", *order).rowsBetween(Window.unboundedPreceding, 0)
+        numbers[name] = F.sum(F.coalesce(name, "_one")).over(so_far) - 1
+    return merged.repartition(BLOCK).withColumns(numbers).where("_one = 1").drop("_one", BLOCK)
+
+
+def sorted_and_numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's number from 0, and leave the rows in that order from the first partition to the last."""
+    ordered = OrderedScan(rows, order=order)
+    ordered.deal_in_order()
+    return ordered.add(**{name: position()}).rows
+
+
+def in_aligned_blocks(rows: DataFrame, order: Sequence[str], name: str, first: int, multiple: int) -> DataFrame:
+    """Number the rows from ``first``, and partition them by a :data:`BLOCK` that starts at a ``multiple`` only.
+
+    Grouping by the block and the number's quotient then needs no further shuffle. The exact starts come
+    from a scan of the ``order`` columns alone, so whole rows are shuffled once.
+    """
+    places = rows.select(F.struct(*order).alias("place"))
+    blocks = min(BLOCKS_PER_PARTITION * shuffle_partitions(rows), MAX_BLOCKS)
+    stride = multiple * (places.count() // (blocks * multiple) + 1)
+    number = F.col("number")
+    openers = scan(places, order=["place"], number=position(first)).where((number % stride == 0) & (number > first))
+    as_json = openers.select(number, F.to_json("place", EXACT_JSON))
+    starts = [json.loads(text) for _, text in sorted(as_json.collect())]
+
+    blocked = search_sorted(rows, starts, places.schema["place"].dataType.toNullable(), F.struct(*order), BLOCK)
+    block_first = F.greatest(F.lit(first), (F.col(BLOCK).cast("bigint") + first // stride) * stride)
+    return blocked.withColumn(name, block_first + F.row_number().over(Window.partitionBy(BLOCK).orderBy(*order)) - 1)
+
+
 def latest_per_key(rows: DataFrame, by: Sequence[str], order: Sequence[str] = ARRIVAL) -> DataFrame:
     """The last row of every key. Each task reduces its own rows first, so a hot key costs nothing extra."""
     others = [name for name in rows.columns if name not in by]
@@ -235,40 +284,46 @@ def latest_per_key(rows: DataFrame, by: Sequence[str], order: Sequence[str] = AR
     return latest.select(*(name if name in by else f"_latest.{name}" for name in rows.columns))
 
 
-def top_per_key(rows: DataFrame, by: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
-    """The first ``count`` rows of every key, with their ``place`` from 1.
+def top_per_key(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, *, ascending: bool = True
+) -> DataFrame:
+    """The first ``count`` rows of every key, with their ``place`` from 1 and the ``key_size``. Null is a key too.
 
-    For up to 1000 rows, Spark applies the limit in every task before the shuffle, so a hot key
-    sends no more than ``count`` rows per task. Where that is still much, or the limit is higher,
-    the key is first reduced in separate shares.
+    Whole rows are shuffled once. For large keys, the last rank that makes it is found beforehand,
+    from the ``order`` columns alone and in salted shares, so that only their winners travel.
     """
 
-    def first_rows(candidates: DataFrame, *share: Column) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*by, *share).orderBy(*order))
-        return candidates.withColumn("place", place).where(F.col("place") <= count)
+    def ranking(*partition: str) -> WindowSpec:
+        direction = F.asc_nulls_first if ascending else F.desc_nulls_first
+        return Window.partitionBy(*partition).orderBy(direction("_rank")).rowsBetween(Window.unboundedPreceding, 0)
+
+    rank, place, last = F.col("_rank"), F.col("place"), F.col("_last")
+    ranked = rows.withColumns({"_key": F.struct(*by), "_rank": F.struct(*order)})
+    sizes = ranked.groupBy("_key").count()
+    large = F.broadcast(hot_keys(sizes, max(count, _min_block_rows(rows))).select("_key"))
+    last_winners = (
+        ranked.join(large, "_key")
+        .select("_key", rank, F.pmod(F.hash(rank), isqrt(shuffle_partitions(rows)) + 1).alias("_share"))
+        .withColumn("place", F.row_number().over(ranking("_key", "_share")))
+        .where(place <= count)
+        .withColumn("place", F.row_number().over(ranking("_key")))
+        .where(place == count)
+        .select("_key", rank.alias("_last"))
+    )
+    may_win = last.isNull() | (rank <= last if ascending else rank >= last)
+    candidates = ranked.join(F.broadcast(last_winners), "_key", "left").where(may_win)
 
-    partitions = shuffle_partitions(rows)
-    if count > _EARLY_LIMIT_ROWS or count * partitions > _min_block_rows(rows):
-        salted = rows.withColumn("_share", F.spark_partition_id() % isqrt(partitions))
-        rows = first_rows(salted, F.col("_share")).drop("_share")
-    return first_rows(rows)
+    # A key's size comes as a row without a rank, which sorts first. That spares a join and its shuffle.
+    placed = candidates.unionByName(sizes.toDF("_key", "key_size"), allowMissingColumns=True).withColumns(
+        {"place": F.row_number().over(ranking("_key")), "key_size": F.max("key_size").over(ranking("_key"))}
+    )
+    return placed.where(place.between(2, count + 1)).select(*rows.columns, (place - 1).alias("place"), "key_size")
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column], count: int, *, ascending: bool = True) -> DataFrame:
+def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows of the table, with their ``place`` from 1. Each task keeps only that many."""
-    entry = F.struct(F.struct(*order).alias("rank"), F.struct(*rows.columns).alias("row"))
-    in_order = F.sort_array(F.collect_list(entry), ascending)["row"]
-    best = rows.orderBy(*order, ascending=ascending).limit(count).agg(in_order.alias("rows"))
-    return best.select(F.posexplode("rows")).select("col.*", (F.col("pos") + 1).alias("place"))
-
-
-def with_key_size(chosen: DataFrame, rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Add to ``chosen`` the number of ``rows`` that have the same key; null is a key too."""
-    if not by:
-        return chosen.withColumn(name, row_count(rows))
-    key = F.struct(*by).alias("_key")
-    sizes = rows.groupBy(*by).agg(F.count("*").alias(name)).select(key, name)
-    return chosen.select("*", key).join(sizes, "_key").drop("_key")
+    best = rows.orderBy(*order).limit(count).withColumn("place", F.spark_partition_id())
+    return best.withColumn("place", F.row_number().over(Window.partitionBy("place").orderBy(*order)))
 
 
 def row_count(rows: DataFrame) -> Column:

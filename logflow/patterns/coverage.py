@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logflow.functions.columns import literal_rows
 from logflow.functions.text import shape
 from logflow.functions.times import HOUR, period_start
-from logflow.operators.ordering import top_per_key, top_rows, with_key_size
+from logflow.operators.ordering import top_per_key, top_rows
 from logflow.patterns.parser import Parser
 from logflow.storage.workspace import materialize
 
@@ -68,5 +68,5 @@ def sample_per_program(messages: DataFrame, count: int = 20, seed: int = 0) -> D
     """
     population = materialize(messages.select("msg_id", "program", "message"))
     lot = F.xxhash64(F.lit(seed), "msg_id")
-    drawn = top_per_key(population, ["program"], [lot, F.col("msg_id")], count).drop("place")
-    return with_key_size(drawn, population, ["program"], "group_size")
+    drawn = top_per_key(population, ["program"], [lot, "msg_id"], count)
+    return drawn.drop("place").withColumnRenamed("key_size", "group_size")

@@ -89,10 +89,10 @@ GROUP BY 1, 2 HAVING 100 * count(*) >= (SELECT count(*) FROM log_messages)
 
 def field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dynamic fields in use, how often they hold integers, and about how many values they take."""
-    return field_profile(read_table(spark, data_dir, "log_messages", spread=True))
+    return field_profile(read_table(spark, data_dir, "log_messages"))
 
 
 def severity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The severity that the text suggests, for the last day and for all messages without one."""
-    messages = read_table(spark, data_dir, "log_messages", spread=True)
+    messages = read_table(spark, data_dir, "log_messages")
     return classify_severity(messages, new_folder(spark, "severity")).records

@@ -7,7 +7,6 @@ from logflow.functions.templates import render
 from logflow.jobs.publishing import HISTORY_ORDER, export_history, publish_feed, write_bulk_requests, write_events
 from logflow.operators.feed import Feed, backlog
 from logflow.operators.history import color_legend, with_progress
-from logflow.operators.ordering import position, scan
 from logflow.plans import sql
 from logflow.sources.documents import parse_documents
 from logflow.sources.tables import read_table
@@ -30,8 +29,8 @@ ATOM_FEED_JOB_SQL = f"""
 SELECT count(*)::INTEGER AS entries, concat(
     '<?xml version="1.0"?>\n<feed xmlns="http://www.w3.org/2005/Atom">\n',
     '<title>A sample RSS feed</title><link>localhost:8192</link>',
-    string_agg(concat('<entry>\n <title>', {sql.xml_escape("title")}, '</title>\n <description>',
-                      {sql.xml_escape("message")}, '</description>\n <id>', id, '</id>\n</entry>\n'), '' ORDER BY id),
+    string_agg(concat('<entry>\n <title>', {sql.entry_text("title")}, '</title>\n <description>',
+                      {sql.entry_text("message")}, '</description>\n <id>', id, '</id>\n</entry>\n'), '' ORDER BY id),
     '</feed>\n') AS feed
 FROM (
     SELECT concat(host, ' has a new message for you [', {sql.classic_date(sql.SENT)}, ']') AS title, message,
@@ -89,7 +88,7 @@ FROM documents JOIN numbered USING (msg_id) GROUP BY 1
 
 def event_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every message in the versioned JSON event layout, as a record for the topic ``logs``."""
-    messages = read_table(spark, data_dir, "log_messages", spread=True)
+    messages = read_table(spark, data_dir, "log_messages")
     return write_events(messages, "logs", new_folder(spark, "events")).records
 
 
@@ -109,7 +108,7 @@ FROM (SELECT msg_id, name, arg_max(value, priority) AS text FROM candidates GROU
 
 def ordered_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored documents in the order of their HOST member, with the progress on every tenth."""
-    documents = parse_documents(read_table(spark, data_dir, "stored_docs", spread=True), ["HOST"])
+    documents = parse_documents(read_table(spark, data_dir, "stored_docs"), ["HOST"])
     readable = materialize(documents.select("object_id", "is_readable", F.col("members")[0].alias("sort_value")))
     return with_progress(readable.where("is_readable").drop("is_readable"), HISTORY_ORDER)
 
@@ -123,14 +122,10 @@ FROM (
 """
 
 
-def _numbered(history: DataFrame) -> DataFrame:
-    return scan(history, order=HISTORY_ORDER, line_no=position())
-
-
 def history_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored documents, in date order, as a history file for a log visualiser."""
-    job = export_history(read_table(spark, data_dir, "stored_docs", spread=True), new_folder(spark, "history"))
-    return _numbered(job.records).select("object_id", "line_no", "line")
+    job = export_history(read_table(spark, data_dir, "stored_docs"), new_folder(spark, "history"))
+    return job.records.select("object_id", "line_no", "line")
 
 
 _HISTORY = f"""(
@@ -145,9 +140,9 @@ HISTORY_EXPORT_JOB_SQL = f"SELECT object_id, line_no, line FROM {_HISTORY}"
 
 def history_color_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored documents as a history file in which every host has its own colour."""
-    dump = read_table(spark, data_dir, "stored_docs", spread=True)
+    dump = read_table(spark, data_dir, "stored_docs")
     job = export_history(dump, new_folder(spark, "history"), color_key="${HOST}")
-    return _numbered(job.records).select("object_id", "line_no", "color", "line")
+    return job.records.select("object_id", "line_no", "color", "line")
 
 
 HISTORY_COLOR_EXPORT_JOB_SQL = f"""

@@ -50,6 +50,13 @@ def xml_escape(text: str) -> str:
         .replace('"', '&quot;').replace('''', '&#39;')"""
 
 
+def entry_text(text: str) -> str:
+    """Escaped for a feed, where control characters become references too."""
+    return f"""coalesce(array_to_string(list_transform(regexp_extract_all({xml_escape(text)}, '(?s).'), lambda c: if(
+        (ord(c) BETWEEN 1 AND 31 OR ord(c) BETWEEN 127 AND 159) AND ord(c) NOT IN (9, 10, 13, 133),
+        printf('&#x%x;', ord(c)), c)), ''), '')"""
+
+
 def line_feeds(text: str) -> str:
     return f"(len(string_split(coalesce({text}, ''), chr(10))) - 1)"
 
@@ -106,6 +113,18 @@ READABLE_DOCS = """(
     SELECT DISTINCT object_id, CASE WHEN json_valid(doc) THEN doc END AS doc
     FROM stored_docs WHERE CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' END)"""
 
+SOCKET_LINES = rf"""
+WITH texts AS (
+    SELECT socket, string_split(string_agg(payload, '' ORDER BY recvd, frame_id), chr(10)) AS lines
+    FROM socket_frames GROUP BY socket
+), line_ends AS (
+    SELECT socket, row_number() OVER (PARTITION BY socket ORDER BY recvd, frame_id) AS line_no, frame_id, recvd
+    FROM (SELECT *, unnest(range({line_feeds("payload")})) FROM socket_frames))
+SELECT line_ends.*, regexp_replace(line, '\r$', '') AS message
+FROM line_ends JOIN (SELECT socket, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM texts)
+USING (socket, line_no)
+"""
+
 _REFERENCE = r"%\{([A-Za-z0-9_]+)(:[^}]*)?\}"
 
 DEFINITIONS = r"""(

@@ -3,24 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logflow.functions.fields import field
+from logflow.functions.full_templates import FullTemplate
 from logflow.functions.text import or_empty
-from logflow.jobs.upserts import FieldStateTable
 from logflow.operators.chains import resolve_chains
-from logflow.operators.ordering import ARRIVAL, OrderedScan, position, scan
+from logflow.operators.ordering import ARRIVAL, number_rows
 from logflow.operators.state import lookup, track, traffic_per_user, volume_fill
-from logflow.operators.template_calls import render_with_calls
+from logflow.operators.template_calls import with_rendered
 from logflow.plans import sql
 from logflow.sources.tables import read_table
-from logflow.storage.workspace import new_folder
-from logflow.streaming.replay import time_ranges
 
 
 def running_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's number in the whole log, from 0, and among those of its host and program, from 1."""
     sender = ["host", "program"]
     messages = read_table(spark, data_dir, "log_messages").select(*ARRIVAL, *sender).fillna("")
-    counted = OrderedScan(scan(messages, ordinal=position()), sender, sample_from=messages).add(counter=position(1))
-    return counted.rows.select("msg_id", "ordinal", "counter")
+    return number_rows(messages, ordinal=[], earlier=sender).selectExpr("msg_id", "ordinal", "earlier + 1 AS counter")
 
 
 RUNNING_COUNTER_SQL = """
@@ -80,8 +77,8 @@ WHERE size IS NOT NULL GROUP BY 1, 2
 
 def template_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A template with function calls: the program that the host ran before, its present one, and a quotient."""
-    template = "${HOST}: $(state ${HOST}) -> $(state ${HOST} ${PROGRAM}), fill $(// ${used} ${total})"
-    return render_with_calls(read_table(spark, data_dir, "log_messages", spread=True), template)
+    line = FullTemplate("${HOST}: $(state ${HOST}) -> $(state ${HOST} ${PROGRAM}), fill $(// ${used} ${total})")
+    return with_rendered(read_table(spark, data_dir, "log_messages"), {"line": line}).select("msg_id", "line")
 
 
 TEMPLATE_FUNCTIONS_SQL = f"""
@@ -98,22 +95,6 @@ def state_chain_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.withColumnsRenamed({"key": "job", "value": "owner"})
 
 
-def state_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored latest value of every field on every host, merged in three loads with the middle one late."""
-    messages = read_table(spark, data_dir, "log_messages")
-    table = FieldStateTable(spark, new_folder(spark, "state"))
-    first, second, third = time_ranges(messages, "recvd", 3)
-    for load_id, stretch in {"first": first, "third": third, "late second": second}.items():
-        table.merge(messages.where(stretch), load_id)
-    return table.snapshot()
-
-
-STATE_SNAPSHOT_UPSERT_SQL = f"""
-SELECT coalesce(host, '') AS host, name, value, msg_id, recvd FROM {sql.set_fields()} JOIN log_messages USING (msg_id)
-QUALIFY row_number() OVER (PARTITION BY coalesce(host, ''), name ORDER BY recvd DESC, msg_id DESC) = 1
-"""
-
-
 def disk_fill_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full every volume is, by its latest readable report."""
     return volume_fill(read_table(spark, data_dir, "log_messages"))

@@ -9,6 +9,7 @@ from logflow.functions.fields import json_object, pair
 from logflow.functions.numbers import parse_digits
 from logflow.functions.text import lines, or_empty
 from logflow.operators.ordering import top_per_key
+from logflow.storage.workspace import materialize
 
 # The columns of a listing. The last one runs to the end of the line.
 PROCESS_COLUMNS = ("pid", "cpu", "rss", "vsize", "cmd")
@@ -89,7 +90,7 @@ def top_memory_users(listings: DataFrame, count: int = 5) -> DataFrame:
     per_day = per_listing.groupBy("host", "day", "command").agg(
         F.max("rss").alias("peak_rss"), F.max("processes").alias("peak_processes"), F.count("*").alias("samples")
     )
-    ranked = top_per_key(per_day, ["host", "day"], [F.desc("peak_rss"), F.asc("command")], count)
+    ranked = top_per_key(materialize(per_day), ["host", "day"], [-F.col("peak_rss"), "command"], count)
     return ranked.select("host", "day", "place", "command", "peak_rss", "peak_processes", "samples")
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from logflow.errors import ConfigError
 from logflow.functions.fields import PAIRS_TYPE
-from logflow.storage.folders import Folder
 
 SCHEMAS = {
     "log_messages": (
@@ -35,29 +34,16 @@ SCHEMAS = {
 }
 
 MAX_SETTINGS_ROWS = 10_000
-_ROW_GROUP_BYTES = 128 << 20
-_SMALLEST_SHARE_BYTES = 256 << 10
 
 
-def read_as(spark: SparkSession, path: str, table: str, *, spread: bool = False) -> DataFrame:
-    """Read Parquet at ``path`` with the declared schema of ``table``.
-
-    A single file with fewer row groups than the cluster has cores leaves cores idle. ``spread``
-    deals such a file out first, which pays off before heavy per-row work. Larger inputs and
-    folders are never shuffled here.
-    """
-    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
-    source = Folder(spark, path)
-    if spread and source.is_file():
-        cores, size = spark.sparkContext.defaultParallelism, source.size()
-        if 2 * _SMALLEST_SHARE_BYTES <= size < cores * _ROW_GROUP_BYTES // 2:
-            return rows.repartition(min(cores, size // _SMALLEST_SHARE_BYTES), rows.columns[0])
-    return rows
+def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read Parquet at ``path`` with the declared schema of ``table``."""
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str, *, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``."""
-    return read_as(spark, f"{data_dir}/{table}.parquet", table, spread=spread)
+    return read_as(spark, f"{data_dir}/{table}.parquet", table)
 
 
 def stream_as(

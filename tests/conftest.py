@@ -1,13 +1,20 @@
 """The Spark session and the test data that all tests share."""
 
 import os
+import shutil
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from logflow import get_session
 from logflow.operators.ordering import MIN_BLOCK_ROWS_SETTING
+from logflow.sources.tables import SCHEMAS
 from tests.awkward_tables import write_tables
+from tests.work import measure_work
+
+CONFIGURATION = ("destinations", "partition_outages", "pattern_lines", "match_rules")
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +25,14 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Tests of plans read what was scanned and shuffled from the event log.
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.eventLog.excludedPatterns": "SparkListenerJobStart,SparkListenerStageSubmitted,SparkListenerTaskStart",
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
         # No result may depend on the zone, so it is one with daylight saving time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         # Even tiny keys are cut into blocks, as the large ones of real data are.
@@ -52,6 +67,19 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def idle_dir(tmp_path_factory, small_dir) -> str:
+    """A configured collector that has received nothing."""
+    folder = tmp_path_factory.mktemp("idle")
+    for table in SCHEMAS:
+        source = f"{small_dir}/{table}.parquet"
+        if table in CONFIGURATION:
+            shutil.copy(source, folder)
+        else:
+            pq.write_table(pq.read_schema(source).empty_table(), folder / f"{table}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(params=["small_dir", "awkward_dir"])
 def any_dir(request) -> str:
     return request.getfixturevalue(request.param)
@@ -75,3 +103,9 @@ def configure(spark):
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def work_of(spark):
+    """A function that runs a query to its end, and tells what Spark read and shuffled for it."""
+    return partial(measure_work, spark)

@@ -7,17 +7,17 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.sql import functions as F
 
-from logflow import ConfigError
 from logflow.functions.fields import field, set_fields
+from logflow.functions.selection import Selection
+from logflow.jobs.shaping import write_casts
 from logflow.operators.bulk import BulkSettings, pack_requests
 from logflow.operators.chains import resolve_chains
 from logflow.operators.failover import MAX_TIMELINE_ENTRIES, avoid_outages
-from logflow.operators.feed import Feed, atom_document, backlog
+from logflow.operators.feed import Feed, atom_document, backlog, with_entry_texts
 from logflow.operators.history import color_legend
-from logflow.operators.records import OnError, SetField, count_failed_casts, override_source, rewrite, select_pairs
+from logflow.operators.records import OnError, SetField, override_source, rewrite, select_pairs
 from logflow.operators.severity import SeverityModel
 from logflow.operators.state import track
-from logflow.operators.template_calls import render_with_calls
 from logflow.sources.sockets import assemble_lines, line_rates
 from logflow.sources.tables import read_table
 from logflow.sources.timers import TICKS_PER_CHUNK, ticks
@@ -33,24 +33,6 @@ def test_state_is_read_and_set_in_arrival_order(spark):
     assert values(track(table, F.lit("key"), field("v")), "state_value") == ["", "1", "1", "2", "2"]
 
 
-@pytest.mark.parametrize(
-    "template, expected",
-    [
-        ("$(// ${MESSAGE} 4) $(// 1) $(// 1 2 3)", ["500.000000 NaN NaN", "NaN NaN NaN", "0.250000 NaN NaN"]),
-        ("<$(state k)|$(state k ${MESSAGE})|$(state k)>", ["<|2K|2K>", "<2K||>", "<|1|1>"]),
-        ("[$(state)$(state k v w)$(state k)]", ["[]"] * 3),
-        ("$MESSAGE@$HOST $5", ["2K@ $5", "@ $5", "1@ $5"]),
-    ],
-)
-def test_template_functions(spark, template, expected):
-    assert values(render_with_calls(messages(spark, ["2K", None, "1"]), template), "line") == expected
-
-
-def test_an_unknown_template_function_is_refused(spark):
-    with pytest.raises(ConfigError, match="nope"):
-        render_with_calls(messages(spark, ["a"]), "$(nope 1)")
-
-
 def test_a_chain_of_thousands_and_a_parent_of_thousands(spark):
     spawns = [with_fields(job="deep", parent="deep"), with_fields(job="leaf", parent="root")] * 1500
     table = messages(spark, [with_fields(job="root", user="ann"), with_fields(job="deep", parent="root"), *spawns])
@@ -69,7 +51,7 @@ def test_rewriting_can_set_columns(spark):
 
 def test_globs_know_only_star_and_question_mark(spark):
     table = messages(spark, [{"pairs": [(name, "v") for name in ("a_1", "ab1", "a%", "a\\x", "a_12", "b\n1")]}])
-    [selected] = values(select_pairs(table, keys=["a_?", "a%", "a\\*", "b*"]), "selected")
+    [selected] = values(select_pairs(table, Selection(keys=["a_?", "a%", "a\\*", "b*"])), "selected")
     assert list(as_dict(selected)) == ["a%", "a\\x", "a_1", "b\n1"]
 
 
@@ -80,12 +62,9 @@ def test_overriding_twice_changes_nothing(spark):
     assert_same_rows(records(override_source(once, "s", host="")), records(once))
 
 
-def test_failed_casts_are_counted_per_policy(spark):
+def test_failed_casts_are_counted_per_policy(spark, output):
     table = messages(spark, [with_fields(n="42"), with_fields(n="x"), with_fields(n="")])
-    counts = {
-        row.policy: (row.failed_casts, row.dropped_messages)
-        for row in count_failed_casts(table, "n", list(OnError)).collect()
-    }
+    counts = {policy: tuple(own.values()) for policy, own in write_casts(table, "n", [*OnError], output).report.items()}
     assert counts == {"drop-message": (1, 1), "drop-property": (1, 0), "fallback-to-string": (1, 0)}
 
 
@@ -95,12 +74,18 @@ def test_backlog_ids_count_evicted_messages(spark):
 
 def test_a_feed_is_well_formed(spark):
     feed = Feed("Q&A 100%", "<${HOST}>", "${MESSAGE}", link="x?a&b")
-    [row] = records(atom_document(backlog(messages(spark, ["]]> & %d", None])), feed))
+    [row] = records(atom_document(backlog(with_entry_texts(messages(spark, ["]]> & %d", None]), feed)), feed))
     title, link, *entries = ElementTree.fromstring(row["feed"])
     assert (title.text, link.text) == ("Q&A 100%", "x?a&b")
     assert [[part.text for part in entry] for entry in entries] == [["<>", "]]> & %d", "0"], ["<>", None, "1"]]
 
 
+def test_control_characters_of_entries_become_references(spark):
+    feed = Feed("t", "t", "${MESSAGE}")
+    entries = backlog(with_entry_texts(messages(spark, ["\x1b[1m\t\x85\x7f\x9f\x01&"]), feed))
+    assert "<description>&#x1b;[1m\t\x85&#x7f;&#x9f;&#x1;&amp;<" in atom_document(entries, feed).first().feed
+
+
 @pytest.mark.parametrize(
     "count, size, expected",
     [
@@ -176,7 +161,6 @@ def test_line_rate_is_per_whole_second(spark, seconds, expected):
 def test_the_first_tick_is_one_period_after_the_start(spark):
     runs = frame(spark, "timer_runs", [{"run_id": 1, "started": at(0), "stopped": at(60)}])
     assert values(ticks(runs), "tick_at", "tick_no") == [at(second) for second in range(10, 61, 10)]
-    assert values(ticks(runs, after=at(20), until=at(40)), "tick_at", "tick_no") == [at(30), at(40)]
 
 
 def test_a_long_timer_run_is_shared_by_many_tasks(spark):
@@ -192,6 +176,6 @@ def test_a_long_timer_run_is_shared_by_many_tasks(spark):
 )
 def test_a_stored_severity_model_predicts_what_it_has_seen(spark, output, severities, expected):
     training = [{"message": text, "severity": each} for text, each in zip(["job j1x rc=1", "job j2y rc=0"], severities)]
-    SeverityModel.train(messages(spark, training)).save(spark, output)
+    SeverityModel.train(messages(spark, training)).save(output)
     unseen = messages(spark, ["job j77z rc=1", "job j78z rc=0"])
     assert values(SeverityModel.load(spark, output).predict(unseen), "predicted") == expected

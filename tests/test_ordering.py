@@ -58,6 +58,32 @@ def test_scan_equals_a_window(spark, by, count):
     assert_same_rows(records(scanned), records(expected))
 
 
+@pytest.mark.parametrize("count", [0, 1, 3000])
+def test_shared_numberings_equal_their_windows(spark, count):
+    rows, keys_of = skewed_rows(spark, count), {"overall": [], "of_host": ["host"], "of_both": ["zone", "host"]}
+    windows = {name: Window.partitionBy(*by).orderBy("recvd", "msg_id") for name, by in keys_of.items()}
+    expected = rows.withColumns({name: F.row_number().over(window) - 1 for name, window in windows.items()})
+    assert_same_rows(records(ordering.number_rows(rows, **keys_of)), records(expected))
+
+
+@pytest.mark.parametrize("first", [1, 140, 4321])
+def test_aligned_blocks_start_at_multiples(spark, first):
+    aligned = ordering.in_aligned_blocks(skewed_rows(spark, 1000), ordering.ARRIVAL, "number", first, multiple=7)
+    rows = records(aligned, *ordering.ARRIVAL)
+    assert [row["number"] for row in rows] == list(range(first, first + 1000))
+    starts = [row["number"] for before, row in zip(rows, rows[1:]) if row[ordering.BLOCK] != before[ordering.BLOCK]]
+    assert len(starts) > 10 and all(start % 7 == 0 for start in starts)
+
+
+@pytest.mark.parametrize("ascending", [True, False])
+def test_top_per_key_equals_a_window(spark, ascending):
+    rows, host = skewed_rows(spark, 3000), Window.partitionBy("host")
+    place = F.row_number().over(host.orderBy(*map(F.asc if ascending else F.desc, ordering.ARRIVAL)))
+    expected = rows.withColumns({"place": place, "key_size": F.count("*").over(host)}).where("place <= 10")
+    top = ordering.top_per_key(rows, ["host"], ordering.ARRIVAL, 10, ascending=ascending)
+    assert_same_rows(records(top), records(expected))
+
+
 def test_later_columns_build_on_earlier_ones_without_another_shuffle(spark):
     ordered = OrderedScan(skewed_rows(spark, 2000), ["host"]).add(number=position(1))
     ordered.add(triangle=running_sum("number"))
@@ -67,7 +93,7 @@ def test_later_columns_build_on_earlier_ones_without_another_shuffle(spark):
 
 @pytest.mark.parametrize("by", [[], ["host"]])
 def test_no_window_partition_holds_a_hot_key_or_instant(spark, by):
-    blocks = OrderedScan(skewed_rows(spark, 9000), by)._rows.groupBy(*by, "_block").count()
+    blocks = OrderedScan(skewed_rows(spark, 9000), by).blocked.groupBy(*by, "_block").count()
     assert blocks.agg(F.max("count")).first()[0] < 9000 / 10
 
 

@@ -2,20 +2,22 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from logflow.functions.fields import field
-from logflow.jobs.publishing import export_history
+from logflow.jobs import publishing as publishing_jobs
 from logflow.jobs.scripts import run_counting_scripts
 from logflow.operators import chains
-from logflow.operators.feed import backlog
-from logflow.patterns.mining import assign_templates
-from logflow.plans import collecting, parsing, publishing, sending, shaping, state
+from logflow.operators.skew import salted_join
+from logflow.patterns import mining
+from logflow.plans import collecting, parsing, publishing, scripts, sending, shaping, state
+from logflow.scripting import examples
 from logflow.scripting.api import Script
 from logflow.scripting.destination import ScriptDestination
 from logflow.sources.tables import read_table
-from logflow.storage.workspace import materialize
 from tests.support import frame, messages, text_lines
 
 PROJECTIONS = [
@@ -38,28 +40,33 @@ def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def final_plan_of(result) -> str:
-    result.collect()
-    return plan_of(result)
+@pytest.fixture(scope="module")
+def many_row_groups(tmp_path_factory, medium_dir) -> str:
+    folder = tmp_path_factory.mktemp("row-groups")
+    for table in ("log_messages", "stored_docs"):
+        pq.write_table(pq.read_table(f"{medium_dir}/{table}.parquet"), folder / f"{table}.parquet", row_group_size=200)
+    return str(folder)
 
 
 @pytest.fixture
-def everything_is_large(configure):
-    """Tables have many files, no join side may be broadcast, and a few kilobytes make a partition skewed."""
-    configure(
-        {
-            "spark.sql.files.maxRecordsPerFile": 500,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-        }
-    )
+def largest_shares(configure, monkeypatch):
+    """A function that watches a module's salted joins, and notes the largest task's share of each one's rows."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    shares = []
+
+    def watched(*arguments, **options):
+        joined = salted_join(*arguments, **options)
+        sizes = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+        shares.append(max(sizes) / sum(sizes))
+        return joined
+
+    return lambda module: monkeypatch.setattr(module, "salted_join", watched) or shares
 
 
 @pytest.mark.parametrize("query", PROJECTIONS)
-def test_per_message_queries_need_no_shuffle_and_no_python(spark, small_dir, query):
-    assert not re.search("Exchange|Python|Arrow", plan_of(query(spark, small_dir)))
+def test_per_message_queries_need_no_shuffle_and_no_python(spark, data_root, query):
+    for scale in ("sf0.001", "sf0.1"):
+        assert not re.search("Exchange|Python|Arrow", plan_of(query(spark, str(data_root / scale))))
 
 
 @pytest.mark.parametrize(
@@ -72,8 +79,8 @@ def test_per_message_queries_need_no_shuffle_and_no_python(spark, small_dir, que
     ],
 )
 def test_only_the_needed_columns_are_read(spark, small_dir, query, columns):
-    [read] = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(query(spark, small_dir)))
-    assert set(re.findall(r"(\w+)#", read)) == columns
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(query(spark, small_dir)))
+    assert set(re.findall(r"(\w+)#", ",".join(scans))) == columns
 
 
 @pytest.mark.parametrize("query", [parsing.grok_extract, parsing.grok_capture_names, parsing.web_traffic_hourly])
@@ -83,26 +90,57 @@ def test_all_captures_come_from_one_match(spark, small_dir, query):
 
 def test_backlogs_are_cut_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(publishing.latest_n_per_host(spark, small_dir)))
-    assert "GreaterThanOrEqual(recvd" in plan_of(backlog(read_table(spark, small_dir, "log_messages")))
 
 
-def test_the_join_on_a_hot_shape_is_split(spark, everything_is_large):
-    texts = ["the same text"] * 6000 + [f"one word is {letter}" for letter in "abcdefghij"]
-    assert "skew=true" in final_plan_of(assign_templates(messages(spark, texts), keep=["msg_id"]))
+@pytest.mark.parametrize(
+    "query, passes, large_shuffles",
+    [
+        (publishing.atom_feed_job, 2, 0),
+        (shaping.cast_pairs, 1, 0),
+        (scripts.script_scopes_job, 1, 0),
+        (scripts.script_counter_job, 4, 1),
+        (state.running_counter, 4, 1),
+        (publishing.latest_n_per_host, 3, 1),
+        (publishing.bulk_index_job, 6, 1),
+        (publishing.history_export_job, 1, 2),
+    ],
+)
+def test_passes_and_shuffles_of_whole_rows(spark, many_row_groups, work_of, query, passes, large_shuffles):
+    """Passes include counts, and those over a few narrow columns. Documents are also shuffled to drop their copies."""
+    work = work_of(lambda: query(spark, many_row_groups))
+    [(table, rows_read)] = work.rows_read.items()
+    rows = pq.read_metadata(f"{many_row_groups}/{table}.parquet").num_rows
+    assert rows_read <= passes * rows
+    assert sum(size > max(10 * rows, 0.6 * work.shuffled_bytes[0]) for size in work.shuffled_bytes) <= large_shuffles
+
+
+def test_only_a_handlers_arguments_go_to_python(spark, small_dir):
+    table = read_table(spark, small_dir, "log_messages")
+    outcomes = ScriptDestination(examples.LINE_CHECKER).run(table, keep=table.columns)
+    [call] = re.findall(r"ArrowEvalPython \[(.*?)\], \[", plan_of(outcomes))
+    assert not re.search("tags|pairs|host", call)
+
+
+def test_the_joins_on_a_hot_context_and_a_hot_shape_are_split(spark, largest_shares):
+    shares = largest_shares(mining)
+    names = [str(number).translate(str.maketrans("0123456789", "abcdefghij")) for number in range(3000)]
+    mining.assign_templates(messages(spark, [f"one word is {name}" for name in names + ["a"] * 6000]), keep=["msg_id"])
+    assert len(shares) == 2 and max(shares) < 0.4
 
 
-def test_the_join_on_a_hot_color_key_is_split(spark, output, everything_is_large):
+def test_the_join_on_a_hot_color_key_is_split(spark, output, largest_shares):
+    shares = largest_shares(publishing_jobs)
     dump = frame(spark, "stored_docs", [{"object_id": str(number), "doc": '{"HOST": "hot"}'} for number in range(6000)])
-    assert "skew=true" in final_plan_of(export_history(dump, output, color_key="${HOST}").records)
+    publishing_jobs.export_history(dump, output, color_key="${HOST}")
+    assert max(shares) < 0.4
 
 
-def test_the_join_on_a_hot_parent_is_split(spark, monkeypatch, everything_is_large):
-    plans = []
-    monkeypatch.setattr(chains, "materialize", lambda rows: plans.append(final_plan_of(rows)) or materialize(rows))
+def test_the_join_on_a_hot_parent_is_split(spark, largest_shares):
+    shares = largest_shares(chains)
     spawns = [{"pairs": [("job", f"child{number}"), ("parent", "root")]} for number in range(6000)]
     table = messages(spark, [{"pairs": [("job", "root"), ("user", "ann")]}, *spawns])
     chains.resolve_chains(table, field("job"), field("user"), field("parent"))
-    assert "skew=true" in plans[-1]
+    assert max(shares) < 0.4
 
 
 def test_retried_tasks_lose_and_repeat_nothing(spark, output):
@@ -112,5 +150,5 @@ def test_retried_tasks_lose_and_repeat_nothing(spark, output):
 
     script = Script(lambda worker, text, params: worker.emit(str(params["counter"])), stop=fail_first_attempt)
     job = run_counting_scripts(messages(spark, ["m"] * 500), {"flaky": ScriptDestination(script)}, output)
-    assert sorted(map(int, text_lines(output))) == list(range(1, 501))
+    assert sorted(map(int, text_lines(f"{output}/lines"))) == list(range(1, 501))
     assert job.report["processed"] == 500

@@ -1,29 +1,11 @@
 """Every ready-made query that SQL can state gives the same rows as its statement does in DuckDB."""
 
-import shutil
-
-import pyarrow.parquet as pq
 import pytest
 
 from logflow.plans.catalog import all_queries, sql_of
-from logflow.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, records, run_sql
 
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
-CONFIGURATION = ("destinations", "partition_outages", "pattern_lines", "match_rules")
-
-
-@pytest.fixture(scope="module")
-def idle_dir(tmp_path_factory, small_dir) -> str:
-    """A configured collector that has received nothing."""
-    folder = tmp_path_factory.mktemp("idle")
-    for table in SCHEMAS:
-        source = f"{small_dir}/{table}.parquet"
-        if table in CONFIGURATION:
-            shutil.copy(source, folder)
-        else:
-            pq.write_table(pq.read_schema(source).empty_table(), folder / f"{table}.parquet")
-    return str(folder)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -47,9 +29,14 @@ def test_query_matches_its_sql(spark, any_dir, name):
         "log_path_routing_job",
         "partition_balance",
         "resample_to_ticks",
-        "stream_fan_out",
-        "stream_resume",
-        "stream_state",
+        "cast_pairs",
+        "delivery_queue_depth",
+        "history_color_export_job",
+        "latest_n_per_host",
+        "running_counter",
+        "script_scopes_job",
+        "template_outputs_job",
+        "typed_json_payload",
     ],
 )
 def test_query_matches_its_sql_without_input(spark, idle_dir, name):
