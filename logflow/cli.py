@@ -12,19 +12,23 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from logflow.errors import ConfigError
+from logflow.functions.full_templates import FullTemplate
+from logflow.functions.selection import DEFAULT_SCOPES, Selection
 from logflow.functions.templates import DEFAULT_TEMPLATE, render
 from logflow.functions.text import unless_empty
-from logflow.jobs import classifying, collecting, parsing, publishing, scripts, sending, upserts
+from logflow.jobs import classifying, collecting, parsing, publishing, scripts, sending, shaping, upserts
 from logflow.jobs.result import JobResult
 from logflow.operators.bulk import BulkSettings
 from logflow.operators.feed import Feed
 from logflow.operators.history import HistoryFormat
-from logflow.operators.records import OnError
+from logflow.operators.records import Hinted, OnError
 from logflow.operators.routing import Destination, load_destinations
+from logflow.operators.topics import Topic
 from logflow.patterns.library import read_pattern_folder
 from logflow.patterns.parser import Parser
 from logflow.plans.catalog import all_queries
-from logflow.scripting.destination import Hinted, ScriptDestination
+from logflow.scripting.destination import ScriptDestination
+from logflow.scripting.sender import Sender
 from logflow.session import get_session
 from logflow.sinks.files import output_folder, write_table
 from logflow.sinks.queue import Producer
@@ -79,8 +83,22 @@ _STREAM = (
     _optional("--max-bytes", "most bytes to take in per batch", type=int),
 )
 _LOAD_ID = _needed("--load-id", "names the load, which is applied once")
-_DESTINATIONS = _needed("--destinations", "Parquet table of destinations")
-_TIMERS = (_needed("--timers", "Parquet table of timers"), _OUTPUT, _optional("--every", "batch interval", "1 second"))
+_FULL = _optional("--full-templates", "read templates in the full language, with $NAME and calls", action="store_true")
+_ON_ERROR = _optional("--on-error", "what a failed cast does", OnError.DROP_PROPERTY, type=OnError, choices=[*OnError])
+_DESTINATIONS = (_needed("--destinations", "Parquet table of destinations"), _FULL)
+_TIMERS = (
+    _needed("--timers", "Parquet table of timers"),
+    _OUTPUT,
+    _optional("--every", "batch interval", "1 second"),
+    _optional("--keep-batches", "remove all but so many of the batches that this run stores", type=int),
+)
+_TOPIC = (
+    _needed("--topic", "the topic that the records are for"),
+    _optional("--key", "template of the record key", "${HOST}"),
+    _optional("--template", "template of the record value", DEFAULT_TEMPLATE),
+    _optional("--width", "the topic's partitions", 8, type=int),
+    _FULL,
+)
 _RULES = (
     _needed("--rules", "Parquet table of rules"),
     _optional("--ruleset", "the ruleset to use", "main"),
@@ -97,6 +115,7 @@ _FEED = (
     _needed("--entry-title", "template of an entry's title"),
     _needed("--entry-description", "template of an entry's description"),
     _optional("--link", "the feed's link", ""),
+    _FULL,
 )
 _PRODUCER = (
     _optional("--brokers", "Kafka brokers to send the records to"),
@@ -109,7 +128,11 @@ _SCRIPT = (
     _optional("--template", "the text for formatted mode", DEFAULT_TEMPLATE),
     _assignments("--param", "NAME[:HINT]=TEMPLATE", "a parameter that is rendered for each record"),
     _assignments("--constant", "NAME[:HINT]=VALUE", "a constant, which overrides the script's default"),
-    _optional("--on-error", "what a failed cast does", OnError.DROP_PROPERTY, type=OnError, choices=list(OnError)),
+    _optional("--scope", "a scope of pairs, for pairs mode; may be repeated", action="append"),
+    _optional("--include", "a glob of further fields, for pairs mode; may be repeated", action="append"),
+    _optional("--exclude", "a glob of names to leave out, for pairs mode; may be repeated", action="append"),
+    _ON_ERROR,
+    _FULL,
 )
 
 
@@ -118,7 +141,7 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _destinations(spark: SparkSession, args: Namespace) -> list[Destination]:
-    return load_destinations(read_as(spark, args.destinations, "destinations"))
+    return load_destinations(read_as(spark, args.destinations, "destinations"), full_templates=args.full_templates)
 
 
 def _parser(spark: SparkSession, args: Namespace) -> Parser:
@@ -130,24 +153,37 @@ def _bulk_settings(args: Namespace) -> BulkSettings:
     return BulkSettings(args.batch_size, args.index, args.type)
 
 
+def _template(args: Namespace, text: str) -> str:
+    return FullTemplate(text) if args.full_templates else text
+
+
 def _feed(args: Namespace) -> Feed:
-    return Feed(args.title, args.entry_title, args.entry_description, args.link)
+    return Feed(args.title, _template(args, args.entry_title), _template(args, args.entry_description), args.link)
+
+
+def _topic(args: Namespace) -> Topic:
+    return Topic(args.topic, args.width, _template(args, args.key), _template(args, args.template))
 
 
 def _producer(args: Namespace) -> Producer:
-    properties: dict[str, dict[str, str]] = {}
-    for scoped_name, value in args.property:
-        topic, _, name = scoped_name.rpartition(":")
-        properties.setdefault(topic, {})[name] = value
-    return Producer(args.brokers, properties.pop("", {}), properties, bool(args.sync))
+    return Producer.of_scoped(args.brokers, args.property, bool(args.sync))
 
 
-def _script(args: Namespace) -> ScriptDestination:
-    def hinted(assignments: list[tuple[str, str]]) -> dict[str, Hinted]:
-        return {name.partition(":")[0]: Hinted(text, name.partition(":")[2] or "string") for name, text in assignments}
+def _hinted(assignments: list[tuple[str, str]]) -> dict[str, Hinted]:
+    return {name.partition(":")[0]: Hinted(text, name.partition(":")[2] or "string") for name, text in assignments}
 
-    script = pkgutil.resolve_name(args.script)
-    return ScriptDestination(script, args.mode, args.template, hinted(args.param), hinted(args.constant), args.on_error)
+
+def _script(args: Namespace) -> ScriptDestination:
+    scopes = args.scope or (() if args.include or args.param else DEFAULT_SCOPES)
+    return ScriptDestination(
+        pkgutil.resolve_name(args.script),
+        args.mode,
+        _template(args, args.template),
+        _hinted(args.param),
+        _hinted(args.constant),
+        args.on_error,
+        selection=Selection(scopes, args.include or (), args.exclude or ()),
+    )
 
 
 def _follow(job: StreamJob, args: Namespace, table: str = "log_messages") -> None:
@@ -183,6 +219,18 @@ def events(spark: SparkSession, args: Namespace) -> JobResult:
     return publishing.write_events(_messages(spark, args), args.topic, args.output)
 
 
+@_command(*_BATCH, _assignments("--destination", "NAME=TEMPLATE", "an output, with a template in the full language"))
+def payloads(spark: SparkSession, args: Namespace) -> JobResult:
+    """Render every message for each named destination."""
+    return shaping.write_rendered(_messages(spark, args), dict(args.destination), args.output)
+
+
+@_command(*_BATCH, _assignments("--pair", "NAME[:HINT]=TEMPLATE", "a member of the payloads"), _ON_ERROR)
+def typed_json(spark: SparkSession, args: Namespace) -> JobResult:
+    """Write JSON payloads in which pairs with the hint int are numbers."""
+    return shaping.write_typed_json(_messages(spark, args), _hinted(args.pair), [args.on_error], args.output)
+
+
 @_command(*_BATCH, *_BULK)
 def bulk_index(spark: SparkSession, args: Namespace) -> JobResult:
     """Pack messages into bulk index requests."""
@@ -216,26 +264,26 @@ def history(spark: SparkSession, args: Namespace) -> JobResult:
     )
 
 
-@_command(*_BATCH, _DESTINATIONS)
+@_command(*_BATCH, *_DESTINATIONS)
 def route(spark: SparkSession, args: Namespace) -> JobResult:
     """Write every destination's payloads."""
     return sending.route_to_destinations(_messages(spark, args), _destinations(spark, args), args.output)
 
 
-@_command(*_BATCH, _DESTINATIONS)
+@_command(*_BATCH, *_DESTINATIONS)
 def sockets(spark: SparkSession, args: Namespace) -> JobResult:
     """Write what each peer of the socket destinations gets."""
     return sending.send_to_sockets(_messages(spark, args), _destinations(spark, args), args.output)
 
 
-@_command(*_BATCH, _DESTINATIONS, *_PRODUCER)
+@_command(*_BATCH, *_DESTINATIONS, *_PRODUCER)
 def topics(spark: SparkSession, args: Namespace) -> JobResult:
     """Spool the topic destinations' records, and send them if brokers are given."""
     producer = _producer(args) if args.brokers else None
     return sending.deliver_topics(_messages(spark, args), _destinations(spark, args), args.output, producer)
 
 
-@_command(*_BATCH, _DESTINATIONS, _needed("--attempts", "Parquet table of delivery attempts"))
+@_command(*_BATCH, *_DESTINATIONS, _needed("--attempts", "Parquet table of delivery attempts"))
 def requeue(spark: SparkSession, args: Namespace) -> JobResult:
     """Rebuild the queues of what is still undelivered."""
     attempts = read_as(spark, args.attempts, "delivery_attempts")
@@ -296,16 +344,28 @@ def stream_intake(spark: SparkSession, args: Namespace) -> None:
     _follow(summaries.SocketIntake(spark, args.output), args, "socket_frames")
 
 
+@_command(*_STREAM, *_RULES, *_TOPIC)
+def stream_parse(spark: SparkSession, args: Namespace) -> None:
+    """Parse messages into keyed topic records."""
+    _follow(forwarding.ParseToTopic(spark, args.output, _parser(spark, args), _topic(args)), args)
+
+
 @_command(
     *_STREAM,
-    *_RULES,
-    _needed("--topic", "the topic that the records are for"),
-    _optional("--key", "template of the record key", "${HOST}"),
-    _optional("--width", "the topic's partitions", 8, type=int),
+    *_TOPIC,
+    _needed("--sender", "the function that opens a sender, as module:name"),
+    _needed("--outages", "Parquet table of partition outages"),
+    _assignments("--property", "NAME=VALUE", "a producer property"),
+    _assignments("--topic-property", "NAME=VALUE", "a topic property"),
+    _optional("--sync", "wait for each record's acknowledgement", action="store_true"),
+    _optional("--receipt-type", "the type of the sender's acknowledgements", Sender.receipt_type),
 )
-def stream_parse(spark: SparkSession, args: Namespace) -> None:
-    """Parse messages into keyed topic records."""
-    _follow(forwarding.ParseToTopic(spark, args.output, _parser(spark, args), args.topic, args.key, args.width), args)
+def stream_send(spark: SparkSession, args: Namespace) -> None:
+    """Hand messages to a user-written sender, each partition in arrival order."""
+    properties = dict(args.property), dict(args.topic_property)
+    sender = Sender(pkgutil.resolve_name(args.sender), *properties, bool(args.sync), args.receipt_type)
+    outages = read_as(spark, args.outages, "partition_outages")
+    _follow(ordered.OrderedTopicSend(spark, args.output, _topic(args), sender, outages), args)
 
 
 @_command(*_STREAM, *_RULES)
@@ -326,13 +386,13 @@ def stream_history(spark: SparkSession, args: Namespace) -> None:
     _follow(forwarding.LiveHistory(spark, args.output), args)
 
 
-@_command(*_STREAM, _DESTINATIONS)
+@_command(*_STREAM, *_DESTINATIONS)
 def stream_fan_out(spark: SparkSession, args: Namespace) -> None:
     """Copy messages to every destination that listens."""
     _follow(forwarding.FanOut(spark, args.output, _destinations(spark, args)), args)
 
 
-@_command(*_STREAM, _DESTINATIONS, *_PRODUCER)
+@_command(*_STREAM, *_DESTINATIONS, *_PRODUCER)
 def stream_topics(spark: SparkSession, args: Namespace) -> None:
     """Send arriving messages to the topic destinations."""
     _follow(forwarding.TopicDelivery(spark, args.output, _destinations(spark, args), _producer(args)), args)
@@ -386,9 +446,9 @@ def stream_timers(spark: SparkSession, args: Namespace) -> None:
     """Run timers on the wall clock: emit their heartbeats, or call a probe."""
     configured = read_as(spark, args.timers, "timer_runs")
     if args.probe:
-        job = timers.Monitor(spark, args.output, configured, pkgutil.resolve_name(args.probe))
+        job = timers.Monitor(spark, args.output, configured, pkgutil.resolve_name(args.probe), args.keep_batches)
     else:
-        job = timers.Heartbeats(spark, args.output, configured)
+        job = timers.Heartbeats(spark, args.output, configured, args.keep_batches)
     job.start(timers.wall_clock(spark), args.every).awaitTermination()
 
 

@@ -30,7 +30,7 @@ def store_parsed(messages: DataFrame, parser: Parser, output: str) -> JobResult:
     parsed = _with_outcome(messages.withColumnRenamed("tags", "own_tags"), parser)
     counted = parsed.observe(counts, F.count("*").alias("messages"), F.count("rule_id").alias("matched"))
     stored = write_table(counted, folder / "parsed")
-    return finished(folder, stored, **counts.get, unusable_rules=parser.unusable)
+    return finished(folder, stored, **counts.get, **parser.complaints)
 
 
 def write_parsed_lines(messages: DataFrame, parser: Parser, output: str) -> JobResult:
@@ -39,7 +39,7 @@ def write_parsed_lines(messages: DataFrame, parser: Parser, output: str) -> JobR
     parsed = parser.parse(messages)
     record = F.struct("msg_id", "recvd", "host", "program", "message", "rule_id", "tags", "pairs")
     write_lines(parsed, F.to_json(record, EXACT_JSON), folder / "lines")
-    return finished(folder, parsed, unusable_rules=parser.unusable)
+    return finished(folder, parsed, **parser.complaints)
 
 
 def store_templates(messages: DataFrame, parser: Parser, output: str) -> JobResult:
@@ -55,8 +55,8 @@ class ParsedTable(KeyedTable):
     """Stored parsed messages, which revised rules can be run over again."""
 
     def __init__(self, spark: SparkSession, output: str):
-        folder = output_folder(spark, output)
-        super().__init__(folder, _REVISED_SCHEMA, lambda rows: latest_per_key(rows, ["msg_id"], ["revision"]))
+        folder, key = output_folder(spark, output), ["msg_id"]
+        super().__init__(folder, _REVISED_SCHEMA, key, lambda rows: latest_per_key(rows, key, ["revision"]))
 
     def add(self, messages: DataFrame, parser: Parser, load_id: str) -> None:
         """Parse messages that the table does not hold yet, and store them."""

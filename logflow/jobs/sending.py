@@ -2,16 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logflow.jobs.result import JobResult, finished
 from logflow.operators.delivery import pending_queues
 from logflow.operators.ordering import ARRIVAL
+from logflow.operators.records import as_messages
 from logflow.operators.routing import Destination, check_destinations, route_payloads, send_to_peers
-from logflow.operators.topics import topic_records
+from logflow.operators.topics import Topic, keyed_records, topic_records
+from logflow.patterns.parser import Parser
 from logflow.sinks.files import output_folder, write_table
 from logflow.sinks.queue import Producer
+from logflow.sources.sockets import assemble_lines
+from logflow.storage.workspace import materialize
 
 
 def route_to_destinations(messages: DataFrame, destinations: Sequence[Destination], output: str) -> JobResult:
@@ -47,6 +51,22 @@ def write_topics(
     return finished(folder, stored, invalid_destinations=invalid)
 
 
+def forward_lines(frames: DataFrame, parser: Parser, topic: Topic, output: str) -> JobResult:
+    """Assemble socket frames into lines, parse those, and write them as keyed records, like :func:`write_topics`.
+
+    The topic's templates see a line as MESSAGE, its socket as SOURCE, and the fields that were captured.
+    """
+    folder = output_folder(frames.sparkSession, output)
+    parsed = parser.parse(as_messages(assemble_lines(frames).lines, source="socket"))
+    order = ["recvd", "frame_id", "line_no"]
+    counts = Observation()
+    records = keyed_records(parsed, topic, keep=["socket", *order, "rule_id", "tags"])
+    # Sorting reads its input twice, and parsing should happen once.
+    records = materialize(records.observe(counts, F.count("*").alias("lines"), F.count("rule_id").alias("matched")))
+    stored = write_table(records, folder / "topics", by=["topic", "partition_no"], order=order)
+    return finished(folder, stored, **counts.get, **parser.complaints)
+
+
 def deliver_topics(
     messages: DataFrame, destinations: Sequence[Destination], output: str, producer: Producer | None
 ) -> JobResult:

@@ -19,7 +19,8 @@ class DocumentTable(KeyedTable):
 
     def __init__(self, spark: SparkSession, output: str):
         folder = output_folder(spark, output)
-        super().__init__(folder / "messages", _DOCUMENT_SCHEMA, lambda rows: rows.dropDuplicates(["object_id"]))
+        key = ["object_id"]
+        super().__init__(folder / "messages", _DOCUMENT_SCHEMA, key, lambda rows: rows.dropDuplicates(key))
         self._unreadable = folder / "unreadable"
 
     def merge(self, dump: DataFrame, load_id: str) -> None:
@@ -38,7 +39,7 @@ class FieldStateTable(KeyedTable):
     """The latest value of every field on every host. An older message never replaces a newer one."""
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(output_folder(spark, output) / "state", FIELD_STATE_SCHEMA, latest_settings)
+        super().__init__(output_folder(spark, output) / "state", FIELD_STATE_SCHEMA, ["host", "name"], latest_settings)
 
     def merge(self, messages: DataFrame, load_id: str) -> None:
         self.upsert(field_settings(messages), load_id)

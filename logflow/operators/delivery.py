@@ -2,10 +2,10 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logflow.functions.times import HOUR, micros_between, period_start
+from logflow.functions.times import HOUR, micros_between, period_number, period_start, plus_seconds
 from logflow.operators.ordering import position, running_sum, scan
 from logflow.operators.routing import Destination, route
 from logflow.storage.workspace import materialize
@@ -84,10 +84,11 @@ def pending_queues(messages: DataFrame, attempts: DataFrame, destinations: Itera
 
 
 def queue_depths(messages: DataFrame, attempts: DataFrame, destinations: Iterable[Destination]) -> DataFrame:
-    """How long each acknowledged destination's queue got, for every hour in which it moved.
+    """How long each acknowledged destination's queue got, in every hour from its first message on.
 
     A message is queued from its receipt until its first success or drop; one that is reported earlier
-    leaves at once. ``peak_depth`` is the most that the queue held at any moment of the hour.
+    leaves at once. ``peak_depth`` is the most that the queue held at any moment of the hour. The hours
+    run up to the last in which any queue moved, so a queue that is stuck shows with its length.
     """
     settled = attempts.where(_settles()).groupBy("dest_id", "msg_id").agg(F.min("attempted").alias("settled"))
     leaves = F.when(F.col("settled").isNotNull(), F.greatest("settled", "recvd"))
@@ -102,7 +103,7 @@ def queue_depths(messages: DataFrame, attempts: DataFrame, destinations: Iterabl
         .where(F.col("at").isNotNull())
     )
     order, is_exit = ["at", "msg_id", "is_exit"], F.col("is_exit")
-    return (
+    busy_hours = (
         scan(materialize(timeline), ["dest_id"], order, depth=running_sum(F.when(is_exit, -1).otherwise(1)))
         .groupBy("dest_id", period_start("at", HOUR).alias("hour_start"))
         .agg(
@@ -112,6 +113,23 @@ def queue_depths(messages: DataFrame, attempts: DataFrame, destinations: Iterabl
             F.max_by("depth", F.struct(*order)).alias("end_depth"),
         )
     )
+    return _with_still_hours(materialize(busy_hours))
+
+
+def _with_still_hours(busy_hours: DataFrame) -> DataFrame:
+    """Follow every hour with those in which nothing moved, at the depth that it left."""
+    hour = period_number("hour_start", HOUR)
+    following = F.lead(hour).over(Window.partitionBy("dest_id").orderBy("hour_start"))
+    lasts = F.coalesce(following, busy_hours.agg(F.max(hour) + 1).scalar()) - hour
+    when_still = {"queued": F.lit(0), "settled": F.lit(0), "peak_depth": F.col("end_depth")}
+    later = F.col("later")
+    return (
+        busy_hours.withColumn("lasts", lasts)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
+        .withColumns({name: F.when(later > 0, value).otherwise(F.col(name)) for name, value in when_still.items()})
+        .withColumn("hour_start", plus_seconds("hour_start", later * HOUR))
+        .select(busy_hours.columns)
+    )
 
 
 def _owed(messages: DataFrame, destinations: Iterable[Destination]) -> DataFrame:
@@ -142,9 +160,12 @@ def merge_status_parts(parts: DataFrame) -> DataFrame:
 
 
 def current_status(merged_parts: DataFrame) -> DataFrame:
-    """Per message and destination, the report of the highest attempt and the number of distinct ``reports``."""
-    return (
-        merged_parts.groupBy("msg_id", "dest_id")
-        .agg(F.max("last").alias("last"), F.sum(F.bit_count("seen")).alias("reports"))
-        .select("msg_id", "dest_id", "last.*", "reports")
-    )
+    """Per message and destination, the report of the highest attempt and the number of distinct ``reports``.
+
+    Only the rare messages with attempts beyond the first word have several rows, so only they are regrouped.
+    """
+    key = ["msg_id", "dest_id"]
+    parts = merged_parts.select(*key, "last", F.bit_count("seen").cast("bigint").alias("reports"))
+    much_tried = merged_parts.where(F.col("word") != 0).select(*key)
+    regrouped = parts.join(much_tried, key, "left_semi").groupBy(*key).agg(F.max("last"), F.sum("reports"))
+    return parts.join(much_tried, key, "left_anti").union(regrouped).select(*key, "last.*", "reports")

@@ -1,22 +1,23 @@
 """Finding the ready-made queries and their SQL by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logflow.plans import collecting, insight, parsing, publishing, scripts, sending, shaping, state, streams
+from logflow.plans import collecting, insight, live, parsing, publishing, scripts, sending, shaping, state
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (parsing, shaping, state, publishing, sending, collecting, insight, scripts, streams)
+_MODULES = (parsing, shaping, state, publishing, sending, collecting, insight, scripts, live)
 
 
-def all_queries() -> dict[str, Query]:
+def all_queries(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Query]:
     """The public functions of the plan modules that return a DataFrame."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.functions.fields import each_pair, json_object, last_value
-from logflow.functions.templates import render
+from logflow.functions.fields import each_pair, last_value
+from logflow.functions.full_templates import FullTemplate
 from logflow.jobs.parsing import ParsedTable, store_parsed, store_templates, write_parsed_lines
+from logflow.jobs.sending import forward_lines
 from logflow.operators.access import failed_login_streaks, hourly_web_traffic, web_requests
-from logflow.operators.records import as_messages, select_pairs
-from logflow.operators.topics import checksum_key, with_partition
+from logflow.operators.topics import Topic
 from logflow.patterns.coverage import commonest_shapes, rule_coverage, rule_overlap, sample_per_program
-from logflow.patterns.library import expand_library, winning_definitions
+from logflow.patterns.library import expand_library, load_library, winning_definitions
 from logflow.patterns.parser import Parser
 from logflow.patterns.rules import Rule
 from logflow.patterns.suggestion import suggest_rules
 from logflow.plans import sql
 from logflow.plans.sending import TOPIC_WIDTH
-from logflow.sources.sockets import assemble_lines
 from logflow.sources.tables import read_table
 from logflow.storage.workspace import new_folder
 
@@ -30,7 +29,7 @@ def configured_parser(spark: SparkSession, data_dir: str, ruleset: str = "main")
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_messages", spread=True)
+    return read_table(spark, data_dir, "log_messages")
 
 
 def grok_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +40,10 @@ def grok_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def socket_log_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole log path: socket frames become lines, lines are parsed, and their fields go to a topic as JSON."""
-    lines = assemble_lines(read_table(spark, data_dir, "socket_frames")).lines
-    parsed = configured_parser(spark, data_dir).parse(as_messages(lines, source="socket"))
-    keyed = with_partition(parsed, checksum_key(render("${SOURCE}/${client}")), TOPIC_WIDTH)
-    records = select_pairs(keyed, add={"MESSAGE": "${MESSAGE}"}).withColumn("value", json_object("selected"))
-    return records.select("socket", "line_no", "rule_id", "tags", "partition_no", "value")
+    frames, parser = read_table(spark, data_dir, "socket_frames"), configured_parser(spark, data_dir)
+    topic = Topic("logs", TOPIC_WIDTH, "${SOURCE}/${client}", FullTemplate("$(format-json --key * --key MESSAGE)"))
+    records = forward_lines(frames, parser, topic, new_folder(spark, "log-path")).records
+    return records.select("socket", "line_no", "rule_id", "tags", "topic", "key", "partition_no", "value")
 
 
 def word_or_number_tag_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,5 +229,5 @@ def pattern_mining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty draft rules, made of the library's patterns, with the unparsed messages each would win."""
-    parser = configured_parser(spark, data_dir)
-    return suggest_rules(parser.unmatched(_messages(spark, data_dir)), parser.library)
+    unmatched = configured_parser(spark, data_dir).unmatched(_messages(spark, data_dir))
+    return suggest_rules(unmatched, load_library(read_table(spark, data_dir, "pattern_lines")))

@@ -14,7 +14,6 @@ from logflow.sinks.queue import Producer
 from logflow.sources.tables import read_table
 from logflow.storage.workspace import new_folder
 
-BROKERS_SETTING = "spark.logflow.brokers"
 TOPIC_WIDTH = 8
 
 
@@ -73,10 +72,10 @@ FROM (
 def topic_sync_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spool all topics' records and deliver them, each acknowledged, to the cluster in ``spark.logflow.brokers``.
 
-    Without that setting nothing leaves the spool, and the receipts say so.
+    Producer and topic properties come from ``spark.logflow.property.[TOPIC:]NAME``. Without brokers
+    nothing leaves the spool, and the receipts say so.
     """
-    brokers = spark.conf.get(BROKERS_SETTING, None)
-    producer = Producer(brokers, properties={"linger.ms": "1000"}, sync=True) if brokers else None
+    producer = Producer.of_session(spark)
     messages = read_table(spark, data_dir, "log_messages")
     job = deliver_topics(messages, configured_destinations(spark, data_dir), new_folder(spark, "spool"), producer)
     return job.records
@@ -148,8 +147,17 @@ moves AS (
     SELECT dest_id, date_trunc('hour', moment) AS hour_start, count(*) FILTER (step = 1) AS queued,
            count(*) FILTER (step = -1) AS settled, max(greatest(depth, depth - step))::BIGINT AS peak_depth
     FROM (SELECT *, sum(step) OVER (PARTITION BY dest_id ORDER BY moment, msg_id, step DESC) AS depth FROM moves)
-    GROUP BY 1, 2)
-SELECT *, (sum(queued - settled) OVER (PARTITION BY dest_id ORDER BY hour_start))::BIGINT AS end_depth FROM hours
+    GROUP BY 1, 2
+), every_hour AS (
+    SELECT dest_id, unnest(generate_series(min(hour_start), (SELECT max(hour_start) FROM hours), INTERVAL 1 HOUR))
+        AS hour_start
+    FROM hours GROUP BY dest_id
+), filled AS (
+    SELECT *, (sum(queued - settled) OVER (PARTITION BY dest_id ORDER BY hour_start))::BIGINT AS end_depth
+    FROM every_hour LEFT JOIN hours USING (dest_id, hour_start))
+SELECT dest_id, hour_start, coalesce(queued, 0) AS queued, coalesce(settled, 0) AS settled,
+       coalesce(peak_depth, end_depth) AS peak_depth, end_depth
+FROM filled
 """
 
 

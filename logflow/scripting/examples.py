@@ -1,9 +1,14 @@
 """Small scripts that show the API, and serve as starting points for one's own."""
 
 import logging
+from collections.abc import Iterator
+from concurrent.futures import Future
+from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
 from logflow.scripting.api import Message, Script, Template, Worker
+from logflow.scripting.sender import Channel, Record, Send
 from logflow.scripting.shipping import ship_by_value
 
 log = logging.getLogger(__name__)
@@ -63,6 +68,11 @@ def _list_pairs(worker: Worker, pairs: dict[str, int | str]) -> int:
     return int("MESSAGE" in pairs)
 
 
+def _echo_pairs(worker: Worker, pairs: dict[str, str]) -> bool:
+    worker.emit(sorted(pairs.items()))
+    return True
+
+
 def _check_one_line(worker: Worker, payload: str) -> None:
     worker.emit(payload)
     if "\n" in payload:
@@ -89,6 +99,9 @@ PAIR_LISTER = Script(_list_pairs, start=_announce_start, stop=_announce_stop)
 """Pairs mode: emits the pairs with their kinds; fails without HOST and declines without MESSAGE."""
 PAIR_LISTER_OUTPUT = "array<struct<name:string,kind:string,value:string>>"
 
+PAIR_ECHO = Script(_echo_pairs, start=_announce_start, stop=_announce_stop)
+"""Pairs mode: takes every record, and emits its pairs by name."""
+
 LINE_CHECKER = Script(_check_one_line, start=_announce_start, stop=_announce_stop)
 """Formatted mode: emits the payload, and refuses it if a line-based receiver would split it."""
 
@@ -97,4 +110,20 @@ def uptime_probe(tick: dict[str, Any]) -> dict[str, Any]:
     """A probe that reports how long its timer has run, and fails if it does not know where."""
     if not tick["host"]:
         raise LookupError("the timer has no host")
-    return {"MESSAGE": f"{tick['host']} is up", "uptime_s": int((tick["tick_at"] - tick["started"]).total_seconds())}
+    return {"MESSAGE": f"{tick['host']} is up", "uptime_s": int((tick["polled"] - tick["started"]).total_seconds())}
+
+
+@contextmanager
+def recording_sender(channel: Channel) -> Iterator[Send]:
+    """A sender for dry runs. It acknowledges each record with a copy, and its number in the order of receipt."""
+    numbers = count(channel.acknowledged)
+
+    def send(record: Record) -> Future:
+        answer = Future()
+        answer.set_result((*record, next(numbers)))
+        return answer
+
+    yield send
+
+
+RECORDED_TYPE = "struct<msg_id:bigint,topic:string,partition_no:int,key:binary,value:string,send_no:bigint>"

@@ -1,12 +1,18 @@
 """Handing topic records to a Kafka cluster, through Spark's ``spark-sql-kafka`` connector."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.errors import require
+from logflow.sinks.slices import SLICE_RECORDS, in_slices
+from logflow.storage.workspace import temporary_tables
+
+BROKERS_SETTING = "spark.logflow.brokers"
+SYNC_SETTING = "spark.logflow.sync"
+PROPERTY_PREFIX = "spark.logflow.property."
 
 
 @dataclass(frozen=True)
@@ -15,9 +21,9 @@ class Producer:
 
     ``properties`` go to the Kafka producer as they are, and ``topic_properties`` override them for
     single topics. With ``sync``, a record counts as sent only when all replicas have acknowledged
-    it, and the next request waits for that. A record that is refused fails its task, which Spark
-    then retries: delivery is at least once. Tasks send side by side, so a partition may
-    receive its records out of arrival order.
+    it, the next request waits for that, and every partition gets its records in arrival order.
+    Otherwise tasks send side by side, in any order. A record that is refused fails its task, which
+    Spark then retries: delivery is at least once.
     """
 
     brokers: str
@@ -25,10 +31,30 @@ class Producer:
     topic_properties: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     sync: bool = False
     connector: str = "kafka"
+    slice_records: int = SLICE_RECORDS
 
     def __post_init__(self):
         require(brokers=self.brokers)
 
+    @classmethod
+    def of_scoped(cls, brokers: str, scoped_properties: Iterable[tuple[str, str]], sync: bool) -> "Producer":
+        """A producer whose properties are named ``NAME`` for all topics, or ``TOPIC:NAME`` for one."""
+        properties: dict[str, dict[str, str]] = {}
+        for scoped_name, value in scoped_properties:
+            topic, _, name = scoped_name.rpartition(":")
+            properties.setdefault(topic, {})[name] = value
+        return cls(brokers, properties.pop("", {}), properties, sync)
+
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Producer | None":
+        """The producer that the session's settings describe; none if they name no brokers."""
+        settings = spark.conf.getAll
+        if not settings.get(BROKERS_SETTING):
+            return None
+        names = [name for name in settings if name.startswith(PROPERTY_PREFIX)]
+        properties = [(name.removeprefix(PROPERTY_PREFIX), settings[name]) for name in names]
+        return cls.of_scoped(settings[BROKERS_SETTING], properties, settings.get(SYNC_SETTING, "true") == "true")
+
     def options(self, topic: str | None = None) -> dict[str, str]:
         """The connector's options for a topic."""
         waiting = {"acks": "all", "max.in.flight.requests.per.connection": "1"} if self.sync else {}
@@ -41,7 +67,13 @@ class Producer:
         return {f"kafka.{name}": value for name, value in merged.items()}
 
     def send(self, records: DataFrame) -> None:
-        """Send rows of ``topic``, ``partition_no``, ``key`` and ``value``; one write per set of properties."""
+        """Send rows of ``topic``, ``partition_no``, ``key`` and ``value``, with their ``recvd`` and ``msg_id``."""
+        with temporary_tables():
+            for part in in_slices(records, self.slice_records) if self.sync else [records]:
+                self._write(part)
+
+    def _write(self, records: DataFrame) -> None:
+        """One write per set of properties."""
         wire = records.select("topic", F.col("partition_no").alias("partition"), "key", "value")
         shares = {topic: F.col("topic") == topic for topic in self.topic_properties}
         shares[None] = ~F.col("topic").isin(list(self.topic_properties))

@@ -1,12 +1,10 @@
 """Timers: sources that emit one record per period."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logflow.functions.fields import tag_set
-from logflow.functions.times import iso_date, plus_seconds, time_literal
+from logflow.functions.times import iso_date, plus_seconds
 
 # What a timer uses when it is given no period or message.
 DEFAULT_PERIOD_S = 10
@@ -22,34 +20,36 @@ def period_seconds() -> Column:
     return F.when(F.col("freq_s") > 0, F.col("freq_s")).otherwise(DEFAULT_PERIOD_S).cast("bigint")
 
 
-def ticks(runs: DataFrame, after: datetime | None = None, until: datetime | None = None) -> DataFrame:
-    """One row per run and tick, with ``tick_no`` from 1 and ``tick_at``.
+def ticks_by(moment: Column) -> Column:
+    """How many ticks of a timer fall at or before the moment; 0 for null."""
+    whole_seconds = (moment - F.col("started")).cast("bigint")
+    return F.greatest(F.floor(whole_seconds / period_seconds()), F.lit(0))
 
-    The first tick is one period after ``started`` and the last at or before ``stopped``. ``after``
-    and ``until`` (UTC) keep the ticks of one stretch of time; with ``until``, a run may still be
-    going, with ``stopped`` null. Runs are cut into chunks that are dealt out before they are
-    expanded, so one very long run is shared by many tasks.
-    """
 
-    def ticks_by(moment: Column) -> Column:
-        whole_seconds = (moment - F.col("started")).cast("bigint")
-        return F.greatest(F.floor(whole_seconds / period_seconds()), F.lit(0))
+def tick_time() -> Column:
+    """When the tick ``tick_no`` of a timer is due."""
+    return plus_seconds("started", F.col("tick_no") * period_seconds())
+
 
-    done = F.lit(0).cast("bigint") if after is None else ticks_by(time_literal(after))
-    last = ticks_by(F.col("stopped") if until is None else F.least("stopped", time_literal(until)))
-    due = runs.withColumns({"_first": done + 1, "_last": last}).where(F.col("_first") <= F.col("_last"))
+def ticks(runs: DataFrame) -> DataFrame:
+    """One row per finished run and tick, with ``tick_no`` from 1 and ``tick_at``.
+
+    The first tick is one period after ``started`` and the last at or before ``stopped``. Runs are cut
+    into chunks that are dealt out before they are expanded, so one very long run is shared by many tasks.
+    """
+    due = runs.withColumn("_last", ticks_by(F.col("stopped"))).where("_last > 0")
     chunk_end = F.least(F.col("_chunk_start") + TICKS_PER_CHUNK - 1, "_last")
     return (
-        due.withColumn("_chunk_start", F.explode(F.sequence("_first", "_last", F.lit(TICKS_PER_CHUNK))))
+        due.withColumn("_chunk_start", F.explode(F.sequence(F.lit(1), "_last", F.lit(TICKS_PER_CHUNK))))
         .repartition(_tasks_for(due), "run_id", "_chunk_start")
         .withColumn("tick_no", F.explode(F.sequence("_chunk_start", chunk_end)))
-        .select(*runs.columns, "tick_no", plus_seconds("started", F.col("tick_no") * period_seconds()).alias("tick_at"))
+        .select(*runs.columns, "tick_no", tick_time().alias("tick_at"))
     )
 
 
 def _tasks_for(due: DataFrame) -> int:
     """Sized by the ticks to come. Adaptive execution would only see the chunks, which are tiny."""
-    total = due.agg(F.sum(F.col("_last") - F.col("_first") + 1)).collect()[0][0] or 0
+    total = due.agg(F.sum("_last")).collect()[0][0] or 0
     cores = due.sparkSession.sparkContext.defaultParallelism
     return max(1, min(cores, total // MIN_TICKS_PER_TASK), total // MAX_TICKS_PER_TASK)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from logflow.storage.folders import Folder, read_folders
+from logflow.storage.folders import Folder, Retention, read_folders
 
 
 def batch_folder_name(batch_id: int) -> str:
@@ -14,12 +14,14 @@ class BatchLog:
     """Output or carried state of a ``foreachBatch`` job.
 
     Spark may hand over a batch again after a stop. Each batch is stored once, so the table
-    neither loses nor repeats rows.
+    neither loses nor repeats rows. With ``keep``, all but the last so many batches that this
+    object stored are removed again; those of earlier runs stay.
     """
 
-    def __init__(self, folder: Folder, schema: str):
+    def __init__(self, folder: Folder, schema: str, keep: int | None = None):
         self.folder = folder
         self._schema = schema
+        self._retention = Retention(keep)
 
     def has(self, batch_id: int) -> bool:
         return (self.folder / batch_folder_name(batch_id)).exists()
@@ -27,7 +29,8 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is there already, and return what is stored for it."""
         target = self.folder / batch_folder_name(batch_id)
-        target.write_once(rows.write.parquet)
+        if written := target.write_once(rows.write.parquet):
+            self._retention.add(written)
         return self._read([target])
 
     def read(self) -> DataFrame:

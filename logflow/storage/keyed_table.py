@@ -1,29 +1,31 @@
-"""Upserts into plain Parquet: a snapshot plus the loads that came after it."""
+"""Upserts into plain Parquet: per bucket of keys, a snapshot plus the loads that came after it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logflow.storage.folders import Folder, read_folders
 
+BUCKETS = 8
 LOADS_PER_SNAPSHOT = 16
 MAX_LOADS_PER_SNAPSHOT = 256
 
 
 class KeyedTable:
-    """A stored table with one row per key, for one writer at a time.
+    """A stored table with one row per ``key``, for one writer at a time.
 
     ``merge`` reduces any rows of the table's schema to one per key, and must not depend on how
     they were grouped into loads. A load is applied once per ``load_id``, so one that was stopped
     can simply be run again.
 
-    A load writes only its own rows, so it costs its own size and not the table's. Loads are folded
-    into a new snapshot once there are ``loads_per_snapshot`` of them and they amount to a quarter of
-    the old one, so that a large table is seldom rewritten for small loads.
+    Rows are stored by the bucket of their key, and sorted by key. A load writes only its own rows,
+    and then looks at one bucket, each in turn. That bucket alone is rewritten, if ``loads_per_snapshot``
+    loads wait for it and amount to a quarter of it. A read regroups only the keys of waiting loads.
 
-    Parts that were superseded a whole snapshot ago move to ``history``. That keeps the folders
+    Parts that were superseded a whole compaction ago move to ``history``. That keeps the folders
     that every load lists short, and leaves running readers time to finish.
     """
 
@@ -31,6 +33,7 @@ class KeyedTable:
         self,
         folder: Folder,
         schema: str,
+        key: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
         loads_per_snapshot: int = LOADS_PER_SNAPSHOT,
     ):
@@ -38,7 +41,7 @@ class KeyedTable:
         self._snapshots = folder / "snapshots"
         self._history = folder / "history"
         self._read = partial(read_folders, folder.spark, schema)
-        self._merge = merge
+        self._key, self._merge = key, merge
         self._loads_per_snapshot = loads_per_snapshot
 
     def has(self, load_id: str | int) -> bool:
@@ -49,26 +52,50 @@ class KeyedTable:
 
         ``unique`` promises that no key occurs twice in ``rows``, which saves a shuffle.
         """
-        self._load_folder(load_id).write_once((rows if unique else self._merge(rows)).write.parquet)
-        if self._is_snapshot_due():
-            self.snapshot()
+        load = self._load_folder(load_id)
+        if not load.exists():
+            self._write(rows if unique else self._merge(rows), load, range(BUCKETS))
+            in_turn = int(_sequence_of(load.name)) % BUCKETS
+            if self._is_due(in_turn):
+                self._compact([in_turn])
         return self._read([self._load_folder(load_id)])
 
     def snapshot(self) -> DataFrame:
         """Fold all loads so far into one folder under ``snapshots``, which any Parquet reader can use."""
-        parts = self._live_parts()
-        if parts and parts[-1].parent == self._loads:
-            self._move_superseded_to_history()
-            (self._snapshots / _sequence_of(parts[-1].name)).write_once(self.read().write.parquet)
+        if self._live_parts(range(BUCKETS))[1]:
+            self._compact(range(BUCKETS))
         return self.read()
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose key columns occur in ``keys``."""
-        parts = self._live_parts()
-        rows = self._read(parts)
-        if parts and keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)
-        return self._merge(rows) if len(parts) > 1 else rows
+    def read(self, buckets: Iterable[int] = range(BUCKETS)) -> DataFrame:
+        """The current rows."""
+        snapshots, loads = self._live_parts(buckets)
+        settled, recent = self._read(snapshots), self._read(loads)
+        if not loads:
+            return settled
+        if not snapshots:
+            return self._merge(recent) if len({load.parent for load in loads}) > 1 else recent
+
+        def of_settled(how: str) -> DataFrame:
+            touched = recent.select(F.struct(*self._key).alias("_key"))
+            return settled.join(touched, F.struct(*self._key) == F.col("_key"), how)
+
+        return of_settled("left_anti").unionByName(self._merge(of_settled("left_semi").unionByName(recent)))
+
+    def _write(self, rows: DataFrame, target: Folder, buckets: Iterable[int]) -> None:
+        bucketed = rows.withColumn("bucket", F.pmod(F.hash(*self._key), BUCKETS))
+
+        def write(path: str) -> None:
+            bucketed.sortWithinPartitions("bucket", *self._key).write.partitionBy("bucket").parquet(path)
+            for bucket in buckets:
+                (Folder(target.spark, path) / f"bucket={bucket}").create()
+
+        target.write_once(write)
+
+    def _compact(self, buckets: Sequence[int]) -> None:
+        """Snapshots are named ``<last load's sequence number>-<bucket, or "all">``."""
+        self._move_superseded_to_history()
+        name = f"{_sequence_of(self._loads.names()[-1])}-{'all' if len(buckets) > 1 else buckets[0]}"
+        self._write(self.read(buckets), self._snapshots / name, buckets)
 
     def _load_folder(self, load_id: str | int) -> Folder:
         """Where the load is, or else where it goes: ``<sequence number>-<load id>``."""
@@ -82,29 +109,37 @@ class KeyedTable:
         sequence = int(_sequence_of(names[-1])) + 1 if names else 0
         return self._loads / f"{sequence:010d}-{label}"
 
-    def _is_snapshot_due(self) -> bool:
-        base, *loads = self._live_parts()
+    def _is_due(self, bucket: int) -> bool:
+        snapshots, loads = self._live_parts([bucket])
+        base, *loads = snapshots + loads
         if len(loads) < self._loads_per_snapshot:
             return False
         return len(loads) >= MAX_LOADS_PER_SNAPSHOT or 4 * sum(load.size() for load in loads) >= base.size()
 
     def _move_superseded_to_history(self) -> None:
-        *older, covered = self._snapshots.names() or [""]
-        for name in older:
-            (self._snapshots / name).move_to(self._history / f"snapshot-{name}")
+        live = {part.parent for parts in self._live_parts(range(BUCKETS)) for part in parts}
+        for name in self._snapshots.names():
+            if self._snapshots / name not in live:
+                (self._snapshots / name).move_to(self._history / f"snapshot-{name}")
         for name in self._loads.names():
-            if _sequence_of(name) <= covered:
+            if self._loads / name not in live:
                 (self._loads / name).move_to(self._history / f"load-{_label_of(name)}")
 
-    def _live_parts(self) -> list[Folder]:
-        covered = max(self._snapshots.names(), default="")
-        snapshot = [self._snapshots / covered] if covered else []
-        return snapshot + [self._loads / name for name in self._loads.names() if _sequence_of(name) > covered]
+    def _live_parts(self, buckets: Iterable[int]) -> tuple[list[Folder], list[Folder]]:
+        """The buckets' folders in their newest snapshots, and in the loads after those."""
+        snapshot_names, load_names = self._snapshots.names(), self._loads.names()
+        snapshots, loads = [], []
+        for bucket in buckets:
+            part = f"bucket={bucket}"
+            newest = max((name for name in snapshot_names if _label_of(name) in ("all", str(bucket))), default="")
+            snapshots += [self._snapshots / newest / part] if newest else []
+            loads += [self._loads / name / part for name in load_names if _sequence_of(name) > _sequence_of(newest)]
+        return snapshots, loads
 
 
-def _sequence_of(load_name: str) -> str:
-    return load_name.partition("-")[0]
+def _sequence_of(name: str) -> str:
+    return name.partition("-")[0]
 
 
-def _label_of(load_name: str) -> str:
-    return load_name.partition("-")[2]
+def _label_of(name: str) -> str:
+    return name.partition("-")[2]

@@ -4,26 +4,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logflow.errors import ConfigError
-from logflow.storage.folders import Folder
+from logflow.storage.folders import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-
-class _Intermediate(Folder):
-    """A folder that :func:`materialize` made in this run, under a name of its own."""
-
-    def discard(self) -> None:
-        self._file_system.delete(self._hadoop_path, True)
-
-
-_made_in_scope: ContextVar[list[_Intermediate] | None] = ContextVar("made_in_scope", default=None)
+_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -49,16 +41,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and continue from there.
 
     This cuts the lineage in a way that survives lost executors. Later passes read only the
-    columns they need, and joins are planned from the table's real size.
+    columns and the values of ``by`` that they need, and joins are planned from the table's real size.
     """
     path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*by).parquet(path)
     if (made := _made_in_scope.get()) is not None:
-        made.append(_Intermediate(rows.sparkSession, path))
+        made.append(OwnFolder(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -73,7 +65,7 @@ def release_shuffles(spark: SparkSession) -> None:
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """On leaving, remove the tables that :func:`materialize` made inside. Write all results before that."""
-    made: list[_Intermediate] = []
+    made: list[OwnFolder] = []
     outer = _made_in_scope.set(made)
     try:
         yield

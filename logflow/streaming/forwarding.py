@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from logflow.errors import require, require_positive
+from logflow.errors import require
 from logflow.functions.columns import EXACT_JSON
-from logflow.functions.templates import DEFAULT_TEMPLATE, macro_names, message_or_time_value, render
+from logflow.functions.full_templates import FullTemplate
+from logflow.functions.templates import macro_names, message_or_time_value
 from logflow.operators.history import LIVE_FORMAT, HistoryFormat
 from logflow.operators.routing import Destination, check_destinations, route
-from logflow.operators.topics import RECORD_SCHEMA, checksum_key, topic_records, with_partition
+from logflow.operators.topics import RECORD_SCHEMA, Topic, keyed_records, topic_records
 from logflow.patterns.parser import Parser
 from logflow.scripting.destination import ScriptDestination, outcome_metrics
 from logflow.sinks.queue import Producer
@@ -70,31 +70,14 @@ class ParseToTopic(StreamJob):
 
     SCHEMA = "msg_id bigint, rule_id bigint, topic string, key_text string, key binary, partition_no int, value string"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        parser: Parser,
-        topic: str,
-        key_template: str,
-        width: int,
-        template: str = DEFAULT_TEMPLATE,
-    ):
-        require(topic=topic, key_template=key_template)
-        require_positive(width=width)
+    def __init__(self, spark: SparkSession, output: str, parser: Parser, topic: Topic):
         super().__init__(spark, output)
-        self._parser, self._topic, self._width = parser, topic, width
-        self._key_template, self._template = key_template, template
+        self._parser, self._topic = parser, topic
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        rendered = self._parser.parse(stream, only=macro_names(self._key_template, self._template)).select(
-            "msg_id",
-            "rule_id",
-            F.lit(self._topic).alias("topic"),
-            render(self._key_template).alias("key_text"),
-            render(self._template).alias("value"),
-        )
-        records = with_partition(rendered, checksum_key("key_text"), self._width).drop("record_key")
+        templates = (self._topic.key_template, self._topic.template)
+        needed = None if any(isinstance(each, FullTemplate) for each in templates) else macro_names(*templates)
+        records = keyed_records(self._parser.parse(stream, only=needed), self._topic, keep=["msg_id", "rule_id"])
         return records.writeStream.format("parquet").option("path", (self.folder / "records").path)
 
     def read(self) -> DataFrame:

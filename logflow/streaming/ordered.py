@@ -1,68 +1,86 @@
 """Streaming jobs whose answer for a record depends on the records before it.
 
 They agree with their batch counterparts if batches follow arrival order; within a batch, order does
-not matter. State is kept in tables and joins each batch as rows that sort before it. Unlike a
-per-key state function, that lets the ordered scan spread a hot key's rows over many tasks.
+not matter.
 """
 
+import json
+import logging
 from abc import abstractmethod
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import partial
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
 from logflow.functions.text import or_empty
 from logflow.operators.bulk import REQUEST_SCHEMA, BulkSettings, pack_requests
-from logflow.operators.ordering import ARRIVAL, OrderedScan, last_set, latest_per_key, running_sum
+from logflow.operators.failover import avoid_outages
+from logflow.operators.ordering import ARRIVAL, key_total, last_set, running_sum, scan
+from logflow.operators.topics import Topic, keyed_records
+from logflow.scripting.sender import Sender
+from logflow.scripting.shipping import ship_by_value
+from logflow.sinks.slices import SLICE_RECORDS, in_slices
 from logflow.sources.sockets import CARRY_SCHEMA, LINE_SCHEMA, assemble_lines
-from logflow.storage.batch_log import BatchLog
-from logflow.storage.keyed_table import KeyedTable
-from logflow.storage.workspace import temporary_tables
+from logflow.storage.batch_log import BatchLog, batch_folder_name
+from logflow.storage.folders import Folder, read_folders
+from logflow.storage.workspace import materialize, temporary_tables
 from logflow.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+ship_by_value(__name__)
+
 
 class _KeyedScanJob(StreamJob):
-    """Scans each batch per ``state_key``, after one row per key that stands for all earlier batches."""
+    """Scans each batch per ``state_key``, after one *seed* row per key that stands for the other batches.
+
+    The seeds come from Spark's state store, which looks up only the batch's own keys, and sees them
+    reduced to a few rows each. The messages go around the store, so a hot key is still split.
+    """
 
-    STATE_SCHEMA: str
     OUTPUT_SCHEMA: str
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._state = KeyedTable(self.folder / "state", self.STATE_SCHEMA, self._reduce)
         self._output = BatchLog(self.folder / "records", self.OUTPUT_SCHEMA)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._prepare(stream).writeStream.foreachBatch(self.process)
+        rows = self._prepare(stream)
+        seeded = rows.unionByName(self._seeds(rows), allowMissingColumns=True)
+        return seeded.writeStream.outputMode("update").foreachBatch(self.process)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        # The state is committed last, so a repeated batch sees the state from before it.
-        if not self._output.has(batch_id):
-            seeds = self._state.read(keys=batch.select("state_key")).withColumn("_is_seed", F.lit(True))
-            ordered = OrderedScan(batch.unionByName(seeds, allowMissingColumns=True), ["state_key"], sample_from=batch)
-            self._output.append(self._answer(ordered).where(F.col("_is_seed").isNull()).drop("_is_seed"), batch_id)
-        self._state.upsert(batch, batch_id)
+    def process(self, seeded: DataFrame, batch_id: int) -> None:
+        with temporary_tables():
+            # Computing a batch commits its state, so that is done exactly once, also for a repeated batch.
+            stored = materialize(seeded)
+            if not self._output.has(batch_id):
+                self._output.append(self._answer(stored).where(F.col("msg_id").isNotNull()), batch_id)
 
     def read(self) -> DataFrame:
         return self._output.read()
 
     @abstractmethod
     def _prepare(self, messages: DataFrame) -> DataFrame:
-        """The messages with the columns of the state."""
+        """The messages' arrival order, ``state_key``, and what else the job needs of them."""
 
     @abstractmethod
-    def _reduce(self, rows: DataFrame) -> DataFrame:
-        """One state row per key, from prepared messages or from state rows."""
+    def _seeds(self, rows: DataFrame) -> DataFrame:
+        """The stateful step: one row for each key of a batch. Having no arrival order, it sorts first."""
 
     @abstractmethod
-    def _answer(self, ordered: OrderedScan) -> DataFrame:
-        """The output columns, and ``_is_seed``."""
+    def _answer(self, seeded: DataFrame) -> DataFrame:
+        """The output columns."""
 
 
 class KeyedState(_KeyedScanJob):
     """Stores ``value``, where it is not null, under ``key``, and tells each message with a key what it holds."""
 
-    STATE_SCHEMA = "recvd timestamp_ntz, msg_id bigint, state_key string, value string"
     OUTPUT_SCHEMA = "msg_id bigint, state_key string, state_value string"
 
     def __init__(self, spark: SparkSession, output: str, key: Column, value: Column):
@@ -73,18 +91,36 @@ class KeyedState(_KeyedScanJob):
         keyed = messages.select(*ARRIVAL, self._key.alias("state_key"), self._value.alias("value"))
         return keyed.where(F.col("state_key").isNotNull())
 
-    def _reduce(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows.where(F.col("value").isNotNull()), ["state_key"])
+    def _seeds(self, rows: DataFrame) -> DataFrame:
+        by_key = rows.mapInArrow(_last_setter_per_key, rows.schema).groupBy("state_key")
+        held = "value string"
+        return by_key.applyInPandasWithState(_swap, f"state_key string, {held}", held, "update", "NoTimeout")
+
+    def _answer(self, seeded: DataFrame) -> DataFrame:
+        held = scan(seeded, ["state_key"], held=last_set("value"))
+        return held.select("msg_id", "state_key", or_empty("held").alias("state_value"))
+
 
-    def _answer(self, ordered: OrderedScan) -> DataFrame:
-        held = ordered.add(held=last_set("value")).rows
-        return held.select("msg_id", "state_key", or_empty("held").alias("state_value"), "_is_seed")
+def _last_setter_per_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each key of an Arrow batch: its last with a value, if there is one."""
+    for batch in batches:
+        marked = batch.append_column("sets", pc.is_valid(batch["value"]))
+        latest_first = batch.take(pc.sort_indices(marked, [(name, "descending") for name in ("sets", *ARRIVAL)]))
+        yield latest_first.take(pc.index_in(pc.unique(batch["state_key"]), latest_first["state_key"]))
+
+
+def _swap(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Give out what the key held before the batch, and store what it holds after."""
+    if state.exists:
+        yield pd.DataFrame({"state_key": key, "value": state.get})
+    rows = (row for part in parts for row in zip(*(part[name] for name in (*ARRIVAL, "value"))))
+    if latest := max((row for row in rows if isinstance(row[-1], str)), default=None):
+        state.update(latest[-1:])
 
 
 class KeyedCounter(_KeyedScanJob):
     """Counts the messages of each ``key`` from 1, and writes each one's text followed by its count."""
 
-    STATE_SCHEMA = "state_key string, messages bigint"
     OUTPUT_SCHEMA = "msg_id bigint, state_key string, counter bigint, line string"
 
     def __init__(self, spark: SparkSession, output: str, key: Column):
@@ -92,15 +128,80 @@ class KeyedCounter(_KeyedScanJob):
         self._key = or_empty(key.cast("string"))
 
     def _prepare(self, messages: DataFrame) -> DataFrame:
-        return messages.select(*ARRIVAL, "message", self._key.alias("state_key"), F.lit(1).alias("messages"))
+        return messages.select(*ARRIVAL, "message", self._key.alias("state_key"))
+
+    def _seeds(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("state_key").agg(F.count("*").alias("total"))
+
+    def _answer(self, seeded: DataFrame) -> DataFrame:
+        # A seed's total already includes the batch, whose own messages are therefore taken off again.
+        own = F.col("total").isNull().cast("int")
+        counted = scan(seeded, ["state_key"], too_high=running_sum(F.coalesce("total", own)), in_batch=key_total(own))
+        counter = F.col("too_high") - F.col("in_batch")
+        line = F.concat_ws(" ", or_empty("message"), counter.cast("string"))
+        return counted.select("msg_id", "state_key", counter.alias("counter"), line.alias("line"))
+
+
+class OrderedTopicSend(StreamJob):
+    """Hands every message to a user-written ``sender``, so that each partition gets its records in arrival order.
+
+    A record whose partition is down at its receive time, by ``outages``, goes to the next that is up.
+    The outcomes of each slice are stored in ``output/outcomes`` before the next is sent, so after a
+    stop only an unfinished slice is sent again.
+    """
+
+    _COUNTS = "_acknowledged.json"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        topic: Topic,
+        sender: Sender,
+        outages: DataFrame,
+        slice_records: int = SLICE_RECORDS,
+    ):
+        super().__init__(spark, output)
+        self._topic, self._sender, self._outages, self._slice_records = topic, sender, outages, slice_records
+        self._outcomes = self.folder / "outcomes"
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return keyed_records(stream, self._topic, keep=ARRIVAL).drop("key_text").writeStream.foreachBatch(self.process)
+
+    def process(self, records: DataFrame, batch_id: int) -> None:
+        wanted = records.withColumnRenamed("partition_no", "wanted")
+        routed = avoid_outages(wanted, self._outages, self._topic.name, self._topic.width).select(records.columns)
+        with temporary_tables():
+            for number, part in enumerate(in_slices(routed, self._slice_records)):
+                (self._outcomes / f"{batch_folder_name(batch_id)}-{number:010d}").write_once(partial(self._send, part))
+
+    def _send(self, part: DataFrame, path: str) -> None:
+        """Store the outcomes of a slice, and with them the acknowledged records of each partition so far."""
+        acknowledged = Counter()
+        for latest in self._outcomes.names()[-1:]:
+            acknowledged.update(dict(json.loads((self._outcomes / latest / self._COUNTS).read_text())))
+        self._sender.send(part, acknowledged).write.parquet(path)
+
+        staged = Folder(self.spark, path)
+        counts = self._read([staged]).groupBy("partition_no").agg(F.count("*"), F.count("error_text"))
+        for partition_no, records, refused in counts.collect():
+            acknowledged[partition_no] += records - refused
+            if refused:
+                log.warning("partition %s of %s refused %s records", partition_no, self._topic.name, refused)
+        (staged / self._COUNTS).write_text(json.dumps(list(acknowledged.items())))
+
+    def read(self) -> DataFrame:
+        """The records that were acknowledged, each with the sender's ``receipt``."""
+        return self._all_outcomes().where(F.col("error_text").isNull()).drop("error_text")
+
+    def refused(self) -> DataFrame:
+        return self._all_outcomes().where(F.col("error_text").isNotNull()).drop("receipt")
 
-    def _reduce(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("state_key").agg(F.sum("messages").alias("messages"))
+    def _all_outcomes(self) -> DataFrame:
+        return self._read([self._outcomes] if self._outcomes.exists() else [])
 
-    def _answer(self, ordered: OrderedScan) -> DataFrame:
-        counted = ordered.add(counter=running_sum("messages")).rows
-        line = F.concat_ws(" ", or_empty("message"), F.col("counter").cast("string"))
-        return counted.select("msg_id", "state_key", "counter", line.alias("line"), "_is_seed")
+    def _read(self, folders: list[Folder]) -> DataFrame:
+        return read_folders(self.spark, self._sender.outcome_schema, folders)
 
 
 class BulkPacker(StreamJob):
@@ -134,7 +235,7 @@ class SocketIngest(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self._messages = BatchLog(self.folder / "messages", LINE_SCHEMA)
-        self._carry = BatchLog(self.folder / "carry", CARRY_SCHEMA)
+        self._carry = BatchLog(self.folder / "carry", CARRY_SCHEMA, keep=2)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.process)

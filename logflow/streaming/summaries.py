@@ -4,10 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from logflow.operators.delivery import STATUS_PART_SCHEMA, current_status, merge_status_parts, status_parts
-from logflow.operators.feed import BACKLOG_SIZE, Feed, atom_document, extend_backlog
+from logflow.operators.feed import BACKLOG_SIZE, Feed, atom_document, extend_backlog, with_entry_texts
 from logflow.patterns.coverage import hourly_coverage
 from logflow.patterns.parser import Parser
 from logflow.sinks.files import write_document
@@ -20,8 +20,6 @@ from logflow.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 class _UpsertJob(StreamJob):
     """A job that merges every batch into ``table``."""
@@ -38,36 +36,22 @@ class _UpsertJob(StreamJob):
 class HourlyCoverage(_UpsertJob):
     """Keeps the messages per hour and winning rule in ``output/counts``."""
 
-    STATE_PARTITIONS = 2
-
     def __init__(self, spark: SparkSession, output: str, parser: Parser):
         super().__init__(spark, output)
         self._parser = parser
-        # Counts only ever rise, so the highest stored one is the newest.
+        key = ["hour_start", "rule_id"]
         self.table = KeyedTable(
             self.folder / "counts",
             "hour_start timestamp_ntz, rule_id bigint, messages bigint",
-            lambda counts: counts.groupBy("hour_start", "rule_id").agg(F.max("messages").alias("messages")),
+            key,
+            lambda counts: counts.groupBy(*key).agg(F.sum("messages").alias("messages")),
         )
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A query keeps one state store per shuffle partition, as set when it first starts. The
-        # session's number suits the messages; it would be far too high for a few counts per hour.
-        session_partitions = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.STATE_PARTITIONS)
-        try:
-            return super().start(stream, every)
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, session_partitions)
-
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return hourly_coverage(stream, self._parser).writeStream.outputMode("update").foreachBatch(self.process)
+        return stream.select("recvd", "message").writeStream.foreachBatch(self.process)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        if self.table.has(batch_id):
-            # Spark commits an aggregation's state only when the batch is computed, also a repeated one.
-            rows.write.format("noop").mode("append").save()
-        self.table.upsert(rows, batch_id, unique=True)
+        self.table.upsert(hourly_coverage(rows, self._parser), batch_id, unique=True)
 
 
 class ProbeGauges(_UpsertJob):
@@ -76,7 +60,7 @@ class ProbeGauges(_UpsertJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "monitor_id bigint, name string, value string, poll_id bigint, polled timestamp_ntz"
-        self.table = KeyedTable(self.folder / "gauges", schema, latest_values)
+        self.table = KeyedTable(self.folder / "gauges", schema, ["monitor_id", "name"], latest_values)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return reported_values(stream).writeStream.foreachBatch(self.process)
@@ -87,7 +71,8 @@ class DeliveryStatus(_UpsertJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.table = KeyedTable(self.folder / "status", STATUS_PART_SCHEMA, merge_status_parts)
+        key = ["msg_id", "dest_id", "word"]
+        self.table = KeyedTable(self.folder / "status", STATUS_PART_SCHEMA, key, merge_status_parts)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return status_parts(stream).writeStream.foreachBatch(self.process)
@@ -102,16 +87,20 @@ class FeedBacklog(StreamJob):
     def __init__(self, spark: SparkSession, output: str, size: int = BACKLOG_SIZE, feed: Feed | None = None):
         super().__init__(spark, output)
         self._size, self._feed = size, feed
-        self._backlogs = BatchLog(self.folder / "backlog", f"entry_id bigint, {SCHEMAS['log_messages']}")
+        self._backlogs = BatchLog(self.folder / "backlog", f"entry_id bigint, {SCHEMAS['log_messages']}", keep=3)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        if self._feed:
+            # This refuses templates that read state, which the backlog alone could not answer.
+            with_entry_texts(stream, self._feed)
         return stream.writeStream.foreachBatch(self.process)
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         extended = extend_backlog(self._backlogs.latest(before=batch_id), messages, self._size)
         entries = self._backlogs.append(extended, batch_id)
         if self._feed:
-            write_document(atom_document(entries, self._feed), "feed", self.folder / "feed", "feed.xml")
+            document = atom_document(with_entry_texts(entries, self._feed), self._feed)
+            write_document(document, "feed", self.folder / "feed", "feed.xml")
 
     def read(self) -> DataFrame:
         return self._backlogs.latest()

@@ -1,50 +1,92 @@
 """Timers and probes that run on a clock.
 
-A clock is any stream with a ``now`` column. Each batch emits the ticks that fell due since the
-batch before, so ticks that were missed while the job was stopped or slow are made up for.
+A clock is any stream with a ``now`` column. Each batch serves the ticks that fell due since the batch
+before, as far as they are still fresh. Nothing is back-dated: ticks that passed while the job was
+stopped or slow are counted as missed.
 """
 
+import logging
 from abc import abstractmethod
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from logflow.functions.times import from_epoch_seconds
+from logflow.functions.times import from_epoch_seconds, time_literal
 from logflow.scripting.probe import RESULT_SCHEMA, Probe, call_probe
 from logflow.sources.probes import to_records
-from logflow.sources.timers import heartbeats, ticks
+from logflow.sources.timers import heartbeats, tick_time, ticks_by
 from logflow.storage.batch_log import BatchLog
 from logflow.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 _TICK_SCHEMA = "run_id bigint, tick_no bigint, tick_at timestamp_ntz, host string"
 
 
 def wall_clock(spark: SparkSession) -> DataFrame:
-    """A clock that follows real time, in steps of a second."""
+    """A clock that tells each batch the real time at which it starts, at most once a second."""
     seconds = spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
-    return seconds.select(from_epoch_seconds(F.unix_seconds("timestamp")).alias("now"))
+    return seconds.select(from_epoch_seconds(F.unix_seconds(F.current_timestamp())).alias("now"))
+
+
+def started_now(timers: DataFrame) -> DataFrame:
+    """The timers with their options, as runs that start in this second and do not stop."""
+    now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+    return timers.withColumns({"started": time_literal(now), "stopped": time_literal(None)})
 
 
-class _TimerJob(StreamJob):
-    """Runs ``timers``, laid out as the ``timer_runs`` table. One whose ``stopped`` is null keeps ticking."""
+class TimerJob(StreamJob):
+    """Runs ``timers``, laid out as the ``timer_runs`` table. One whose ``stopped`` is null keeps ticking.
+
+    A batch without ticks stores no records. With ``keep_batches``, a run removes its own older ones.
+    """
 
     OUTPUT_SCHEMA: str
 
-    def __init__(self, spark: SparkSession, output: str, timers: DataFrame):
+    def __init__(self, spark: SparkSession, output: str, timers: DataFrame, keep_batches: int | None = None):
         super().__init__(spark, output)
         self._timers = timers
-        self._clock = BatchLog(self.folder / "clock", "before timestamp_ntz, now timestamp_ntz")
-        self._output = BatchLog(self.folder / "records", self.OUTPUT_SCHEMA)
+        self._clock = BatchLog(self.folder / "clock", "before timestamp_ntz, now timestamp_ntz", keep=2)
+        self._output = BatchLog(self.folder / "records", self.OUTPUT_SCHEMA, keep_batches)
+        self._missed = BatchLog(self.folder / "missed", "run_id bigint, from_tick bigint, ticks bigint", keep_batches)
+
+    def run_for(self, seconds: float) -> DataFrame:
+        """Run on the wall clock until a batch has served the moment ``seconds`` from now, and return the records."""
+        end = datetime.now(UTC) + timedelta(seconds=seconds)
+        query = self.start(wall_clock(self.spark), every="1 second")
+        try:
+            while not query.awaitTermination(1):
+                batch = query.lastProgress
+                if batch and batch.numInputRows and datetime.fromisoformat(batch.timestamp) >= end:
+                    break
+        finally:
+            query.stop()
+        return self.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select("now").writeStream.foreachBatch(self.process)
 
     def process(self, readings: DataFrame, batch_id: int) -> None:
         before, now = self._advance(readings, batch_id)
-        if now is not None and now != before:
-            self._output.append(self._on_ticks(ticks(self._timers, after=before, until=now)), batch_id)
+        if now is None or now == before:
+            return
+        first, last = ticks_by(time_literal(before)) + 1, ticks_by(F.least("stopped", time_literal(now)))
+        fresh = F.least(F.greatest(first, self._oldest_fresh_tick(now)), last + 1)
+        due = self._timers.where(first <= last)
+        served, missed = due.agg(F.sum(last + 1 - fresh), F.sum(fresh - first)).first()
+        if served:
+            ticks = due.where(fresh <= last).withColumn("tick_no", F.explode(F.sequence(fresh, last)))
+            self._output.append(self._on_ticks(ticks.withColumn("tick_at", tick_time()), now), batch_id)
+        if missed:
+            log.warning("batch %s came too late for %s ticks", batch_id, missed)
+            gaps = due.select("run_id", first.alias("from_tick"), (fresh - first).alias("ticks"))
+            self._missed.append(gaps.where("ticks > 0"), batch_id)
+
+    def missed(self) -> DataFrame:
+        """The stretches of ``ticks`` that were not served, each with its ``run_id`` and ``from_tick``."""
+        return self._missed.read()
 
     def _advance(self, readings: DataFrame, batch_id: int) -> tuple[datetime | None, datetime | None]:
         """The stretch of time that the batch covers. It is stored, and the clock never runs backwards."""
@@ -55,39 +97,56 @@ class _TimerJob(StreamJob):
         return tuple(self._clock.append(stretch, batch_id).collect()[0])
 
     @abstractmethod
-    def _on_ticks(self, due: DataFrame) -> DataFrame:
-        """What is stored for the ticks that are due."""
+    def _oldest_fresh_tick(self, now: datetime) -> Column:
+        """The number of a timer's first tick that may still be served."""
 
+    @abstractmethod
+    def _on_ticks(self, due: DataFrame, now: datetime) -> DataFrame:
+        """What is stored for the ticks that are served."""
 
-class Heartbeats(_TimerJob):
-    """Emits each timer's record on every tick to ``output/records``."""
+
+class Heartbeats(TimerJob):
+    """Emits each timer's record on every tick to ``output/records``, unless it is a period and ``GRACE`` late."""
 
     OUTPUT_SCHEMA = f"{_TICK_SCHEMA}, program string, severity string, message string, tags array<string>, json string"
+    GRACE = timedelta(seconds=30)
+
+    def _oldest_fresh_tick(self, now: datetime) -> Column:
+        return ticks_by(time_literal(now - self.GRACE))
 
-    def _on_ticks(self, due: DataFrame) -> DataFrame:
+    def _on_ticks(self, due: DataFrame, now: datetime) -> DataFrame:
         return heartbeats(due)
 
     def read(self) -> DataFrame:
         return self._output.read()
 
 
-class Monitor(_TimerJob):
-    """Calls ``probe`` on every tick of every timer, and keeps the raw results in ``output/records``."""
+class Monitor(TimerJob):
+    """Calls ``probe`` on the ticks of every timer, and keeps the raw results in ``output/records``.
 
-    OUTPUT_SCHEMA = f"{_TICK_SCHEMA}, {RESULT_SCHEMA}"
+    A probe can only tell how things are now. So a batch calls it once per timer, for the newest tick,
+    and notes its own time as ``polled``.
+    """
 
-    def __init__(self, spark: SparkSession, output: str, timers: DataFrame, probe: Probe):
-        super().__init__(spark, output, timers)
+    OUTPUT_SCHEMA = f"{_TICK_SCHEMA}, polled timestamp_ntz, {RESULT_SCHEMA}"
+    _CALL = ("run_id", "tick_no", "tick_at", "polled", "host")
+
+    def __init__(
+        self, spark: SparkSession, output: str, timers: DataFrame, probe: Probe, keep_batches: int | None = None
+    ):
+        super().__init__(spark, output, timers, keep_batches)
         self._probe = probe
 
-    def _on_ticks(self, due: DataFrame) -> DataFrame:
-        host = F.coalesce("host_override", "host").alias("host")
-        return call_probe(due.select("run_id", "tick_no", "tick_at", "started", host), self._probe)
+    def _oldest_fresh_tick(self, now: datetime) -> Column:
+        return ticks_by(time_literal(now))
+
+    def _on_ticks(self, due: DataFrame, now: datetime) -> DataFrame:
+        calls = due.withColumns({"host": F.coalesce("host_override", "host"), "polled": time_literal(now)})
+        return call_probe(calls.select(*self._CALL, "started"), self._probe)
 
     def read(self) -> DataFrame:
         """The log record of every successful call."""
-        return to_records(self._output.read(), keep=["run_id", "tick_no", "tick_at", "host"])
+        return to_records(self._output.read(), keep=self._CALL)
 
     def failures(self) -> DataFrame:
-        failed = self._output.read().where(F.col("error_text").isNotNull())
-        return failed.select("run_id", "tick_no", "tick_at", "host", "error_text")
+        return self._output.read().where(F.col("error_text").isNotNull()).select(*self._CALL, "error_text")

@@ -9,18 +9,25 @@ import pytest
 
 from logflow.cli import main
 from logflow.plans.parsing import grok_parse_job
+from logflow.scripting.examples import RECORDED_TYPE
 from tests.support import assert_same_rows, records, stored
 
 FEED = "--title t --entry-title ${HOST} --entry-description ${MESSAGE}"
 RULES = "--rules DATA/match_rules.parquet --define DIGITS=[0-9]+"
 ROUTES = "--destinations DATA/destinations.parquet"
 SCRIPT = "--script logflow.scripting.examples:TEXT_PRINTER --param counter:int=${PID} --constant unused=1"
+SENDER = (
+    f"--sender logflow.scripting.examples:recording_sender --receipt-type {RECORDED_TYPE}"
+    " --outages DATA/partition_outages.parquet"
+)
 
 # The command, the table that it reads, and a folder that it must fill.
 COMMANDS = [
     (f"mine {RULES}", "log_messages", "templates"),
     (f"reparse {RULES} --load-id 1", "log_messages", "loads"),
     ("events --topic logs", "log_messages", "records"),
+    ("payloads --destination 'json=$(format-json --scope nv-pairs)'", "log_messages", "payloads/destination=json"),
+    ("typed-json --pair pid:int=${PID} --on-error drop-message", "log_messages", "payloads"),
     ("bulk-index --batch-size 7 --index audit --type line", "log_messages", "requests/box=outbox"),
     (f"feed {FEED}", "log_messages", "feed"),
     ("history --sort-member HOST --color-key ${PROGRAM} --start-hue 0.5", "stored_docs", "history"),
@@ -38,6 +45,7 @@ COMMANDS = [
     ("stream-ingest", "socket_frames", "messages"),
     ("stream-intake --max-bytes 1000", "socket_frames", "intake"),
     (f"stream-parse {RULES} --topic logs", "log_messages", "records"),
+    (f"stream-send --topic events --key $HOST --full-templates --sync {SENDER}", "log_messages", "outcomes"),
     (f"stream-coverage {RULES}", "log_messages", "counts"),
     ("stream-archive --name all", "log_messages", "all/lines"),
     ("stream-history --max-files 1", "log_messages", "lines"),

@@ -4,13 +4,17 @@ import json
 import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import UTC, datetime, timedelta
 from math import sqrt
 
+import pyarrow.parquet as pq
 import pytest
 
-from logflow.plans import insight, parsing, sending, state, streams
+from logflow.patterns.library import load_library
+from logflow.plans import insight, live, parsing, sending, sql, state
+from logflow.sources.tables import read_table
 from tests import brute_force
-from tests.support import as_dict, assert_same_rows, fields_of, records, run_sql, stored
+from tests.support import arrow_table, as_dict, assert_same_rows, fields_of, records, run_sql, stored
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -24,37 +28,32 @@ def test_parse_job_matches_brute_force(spark, data_dir):
     assert_same_rows(records(parsing.grok_parse_job(spark, data_dir)), expected)
 
 
-def test_parsing_a_stream_to_a_topic_matches_brute_force(spark, data_dir):
-    expected = []
-    for message in brute_force.parsed_messages(data_dir):
-        key_text = f"{message['host'] or ''}/{as_dict(message['fields']).get('client', '')}"
-        checksum = zlib.crc32(key_text.encode())
-        expected.append(
-            {
-                "msg_id": message["msg_id"],
-                "rule_id": message["rule_id"],
-                "topic": "logs",
-                "key_text": key_text,
-                "key_hex": checksum.to_bytes(4, "little").hex(),
-                "partition_no": checksum % 8,
-                "value": message["message"] or "",
-            }
-        )
-    assert_same_rows(records(streams.parse_to_topic_job(spark, data_dir)), expected)
-
-
 def test_the_socket_log_path_matches_brute_force(spark, data_dir):
-    lines = [{**line, "tags": [], "pairs": []} for line in run_sql(streams.SOCKET_INGEST_JOB_SQL, data_dir).to_pylist()]
+    lines = [{**line, "tags": [], "pairs": []} for line in run_sql(sql.SOCKET_LINES, data_dir).to_pylist()]
     expected = []
     for line in brute_force.parsed_messages(data_dir, messages=lines):
         fields = as_dict(line["fields"]) | ({"MESSAGE": line["message"]} if line["message"] else {})
-        partition_no = zlib.crc32(f"{line['socket']}/{fields.get('client', '')}".encode()) % 8
+        checksum = zlib.crc32(f"{line['socket']}/{fields.get('client', '')}".encode())
         kept = {name: line[name] for name in ("socket", "line_no", "rule_id", "tags")}
-        expected.append({**kept, "partition_no": partition_no, "value": fields})
+        record = {"topic": "logs", "key": checksum.to_bytes(4, "little"), "partition_no": checksum % 8, "value": fields}
+        expected.append(kept | record)
     rows = records(parsing.socket_log_path(spark, data_dir))
     assert_same_rows([{**row, "value": json.loads(row["value"])} for row in rows], expected)
 
 
+@pytest.mark.parametrize("query", [live.stream_ticks, live.stream_probe])
+def test_every_timer_runs_on_the_wall_clock(spark, small_dir, query):
+    timers = {timer["run_id"]: timer for timer in stored(small_dir, "timer_runs")}
+    periods = {run_id: max(timer["freq_s"] or 0, 0) or 10 for run_id, timer in timers.items()}
+    began = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+    rows = records(query(spark, small_dir))
+
+    [started] = {row["tick_at"] - timedelta(seconds=row["tick_no"] * periods[row["run_id"]]) for row in rows}
+    assert began <= started and max(row["tick_at"] for row in rows) <= datetime.now(UTC).replace(tzinfo=None)
+    due = {run_id for run_id, timer in timers.items() if periods[run_id] <= 10 and timer["host_override"] != ""}
+    assert due and due <= {row["run_id"] for row in rows}
+
+
 def test_job_chains_match_brute_force(spark, data_dir):
     expected = brute_force.job_owners(stored(data_dir, "log_messages"))
     assert_same_rows(records(state.state_chain_resolve(spark, data_dir)), expected)
@@ -67,7 +66,7 @@ def test_mined_templates_match_brute_force(spark, data_dir):
 
 def test_suggested_rules_win_what_they_claim(spark, data_dir):
     suggestions = records(parsing.rule_suggestion(spark, data_dir), "place")
-    library = parsing.configured_parser(spark, data_dir).library
+    library = load_library(read_table(spark, data_dir, "pattern_lines"))
     texts = [message["message"] or "" for message in brute_force.unmatched_messages(data_dir)]
 
     left = texts
@@ -164,15 +163,21 @@ def test_field_profile_counts_exactly_and_estimates_closely(spark, data_dir):
         assert row["distinct_values"] == pytest.approx(len(set(own)), rel=0.03, abs=1)
 
 
-def test_severity_model_halves_the_error_on_the_unseen_day(spark, medium_dir):
+@pytest.mark.parametrize("odd_severities", [0, 1000])
+def test_severity_model_halves_the_error_on_the_unseen_day(spark, medium_dir, tmp_path, odd_severities):
     messages = stored(medium_dir, "log_messages")
     last_day = max(message["recvd"] for message in messages).date()
     training = [
         message for message in messages if message["severity"] is not None and message["recvd"].date() < last_day
     ]
+    # Made-up severities, each of its own kind, as a broken sender might give them.
+    for number, message in enumerate(training[::7][:odd_severities]):
+        message["severity"] = f"level {number}"
+    pq.write_table(arrow_table("log_messages", messages), tmp_path / "log_messages.parquet")
+    assert len({message["severity"] for message in training}) > odd_severities
     commonest = Counter(message["severity"] for message in training).most_common(1)[0][0]
 
-    rows = records(insight.severity_classifier(spark, medium_dir))
+    rows = records(insight.severity_classifier(spark, str(tmp_path)))
     assert sorted(row["msg_id"] for row in rows + training) == sorted(message["msg_id"] for message in messages)
     labelled = [row for row in rows if row["severity"] is not None]
     wrong = sum(row["predicted"] != row["severity"] for row in labelled)

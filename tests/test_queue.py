@@ -2,19 +2,25 @@
 
 import json
 import shutil
+import time
 import uuid
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from logflow.jobs.sending import deliver_topics
 from logflow.operators.routing import Destination
+from logflow.operators.topics import Topic, keyed_records
 from logflow.plans.sending import configured_destinations
+from logflow.scripting.sender import Sender
 from logflow.sinks.queue import Producer
 from logflow.sources.tables import stream_as
 from logflow.streaming.forwarding import TopicDelivery
-from tests.support import messages, values
+from logflow.streaming.ordered import OrderedTopicSend
+from tests.support import frame, messages, values
 
 TOPICS = [Destination(i, name, "topic", ["s"], name, key_template="${MESSAGE}", width=8) for i, name in enumerate("ab")]
 
@@ -32,7 +38,8 @@ def connector(spark) -> str:
                     noted = [{**row.asDict(), "key": row.key.hex(), **options} for row in rows]
                     if any(row["value"] == "refuse" for row in noted):
                         raise OSError("not acknowledged")
-                    Path(options["kafka.bootstrap.servers"], f"{uuid.uuid4()}.json").write_text(json.dumps(noted))
+                    name = f"{time.time_ns()}-{uuid.uuid4()}.json"
+                    Path(options["kafka.bootstrap.servers"], name).write_text(json.dumps(noted))
                     return WriterCommitMessage()
 
             return Writer()
@@ -42,7 +49,7 @@ def connector(spark) -> str:
 
 
 def received(folder: Path) -> list[dict]:
-    return [row for path in folder.glob("*.json") for row in json.loads(path.read_text())]
+    return [row for path in sorted(folder.glob("*.json")) for row in json.loads(path.read_text())]
 
 
 def test_the_connector_gets_records_and_properties(spark, connector, tmp_path, output):
@@ -73,3 +80,52 @@ def test_an_acknowledged_batch_is_not_sent_again(spark, connector, small_dir, tm
     job.start(stream_as(spark, str(inbox), "log_messages")).awaitTermination()
     job.process(job.read(), 0)
     assert len(received(tmp_path)) == job.read().count() > 0
+
+
+def test_in_sync_mode_a_partition_gets_its_records_in_order_and_in_bounded_slices(spark, connector, tmp_path, output):
+    table = messages(spark, [{"source": "s", "host": "aad"[i % 3], "message": str(i)} for i in range(150)])
+    topic = Destination(1, "t", "topic", ["s"], "t", key_template="${HOST}", width=2)
+    producer = Producer(str(tmp_path), sync=True, connector=connector, slice_records=40)
+    deliver_topics(table.repartition(5), [topic], output, producer)
+
+    got = [[int(row["value"]) for row in received(tmp_path) if row["partition"] == number] for number in (0, 1)]
+    assert got == [list(range(2, 150, 3)), [i for i in range(150) if i % 3 != 2]]
+    assert len([path for path in tmp_path.glob("*.json") if '"partition": 1' in path.read_text()]) == 3
+
+
+def test_producer_and_topic_properties_come_from_the_session(spark):
+    session = spark.newSession()
+    assert Producer.of_session(session) is None
+    for name, value in {"brokers": "queue.test:9092", "property.linger.ms": "5", "property.a:acks": "1"}.items():
+        session.conf.set(f"spark.logflow.{name}", value)
+    assert Producer.of_session(session) == Producer("queue.test:9092", {"linger.ms": "5"}, {"a": {"acks": "1"}}, True)
+
+
+@pytest.mark.parametrize("sync, in_flight", [(True, [1, 1, 1]), (False, [2, 1, 1])])
+def test_a_sender_gets_its_settings_and_a_refused_record_is_not_counted(spark, output, sync, in_flight):
+    @contextmanager
+    def open_sender(channel):
+        waiting = []
+
+        def answer():
+            receipt = (len(waiting), channel.acknowledged, channel.properties["p"] + channel.topic_properties["t"])
+            waiting.pop()
+            return receipt
+
+        def send(record):
+            if record.value == "refuse":
+                raise OSError("not acknowledged")
+            waiting.append(record)
+            return SimpleNamespace(result=answer)
+
+        yield send
+
+    sender = Sender(open_sender, {"p": "1"}, {"t": "2"}, sync, "struct<waiting:int,before:int,settings:string>")
+    topic = Topic("t", 1, "key")
+    job = OrderedTopicSend(spark, output, topic, sender, frame(spark, "partition_outages", []))
+    table = keyed_records(messages(spark, ["a", "refuse", "b", "c"]), topic, ["recvd", "msg_id"])
+    for batch_id, condition in enumerate(["msg_id < 4", "false", "msg_id = 4"]):
+        job.process(table.where(condition), batch_id)
+
+    assert [tuple(each.values()) for each in values(job.read(), "receipt")] == [*zip(in_flight, [0, 0, 2], ["12"] * 3)]
+    assert values(job.refused(), "error_text") == ["OSError: not acknowledged"]

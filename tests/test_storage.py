@@ -74,11 +74,31 @@ def test_a_batch_is_stored_once(spark, output):
     assert ids(log.latest()) == [100, 101]
 
 
+def test_only_copies_of_this_run_expire(spark, output):
+    target = Folder(spark, output) / "table"
+    spark.range(1).write.parquet(target.path)
+    for number in range(1, 7):
+        write_table(spark.range(number, number + 1), target)
+    copies = Path(output, "_replaced").iterdir()
+    assert sorted(row["id"] for copy in copies for row in parquet_rows(copy)) == [0, 3, 4, 5]
+
+    BatchLog(target / "log", "id bigint").append(spark.range(1), 0)
+    log = BatchLog(target / "log", "id bigint", keep=2)
+    for number in range(5):
+        log.append(spark.range(number, number + 1), number)
+    assert ids(log.read()) == [0, 3, 4]
+
+
+def summing_table(spark, output):
+    def merge(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    return KeyedTable(Folder(spark, output), "id bigint, n bigint", ["id"], merge, loads_per_snapshot=2)
+
+
 def test_loads_apply_once_across_stops_and_snapshots(spark, output):
     def reopened():
-        return KeyedTable(
-            Folder(spark, output), "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2
-        )
+        return summing_table(spark, output)
 
     def load(size):
         return spark.range(size).withColumn("n", F.lit(1))
@@ -89,21 +109,35 @@ def test_loads_apply_once_across_stops_and_snapshots(spark, output):
         reopened().upsert(load(size), f"a/b-{size}")
 
     assert values(reopened().read(), "n", "id") == [5, 4, 3, 2, 1]
-    assert values(reopened().read(keys=spark.range(3, 9)), "n", "id") == [2, 1]
     assert any("snapshots" in path for path in reopened().read().inputFiles())
-    assert len(Folder(spark, f"{output}/loads").names()) == 2
     reopened().upsert(load(1), "last")
     for _ in range(2):
         snapshot = reopened().snapshot()
         assert values(snapshot, "n", "id") == [6, 4, 3, 2, 1]
         assert all("snapshots/0000000005" in path for path in snapshot.inputFiles())
 
+    reopened().upsert(load(1), "after the snapshot")
+    reopened().snapshot()
+    reopened().upsert(load(3), "a/b-3")
+    assert len(Folder(spark, f"{output}/loads").names()) == 1
+    assert values(reopened().read(), "n", "id") == [7, 4, 3, 2, 1]
+
 
-def test_a_large_table_is_rewritten_only_for_enough_new_data(spark, output):
-    table = KeyedTable(Folder(spark, output), "id bigint", lambda rows: rows.distinct(), loads_per_snapshot=2)
+def test_a_large_table_is_rewritten_only_for_enough_new_data_and_one_bucket_at_a_time(spark, output):
+    table = KeyedTable(Folder(spark, output), "id bigint", ["id"], lambda rows: rows.distinct(), loads_per_snapshot=2)
     for load_id, size in enumerate([50_000, 1, 1, 1]):
         table.upsert(spark.range(size), load_id)
     assert not Path(output, "snapshots").exists()
     table.upsert(spark.range(30_000, 60_000), "large")
-    assert Path(output, "snapshots").exists()
+    [rewritten] = Path(output).glob("snapshots/*/bucket=*")
+    assert len(parquet_rows(rewritten)) < 10_000
     assert table.read().count() == 60_000
+
+
+def test_a_read_regroups_only_the_keys_of_waiting_loads(spark, output, work_of):
+    table = summing_table(spark, output)
+    table.upsert(spark.range(100_000).selectExpr("nullif(id, 0) AS id", "1L AS n"), "large")
+    table.snapshot()
+    table.upsert(spark.range(3).selectExpr("nullif(id, 0) AS id", "1L AS n"), "small")
+    assert sum(work_of(table.read).shuffled_bytes) < 2000
+    assert dict(table.read().groupBy("n").count().collect()) == {1: 99_997, 2: 3}

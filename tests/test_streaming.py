@@ -16,16 +16,18 @@ from logflow.operators.bulk import BulkSettings
 from logflow.operators.feed import Feed
 from logflow.operators.records import SetField, rewrite, to_events
 from logflow.operators.routing import Destination, route_payloads
+from logflow.operators.topics import Topic
 from logflow.patterns.parser import Parser
 from logflow.patterns.rules import Rule
 from logflow.scripting import examples
 from logflow.scripting.api import Script, StartError
 from logflow.scripting.destination import ScriptDestination
+from logflow.scripting.sender import Sender
 from logflow.sources.tables import read_as, stream_as
 from logflow.storage.folders import Folder
 from logflow.streaming.forwarding import FanOut, JsonArchive, LiveHistory, ScriptStream
-from logflow.streaming.ordered import BulkPacker, KeyedCounter, KeyedState, SocketIngest
-from logflow.streaming.summaries import FeedBacklog, HourlyCoverage, SocketIntake
+from logflow.streaming.ordered import BulkPacker, KeyedCounter, KeyedState, OrderedTopicSend, SocketIngest
+from logflow.streaming.summaries import DeliveryStatus, FeedBacklog, HourlyCoverage, ProbeGauges, SocketIntake
 from logflow.streaming.timers import Heartbeats, Monitor, wall_clock
 from tests.support import arrow_table, assert_same_rows, at, frame, message_rows, records, text_lines, values
 
@@ -40,6 +42,10 @@ FRAMES = [
     {"frame_id": i, "recvd": at(i), "socket": "s", "payload": payload}
     for i, payload in enumerate(["a\nb", "c\r", "\nd", "e\n", "f\ng"] * 2)
 ]
+POLLS = [
+    {"poll_id": i, "monitor_id": i % 3, "polled": at(-i), "kind": "number", "scalar_text": str(i)} for i in range(14)
+]
+ATTEMPTS = [{"msg_id": i % 2, "dest_id": 1, "attempt": 30 * (i % 5), "outcome": "error"} for i in range(14)]
 
 
 class Inbox:
@@ -51,8 +57,10 @@ class Inbox:
     def receive(self, rows: list[dict]) -> None:
         pq.write_table(arrow_table(self.table, rows), self.folder / f"{next(self._numbers)}.parquet")
 
-    def feed(self, job, **limit) -> None:
-        job.start(stream_as(self.spark, str(self.folder), self.table, **limit)).awaitTermination()
+    def feed(self, job, **limit):
+        query = job.start(stream_as(self.spark, str(self.folder), self.table, **limit))
+        query.awaitTermination()
+        return query.lastProgress
 
 
 JOBS = {
@@ -65,12 +73,28 @@ JOBS = {
     "history": LiveHistory,
     "socket ingest": SocketIngest,
     "socket intake": SocketIntake,
+    "gauges": ProbeGauges,
+    "status": DeliveryStatus,
+    "ordered send": lambda spark, output: OrderedTopicSend(
+        spark,
+        output,
+        Topic("t", 2, "${HOST}"),
+        Sender(examples.recording_sender, receipt_type=examples.RECORDED_TYPE),
+        frame(spark, "partition_outages", []),
+        slice_records=4,
+    ),
+}
+INPUTS = {
+    "socket ingest": ("socket_frames", FRAMES),
+    "socket intake": ("socket_frames", FRAMES),
+    "gauges": ("probe_results", POLLS),
+    "status": ("delivery_attempts", ATTEMPTS),
 }
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_stop_after_every_single_commit_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, name):
-    table, rows = ("socket_frames", FRAMES) if name.startswith("socket") else ("log_messages", MESSAGES)
+    table, rows = INPUTS.get(name, ("log_messages", MESSAGES))
     inbox, commit = Inbox(spark, tmp_path / "inbox", table), Folder.move_to
 
     def commit_and_stop(staged, target):
@@ -97,6 +121,24 @@ def test_a_stop_after_every_single_commit_loses_and_repeats_nothing(spark, tmp_p
     assert_same_rows(records(JOBS[name](spark, str(tmp_path / "stopped")).read()), records(undisturbed.read()))
 
 
+@pytest.mark.parametrize("name, column, expected", [("state", "state_value", "u7"), ("counter", "counter", 2)])
+def test_a_hot_key_is_split_and_a_small_batch_touches_only_its_own_state(
+    spark, tmp_path, output, configure, name, column, expected
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    inbox, job = Inbox(spark, tmp_path / "inbox"), JOBS[name](spark, output)
+    hosts = [{"host": f"h{i}", "pairs": [("user", f"u{i}")]} for i in range(1000)] + [{"host": "h0"}] * 5000
+    inbox.receive(message_rows(hosts))
+    inbox.feed(job)
+    assert max(pq.read_metadata(path).num_rows for path in Path(output, "records").rglob("part-*")) < 2400
+
+    inbox.receive(message_rows([{"host": "h7"}, {"host": "new", "pairs": [("user", "ann")]}], first_id=9000))
+    [store] = inbox.feed(job).stateOperators
+    assert store.numRowsTotal == 1001 and store.numRowsUpdated <= 2
+    assert store.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    assert values(job.read().where("msg_id = 9000"), column) == [expected]
+
+
 def test_requests_continue_over_empty_tiny_and_exactly_full_batches(spark, tmp_path, output):
     inbox, job = Inbox(spark, tmp_path / "inbox"), BulkPacker(spark, output, BulkSettings(4))
     for delivery in (MESSAGES[:3], [], MESSAGES[3:4], MESSAGES[4:5], MESSAGES[5:9]):
@@ -178,12 +220,32 @@ def test_a_running_timer_ticks_on_the_wall_clock(spark, output):
     assert moments == [started + timedelta(seconds=number + 1) for number in range(len(moments))]
 
 
+def tell_time(job, batch_id: int, *seconds: int) -> None:
+    job.process(frame(job.spark, "now timestamp_ntz", [{"now": at(second)} for second in seconds]), batch_id)
+
+
 def test_no_tick_repeats_when_a_batch_does_or_the_clock_steps_back(spark, output):
     timers = frame(
         spark, "timer_runs", [{"run_id": 1, "started": at(0), "host": "h"}, {"run_id": 2, "started": at(15)}]
     )
     job = Monitor(spark, output, timers, examples.uptime_probe)
-    for batch_id, seconds in ((0, []), (1, [20]), (1, [20]), (2, [5]), (3, [31])):
-        job.process(frame(spark, "now timestamp_ntz", [{"now": at(second)} for second in seconds]), batch_id)
+    for batch_id, seconds in ((0, []), (1, [10]), (2, [20]), (2, [20]), (3, [5]), (4, [31])):
+        tell_time(job, batch_id, *seconds)
     assert values(job.read(), "tick_at", "tick_no") == [at(10), at(20), at(30)]
     assert values(job.failures(), "error_text", "run_id") == ["LookupError: the timer has no host"]
+    assert job.missed().isEmpty() and len(Folder(spark, f"{output}/clock").names()) == 2
+
+
+def test_after_a_pause_of_an_hour_a_probe_is_called_once_and_nothing_is_back_dated(spark, tmp_path):
+    rows = [{"run_id": 1, "started": at(0)}, {"run_id": 2, "started": at(-900), "stopped": at(-800)}]
+    timers, calls = frame(spark, "timer_runs", rows), spark.sparkContext.accumulator(0)
+    monitor = Monitor(spark, str(tmp_path / "monitor"), timers, lambda tick: calls.add(1))
+    heartbeats = Heartbeats(spark, str(tmp_path / "heartbeats"), timers)
+    for job in (monitor, heartbeats):
+        tell_time(job, 0, 5)
+        tell_time(job, 1, 3605)
+
+    assert calls.value == 1
+    assert [(row["tick_at"], row["polled"]) for row in records(monitor.read())] == [(at(3600), at(3605))]
+    assert [tuple(row.values()) for row in records(monitor.missed(), "run_id")] == [(1, 1, 359), (2, 1, 10)]
+    assert values(heartbeats.read(), "tick_at", "tick_no") == [at(second) for second in (3570, 3580, 3590, 3600)]
