@@ -20,13 +20,14 @@ from logflow.llm.labelled import MAX_EXAMPLES, labelled_sample
 from logflow.llm.tables import with_fields
 from logflow.llm.words import terms_of
 
-STEM_BYTES = 6
+STEM_BYTES = 4
 
 # A term's hash leaves these low bits free for the number of its text in a slice.
 _OWNER_BITS = (SLICE_ROWS - 1).bit_length()
-# A term is a feature only if it is in this many toxic examples, and this many times likelier there.
-_MIN_TOXIC_EXAMPLES = 2
+# A term is a feature only if it is this many times likelier in toxic examples, and if its G
+# statistic is one that chance reaches once in a thousand times.
 _MIN_LIFT = 4
+_MIN_G = 10.83
 _STEPS = 500
 
 
@@ -50,7 +51,7 @@ def train_severity(
     column: str = "toxic",
     *,
     split_flags_into: int = 3,
-    penalty: float = 0.5,
+    penalty: float = 0.05,
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = 8192,
 ) -> SeverityModel:
@@ -58,7 +59,8 @@ def train_severity(
 
     Labels that only tell clean (0) from toxic (1) are graded first: a two-grade fit weighs the toxic
     examples, which are then divided into ``split_flags_into`` grades of equal size. Pass 1 to keep the
-    flags as they are. ``penalty`` is the L1 weight against the summed loss.
+    flags as they are. ``penalty`` weighs the squared weights against the summed loss. Unlike an L1
+    term, it does not drop an insult just because it never came alone.
 
     Spark counts all terms of the sample and keeps the ``max_terms`` most telling. Only which of those
     each example has is fetched. Equal texts count once. Without toxic examples, nothing is toxic.
@@ -113,7 +115,7 @@ def fit_cumulative_logit(
         squeeze = (1 / np.expm1(np.diff(edges)))[grades]
         by_lower, by_upper = below + squeeze, up_to - 1 - squeeze
         by_edge = np.bincount(grades, by_lower, top + 2) + np.bincount(grades + 1, by_upper, top + 2)
-        by_weight = penalty - np.bincount(features, (by_lower + by_upper)[owners], size)
+        by_weight = penalty * parameters[:size] - np.bincount(features, (by_lower + by_upper)[owners], size)
         gradient = np.concatenate([by_weight, np.cumsum(by_edge[top:0:-1])[::-1]])
 
         drift, spread = 0.9 * drift + 0.1 * gradient, 0.95 * spread + 0.05 * gradient**2
@@ -151,10 +153,11 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
 
     counts = examples.mapInArrow(count, "term bigint, toxic bigint, clean bigint").groupBy("term")
     toxic, clean = F.col("toxic"), F.col("clean")
+    g_statistic = 2 * (surprise(toxic, all_toxic) + surprise(clean, all_clean))
     best = (
         counts.agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic >= _MIN_TOXIC_EXAMPLES) & (toxic * all_clean >= _MIN_LIFT * clean * all_toxic))
-        .orderBy((surprise(toxic, all_toxic) + surprise(clean, all_clean)).desc(), "term")
+        .where((g_statistic >= _MIN_G) & (toxic * all_clean >= _MIN_LIFT * clean * all_toxic))
+        .orderBy(g_statistic.desc(), "term")
     )
     return np.array([row["term"] for row in best.limit(max_terms).collect()], np.int64)
 
