@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from logflow.errors import ConfigError, require_positive
 from logflow.llm.arrays import run_bounds, scramble, whole_groups
 from logflow.llm.components import spanning_stars, with_components
-from logflow.llm.tables import join_salted, one_per_id
+from logflow.llm.tables import one_per_id
+from logflow.operators.skew import salted_join
 from logflow.storage.workspace import materialize
 
 # An interval is this many times as wide as the largest distance of a link.
@@ -116,18 +117,17 @@ def _in_tiles(points: DataFrame, hashing: HashTables, tile_rows: int) -> DataFra
 
     slots = points.select("node", "vector").mapInArrow(bucket_keys, "bucket bigint, table bigint, node bigint")
     buckets = slots.groupBy("bucket", "table").agg(
-        F.count("*").alias("group_rows"), F.bit_xor(F.xxhash64("node")).alias("members"), F.min("node").alias("first")
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"), F.min("node").alias("first")
     )
-    shared = buckets.where("group_rows > 1").groupBy("group_rows", "first", "members")
-    wanted = materialize(shared.agg(F.min_by("bucket", "table").alias("bucket")).select("bucket", "group_rows"))
-    total = wanted.agg(F.sum("group_rows")).first()[0] or 0
+    shared = buckets.where("size > 1").groupBy("size", "first", "members")
+    wanted = materialize(shared.agg(F.min_by("bucket", "table").alias("bucket")).select("bucket", "size"))
 
-    slices, other = F.ceil(F.col("group_rows") / tile_rows), F.col("other")
+    slices, other = F.ceil(F.col("size") / tile_rows), F.col("other")
     own = F.pmod(F.xxhash64("node"), slices)
     tile = F.least(own, other) * slices + F.greatest(own, other)
     side = F.when(own < other, 1).when(own > other, 2).otherwise(0)
     return (
-        join_salted(slots, wanted, "bucket", "node", total)
+        salted_join(slots, wanted, "bucket", "node", counted_in="size")
         .join(points.drop("content"), "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
         .select("bucket", tile.alias("tile"), side.alias("side"), "table", "node", "copies", "vector")
@@ -189,9 +189,9 @@ def _per_vector(members: DataFrame, points: DataFrame, found: DataFrame) -> Data
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = with_components(points.drop("vector"), found.where("node != root").drop("links"))
     grouped = grouped.join(totals, "node", "left").selectExpr(
-        "content", "copies AS group_rows", "coalesce(links, 0) + copies - 1 AS n_links", "component_id"
+        "content", "copies", "coalesce(links, 0) + copies - 1 AS n_links", "component_id"
     )
     usable = members.where("content IS NOT NULL")
-    linked = join_salted(usable, materialize(grouped), "content", "vec_id", members.count())
+    linked = salted_join(usable, materialize(grouped), "content", "vec_id", counted_in="copies")
     alone = members.where("content IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linked.select(*alone.columns).unionByName(alone)

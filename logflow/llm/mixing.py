@@ -20,9 +20,10 @@ from logflow.errors import ConfigError, require_positive
 from logflow.functions.columns import first_case
 from logflow.llm.hypergeometric import split_quotas
 from logflow.llm.permutation import permuted, whole_quotient
-from logflow.llm.tables import attach, join_salted, one_per_id
+from logflow.llm.tables import attach, one_per_id
 from logflow.llm.words import word_count
 from logflow.operators.ordering import position, running_sum, scan
+from logflow.operators.skew import salted_join
 from logflow.storage.workspace import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -77,13 +78,13 @@ def mix_sources(
     sources = _with_targets(_sources_of(sizes).withColumn("weight", weight), share, max_epochs)
     sources = sources.withColumn("quota", F.ceil(F.col("target") / block_words))
     sources = materialize(scan(sources, order=["source_no"], quota_end=running_sum("quota")))
-    rows, blocks = (total or 0 for total in sources.agg(F.sum("group_rows"), F.sum("quota")).first())
+    blocks = sources.agg(F.sum("quota")).first()[0] or 0
 
     shards = max(min_shards, math.ceil(blocks / shard_blocks))
-    uses = _uses(sizes, sources, rows, max_epochs, block_words, seed)
+    uses = _uses(sizes, sources, max_epochs, block_words, seed)
     dealt = uses.join(_blocks_by_shard(sources, blocks, shards, seed), ["source_no", "block"])
-    described = join_salted(sizes, sources, "source", "doc_id", rows).select("doc_id", "size", "source_size", "target")
-    return Mix(documents, described, _shuffled_locally(dealt, seed))
+    described = salted_join(sizes, sources, "source", "doc_id", counted_in="documents")
+    return Mix(documents, described.select("doc_id", "size", "source_size", "target"), _shuffled_locally(dealt, seed))
 
 
 def _weight(weights: Weights) -> Column:
@@ -98,7 +99,7 @@ def _weight(weights: Weights) -> Column:
 
 def _sources_of(sizes: DataFrame) -> DataFrame:
     """The sources, numbered in order. ``source_end`` is the number of words up to and including each."""
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("group_rows"))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     numbered = scan(materialize(totals), order=["source"], source_no=position(), source_end=running_sum("source_size"))
     return materialize(numbered)
 
@@ -116,14 +117,14 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
         per_weight = raised
 
 
-def _uses(sizes: DataFrame, sources: DataFrame, rows: int, max_epochs: int, block_words: int, seed: int) -> DataFrame:
+def _uses(sizes: DataFrame, sources: DataFrame, max_epochs: int, block_words: int, seed: int) -> DataFrame:
     """One row per document and epoch that takes it, with its ``block`` in the source's stream."""
     drawn = sizes.where("size > 0").withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
     laid_out = scan(drawn, order=["source", "lot", "doc_id"], end=running_sum("size"))
     epochs = F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))
     start = F.col("end") - F.col("size") - F.col("source_end") + (F.col("epoch") + 1) * F.col("source_size")
     return (
-        join_salted(laid_out, sources, "source", "doc_id", rows)
+        salted_join(laid_out, sources, "source", "doc_id", counted_in="documents")
         .withColumn("epoch", epochs)
         .where(start + F.col("size") / 2 < F.col("target"))
         .select("doc_id", "epoch", "source_no", whole_quotient(start, block_words).alias("block"))

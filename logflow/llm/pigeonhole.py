@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logflow.llm.arrays import run_bounds, whole_groups
 from logflow.llm.components import LINK_SCHEMA, spanning_stars
-from logflow.llm.tables import join_salted
+from logflow.operators.skew import salted_join
 from logflow.storage.workspace import materialize
 
 BITS = 64
@@ -162,19 +162,18 @@ def _in_tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
     """
     is_probe, node = F.col("is_probe"), F.col("node")
     buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("group_rows"),
+        F.count("*").alias("size"),
         F.count_if(is_probe).alias("probes"),
         (F.max(F.when(is_probe, node)) > F.min(F.when(~is_probe, node))).alias("matters"),
     )
     buckets = materialize(buckets.where("matters").drop("matters"))
-    total = buckets.agg(F.sum("group_rows")).first()[0] or 0
 
     across = F.ceil(F.col("probes") / tile_rows)
-    down = F.ceil((F.col("group_rows") - F.col("probes")) / tile_rows)
+    down = F.ceil((F.col("size") - F.col("probes")) / tile_rows)
     column, row = F.pmod(F.xxhash64(node), across), F.pmod(F.xxhash64(node), down)
     whole_column = F.sequence(column * down, (column + 1) * down - 1)
     whole_row = F.sequence(row, across * down - 1, down)
-    tiled = join_salted(entries, buckets, "bucket", "node", total).select(
+    tiled = salted_join(entries, buckets, "bucket", "node", counted_in="size").select(
         *entries.columns, F.explode(F.when(is_probe, whole_column).otherwise(whole_row)).alias("tile")
     )
     return tiled.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "is_probe")

@@ -11,8 +11,9 @@ from logflow.errors import ConfigError, require_positive
 from logflow.llm.arrays import bounds_of, ranges, text_slices
 from logflow.llm.components import with_components
 from logflow.llm.pigeonhole import BITS, hamming_links
-from logflow.llm.tables import attach, join_salted, one_per_id
+from logflow.llm.tables import attach, one_per_id
 from logflow.llm.words import Words
+from logflow.operators.skew import salted_join
 from logflow.storage.workspace import materialize
 
 SEED = 42
@@ -58,10 +59,10 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> Data
     if not 0 <= max_distance < BITS:
         raise ConfigError(f"max_distance must be from 0 to {BITS - 1}, not {max_distance}")
     hashed = materialize(documents.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")))
-    points = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("group_rows"))
+    points = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     points = materialize(points)
-    grouped = materialize(with_components(points, hamming_links(points.drop("group_rows"), max_distance)))
-    members = join_salted(hashed, grouped, "fingerprint", "doc_id", hashed.count())
+    grouped = materialize(with_components(points, hamming_links(points.drop("copies"), max_distance)))
+    members = salted_join(hashed, grouped, "fingerprint", "doc_id", counted_in="copies")
     return members.select("doc_id", "fingerprint", "component_id")
 
 

@@ -9,10 +9,6 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
-# A key is hot if it has more than one in this many rows, so there are never more hot keys than this.
-MAX_HOT_KEYS = 1 << 16
-_SMALLEST_SHARE_ROWS = 128
-
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet`` with its declared schema."""
@@ -52,17 +48,3 @@ def with_fields(rows: DataFrame, result: Column, names: list[str]) -> DataFrame:
     """Add the fields of a struct that is computed once. They replace input columns of the same names."""
     holder = names[0]
     return rows.withColumn(holder, result).withColumns({name: F.col(holder)[name] for name in names})
-
-
-def join_salted(rows: DataFrame, groups: DataFrame, key: str, member: str, total_rows: int) -> DataFrame:
-    """Give rows the columns of their group, with the rows of large groups spread over many tasks.
-
-    ``groups`` has one row per ``key``, which counts the key's rows in ``group_rows``. Together these
-    are at most ``total_rows``. A large group is divided by the hash of the column ``member``.
-    """
-    shares = F.ceil(F.col("group_rows") / max(_SMALLEST_SHARE_ROWS, total_rows / MAX_HOT_KEYS))
-    hot = groups.select(key, shares.alias("_shares")).where("_shares > 1")
-    share = F.pmod(F.xxhash64(member), F.coalesce("_shares", F.lit(1)))
-    salted = rows.join(F.broadcast(hot), key, "left").withColumn("_share", share)
-    copies = groups.withColumn("_share", F.explode(F.sequence(F.lit(0).cast("bigint"), shares - 1)))
-    return salted.join(copies, [key, "_share"]).drop("_share", "_shares")

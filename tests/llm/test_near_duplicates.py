@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from logflow.llm.arrays import whole_groups
 from logflow.llm.components import LINK_SCHEMA, with_components
@@ -16,7 +15,7 @@ from logflow.llm.embeddings import group_near_vectors
 from logflow.llm.pigeonhole import allocate_thresholds, group_correlated, hamming_links
 from logflow.llm.queries import embedding_groups, simhash_groups
 from logflow.llm.simhash import drop_near_duplicates, group_near_duplicates
-from logflow.llm.tables import SCHEMAS, join_salted
+from logflow.llm.tables import SCHEMAS
 from tests.llm.corpus import ODD_TEXTS, components, documents, prose, unruly_documents, with_clashing_columns
 from tests.support import frame, records
 
@@ -94,14 +93,6 @@ def test_components_of_a_long_path_and_a_large_star_across_tasks(spark, configur
     assert dict(with_components(spark.range(1000).toDF("node"), links).collect()) == components(range(1000), pairs)
 
 
-def test_a_hot_group_is_joined_in_many_tasks(spark, configure):
-    configure(MANY_TASKS)
-    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    joined = join_salted(rows, rows.groupBy("key").agg(F.count("*").alias("group_rows")), "key", "id", 30_000)
-    sizes = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 30_000 and max(sizes) < 6000
-
-
 def test_batches_are_recut_between_groups():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 1], [1, 1], [1, 2], [2, 3], [3])]
     assert [batch["key"].to_pylist() for batch in whole_groups(batches, ["key"], 2)] == [[1] * 5, [2, 2], [3, 3]]
@@ -134,7 +125,7 @@ def test_the_embedding_query_finds_pairs_just_above_the_threshold_and_none_below
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     table = vectors_table(spark, [[1e38, 1e38], [1e-40, 1e-40], [1.0, 1.0, 0.0], *unusable])
-    unruly = table.union(table).union(table.withColumn("vec_id", F.lit(None)))
+    unruly = table.union(table).union(table.replace(list(range(15)), None, "vec_id"))
     rows = sorted(map(tuple, group_near_vectors(with_clashing_columns(unruly)).collect()))
     assert rows == [(0, 1, 0), (1, 1, 0), *((number, 0, number) for number in range(2, 15))]
 
