@@ -29,13 +29,14 @@ _INTERCEPT, _STAMMER = 0, 1
 class Ftrl:
     """The settings of the learners."""
 
-    alpha: float = 4.0
+    alpha: float = 8.0
     """The scale of the per-feature learning rates."""
     beta: float = 1.0
     """Keeps the first steps of a rarely seen feature small."""
     l1: float = 0.02
     l2: float = 0.01
-    epochs: int = 3
+    updates: int = 15_000
+    """A learner goes over all its examples until it has made this many, so a small sample is learned as firmly."""
     learner_bytes: int = 16 << 20
     """The text that one learner holds in memory."""
 
@@ -67,7 +68,7 @@ def train_quality(
 
     Nothing but the text is a feature. Without any example, every score is 0.5.
     """
-    require_positive(max_words=max_words, epochs=settings.epochs, learner_bytes=settings.learner_bytes)
+    require_positive(max_words=max_words, updates=settings.updates, learner_bytes=settings.learner_bytes)
     examples = labelled_sample(documents, labels, column, max_examples)
     size = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     dealt = examples.withColumn("learner", F.pmod("lot", F.lit(math.ceil(size / settings.learner_bytes))))
@@ -133,7 +134,7 @@ def _learn(examples: pa.Table, max_words: int, settings: Ftrl) -> pa.Table:
         rows += [(features[start:end], values[start:end]) for start, end in pairwise(bounds)]
 
     pull, squares = np.zeros(1 << HASH_BITS), np.zeros(1 << HASH_BITS)
-    for _ in range(settings.epochs):
+    for _ in range(math.ceil(settings.updates / len(rows))):
         for (features, values), is_good in zip(rows, examples["label"].to_numpy() > 0):
             own_pull, before = pull[features], squares[features]
             weights = settings.weights(own_pull, before)
