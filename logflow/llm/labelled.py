@@ -1,15 +1,34 @@
-"""Choosing the labelled documents that a classifier learns from."""
+"""What the classifiers share: the labelled documents that they learn from, and storing what they learned."""
 
-from pyspark.sql import DataFrame
+import json
+from dataclasses import asdict
+from typing import Self
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.errors import require_positive
 from logflow.llm.tables import texts_of
+from logflow.storage.folders import Folder
 from logflow.storage.workspace import materialize
 
 MAX_EXAMPLES = 20_000
 
 
+class StoredModel:
+    """Lets a dataclass of arrays and numbers be kept as a JSON file, on any file system that Spark can reach."""
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model. The file must not exist yet."""
+        Folder(spark, path).write_text(json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        fields = json.loads(Folder(spark, path).read_text())
+        return cls(*(np.array(v, None if v else np.int64) if isinstance(v, list) else v for v in fields.values()))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, max_examples: int) -> DataFrame:
     """A stored table of at most ``max_examples`` labelled documents: ``text``, ``label``, and a random ``lot``.
 

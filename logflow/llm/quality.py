@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from logflow.errors import require_positive
 from logflow.llm.arrays import run_bounds, scramble, sigmoid, text_slices
-from logflow.llm.labelled import MAX_EXAMPLES, labelled_sample
+from logflow.llm.labelled import MAX_EXAMPLES, StoredModel, labelled_sample
+from logflow.llm.tables import readable
 from logflow.llm.words import terms_of
 
 HASH_BITS = 20
@@ -47,7 +48,7 @@ class Ftrl:
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(StoredModel):
     """The features that have a weight, and the weights. There are at most ``2 ** HASH_BITS``."""
 
     features: np.ndarray
@@ -97,7 +98,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
             margins.append(np.add.reduceat(weights[features] * values, bounds[:-1]))
         return pa.array(sigmoid(np.concatenate(margins)))
 
-    return documents.withColumn("score", F.arrow_udf(score, "double")(F.col("text").cast("string")))
+    return documents.withColumn("score", F.arrow_udf(score, "double")(readable()))
 
 
 def hashed_ngrams(texts: pa.Array, max_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

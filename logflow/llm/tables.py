@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logflow.functions.columns import to_column
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -34,9 +36,14 @@ def one_per_id(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return rows.groupBy(id_column).agg(F.max_by(whole, F.to_json(whole)).alias("row")).select("row.*")
 
 
+def readable(text: Column | str = "text") -> Column:
+    """The text as task code can take it. Spark lets strings hold broken UTF-8; such bytes become U+FFFD."""
+    return F.make_valid_utf8(to_column(text).cast("string"))
+
+
 def texts_of(documents: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with the types that task code expects."""
-    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), readable().alias("text"))
 
 
 def attach(rows: DataFrame, results: DataFrame, id_column: str = "doc_id") -> DataFrame:

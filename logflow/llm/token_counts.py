@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logflow.llm.arrays import bounds_of, text_slices
+from logflow.llm.tables import readable
 from logflow.llm.tokenization import (
     BATCH_LIMITS,
     added_tokens,
@@ -42,7 +43,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
             parts = (texts[rows] for rows in text_slices(texts, **BATCH_LIMITS))
             yield pa.array(np.concatenate([_count_texts(tokenizer, whole, part) for part in parts]))
 
-    return documents.withColumn("n_tokens", F.arrow_udf(count, "bigint")(F.col("text").cast("string")))
+    return documents.withColumn("n_tokens", F.arrow_udf(count, "bigint")(readable()))
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from logflow.errors import require_positive
 from logflow.llm.arrays import SLICE_ROWS, bounds_of, run_bounds, sigmoid, small_batches, starts_run, text_slices
-from logflow.llm.labelled import MAX_EXAMPLES, labelled_sample
-from logflow.llm.tables import with_fields
+from logflow.llm.labelled import MAX_EXAMPLES, StoredModel, labelled_sample
+from logflow.llm.tables import readable, with_fields
 from logflow.llm.words import terms_of
 
 STEM_BYTES = 4
@@ -32,7 +32,7 @@ _STEPS = 500
 
 
 @dataclass(frozen=True)
-class SeverityModel:
+class SeverityModel(StoredModel):
     """Term hashes with their weights, and the ascending thresholds between the grades. Grade 0 is clean."""
 
     terms: np.ndarray
@@ -130,7 +130,7 @@ def _scores(model: SeverityModel) -> Column:
         columns = [above.sum(axis=1), (above > 0.5).sum(axis=1, dtype=np.int32), above[:, 0]]
         return pa.StructArray.from_arrays(columns, ["severity", "grade", "p_toxic"])
 
-    return F.arrow_udf(score, "severity double, grade int, p_toxic double")(F.col("text").cast("string"))
+    return F.arrow_udf(score, "severity double, grade int, p_toxic double")(readable())
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:

@@ -90,6 +90,16 @@ def test_several_learners_learn_what_only_word_order_tells(spark):
     assert [round(score) for score in values(score_quality(table, model), "score", "doc_id")[600:]] == labels[600:]
 
 
+@pytest.mark.parametrize("labelled", [0, 40])
+def test_stored_models_score_as_before(spark, output, labelled):
+    table = documents(spark, [f"{prose(n, 9)} {INSULTS[n % 2]}" for n in range(40)])
+    labels = labels_table(spark, "toxic", [n % 2 for n in range(labelled)])
+    for train, score in ((train_severity, score_severity), (train_quality, score_quality)):
+        model, path = train(table, labels, "toxic"), f"{output}/{train.__name__}.json"
+        model.save(spark, path)
+        assert records(score(table, type(model).load(spark, path))) == records(score(table, model))
+
+
 def test_ngrams_stay_within_their_text():
     texts = ["a b c", None, "c", "b a", "a a a"]
     bounds, features, _ = hashed_ngrams(pa.array(texts), 3)

@@ -117,6 +117,13 @@ def test_every_row_of_an_unruly_table_is_counted_and_packed(spark):
     assert sorted(piece["length"] - 1 for piece in pieces) == sorted(expected)
 
 
+def test_broken_utf8_counts_as_the_replacement_character(spark):
+    # The byte FF is put there on purpose; it is no UTF-8.
+    broken = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF2062' AS string) AS text")
+    [ids] = encode(queries.COUNTING_TOKENIZER, ["a\N{REPLACEMENT CHARACTER} b"])
+    assert values(count_tokens(broken, tokenizer_file(queries.COUNTING_TOKENIZER)), "n_tokens", "doc_id") == [len(ids)]
+
+
 def test_empty_tables(spark):
     path = tokenizer_file(queries.PACKING_TOKENIZER)
     assert count_tokens(documents(spark, []), path).collect() == []
