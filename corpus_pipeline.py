@@ -3,20 +3,26 @@
 A stage takes the session, the documents that the stage before it kept, and the folder of the corpus
 tables. All but the last return the columns that they were given. Null and empty texts, null and
 repeated ids, and extra columns are treated as the operator of each stage says.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logflow import get_session
 from logflow.llm.mixing import mix_sources
-from logflow.llm.packing import pack_documents
+from logflow.llm.packing import Harmonic, build_sequences, pack_documents
 from logflow.llm.queries import END_OF_DOCUMENT_ID, PACKING_TOKENIZER, SOURCE_WEIGHTS
 from logflow.llm.simhash import drop_near_duplicates
 from logflow.llm.substrings import remove_repeats
 from logflow.llm.tables import attach, named, read_corpus
 from logflow.llm.tokenization import tokenizer_file
 from logflow.llm.toxicity import drop_toxic, train_severity
-from logflow.storage.workspace import materialize, release_shuffles
+from logflow.sinks.files import output_folder, write_table
+from logflow.storage.workspace import materialize, release_shuffles, temporary_tables
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +70,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = materialize(stage(spark, docs, sf_dir))
         release_shuffles(spark)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack a corpus into training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder in which to write the table of sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="the token that fills sequences up (default: 0)")
+    args = parser.parse_args(argv)
+    spark = get_session()
+    with temporary_tables():
+        sequences = build_sequences(run(spark, args.data_dir), Harmonic.capacity, args.pad_id)
+        write_table(sequences, output_folder(spark, args.output) / "sequences")
+
+
+if __name__ == "__main__":
+    main()
