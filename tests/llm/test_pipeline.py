@@ -8,7 +8,7 @@ import corpus_pipeline
 from logflow.llm.tables import SCHEMAS, read_corpus
 from logflow.storage.workspace import materialize
 from tests.llm.corpus import documents, prose, unruly_documents
-from tests.support import assert_same_rows, frame, records
+from tests.support import frame, parquet_rows, records
 
 TOXIC, COPY, NEAR_COPY, QUOTING = 200, 201, 202, 203
 
@@ -35,7 +35,7 @@ def run_stages(spark, docs, corpus_dir: str) -> list[list[dict]]:
     return results
 
 
-def test_every_stage_acts_on_what_the_one_before_it_kept(spark, corpus_dir):
+def test_every_stage_acts_on_what_the_one_before_it_kept(spark, corpus_dir, output):
     clean, distinct, cut, mixed, pieces = run_stages(spark, read_corpus(spark, corpus_dir, "documents"), corpus_dir)
 
     def ids(rows: list[dict]) -> Counter:
@@ -51,7 +51,11 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, corpus_dir):
     by_source = Counter(row["source"] for row in mixed)
     assert [by_source[f"s{n}"] for n in range(3)] == pytest.approx([len(cut) * w / 8 for w in (5, 2, 1)], abs=1)
     assert ids([piece for piece in pieces if piece["start"] == 0]) == ids(mixed)
-    assert_same_rows(records(corpus_pipeline.run(spark, corpus_dir)), pieces)
+
+    corpus_pipeline.main([corpus_dir, output])
+    sequences = {row["sequence_id"]: row["ids"] for row in parquet_rows(f"{output}/sequences")}
+    assert sequences.keys() == {piece["sequence_id"] for piece in pieces}
+    assert all(sequences[piece["sequence_id"]].startswith(piece["ids"], 4 * piece["offset"]) for piece in pieces)
 
 
 def test_an_unruly_table_passes_all_stages_with_its_own_columns(spark, corpus_dir):
