@@ -4,8 +4,9 @@ The leaves are the paragraphs, which line feeds separate. A section ends at a bl
 any paragraph whose hash happens to say so. As that depends on content and not on position, the
 sections after an insertion keep their hashes. All hashes are SHA-256, tagged with their level.
 
-A tree is ``struct<root, sections: array<struct<hash, paragraphs: array<struct<hash, chars>>>>>``.
-``chars`` counts a paragraph's code points and one for its end. Comparing trees needs no text.
+A tree is ``struct<root, sections: array<struct<hash, paragraphs: array<struct<hash, chars, sentences>>>>>``.
+``chars`` counts a paragraph's code points and one for its end. ``sentences`` has a short mark for each
+sentence, which tells how much is left of a paragraph that differs. Comparing trees needs no text.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,13 +15,21 @@ from pyspark.sql import functions as F
 from logflow.errors import require_positive
 from logflow.functions.columns import let
 
+_SENTENCE = "[^.!?]+[.!?]*|[.!?]+"
+# A sentence's mark is its hash, with its length in place of these low bits.
+_LENGTH_MASK = (1 << 20) - 1
+
 
 def merkle_tree(text: Column, section_paragraphs: int = 4) -> Column:
     """The tree of a text, with about ``section_paragraphs`` to a section. Null is the empty text."""
     require_positive(section_paragraphs=section_paragraphs)
 
+    def mark(sentence: Column) -> Column:
+        return F.xxhash64(sentence).bitwiseAND(~_LENGTH_MASK) + F.least(F.length(sentence), F.lit(_LENGTH_MASK))
+
     def leaf(paragraph: Column) -> Column:
-        return F.struct(_hash("paragraph", paragraph).alias("hash"), (F.length(paragraph) + 1).alias("chars"))
+        marks = F.transform(F.regexp_extract_all(paragraph, F.lit(_SENTENCE), 0), mark).alias("sentences")
+        return F.struct(_hash("paragraph", paragraph).alias("hash"), (F.length(paragraph) + 1).alias("chars"), marks)
 
     def section(leaves: Column) -> Column:
         return F.struct(_hash("section", F.array_join(leaves["hash"], "")).alias("hash"), leaves.alias("paragraphs"))
@@ -55,15 +64,13 @@ def fingerprint_documents(documents: DataFrame, section_paragraphs: int = 4) ->
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of two trees' distinct paragraphs, by length, that both have. It is 1 only for equal texts."""
+    """The share of two trees' distinct sentences, by length, that both have. It is 1 only for equal texts."""
 
     def leaves(tree: Column) -> Column:
-        # Spark intersects arrays of strings by hashing, but arrays of structs pair by pair.
-        paragraphs = F.flatten(tree["sections"]["paragraphs"])
-        return F.array_distinct(F.transform(paragraphs, lambda leaf: F.concat_ws(":", leaf["chars"], leaf["hash"])))
+        return F.array_distinct(F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"]))
 
-    def weight(names: Column) -> Column:
-        return _total(F.transform(names, lambda name: F.substring_index(name, ":", 1).cast("int")))
+    def weight(marks: Column) -> Column:
+        return _total(F.transform(marks, lambda mark: mark.bitwiseAND(_LENGTH_MASK)))
 
     def shared(both: Column) -> Column:
         differing_roots = 2

@@ -22,8 +22,8 @@ def test_every_node_is_the_hash_of_what_lies_below_it(spark):
     rows = records(result, "doc_id")
     for row, text in zip(rows, texts, strict=True):
         sections = row["tree"]["sections"]
-        expected = [{"hash": digest("paragraph", line), "chars": len(line) + 1} for line in (text or "").split("\n")]
-        assert [leaf for section in sections for leaf in section["paragraphs"]] == expected
+        expected = [(digest("paragraph", line), len(line) + 1) for line in (text or "").split("\n")]
+        assert [(leaf["hash"], leaf["chars"]) for section in sections for leaf in section["paragraphs"]] == expected
         for section in sections:
             assert section["hash"] == digest("section", "".join(leaf["hash"] for leaf in section["paragraphs"]))
         assert row["fingerprint"] == digest("document", "".join(section["hash"] for section in sections))
@@ -37,10 +37,11 @@ def test_likeness_and_the_first_edit(spark):
         (None, "", 1, None),
         (long_text, long_text, 1, None),
         ("aaaa", "bbbb", 0, 0),
-        ("aaaa\nbbbb", "aaaa\ncc", 10 / 20, 5),
-        ("aaaa\nbbbb", "bbbb\naaaa", 20 / 22, 0),
-        ("aaaa\n", "aaaa\n\nmore", 12 / 19, 6),
-        ("aaaa\n\nmore", "aaaa\n", 12 / 19, 6),
+        ("aaaa\nbbbb", "aaaa\ncc", 8 / 16, 5),
+        ("One. Two!", "One. Six?", 8 / 20, 0),
+        ("aaaa\nbbbb", "bbbb\naaaa", 16 / 18, 0),
+        ("aaaa\n", "aaaa\n\nmore", 8 / 14, 6),
+        ("aaaa\n\nmore", "aaaa\n", 8 / 14, 6),
         (long_text, long_text.replace("150", "é"), 0.995, long_text.index(PARAGRAPHS[150])),
     ]
     rows = [{"id": number, "one": one, "other": other} for number, (one, other, *_) in enumerate(cases)]
