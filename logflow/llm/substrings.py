@@ -77,12 +77,14 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(2 * shuffle_partitions(texts), size // _BUCKET_TEXT_BYTES)
 
-    entries = texts.mapInArrow(lambda batches: _anchors_and_probes(batches, block, buckets), PACKET_SCHEMA)
+    def packets(rows: DataFrame, send: Callable[[Batches], Batches]) -> DataFrame:
+        # What a batch sends where depends on its rows. Sorted, a task that is run again has the same batches.
+        return rows.sortWithinPartitions("doc_id").mapInArrow(send, PACKET_SCHEMA)
+
+    entries = packets(texts, lambda batches: _anchors_and_probes(batches, block, buckets))
     hits = materialize(_spans_of_chosen(entries, _is_hit, block, buckets))
     release_shuffles(texts.sparkSession)
-    windows = texts.join(hits, "doc_id").mapInArrow(
-        lambda batches: _extended_hits(batches, block, window, buckets), PACKET_SCHEMA
-    )
+    windows = packets(texts.join(hits, "doc_id"), lambda batches: _extended_hits(batches, block, window, buckets))
     return _spans_of_chosen(windows, _is_repeat, window, buckets).withColumnRenamed("spans", "removed")
 
 
