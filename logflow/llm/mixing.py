@@ -20,7 +20,7 @@ from logflow.errors import ConfigError, require_positive
 from logflow.functions.columns import first_case
 from logflow.llm.hypergeometric import split_quotas
 from logflow.llm.permutation import permuted, whole_quotient
-from logflow.llm.tables import attach, one_per_id
+from logflow.llm.tables import attach, named, one_per_id
 from logflow.llm.words import word_count
 from logflow.operators.ordering import position, running_sum, scan
 from logflow.operators.skew import salted_join
@@ -44,6 +44,12 @@ class Mix:
         """The input row of every draw, with its ``epoch``, ``shard`` and ``slot``; these replace namesakes."""
         return attach(self.given, self.draws)
 
+    def in_order(self) -> DataFrame:
+        """The unchanged input row of every draw, with each shard's rows together and in slot order."""
+        rows = self.given.select("doc_id", F.struct(*map(named, self.given.columns)).alias("row"))
+        placed = rows.join(self.draws, "doc_id").repartition("shard")
+        return placed.sortWithinPartitions("shard", "slot").select("row.*")
+
 
 def mix_sources(
     documents: DataFrame,

@@ -52,7 +52,8 @@ def test_the_query_meets_the_targets_to_half_a_document(spark, tmp_path):
 def test_shards_are_even_mixed_and_the_same_in_every_run(spark):
     table = documents(spark, [{"source": "abc"[n % 3], "text": prose(n, 10)} for n in range(1200)])
     settings = {"weights": {"a": 3, "b": 1}, "share": 2 / 3, "block_words": 20, "shard_blocks": 80, "min_shards": 1}
-    draws = records(mix_sources(table, **settings).documents(), "shard", "slot")
+    mix = mix_sources(table, **settings)
+    draws, in_order = records(mix.documents(), "shard", "slot"), str([row["doc_id"] for row in records(mix.in_order())])
     assert draws == records(mix_sources(table.repartition(7), **settings).documents(), "shard", "slot")
 
     assert Counter((row["source"], row["epoch"]) for row in draws) == {("a", 0): 400, ("a", 1): 200, ("b", 0): 200}
@@ -60,6 +61,7 @@ def test_shards_are_even_mixed_and_the_same_in_every_run(spark):
     for shard in range(5):
         own = [row for row in draws if row["shard"] == shard]
         assert [row["slot"] for row in own] == list(range(160))
+        assert ", ".join(str(row["doc_id"]) for row in own) in in_order
         assert 15 <= sum(row["source"] == "b" for row in own) <= 65
 
 
