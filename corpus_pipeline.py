@@ -18,7 +18,7 @@ from logflow.llm.packing import Harmonic, build_sequences, pack_documents
 from logflow.llm.queries import END_OF_DOCUMENT_ID, PACKING_TOKENIZER, SOURCE_WEIGHTS
 from logflow.llm.simhash import drop_near_duplicates
 from logflow.llm.substrings import remove_repeats
-from logflow.llm.tables import attach, named, read_corpus
+from logflow.llm.tables import named, read_corpus
 from logflow.llm.tokenization import tokenizer_file
 from logflow.llm.toxicity import drop_toxic, train_severity
 from logflow.sinks.files import output_folder, write_table
@@ -44,9 +44,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the mix takes it: none to three."""
-    mix = mix_sources(docs, SOURCE_WEIGHTS, share=1.0, max_epochs=3)
-    return attach(mix.given, mix.draws.select("doc_id")).select(*map(named, docs.columns))
+    """Give each document as many rows as the mix takes it, none to three, in the shuffled order of its shards."""
+    return mix_sources(docs, SOURCE_WEIGHTS, share=1.0, max_epochs=3).in_order()
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
