@@ -3,6 +3,7 @@
 Java matches a group like ``(?:[^"\\\\]|\\\\.)*`` by recursing once per repeat, in case it has to take one
 back. A possessive repeat is a plain loop. The two match the same wherever the next character alone
 decides every choice in the group, and whether to leave it: then taking back cannot help.
+A group of single characters, like ``(.|\\n)*``, becomes a loop by making its choice in a look-ahead.
 """
 
 import re
@@ -40,6 +41,8 @@ class _Item:
     least: int = 1
     most: float = 1
     manner: str = ""
+    opened_at: int = 0
+    closed_at: int = 0
     end: int = 0
 
     @property
@@ -48,21 +51,23 @@ class _Item:
 
 
 def without_recursion(regex: str) -> tuple[str, bool]:
-    """A valid Java expression, with its repeated groups made possessive wherever that provably keeps every match.
+    """A valid Java expression, with its repeated groups turned into loops wherever that provably keeps every match.
 
     Also tells whether a group is left that recurses without a low bound.
     """
     flags = "".join(_FLAGS.findall(regex))
     proof = _Proof(has_flags=bool(flags))
     is_understood = set(flags) <= set("ism-") and not re.search(r"\\[1-9k]", regex)
-    ends, recurses = [], False
+    insertions, recurses = [], False
     for group, follow in proof.repeated_groups(_branches(_TOKEN.finditer(regex)), frozenset()):
         if is_understood and proof.never_takes_back(group, follow):
-            ends.append(group.end)
+            insertions.append((group.end, "+"))
+        elif is_understood and _is_one_character(group):
+            insertions += [(group.opened_at, "(?="), (group.closed_at, ")(?s:.)")]
         else:
             recurses = True
-    for end in sorted(ends, reverse=True):
-        regex = f"{regex[:end]}+{regex[end:]}"
+    for place, text in sorted(insertions, reverse=True):
+        regex = regex[:place] + text + regex[place:]
     return regex, recurses
 
 
@@ -70,7 +75,7 @@ def _branches(tokens: Iterator[re.Match]) -> list[list[_Item]]:
     open_groups = [_Item("(", [[]])]
     for token in tokens:
         if token["opening"]:
-            open_groups.append(_Item(token[0], [[]]))
+            open_groups.append(_Item(token[0], [[]], opened_at=token.end()))
         elif token["bar"]:
             open_groups[-1].branches.append([])
         else:
@@ -78,7 +83,7 @@ def _branches(tokens: Iterator[re.Match]) -> list[list[_Item]]:
             if token["repeat"]:
                 bounds = {"?": "0,1", "*": "0,", "+": "1,"}.get(token["repeat"], token["repeat"][1:-1]).split(",")
                 item.least, item.most = int(bounds[0]), float(bounds[-1] or "inf")
-                item.manner, item.end = token["manner"], token.end()
+                item.manner, (item.closed_at, item.end) = token["manner"], token.span()
             open_groups[-1].branches[-1].append(item)
     return open_groups[0].branches
 
@@ -95,6 +100,10 @@ def _is_run(branch: list[_Item]) -> bool:
     return branch[0].least == 1 and branch[0].manner != "?" and bool(_ONE_CHARACTER.fullmatch(branch[0].text))
 
 
+def _is_one_character(group: _Item) -> bool:
+    return group.is_plain_group and all(_is_run(branch) and branch[0].most == 1 for branch in group.branches)
+
+
 @dataclass(frozen=True)
 class _Proof:
     """Reasons with the characters that can come next. Whatever is not understood may start with anything."""

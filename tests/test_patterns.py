@@ -94,7 +94,8 @@ def test_a_match_at_the_end_of_a_long_message_is_found(spark):
 
 
 @pytest.mark.parametrize(
-    "quoted, recursing", [(r'"(?:[^"\\]|\\.)*"', []), (r'"(?>\\.|[^\\"]+)+"', []), (r'"(?:\\.|[^"])*"', [1])]
+    "quoted, recursing",
+    [(r'"(?:[^"\\]|\\.)*"', []), (r'"(?>\\.|[^\\"]+)+"', []), (r'"(.|\r|\n)*"', []), (r'"(?:\\.|[^"])*"', [1])],
 )
 def test_a_quoted_value_of_63_kilobytes_is_captured(spark, output, quoted, recursing):
     value = '"' + r"a \"b\" c" * 7000 + '"'
@@ -109,10 +110,11 @@ def test_a_quoted_value_of_63_kilobytes_is_captured(spark, output, quoted, recur
     [
         (r"(a|bc)*d(?:\.[a-z]+){2,}$", (r"(a|bc)*+d(?:\.[a-z]+){2,}+$", False)),
         ("(?:ab)*a(?:a|b){3}", ("(?:ab)*a(?:a|b){3}", False)),
-        *((regex, (regex, True)) for regex in ("(a|b)*b", "(?i)(a|b)*B", "(a|ab)*c", r"(a|b)*\b", "(?<ref0>a|b)*")),
+        ("(a|b)*?b", ("((?=a|b)(?s:.))*?b", False)),
+        *((regex, (regex, True)) for regex in ("(a|bc)*b", "(?i)(a|bc)*B", "(a|ab)*c", r"(a|bc)*\b", "(?<ref0>a|bc)*")),
     ],
 )
-def test_only_repeats_that_cannot_take_back_become_possessive(regex, expected):
+def test_repeats_become_loops_only_where_that_is_proven_to_be_safe(regex, expected):
     assert without_recursion(regex) == expected
 
 
@@ -234,7 +236,7 @@ def test_starting_at_run_starts_changes_no_match(form, rest, texts):
 
 @given(st.lists(_REGEXES, min_size=3, max_size=3), st.sampled_from(["*", "+", "{2,}"]), _TEXTS)
 @settings(max_examples=1000, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-def test_possessive_repeats_change_no_match(parts, repeat, texts):
+def test_loops_in_place_of_recursion_change_no_match(parts, repeat, texts):
     plain = assume_valid(f"(?:{parts[0]}|{parts[1]}){repeat}(?:{parts[2]})")
     looping = assume_valid(without_recursion(plain.pattern)[0])
     for text in texts:
