@@ -95,18 +95,24 @@ class Folder:
         """
         staged = self._stage(write)
         former = self.parent / "_replaced" / staged.name
+        written_at, copies = _own_outputs.get(self.path) or (None, self._new_retention())
+        is_own = self.exists() and self._changed_at() == written_at
         if self.exists():
             self.move_to(former)
         try:
             staged.move_to(self)
         finally:
-            if former.exists() and not self.exists():
+            if not self.exists() and former.exists():
                 former.move_to(self)
+        _own_outputs[self.path] = self._changed_at(), copies
+        if is_own:
+            copies.add(OwnFolder(self.spark, former.path))
 
-        if self.path in _own_copies:
-            _own_copies[self.path].add(OwnFolder(self.spark, former.path))
-        else:
-            _own_copies[self.path] = Retention(int(self.spark.conf.get(KEEP_REPLACED_SETTING, str(KEEP_REPLACED))))
+    def _new_retention(self) -> "Retention":
+        return Retention(int(self.spark.conf.get(KEEP_REPLACED_SETTING, str(KEEP_REPLACED))))
+
+    def _changed_at(self) -> int:
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
 
     def _stage(self, write: Callable[[str], None]) -> "Folder":
         staged = self.parent / "_staging" / f"{self.name}-{run_stamp()}"
@@ -143,8 +149,8 @@ class Retention:
                 self._folders.popleft().discard()
 
 
-# By the path of each output that this process has written: the copies of its own that it replaced since.
-_own_copies: dict[str, Retention] = {}
+# By the path of each output that this process has written: when it did, and its own former contents.
+_own_outputs: dict[str, tuple[int, Retention]] = {}
 
 
 def run_stamp() -> str:

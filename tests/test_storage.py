@@ -78,9 +78,11 @@ def test_only_copies_of_this_run_expire(spark, output):
     target = Folder(spark, output) / "table"
     spark.range(1).write.parquet(target.path)
     for number in range(1, 7):
+        if number == 2:
+            Path(target.path, "notes.txt").write_text("added by someone else")
         write_table(spark.range(number, number + 1), target)
     copies = Path(output, "_replaced").iterdir()
-    assert sorted(row["id"] for copy in copies for row in parquet_rows(copy)) == [0, 3, 4, 5]
+    assert sorted(row["id"] for copy in copies for row in parquet_rows(copy)) == [0, 1, 3, 4, 5]
 
     BatchLog(target / "log", "id bigint").append(spark.range(1), 0)
     log = BatchLog(target / "log", "id bigint", keep=2)
