@@ -6,6 +6,7 @@ stopped or slow are counted as missed.
 """
 
 import logging
+import time
 from abc import abstractmethod
 from datetime import UTC, datetime, timedelta
 
@@ -26,9 +27,9 @@ _TICK_SCHEMA = "run_id bigint, tick_no bigint, tick_at timestamp_ntz, host strin
 
 
 def wall_clock(spark: SparkSession) -> DataFrame:
-    """A clock that tells each batch the real time at which it starts, at most once a second."""
-    seconds = spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
-    return seconds.select(from_epoch_seconds(F.unix_seconds(F.current_timestamp())).alias("now"))
+    """A clock that tells each batch the real second in which it starts."""
+    batches = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return batches.select(from_epoch_seconds(F.unix_seconds(F.current_timestamp())).alias("now"))
 
 
 def started_now(timers: DataFrame) -> DataFrame:
@@ -53,16 +54,15 @@ class TimerJob(StreamJob):
         self._missed = BatchLog(self.folder / "missed", "run_id bigint, from_tick bigint, ticks bigint", keep_batches)
 
     def run_for(self, seconds: float) -> DataFrame:
-        """Run on the wall clock until a batch has served the moment ``seconds`` from now, and return the records."""
-        end = datetime.now(UTC) + timedelta(seconds=seconds)
-        query = self.start(wall_clock(self.spark), every="1 second")
-        try:
-            while not query.awaitTermination(1):
-                batch = query.lastProgress
-                if batch and batch.numInputRows and datetime.fromisoformat(batch.timestamp) >= end:
-                    break
-        finally:
-            query.stop()
+        """Run on the wall clock until a batch has served the moment ``seconds`` from now, and return the records.
+
+        The job is started for one batch at a time, so none has to be broken off.
+        """
+        end, began = time.time() + seconds, 0.0
+        while began < end:
+            time.sleep(max(0.0, began + 1 - time.time()))
+            began = time.time()
+            self.start(wall_clock(self.spark)).awaitTermination()
         return self.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
