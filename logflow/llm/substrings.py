@@ -36,13 +36,12 @@ from logflow.llm.arrays import (
 from logflow.llm.packets import PACKET_SCHEMA, Places, keys_in, kinds_in, pack, places_in
 from logflow.llm.tables import attach, one_per_id, texts_of, with_fields
 from logflow.llm.words import Words
-from logflow.session import shuffle_partitions
 from logflow.storage.workspace import materialize, release_shuffles
 
 SPANS_TYPE = "array<struct<start:bigint,end:bigint>>"
 
-# There is a bucket for this much text, which bounds what a task has in memory at a time.
-_BUCKET_TEXT_BYTES = 8 << 20
+# There is a bucket for this much text. That bounds what a task has in memory, and keeps packets from being tiny.
+_BUCKET_TEXT_BYTES = 4 << 20
 _BATCH_LIMITS = {"max_bytes": 4 << 20, "max_rows": 1 << 16}
 _SETTLED, _ANCHOR, _PROBE, _WINDOW = range(4)
 _WINDOW_KEY = np.dtype([("high", "<u8"), ("low", "<u4")])
@@ -75,7 +74,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     block = (window + 1) // 2
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(2 * shuffle_partitions(texts), size // _BUCKET_TEXT_BYTES)
+    buckets = size // _BUCKET_TEXT_BYTES + 1
 
     def packets(rows: DataFrame, send: Callable[[Batches], Batches]) -> DataFrame:
         # What a batch sends where depends on its rows. Sorted, a task that is run again has the same batches.
