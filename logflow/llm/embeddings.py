@@ -1,66 +1,30 @@
-"""Grouping near-duplicate vectors by Euclidean p-stable hashing (Datar et al., 2004).
+"""Grouping near-duplicate vectors: p-stable hash tables bucket them, and exact cosines decide.
 
-On the unit sphere a cosine of c is a distance of ``sqrt(2 - 2c)``. Gaussian projections, shifted and
-cut into intervals, therefore tend to agree for similar vectors. Each of several tables buckets the
-vectors by a few such projections, and the vectors of a bucket are compared exactly.
-
-No pairs are ever written. Copies are searched as one vector, and a large bucket is compared tile by
-tile. A pair counts only in the first table that brings it together, so tiles can report sums.
+No pairs are ever written. Exact copies are searched as one vector. Near copies that all lie within
+half the allowed angle of one pivot form a *clique*, whose links are counted without being looked at.
+What is left of a large bucket is compared tile by tile. A pair counts only in the first table that
+brings it together, so tiles can report sums.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logflow.errors import ConfigError, require_positive
-from logflow.llm.arrays import run_bounds, scramble, whole_groups
+from logflow.llm.arrays import run_bounds, whole_groups
 from logflow.llm.components import spanning_stars, with_components
+from logflow.llm.stable_hashing import HashTables
 from logflow.llm.tables import one_per_id
 from logflow.operators.skew import salted_join
 from logflow.storage.workspace import materialize
 
-# An interval is this many times as wide as the largest distance of a link.
-_WIDTH_IN_RADII = 4
-_MIN_PROJECTIONS = 12
-# Tables get enough projections for a vector to share a bucket with at most this many unrelated ones.
-_STRANGERS_PER_BUCKET = 0.25
-_UNRELATED_DISTANCE = math.sqrt(2)
 _BATCH_ROWS = 2048
-
-
-@dataclass(frozen=True)
-class HashTables:
-    """A family of quantised random projections. Every task derives the same ones from the seed."""
-
-    tables: int
-    projections: int
-    width: float
-    seed: int
-
-    @classmethod
-    def sized_for(cls, vectors: int, min_cosine: float, recall: float, seed: int = 0) -> "HashTables":
-        """Tables that find a pair at exactly ``min_cosine`` with the probability ``recall``."""
-        radius = math.sqrt(2 - 2 * min_cosine)
-        width = _WIDTH_IN_RADII * radius
-        needed = math.log(_STRANGERS_PER_BUCKET / max(vectors, 1), _agreement(width / _UNRELATED_DISTANCE))
-        projections = max(_MIN_PROJECTIONS, math.ceil(needed))
-        tables = math.ceil(math.log1p(-recall) / math.log1p(-_agreement(_WIDTH_IN_RADII) ** projections))
-        return cls(tables, projections, width, seed)
-
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """By unit vector and table, the key of the bucket."""
-        random = np.random.default_rng([self.seed, units.shape[1]])
-        shape = (self.tables, self.projections)
-        directions = random.standard_normal((units.shape[1], math.prod(shape))) / self.width
-        intervals = np.floor((units @ directions).reshape(len(units), *shape) + random.random(shape)).astype(np.int64)
-        factors, salts = random.integers(1 << 63, size=shape), random.integers(1 << 63, size=self.tables)
-        return scramble(((intervals * factors).sum(axis=2) + salts).view(np.uint64)).view(np.int64)
+_ROUNDING = 1e-9
 
 
 def group_near_vectors(
@@ -88,24 +52,33 @@ def group_near_vectors(
     point = F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("vector")
     points = materialize(rows.where("content IS NOT NULL").groupBy("content").agg(*point))
     members = materialize(rows.drop("embedding"))
-    hashing = HashTables.sized_for(points.count(), min_cosine, recall, seed)
-    found = _in_tiles(points, hashing, tile_rows).mapInArrow(
+    count = points.count()
+    hashing = HashTables.sized_for(count, _mean_cosine(points, count), min_cosine, recall, seed)
+    slots = _shared_slots(points, hashing)
+    points = _with_cliques(points, slots, min_cosine)
+    found = _in_tiles(points, slots, tile_rows).mapInArrow(
         lambda batches: _compare(batches, hashing, min_cosine), "node bigint, root bigint, links bigint"
     )
-    return _per_vector(members, points, materialize(found))
+    return _per_vector(members, points, materialize(found.unionByName(_within_cliques(points))))
+
+
+def _dot(one: str, other: str) -> Column:
+    products = F.zip_with(one, other, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _agreement(width_over_distance: float) -> float:
-    """The probability that one projection puts two vectors into the same interval."""
-    ratio = width_over_distance
-    return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) / ratio * math.expm1(-(ratio**2) / 2)
+def _mean_cosine(points: DataFrame, count: int) -> float:
+    """The mean cosine of all pairs, which is the squared length of the mean unit vector."""
+    parts = points.withColumn("norm", F.sqrt(_dot("vector", "vector"))).select("norm", F.posexplode("vector"))
+    sums = parts.groupBy("pos").agg(F.sum(F.try_divide("col", "norm")).alias("total"))
+    return sums.agg(F.sum((F.col("total") / max(count, 1)) ** 2)).first()[0] or 0.0
 
 
-def _in_tiles(points: DataFrame, hashing: HashTables, tile_rows: int) -> DataFrame:
-    """The vectors of all buckets that hold a new pair, once for every ``tile`` that they are in.
+def _shared_slots(points: DataFrame, hashing: HashTables) -> DataFrame:
+    """The ``node`` of every member of a ``bucket`` that has several, with the ``table`` and the ``first`` member.
 
-    Buckets are formed from ids alone. One with the very members of a bucket in an earlier table is
-    skipped. A tile is two slices of a bucket (``side`` 1 and 2), or one against itself (``side`` 0).
+    Buckets are formed from ids alone. One with the very members of a bucket in an earlier table is skipped,
+    and only adds to that one's ``votes``.
     """
 
     def bucket_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,17 +93,52 @@ def _in_tiles(points: DataFrame, hashing: HashTables, tile_rows: int) -> DataFra
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"), F.min("node").alias("first")
     )
     shared = buckets.where("size > 1").groupBy("size", "first", "members")
-    wanted = materialize(shared.agg(F.min_by("bucket", "table").alias("bucket")).select("bucket", "size"))
+    wanted = materialize(shared.agg(F.min_by("bucket", "table").alias("bucket"), F.count("*").alias("votes")))
+    return materialize(salted_join(slots, wanted, "bucket", "node", counted_in="size").drop("size", "members"))
 
-    slices, other = F.ceil(F.col("size") / tile_rows), F.col("other")
-    own = F.pmod(F.xxhash64("node"), slices)
-    tile = F.least(own, other) * slices + F.greatest(own, other)
+
+def _with_cliques(points: DataFrame, slots: DataFrame, min_cosine: float) -> DataFrame:
+    """Add each point's ``clique``: the first member of most of its buckets if that is near enough, or else itself."""
+    votes = slots.groupBy("node", "first").agg(F.sum("votes").alias("votes")).where("votes > 1").groupBy("node")
+    pivots = materialize(votes.agg(F.max_by("first", F.struct("votes", "first")).alias("pivot")).where("pivot != node"))
+    centres = points.selectExpr("node AS pivot", "vector AS centre").join(pivots.select("pivot").distinct(), "pivot")
+    paired = salted_join(pivots, centres, "pivot", "node")
+    cosine = F.try_divide(_dot("vector", "centre"), F.sqrt(_dot("vector", "vector") * _dot("centre", "centre")))
+    is_near = cosine.between(math.sqrt((1 + min_cosine) / 2) + _ROUNDING, 1 + _ROUNDING)
+    clique = F.when(is_near, F.col("pivot")).otherwise(F.col("node"))
+    return materialize(points.join(paired, "node", "left").select(*points.columns, clique.alias("clique")))
+
+
+def _within_cliques(points: DataFrame) -> DataFrame:
+    """The links of every point to the rest of its clique, in the form of :func:`_compare`."""
+    totals = F.min("node").alias("root"), F.sum("copies").alias("vectors"), F.count("*").alias("size")
+    cliques = materialize(points.groupBy("clique").agg(*totals).where("size > 1"))
+    joined = salted_join(points, cliques, "clique", "node", counted_in="size")
+    return joined.selectExpr("node", "root", "vectors - copies AS links")
+
+
+def _in_tiles(points: DataFrame, slots: DataFrame, tile_rows: int) -> DataFrame:
+    """The vectors of all buckets with several cliques, once for every ``tile`` that they are in.
+
+    A tile is two slices of a bucket (``side`` 1 and 2), or one against itself (``side`` 0). The bucket's
+    largest clique fills the last slices, which need not meet each other.
+    """
+    labelled = slots.join(points.select("node", "clique"), "node")
+    by_bucket = labelled.groupBy("bucket", "clique").count().groupBy("bucket")
+    mixed = by_bucket.agg(F.sum("count").alias("size"), F.max(F.struct("count", "clique")).alias("largest"))
+    mixed = materialize(mixed.where("size > largest.count"))
+
+    loose, tight = (F.ceil(F.expr(rows) / tile_rows) for rows in ("size - largest.count", "largest.count"))
+    is_tight, lot, other = F.expr("clique = largest.clique"), F.xxhash64("node"), F.col("other")
+    own = F.when(is_tight, loose + F.pmod(lot, tight)).otherwise(F.pmod(lot, loose))
+    partners = F.sequence(F.lit(0), F.when(is_tight, loose).otherwise(loose + tight) - 1)
+    tile = F.least(own, other) * (loose + tight) + F.greatest(own, other)
     side = F.when(own < other, 1).when(own > other, 2).otherwise(0)
     return (
-        salted_join(slots, wanted, "bucket", "node", counted_in="size")
-        .join(points.drop("content"), "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
-        .select("bucket", tile.alias("tile"), side.alias("side"), "table", "node", "copies", "vector")
+        salted_join(slots, mixed, "bucket", "node", counted_in="size")
+        .join(points, "node")
+        .withColumn("other", F.explode(partners))
+        .select("bucket", tile.alias("tile"), side.alias("side"), "table", "node", "clique", "copies", "vector")
         .repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "side")
     )
@@ -140,6 +148,7 @@ def _compare(batches: Iterable[pa.RecordBatch], hashing: HashTables, min_cosine:
     """Per batch and linked node: the vectors newly linked to it, and the smallest node that they lead to."""
     for batch, units in _unit_vectors(whole_groups(batches, ["bucket", "tile"], _BATCH_ROWS)):
         nodes, copies, sides, tables = (batch[name].to_numpy() for name in ("node", "copies", "side", "table"))
+        cliques = batch["clique"].to_numpy()
         distinct, first_rows, numbers = np.unique(nodes, return_index=True, return_inverse=True)
         blocks = np.array_split(first_rows, math.ceil(len(first_rows) / _BATCH_ROWS))
         keys = np.concatenate([hashing.buckets(units[rows]) for rows in blocks])
@@ -149,7 +158,7 @@ def _compare(batches: Iterable[pa.RecordBatch], hashing: HashTables, min_cosine:
             middle = start + np.searchsorted(sides[start:end], 2)
             left, right = slice(start, middle), slice(middle if sides[start] else start, end)
             one, other = np.nonzero(units[left] @ units[right].T >= min_cosine)
-            is_pair = one + left.start < other + right.start
+            is_pair = (one + left.start < other + right.start) & (cliques[left][one] != cliques[right][other])
             one, other = _not_met(numbers[left][one[is_pair]], numbers[right][other[is_pair]], keys[:, : tables[start]])
             if len(one):
                 np.add.at(links, one, copies[first_rows[other]])

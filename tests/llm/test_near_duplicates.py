@@ -98,11 +98,12 @@ def test_batches_are_recut_between_groups():
     assert [batch["key"].to_pylist() for batch in whole_groups(batches, ["key"], 2)] == [[1] * 5, [2, 2], [3, 3]]
 
 
-def test_vector_links_are_counted_once_through_tiles_tables_and_copies(spark):
+def test_vector_links_are_counted_once_through_tiles_tables_cliques_and_copies(spark):
     random_numbers = np.random.default_rng(0)
     centres = random_numbers.standard_normal((60, 32))
     members = np.concatenate([np.zeros(150, int), random_numbers.integers(60, size=200)])
-    vectors = (centres[members] + 0.2 * random_numbers.standard_normal((350, 32))).astype(np.float32)
+    noise = random_numbers.choice([0.02, 0.12, 0.2, 0.25], (350, 1)) * random_numbers.standard_normal((350, 32))
+    vectors = (centres[members] + noise).astype(np.float32)
     vectors = np.concatenate([vectors, vectors[[3] * 40], 4 * vectors[200:210]])
     pairs = cosine_pairs(vectors)
     groups = group_near_vectors(vectors_table(spark, vectors.tolist()), recall=1 - 1e-6, tile_rows=32)
@@ -111,6 +112,19 @@ def test_vector_links_are_counted_once_through_tiles_tables_and_copies(spark):
     assert {row["vec_id"]: row["component_id"] for row in rows} == components(range(400), pairs)
 
 
+def test_a_third_of_all_vectors_as_near_copies_costs_no_more_than_strangers_do(spark, work_of):
+    strangers = np.random.default_rng(2).standard_normal((12_000, 64))
+    crowded = np.where(np.arange(12_000)[:, None] % 3 == 1, strangers[1] + 0.04 * strangers, strangers)
+    results = []
+
+    def shuffled_bytes(vectors: np.ndarray) -> int:
+        table = vectors_table(spark, vectors.tolist())
+        return sum(work_of(lambda: results.append(group_near_vectors(table)) or results[-1]).shuffled_bytes)
+
+    assert shuffled_bytes(crowded) < 2 * shuffled_bytes(strangers)
+    assert results[0].where("n_links > 0").groupBy("n_links", "component_id").count().collect() == [(3999, 1, 4000)]
+
+
 def test_the_embedding_query_finds_pairs_just_above_the_threshold_and_none_below(spark, tmp_path):
     planes = np.linalg.qr(np.random.default_rng(1).standard_normal((600, 64, 2)))[0]
     cosines = np.where(np.arange(600) < 500, 0.9501, 0.9499)[:, None]
