@@ -88,7 +88,8 @@ def mix_sources(
 
     shards = max(min_shards, math.ceil(blocks / shard_blocks))
     uses = _uses(sizes, sources, max_epochs, block_words, seed)
-    dealt = uses.join(_blocks_by_shard(sources, blocks, shards, seed), ["source_no", "block"])
+    # Spark takes the blocks to be as few as the sources that they come from, and would broadcast them.
+    dealt = uses.join(_blocks_by_shard(sources, blocks, shards, seed).hint("merge"), ["source_no", "block"])
     described = salted_join(sizes, sources, "source", "doc_id", counted_in="documents")
     return Mix(documents, described.select("doc_id", "size", "source_size", "target"), _shuffled_locally(dealt, seed))
 
