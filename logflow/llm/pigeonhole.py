@@ -53,7 +53,7 @@ class Part:
         return np.cumulative_sum(corpus_size * at + probes, axis=0, include_initial=True)
 
 
-def hamming_links(points: DataFrame, max_distance: int, tile_rows: int = 1024) -> DataFrame:
+def hamming_links(points: DataFrame, max_distance: int, tile_rows: int = 512) -> DataFrame:
     """Links that connect exactly what all pairs within ``max_distance`` connect.
 
     ``points`` is a stored table of distinct values of ``fingerprint``, each with its own ``node``.
