@@ -5,15 +5,17 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from logflow.errors import ConfigError
 from logflow.storage.folders import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_LISTENER_PATIENCE_MS = 2000
 
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
@@ -58,7 +60,10 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let Spark remove the shuffle files of finished steps now.
 
     It does so only when its JVM collects their plans as garbage, which can take half an hour.
+    The plans are still held while their last events wait for the listeners.
     """
+    with suppress(Py4JJavaError):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(_LISTENER_PATIENCE_MS)
     spark._jvm.System.gc()
 
 
