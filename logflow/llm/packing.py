@@ -19,7 +19,7 @@ from logflow.errors import ConfigError, require_positive
 from logflow.llm.arrays import bounds_of, cut_bytes, small_batches
 from logflow.llm.permutation import whole_quotient
 from logflow.llm.tables import texts_of
-from logflow.llm.tokenization import BATCH_LIMITS, encode_texts, load_tokenizer, read_definition
+from logflow.llm.tokenization import BATCH_LIMITS, TextEncoder, per_worker, read_definition
 
 _PIECE_SCHEMA = "doc_id bigint, doc_tokens bigint, start bigint, length bigint, ids binary"
 _ID_TYPE = np.dtype("<u4")
@@ -68,12 +68,11 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, plan:
     require_positive(capacity=plan.capacity, classes=plan.classes, lane_documents=plan.lane_documents)
     if not 0 <= plan.max_slack <= 1:
         raise ConfigError(f"max_slack must be from 0 to 1, not {plan.max_slack}")
-    definition = documents.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    encoder = per_worker(documents.sparkSession, TextEncoder, read_definition(tokenizer_path))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition.value)
         for batch in small_batches(batches, **BATCH_LIMITS):
-            pieces = _pieces(batch["doc_id"], *encode_texts(tokenizer, batch["text"]), end_id, plan)
+            pieces = _pieces(batch["doc_id"], *encoder().encode(batch["text"]), end_id, plan)
             yield from pieces.to_batches(_PIECES_PER_BATCH)
 
     pieces = texts_of(documents).mapInArrow(cut, _PIECE_SCHEMA).withColumn("ids_crc32", F.crc32("ids"))

@@ -5,8 +5,6 @@ never reach it. So every vocabulary string is encoded once, ahead of the job. Pr
 that came out whole count as one, and only the others are merged.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,11 +16,12 @@ from logflow.llm.arrays import bounds_of, text_slices
 from logflow.llm.tables import readable
 from logflow.llm.tokenization import (
     BATCH_LIMITS,
+    ChunkMemory,
     added_tokens,
     glue_chunks,
     load_tokenizer,
+    per_worker,
     read_definition,
-    split_chunks,
 )
 
 
@@ -34,14 +33,10 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     Other columns pass through, unless they are named ``n_tokens``.
     """
     definition = read_definition(tokenizer_path)
-    # Both are bounded by the vocabulary.
-    shared = documents.sparkSession.sparkContext.broadcast((definition, whole_tokens(load_tokenizer(definition))))
+    counter = per_worker(documents.sparkSession, _TokenCounter, definition, whole_tokens(load_tokenizer(definition)))
 
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer, whole = load_tokenizer(shared.value[0]), shared.value[1]
-        for texts in batches:
-            parts = (texts[rows] for rows in text_slices(texts, **BATCH_LIMITS))
-            yield pa.array(np.concatenate([_count_texts(tokenizer, whole, part) for part in parts]))
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([counter().count(texts[rows]) for rows in text_slices(texts, **BATCH_LIMITS)]))
 
     return documents.withColumn("n_tokens", F.arrow_udf(count, "bigint")(readable()))
 
@@ -54,24 +49,31 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     return frozenset(candidate for candidate in candidates if len(merge(candidate)) == 1)
 
 
-def _count_texts(tokenizer: Tokenizer, whole: frozenset[str], texts: pa.Array) -> np.ndarray:
-    chunks, text_bounds = split_chunks(texts)
-    counts = _count_chunks(tokenizer, whole, chunks.dictionary)
-    # Special strings are taken out before pre-tokenizing, by rules that are the tokenizer's own.
-    for special in added_tokens(tokenizer):
-        for chunk in pc.indices_nonzero(pc.match_substring(chunks.dictionary, special)).to_pylist():
-            counts[chunk] = len(tokenizer.encode(chunks.dictionary[chunk].as_py(), add_special_tokens=False))
-    return np.diff(bounds_of(counts[chunks.indices.to_numpy()])[text_bounds])
+class _TokenCounter:
+    def __init__(self, definition: str, whole: frozenset[str]):
+        self._tokenizer, self._whole = load_tokenizer(definition), whole
+        self._memory = ChunkMemory(self._count_chunks)
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        counts, text_bounds = self._memory.results(texts)
+        return np.diff(bounds_of(counts.to_numpy())[text_bounds])
 
+    def _count_chunks(self, chunks: pa.Array) -> pa.Array:
+        counts = self._count_as_plain_text(chunks)
+        # Special strings are taken out before pre-tokenizing, by rules that are the tokenizer's own.
+        for special in added_tokens(self._tokenizer):
+            for chunk in pc.indices_nonzero(pc.match_substring(chunks, special)).to_pylist():
+                counts[chunk] = len(self._tokenizer.encode(chunks[chunk].as_py(), add_special_tokens=False))
+        return pa.array(counts, pa.int32())
 
-def _count_chunks(tokenizer: Tokenizer, whole: frozenset[str], chunks: pa.Array) -> np.ndarray:
-    if normalizer := tokenizer.normalizer:
-        chunks = pa.array(map(normalizer.normalize_str, chunks.to_pylist()), pa.string())
-    split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
-    counts = [np.empty(0, np.int64)]
-    for text, chunk_bounds in glue_chunks(chunks):
-        pre_tokens = split(text)
-        totals = np.cumsum([0, *(1 if word in whole else len(merge(word)) for word, _ in pre_tokens)])
-        before = totals[np.searchsorted([start for _, (start, _) in pre_tokens], chunk_bounds)]
-        counts.append(before[1:] - before[:-1])
-    return np.concatenate(counts).astype(np.int32)
+    def _count_as_plain_text(self, chunks: pa.Array) -> np.ndarray:
+        if normalizer := self._tokenizer.normalizer:
+            chunks = pa.array(map(normalizer.normalize_str, chunks.to_pylist()), pa.string())
+        split, merge = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model.tokenize
+        counts = [np.empty(0, np.int64)]
+        for text, chunk_bounds in glue_chunks(chunks):
+            pre_tokens = split(text)
+            totals = np.cumsum([0, *(1 if word in self._whole else len(merge(word)) for word, _ in pre_tokens)])
+            before = totals[np.searchsorted([start for _, (start, _) in pre_tokens], chunk_bounds)]
+            counts.append(before[1:] - before[:-1])
+        return np.concatenate(counts)

@@ -1,29 +1,38 @@
 """Tokenizing many texts while giving each distinct word to the tokenizer only once.
 
-Texts are cut into *chunks*: a word with the white space before it. Tokenizers that split at white
-space give a text the tokens of its chunks, one after another. A large batch has about a tenth as
-many distinct chunks as chunks, and only those are tokenized.
+Texts are cut into *chunks*: a word with the white space before it, or the full stop or comma after
+one. Tokenizers that split at these places give a text the tokens of its chunks, one after another.
+Only the distinct chunks of a batch are tokenized, and of those only the ones that the worker does not
+remember from earlier batches.
 """
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from logflow.errors import ConfigError
 from logflow.llm.arrays import bounds_of, cut_bytes, text_bytes
-from logflow.llm.words import BY_WHITE_SPACE
+from logflow.llm.words import WHITE_SPACE
 
-BATCH_LIMITS = {"max_bytes": 40 << 20, "max_rows": 1 << 20}
+BATCH_LIMITS = {"max_bytes": 4 << 20, "max_rows": 1 << 20}
 
+_REMEMBERED_BYTES = 10 << 20
 _CHUNKS_PER_CALL = 256
+# A byte's two low bits say what it starts, and the next two what may start after it.
+_SPACE, _STOP = 1, 2
+_ROLES = dict.fromkeys(WHITE_SPACE, _SPACE) | dict.fromkeys(b".,", _STOP | _SPACE << 2)
+_ROLES |= dict.fromkeys(string.ascii_letters.encode(), (_SPACE | _STOP) << 2)
+_ROLES_OF_BYTE = bytes(_ROLES.get(byte, _SPACE << 2) for byte in range(256))
 # In UTF-8, the last byte but one of every white space character beyond ASCII.
 _INSIDE_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
-_TRIAL_TEXT = " It's  a\ttrial,\r\n\n of 12 345 WORDS\u00a0  caf\u00e9 \u0301 ... "
+_TRIAL_TEXT = " It's  a\ttrial,\r\n\n of 12 345 a.m. WORDS\u00a0  caf\u00e9 \u0301 ... "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,7 +48,7 @@ def read_definition(path: str) -> str:
     definition = Path(path).read_text(encoding="utf-8")
     tokenizer = load_tokenizer(definition)
     trial = "  ".join([_TRIAL_TEXT, *added_tokens(tokenizer), _TRIAL_TEXT])
-    ids, _ = encode_texts(tokenizer, pa.array([trial]))
+    ids, _ = TextEncoder(definition).encode(pa.array([trial]))
     splits_words = tokenizer.pre_tokenizer and len(tokenizer.pre_tokenizer.pre_tokenize_str("of the")) == 2
     if not splits_words or ids.tolist() != tokenizer.encode(trial, add_special_tokens=False).ids:
         raise ConfigError(f"{path} does not split texts at white space")
@@ -58,13 +67,74 @@ def added_tokens(tokenizer: Tokenizer) -> list[str]:
     return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
 
-def split_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The chunks of all texts, and the texts' bounds among them."""
-    data, text_bounds = text_bytes(texts)
-    is_cut = _may_cut(data)
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return cut_bytes(data, cuts, pa.string()).dictionary_encode(), np.searchsorted(cuts, text_bounds)
+def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments: object) -> Callable[[], T]:
+    """A function for task code that gives ``build(*arguments)``, built once per Python worker.
+
+    The arguments are broadcast, so they must be of bounded size. A worker keeps a broadcast's value
+    from task to task, and the built object with it.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def built() -> T:
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["arguments"])
+        return shared.value["built"]
+
+    return built
+
+
+class ChunkMemory:
+    """Applies ``compute`` to the chunks of texts. It remembers the results for the first 10 MB of distinct chunks."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
+        self._compute = compute
+        self._chunks = pa.array([], pa.string())
+        self._results = compute(self._chunks)
+
+    def results(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The result for every chunk of all texts, and the texts' bounds among them. A null text has no chunks."""
+        pa.default_memory_pool().release_unused()
+        data, text_bounds = text_bytes(texts)
+        is_cut = _may_cut(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        chunks = cut_bytes(data, cuts, pa.string()).dictionary_encode()
+        return self._of_distinct(chunks.dictionary).take(chunks.indices), np.searchsorted(cuts, text_bounds)
+
+    def _of_distinct(self, distinct: pa.Array) -> pa.Array:
+        found = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+
+        chunks, results = pa.concat_arrays([self._chunks, new]), pa.concat_arrays([self._results, self._compute(new)])
+        kept = np.searchsorted(text_bytes(chunks)[1], _REMEMBERED_BYTES) - 1
+        self._chunks, self._results = chunks[:kept], results[:kept]
+        return results.take(places)
+
+
+class TextEncoder:
+    """Gives texts the token ids that the tokenizer of a definition does, without added marks."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = load_tokenizer(definition)
+        self._memory = ChunkMemory(self._encode_chunks)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the texts' bounds among them."""
+        ids, text_bounds = self._memory.results(texts)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[text_bounds].astype(np.int64)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for text, chunk_bounds in glue_chunks(chunks):
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            firsts = np.searchsorted([start for start, _ in encoding.offsets], chunk_bounds)
+            firsts[-1] = len(encoding)
+            ids.append(np.array(encoding.ids, np.uint32))
+            counts.append(firsts[1:] - firsts[:-1])
+        return pa.ListArray.from_arrays(bounds_of(np.concatenate(counts)).astype(np.int32), np.concatenate(ids))
 
 
 def glue_chunks(chunks: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
@@ -81,26 +151,11 @@ def glue_chunks(chunks: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
         yield text.as_py(), characters[first : stop + 1] - characters[first]
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The token ids of all texts, without added marks, and the texts' bounds among them. A null text is empty."""
-    chunks, text_bounds = split_chunks(texts)
-    ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for text, chunk_bounds in glue_chunks(chunks.dictionary):
-        encoding = tokenizer.encode(text, add_special_tokens=False)
-        firsts = np.searchsorted([start for start, _ in encoding.offsets], chunk_bounds)
-        firsts[-1] = len(encoding)
-        ids.append(np.array(encoding.ids, np.uint32))
-        counts.append(firsts[1:] - firsts[:-1])
-    ids_by_chunk = pa.ListArray.from_arrays(bounds_of(np.concatenate(counts)).astype(np.int32), np.concatenate(ids))
-    encoded = ids_by_chunk.take(chunks.indices)
-    return encoded.values.to_numpy(), encoded.offsets.to_numpy()[text_bounds].astype(np.int64)
-
-
 def _may_cut(data: np.ndarray) -> np.ndarray:
-    """For each place up to the end: whether ASCII white space starts there, after something that is no white space."""
-    in_word = np.frombuffer(data.tobytes().translate(BY_WHITE_SPACE), bool)
+    """For each place up to the end, whether a chunk may start there."""
+    roles = np.frombuffer(data.tobytes().translate(_ROLES_OF_BYTE), np.uint8)
     may_cut = np.zeros(len(data) + 1, bool)
-    np.greater(in_word[:-1], in_word[1:], out=may_cut[1:-1])
+    np.not_equal(roles[:-1] >> 2 & roles[1:], 0, out=may_cut[1:-1])
     after_wide = np.flatnonzero(may_cut[1:] & (data > 127)) + 1
     may_cut[after_wide[np.isin(data[after_wide - 2], _INSIDE_WIDE_SPACE)]] = False
     return may_cut

@@ -3,15 +3,16 @@
 import random
 import zlib
 from collections import Counter
-from itertools import accumulate, groupby
+from itertools import accumulate, batched, groupby
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from logflow import ConfigError
-from logflow.llm import queries
+from logflow.llm import queries, tokenization
 from logflow.llm.packing import Harmonic, build_sequences, pack_documents
 from logflow.llm.token_counts import count_tokens, whole_tokens
 from logflow.llm.tokenization import read_definition, tokenizer_file
@@ -49,6 +50,14 @@ def test_counts_equal_the_tokenizers(spark, name):
     assert values(counted, "n_tokens", "doc_id") == [len(ids) for ids in encode(name, texts)]
 
 
+def test_a_memory_that_runs_full_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokenization, "_REMEMBERED_BYTES", 3000)
+    encoder = tokenization.TextEncoder(read_definition(tokenizer_file(queries.PACKING_TOKENIZER)))
+    texts = hard_texts()[:-1]
+    ids = [number for some in batched(texts, 100) for number in encoder.encode(pa.array(some))[0]]
+    assert ids == [number for own in encode(queries.PACKING_TOKENIZER, texts) for number in own]
+
+
 def test_the_count_query(spark, small_dir):
     texts = [row["text"] for row in sorted(stored(small_dir, "documents"), key=itemgetter("doc_id"))]
     counts = map(len, encode(queries.COUNTING_TOKENIZER, texts))
