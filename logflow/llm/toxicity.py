@@ -39,11 +39,6 @@ class SeverityModel(StoredModel):
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def exceedance(self, texts: pa.Array) -> np.ndarray:
-        """By text and grade k: the probability of a grade above k."""
-        owners, features = _features(texts, self.terms)
-        return sigmoid(np.bincount(owners, self.weights[features], len(texts))[:, None] - self.thresholds)
-
 
 def train_severity(
     documents: DataFrame,
@@ -125,8 +120,16 @@ def fit_cumulative_logit(
 
 
 def _scores(model: SeverityModel) -> Column:
+    # Tasks get the bare arrays. The model's class would need this library on the executors.
+    terms, weights, thresholds = model.terms, model.weights, model.thresholds
+
+    def exceedance(texts: pa.Array) -> np.ndarray:
+        """By text and grade k: the probability of a grade above k."""
+        owners, features = _features(texts, terms)
+        return sigmoid(np.bincount(owners, weights[features], len(texts))[:, None] - thresholds)
+
     def score(texts: pa.Array) -> pa.Array:
-        above = np.concatenate([model.exceedance(texts[rows]) for rows in text_slices(texts)])
+        above = np.concatenate([exceedance(texts[rows]) for rows in text_slices(texts)])
         columns = [above.sum(axis=1), (above > 0.5).sum(axis=1, dtype=np.int32), above[:, 0]]
         return pa.StructArray.from_arrays(columns, ["severity", "grade", "p_toxic"])
 
