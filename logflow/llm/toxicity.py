@@ -1,8 +1,9 @@
 """Grading toxicity with a cumulative-link ordinal regression on sparse text features.
 
-A text's *evidence* is the sum of the weights of the distinct words and word stems in it. All grades
-share these weights, and differ in a threshold: ``P(grade > k) = sigmoid(evidence - threshold[k])``.
-Weights are never negative, so no amount of harmless text around an insult can hide it.
+A text's *evidence* is the sum of the weights of its words and word stems; one that it has n times
+counts ``1 + ln(n)`` times. All grades share these weights, and differ in a threshold:
+``P(grade > k) = sigmoid(evidence - threshold[k])``. Weights are never negative, so no amount of
+harmless text around an insult can hide it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logflow.errors import require_positive
-from logflow.llm.arrays import SLICE_ROWS, bounds_of, run_bounds, sigmoid, small_batches, starts_run, text_slices
+from logflow.llm.arrays import SLICE_ROWS, bounds_of, run_bounds, sigmoid, small_batches, text_slices
 from logflow.llm.labelled import MAX_EXAMPLES, StoredModel, labelled_sample
 from logflow.llm.tables import readable, with_fields
 from logflow.llm.words import terms_of
 
-STEM_BYTES = 4
+STEM_BYTES = (4, 6)
 
 # A term's hash leaves these low bits free for the number of its text in a slice.
 _OWNER_BITS = (SLICE_ROWS - 1).bit_length()
@@ -46,7 +47,7 @@ def train_severity(
     column: str = "toxic",
     *,
     split_flags_into: int = 3,
-    penalty: float = 0.05,
+    penalty: float = 0.15,
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = 8192,
 ) -> SeverityModel:
@@ -57,22 +58,22 @@ def train_severity(
     flags as they are. ``penalty`` weighs the squared weights against the summed loss. Unlike an L1
     term, it does not drop an insult just because it never came alone.
 
-    Spark counts all terms of the sample and keeps the ``max_terms`` most telling. Only which of those
-    each example has is fetched. Equal texts count once. Without toxic examples, nothing is toxic.
+    Spark counts all terms of the sample and keeps the ``max_terms`` most telling. Only how often each
+    example has those is fetched. Equal texts count once. Without toxic examples, nothing is toxic.
     """
     require_positive(split_flags_into=split_flags_into, max_terms=max_terms)
     examples = labelled_sample(documents, labels, column, max_examples)
     terms = _telling_terms(examples, max_terms)
-    grades, owners, features = _design(examples, terms)
+    grades, owners, features, values = _design(examples, terms)
     if not grades.any():
         return SeverityModel(terms, np.zeros(len(terms)), np.array([np.inf]))
 
     if grades.max() == 1 and split_flags_into > 1:
-        weights, _ = fit_cumulative_logit(grades, owners, features, len(terms), penalty)
-        evidence = np.bincount(owners, weights[features], len(grades))
+        weights, _ = fit_cumulative_logit(grades, owners, features, len(terms), penalty, values)
+        evidence = np.bincount(owners, weights[features] * values, len(grades))
         cuts = np.quantile(evidence[grades == 1], np.arange(1, split_flags_into) / split_flags_into)
         grades = grades * (1 + np.searchsorted(cuts, evidence))
-    return SeverityModel(terms, *fit_cumulative_logit(grades, owners, features, len(terms), penalty))
+    return SeverityModel(terms, *fit_cumulative_logit(grades, owners, features, len(terms), penalty, values))
 
 
 def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
@@ -91,26 +92,31 @@ def drop_toxic(documents: DataFrame, model: SeverityModel, max_grade: int = 0) -
 
 
 def fit_cumulative_logit(
-    grades: np.ndarray, owners: np.ndarray, features: np.ndarray, size: int, penalty: float
+    grades: np.ndarray,
+    owners: np.ndarray,
+    features: np.ndarray,
+    size: int,
+    penalty: float,
+    values: np.ndarray | float = 1.0,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The non-negative weights and ascending thresholds of the highest penalised likelihood, by projected Adam.
 
-    Example ``owners[i]`` has the feature ``features[i]``, out of ``size``. The thresholds are fitted as the
-    first one and the gaps between them, so that bounds on single parameters keep them in order.
+    Example ``owners[i]`` has ``values[i]`` of the feature ``features[i]``, out of ``size``. The thresholds are
+    fitted as the first one and the gaps between them, so that bounds on single parameters keep them in order.
     """
     top = grades.max()
     floors = np.concatenate([np.zeros(size), [-np.inf], np.full(top - 1, 0.01)])
     parameters = np.concatenate([np.zeros(size), np.ones(top)])
     drift, spread = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        evidence = np.bincount(owners, parameters[features], len(grades))
+        evidence = np.bincount(owners, parameters[features] * values, len(grades))
         edges = np.concatenate([[-np.inf], np.cumsum(parameters[size:]), [np.inf]])
         below, up_to = sigmoid(edges[grades] - evidence), sigmoid(edges[grades + 1] - evidence)
         # The loss's slopes by each example's two edges, in a form that never divides by a tiny likelihood.
         squeeze = (1 / np.expm1(np.diff(edges)))[grades]
         by_lower, by_upper = below + squeeze, up_to - 1 - squeeze
         by_edge = np.bincount(grades, by_lower, top + 2) + np.bincount(grades + 1, by_upper, top + 2)
-        by_weight = penalty * parameters[:size] - np.bincount(features, (by_lower + by_upper)[owners], size)
+        by_weight = penalty * parameters[:size] - np.bincount(features, (by_lower + by_upper)[owners] * values, size)
         gradient = np.concatenate([by_weight, np.cumsum(by_edge[top:0:-1])[::-1]])
 
         drift, spread = 0.9 * drift + 0.1 * gradient, 0.95 * spread + 0.05 * gradient**2
@@ -125,8 +131,8 @@ def _scores(model: SeverityModel) -> Column:
 
     def exceedance(texts: pa.Array) -> np.ndarray:
         """By text and grade k: the probability of a grade above k."""
-        owners, features = _features(texts, terms)
-        return sigmoid(np.bincount(owners, weights[features], len(texts))[:, None] - thresholds)
+        owners, features, values = _features(texts, terms)
+        return sigmoid(np.bincount(owners, weights[features] * values, len(texts))[:, None] - thresholds)
 
     def score(texts: pa.Array) -> pa.Array:
         above = np.concatenate([exceedance(texts[rows]) for rows in text_slices(texts)])
@@ -141,7 +147,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            owners, terms = _each_once(*_terms(batch["text"]))
+            owners, terms, _ = _tally(*_terms(batch["text"]))
             bounds = run_bounds(terms)
             toxic = np.diff(bounds_of(batch["label"].to_numpy()[owners] > 0)[bounds])
             yield pa.record_batch({"term": terms[bounds[:-1]], "toxic": toxic, "clean": np.diff(bounds) - toxic})
@@ -165,39 +171,47 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     return np.array([row["term"] for row in best.limit(max_terms).collect()], np.int64)
 
 
-def _design(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The examples' grades, and their features as pairs of example and feature number."""
+def _design(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The examples' grades, followed by their features in the form of :func:`_features`."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            owners, features = _features(batch["text"], terms)
+            owners, features, values = _features(batch["text"], terms)
             bounds = bounds_of(np.bincount(owners, minlength=len(batch))).astype(np.int32)
-            lists = pa.ListArray.from_arrays(bounds, features[np.argsort(owners, kind="stable")].astype(np.int32))
+            cells = pa.StructArray.from_arrays([features.astype(np.int32), values], ["number", "value"])
+            lists = pa.ListArray.from_arrays(bounds, cells.take(np.argsort(owners, kind="stable")))
             yield pa.record_batch({"lot": batch["lot"], "label": batch["label"], "features": lists})
 
-    table = examples.mapInArrow(describe, "lot bigint, label int, features array<int>").toArrow().sort_by("lot")
+    schema = "lot bigint, label int, features array<struct<number:int,value:double>>"
+    table = examples.mapInArrow(describe, schema).toArrow().sort_by("lot")
     lists = table["features"].combine_chunks()
-    return table["label"].to_numpy(), lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    features, values = lists.flatten().flatten()
+    return table["label"].to_numpy(), lists.value_parent_indices().to_numpy(), features.to_numpy(), values.to_numpy()
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and hash of every word, and of the stem of every longer word."""
+    """The text number and hash of every word, and of the stems that are shorter than it."""
     words = terms_of(texts)
-    owners, has_stem = words.owners(), words.ends - words.starts > STEM_BYTES
-    hashes = np.concatenate([words.hashes(), ~words.hashes(STEM_BYTES)[has_stem]])
-    return np.concatenate([owners, owners[has_stem]]), (hashes >> _OWNER_BITS + 1).view(np.int64)
+    owners, hashes = [words.owners()], [words.hashes()]
+    for size in STEM_BYTES:
+        has_stem = words.ends - words.starts > size
+        owners.append(owners[0][has_stem])
+        hashes.append(~words.hashes(size)[has_stem])
+    return np.concatenate(owners), (np.concatenate(hashes) >> _OWNER_BITS + 1).view(np.int64)
 
 
-def _features(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and feature number of every distinct known term of each text."""
+def _features(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text number, feature number and value of every distinct known term of each text."""
     owners, terms = _terms(texts)
     numbers = pc.index_in(pa.array(terms), pa.array(vocabulary)).fill_null(-1).to_numpy()
     known = np.flatnonzero(numbers >= 0)
-    return _each_once(owners[known], numbers[known].astype(np.int64))
+    owners, features, counts = _tally(owners[known], numbers[known].astype(np.int64))
+    return owners, features, 1 + np.log(counts)
 
 
-def _each_once(owners: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs, sorted by term."""
+def _tally(owners: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs, sorted by term, and how often each occurs."""
     pairs = np.sort(terms << _OWNER_BITS | owners)
-    pairs = pairs[starts_run(pairs)]
-    return pairs & (1 << _OWNER_BITS) - 1, pairs >> _OWNER_BITS
+    bounds = run_bounds(pairs)
+    pairs = pairs[bounds[:-1]]
+    return pairs & (1 << _OWNER_BITS) - 1, pairs >> _OWNER_BITS, np.diff(bounds)

@@ -53,6 +53,12 @@ def test_severity_follows_the_grades_wherever_the_word_stands(spark, graded_mode
     assert values(drop_toxic(documents(spark, texts[:4]), graded_model, max_grade=1), "doc_id", "doc_id") == [0, 1]
 
 
+def test_an_insult_weighs_more_when_it_is_repeated(spark, graded_model):
+    texts = [f"{prose(1, 40, 300)} {INSULTS[1]} " * times for times in (1, 2, 30)]
+    once, twice, often = values(score_severity(documents(spark, texts), graded_model), "severity", "doc_id")
+    assert once + 0.1 < twice < often - 0.1
+
+
 def test_toxic_documents_are_found_from_flags_alone(spark, large_dir):
     corpus, labels = read_corpus(spark, large_dir, "documents"), read_corpus(spark, large_dir, "labels")
     model = train_severity(corpus, labels.where("doc_id % 4 != 0"))
