@@ -1,9 +1,10 @@
 """Grouping near-duplicate vectors: p-stable hash tables bucket them, and exact cosines decide.
 
-No pairs are ever written. Exact copies are searched as one vector. Near copies that all lie within
-half the allowed angle of one pivot form a *clique*, whose links are counted without being looked at.
-What is left of a large bucket is compared tile by tile. A pair counts only in the first table that
-brings it together, so tiles can report sums.
+No pairs are ever written. Exact copies are searched as one vector, and sketches part the strangers
+in a bucket before any vector moves. Near copies that all lie within half the allowed angle of one
+pivot form a *clique*, whose links are counted without being looked at. What is left of a large
+bucket is compared tile by tile. A pair counts only in the first table that brings it together, so
+tiles can report sums.
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from logflow.errors import ConfigError, require_positive
 from logflow.llm.arrays import run_bounds, whole_groups
 from logflow.llm.components import spanning_stars, with_components
+from logflow.llm.sieve import ENTRY_SCHEMA, Sieve
 from logflow.llm.stable_hashing import HashTables
 from logflow.llm.tables import one_per_id
 from logflow.operators.skew import salted_join
@@ -25,6 +27,8 @@ from logflow.storage.workspace import materialize
 
 _BATCH_ROWS = 2048
 _ROUNDING = 1e-9
+# Of the pairs that may be missed, this share is left to the sieve, and the rest to the hash tables.
+_MISSES_OF_SIEVE = 0.01
 
 
 def group_near_vectors(
@@ -52,9 +56,8 @@ def group_near_vectors(
     point = F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("vector")
     points = materialize(rows.where("content IS NOT NULL").groupBy("content").agg(*point))
     members = materialize(rows.drop("embedding"))
-    count = points.count()
-    hashing = HashTables.sized_for(count, _mean_cosine(points, count), min_cosine, recall, seed)
-    slots = _shared_slots(points, hashing)
+    hashing, sieve = _search_plan(points, min_cosine, recall, seed)
+    slots = _shared_slots(points, hashing, sieve)
     points = _with_cliques(points, slots, min_cosine)
     found = _in_tiles(points, slots, tile_rows).mapInArrow(
         lambda batches: _compare(batches, hashing, min_cosine), "node bigint, root bigint, links bigint"
@@ -62,6 +65,16 @@ def group_near_vectors(
     return _per_vector(members, points, materialize(found.unionByName(_within_cliques(points))))
 
 
+def _search_plan(points: DataFrame, min_cosine: float, recall: float, seed: int) -> tuple[HashTables, Sieve]:
+    """The coarsest buckets that the sieve copes with, and as many tables of them as the recall takes."""
+    count = max(points.count(), 1)
+    mean_cosine = _mean_cosine(points, count)
+    sifted_out = (1 - recall) * _MISSES_OF_SIEVE
+    sieve = Sieve.keeping(min_cosine, 1 - sifted_out, seed)
+    share = sieve.bearable_strangers(mean_cosine) / count
+    return HashTables.sized_for(share, mean_cosine, min_cosine, recall + sifted_out, seed), sieve
+
+
 def _dot(one: str, other: str) -> Column:
     products = F.zip_with(one, other, lambda x, y: x.cast("double") * y)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
@@ -71,24 +84,22 @@ def _mean_cosine(points: DataFrame, count: int) -> float:
     """The mean cosine of all pairs, which is the squared length of the mean unit vector."""
     parts = points.withColumn("norm", F.sqrt(_dot("vector", "vector"))).select("norm", F.posexplode("vector"))
     sums = parts.groupBy("pos").agg(F.sum(F.try_divide("col", "norm")).alias("total"))
-    return sums.agg(F.sum((F.col("total") / max(count, 1)) ** 2)).first()[0] or 0.0
+    return sums.agg(F.sum((F.col("total") / count) ** 2)).first()[0] or 0.0
 
 
-def _shared_slots(points: DataFrame, hashing: HashTables) -> DataFrame:
+def _shared_slots(points: DataFrame, hashing: HashTables, sieve: Sieve) -> DataFrame:
     """The ``node`` of every member of a ``bucket`` that has several, with the ``table`` and the ``first`` member.
 
-    Buckets are formed from ids alone. One with the very members of a bucket in an earlier table is skipped,
-    and only adds to that one's ``votes``.
+    Buckets are formed from ids and sketches, and sifted. One with the very members of a bucket in an
+    earlier table is skipped, and only adds to that one's ``votes``.
     """
 
-    def bucket_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch.slice(start, _BATCH_ROWS) for batch in batches for start in range(0, len(batch), _BATCH_ROWS))
         for batch, units in _unit_vectors(parts):
-            nodes, tables = np.meshgrid(batch["node"].to_numpy(), np.arange(hashing.tables), indexing="ij")
-            keys = hashing.buckets(units)
-            yield pa.record_batch({"bucket": keys.ravel(), "table": tables.ravel(), "node": nodes.ravel()})
+            yield sieve.entries(batch["node"].to_numpy(), units, hashing.buckets(units))
 
-    slots = points.select("node", "vector").mapInArrow(bucket_keys, "bucket bigint, table bigint, node bigint")
+    slots = materialize(sieve.sift(points.select("node", "vector").mapInArrow(entries, ENTRY_SCHEMA)))
     buckets = slots.groupBy("bucket", "table").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"), F.min("node").alias("first")
     )

@@ -14,9 +14,7 @@ from logflow.llm.arrays import scramble
 
 # An interval is this many times as wide as the largest distance of a link.
 _WIDTH_IN_RADII = 4
-_MIN_PROJECTIONS = 12
-# Tables get enough projections for a vector to share a bucket with at most this many unrelated ones.
-_STRANGERS_PER_BUCKET = 0.25
+_MIN_PROJECTIONS = 8
 # Vectors that are closer than so many radii on average are not worth the projections that would part them.
 _MIN_STRANGER_RADII = 3
 
@@ -31,15 +29,15 @@ class HashTables:
     seed: int
 
     @classmethod
-    def sized_for(cls, vectors: int, mean_cosine: float, min_cosine: float, recall: float, seed: int) -> "HashTables":
+    def sized_for(cls, share: float, mean_cosine: float, min_cosine: float, recall: float, seed: int) -> "HashTables":
         """Tables that find a pair at exactly ``min_cosine`` with the probability ``recall``.
 
-        The more vectors there are, and the higher the ``mean_cosine`` of any two, the finer the buckets.
+        A vector's bucket holds at most the given ``share`` of the unrelated ones, which lie at the ``mean_cosine``.
         """
         radius = math.sqrt(2 - 2 * min_cosine)
         width = _WIDTH_IN_RADII * radius
         strangers_apart = math.sqrt(max(2 - 2 * mean_cosine, (_MIN_STRANGER_RADII * radius) ** 2))
-        needed = math.log(_STRANGERS_PER_BUCKET / max(vectors, 1), _agreement(width / strangers_apart))
+        needed = math.log(share, _agreement(width / strangers_apart))
         projections = max(_MIN_PROJECTIONS, math.ceil(needed))
         tables = math.ceil(math.log1p(-recall) / math.log1p(-_agreement(_WIDTH_IN_RADII) ** projections))
         return cls(tables, projections, width, seed)

@@ -14,6 +14,7 @@ from logflow.llm.components import LINK_SCHEMA, with_components
 from logflow.llm.embeddings import group_near_vectors
 from logflow.llm.pigeonhole import allocate_thresholds, group_correlated, hamming_links
 from logflow.llm.queries import embedding_groups, simhash_groups
+from logflow.llm.sieve import Sieve
 from logflow.llm.simhash import drop_near_duplicates, group_near_duplicates
 from logflow.llm.tables import SCHEMAS
 from tests.llm.corpus import ODD_TEXTS, components, documents, prose, unruly_documents, with_clashing_columns
@@ -125,6 +126,22 @@ def test_a_third_of_all_vectors_as_near_copies_costs_no_more_than_strangers_do(s
     assert results[0].where("n_links > 0").groupBy("n_links", "component_id").count().collect() == [(3999, 1, 4000)]
 
 
+@pytest.mark.parametrize("batch_rows", [10, 2000])
+def test_a_crowded_bucket_is_sifted_without_parting_any_link(batch_rows):
+    random_numbers = np.random.default_rng(3)
+    centres = random_numbers.standard_normal((9, 64))
+    members = np.zeros(4000, int)
+    members[::400] = [1, 1, 2, 2, 3, 4, 5, 6, 7, 8]
+    vectors = centres[members] + 0.05 * random_numbers.standard_normal((4000, 64))
+    units, sieve = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), Sieve.keeping(0.95, 0.9999, seed=0)
+    one_bucket = np.full((batch_rows, 1), 7)
+    entries = [sieve.entries(nodes, units[nodes], one_bucket) for nodes in np.arange(4000).reshape(-1, batch_rows)]
+
+    parts = pa.Table.from_batches(sieve.sift_sorted(entries)).group_by("bucket").aggregate([("node", "list")])
+    expected = [np.flatnonzero(members == centre).tolist() for centre in range(3)]
+    assert sorted(map(sorted, parts["node_list"].to_pylist())) == sorted(expected)
+
+
 def test_the_embedding_query_finds_pairs_just_above_the_threshold_and_none_below(spark, tmp_path):
     planes = np.linalg.qr(np.random.default_rng(1).standard_normal((600, 64, 2)))[0]
     cosines = np.where(np.arange(600) < 500, 0.9501, 0.9499)[:, None]
