@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from logflow.errors import ConfigError
 from logflow.jobs.result import JobResult, finished
 from logflow.operators.ordering import position, scan
-from logflow.scripting.destination import DROPPED, ScriptDestination, outcome_metrics
-from logflow.sinks.files import output_folder, write_lines, write_table
+from logflow.scripting.destination import DROPPED, ScriptDestination, outcome_metrics, with_outcomes
+from logflow.sinks.files import output_folder, side_by_side, write_lines, write_table
 
 
 def run_script(messages: DataFrame, destination: ScriptDestination, output: str) -> JobResult:
@@ -40,14 +40,15 @@ def run_scripts(
     folder = output_folder(messages.sparkSession, output)
     if not destinations:
         raise ConfigError("no script given")
-    outcomes = []
-    for number, (name, destination) in enumerate(destinations.items()):
+    for destination in destinations.values():
         destination.try_start()
-        messages = destination.with_outcome(messages, f"_outcome_{number}")
-        outcomes.append(F.col(f"_outcome_{number}").withField("destination", F.lit(name)))
+    columns = {name: f"_outcome_{number}" for number, name in enumerate(destinations)}
+    handled = with_outcomes(messages, {columns[name]: each for name, each in destinations.items()})
+    outcomes = [F.col(column).withField("destination", F.lit(name)) for name, column in columns.items()]
     counts = Observation()
-    rows = messages.select(*keep, F.inline(F.array(*outcomes))).observe(counts, *outcome_metrics())
-    stored = write_table(rows, folder / "outcomes", by=["destination"])
+    rows = handled.select(*keep, F.inline(F.array(*outcomes))).observe(counts, *outcome_metrics())
+    with side_by_side(messages.sparkSession, len(destinations)):
+        stored = write_table(rows, folder / "outcomes", by=["destination"])
     return finished(folder, stored, **counts.get)
 
 

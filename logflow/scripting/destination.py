@@ -1,7 +1,8 @@
 """Running a user-written destination over a table or a stream."""
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import islice, repeat, starmap
@@ -22,7 +23,7 @@ from logflow.functions.text import unless_empty
 from logflow.functions.times import epoch_seconds
 from logflow.operators.records import Hinted, OnError
 from logflow.operators.template_calls import with_rendered
-from logflow.scripting.api import Message, Script, describe_error
+from logflow.scripting.api import Message, Script, Worker, describe_error
 from logflow.scripting.shipping import ship_by_value
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,11 @@ ship_by_value(__name__, Script.__module__)
 
 DELIVERED = "delivered"
 DROPPED = "dropped"
+# As Python objects, records take many times the memory that they take in an Arrow batch.
+RECORDS_AT_ONCE = 1000
+
+# What a task needs of a destination: its script, its constants, and how to feed a worker a batch.
+_Feed = tuple[Script, Mapping[str, Any], Callable[[Worker, pa.RecordBatch], pa.StructArray]]
 
 
 @dataclass(frozen=True)
@@ -83,24 +89,23 @@ class ScriptDestination:
 
     def with_outcome(self, messages: DataFrame, name: str) -> DataFrame:
         """Add what :meth:`run` returns as one struct. Only the handler's arguments leave the JVM."""
-        task = partial(
-            _run_task,
+        return with_outcomes(messages, {name: self})
+
+    def _feed(self) -> _Feed:
+        hand_over = partial(
+            _hand_over,
             script=self.script,
-            constants=self._constant_values(),
             mode=self.mode,
             param_names=[param for param, _ in self._param_forms()],
             drop_failed_casts=self.on_error == OnError.DROP_MESSAGE,
             output_type=to_arrow_type(DataType.fromDDL(self.output_type)),
         )
+        return self.script, self._constant_values(), hand_over
 
-        def handle(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from task(map(pa.RecordBatch.from_struct_array, batches))
-
-        # Not being deterministic keeps Spark from ever calling the handlers twice for a row.
-        handler = F.arrow_udf(handle, self.outcome_schema).asNondeterministic()
+    def _with_arguments(self, messages: DataFrame, name: str) -> DataFrame:
         params = (form.alias(f"_param_{i}") for i, (_, form) in enumerate(self._param_forms()))
         arguments = F.struct(self._failed_casts().alias("failed_casts"), "_record", *params)
-        return self._with_record(messages).withColumn(name, handler(arguments)).drop("_record")
+        return self._with_record(messages).withColumn(name, arguments).drop("_record")
 
     def _constant_values(self) -> dict[str, int | str]:
         try:
@@ -139,6 +144,30 @@ class ScriptDestination:
         return overlay(F.array().cast("array<string>"), *failures)
 
 
+def with_outcomes(messages: DataFrame, destinations: Mapping[str, ScriptDestination]) -> DataFrame:
+    """:meth:`ScriptDestination.with_outcome` for several destinations, by the name of each one's column.
+
+    A task runs them all in one Python process, each with a worker of its own. Spark would start a
+    process per destination if they were added one by one.
+    """
+    slots = {name: f"_script_{number}" for number, name in enumerate(destinations)}
+    feeds = [destination._feed() for destination in destinations.values()]
+    schema = ", ".join(f"{slots[name]} struct<{each.outcome_schema}>" for name, each in destinations.items())
+
+    def handle(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from _run_task(batches, feeds)
+
+    # Not being deterministic keeps Spark from ever calling the handlers twice for a row.
+    handler = F.arrow_udf(handle, schema).asNondeterministic()
+    for name, destination in destinations.items():
+        messages = destination._with_arguments(messages, slots[name])
+    return (
+        messages.withColumn("_outcomes", handler(F.struct(*slots.values())))
+        .withColumns({name: F.col("_outcomes")[slot] for name, slot in slots.items()})
+        .drop("_outcomes", *slots.values())
+    )
+
+
 def outcome_metrics() -> list[Column]:
     """Counters to ``observe`` on the result of :meth:`ScriptDestination.run`."""
     return [
@@ -149,37 +178,49 @@ def outcome_metrics() -> list[Column]:
     ]
 
 
-def _run_task(
-    batches: Iterable[pa.RecordBatch],
+def _run_task(batches: Iterable[pa.StructArray], feeds: Sequence[_Feed]) -> Iterator[pa.StructArray]:
+    """Turn structs of each destination's arguments into structs of each one's outcome."""
+    with ExitStack() as running:
+        handlers = [
+            partial(hand_over, running.enter_context(script.running(constants)))
+            for script, constants, hand_over in feeds
+        ]
+        for batch in batches:
+            slots = [slot.name for slot in batch.type]
+            for start in range(0, len(batch), RECORDS_AT_ONCE):
+                arguments = map(pa.RecordBatch.from_struct_array, batch.slice(start, RECORDS_AT_ONCE).flatten())
+                yield pa.StructArray.from_arrays([handle(own) for handle, own in zip(handlers, arguments)], slots)
+
+
+def _hand_over(
+    worker: Worker,
+    batch: pa.RecordBatch,
     *,
     script: Script,
-    constants: Mapping[str, Any],
     mode: str,
     param_names: Sequence[str],
     drop_failed_casts: bool,
     output_type: pa.DataType,
-) -> Iterator[pa.StructArray]:
-    with script.running(constants) as worker:
-        for batch in batches:
-            errors, outputs = [], []
-            refusals = batch["failed_casts"].to_pylist() if drop_failed_casts else repeat(())
-            for arguments, refused in zip(_arguments(batch, mode, param_names), refusals):
-                error_text = worker.output = None
-                try:
-                    if refused:
-                        error_text = f"not an integer: {', '.join(refused)}"
-                    elif mode != "pairs":
-                        script.handle(worker, *arguments)
-                    elif not script.handle(worker, *arguments):
-                        error_text = "declined by the handler"
-                except Exception as error:
-                    error_text = describe_error(error)
-                errors.append(error_text)
-                outputs.append(worker.output)
-            emitted = _output_array(outputs, output_type, errors)
-            statuses = pa.array([DELIVERED if error_text is None else DROPPED for error_text in errors], pa.string())
-            columns = [statuses, pa.array(errors, pa.string()), emitted, batch["failed_casts"]]
-            yield pa.StructArray.from_arrays(columns, ["status", "error_text", "output", "failed_casts"])
+) -> pa.StructArray:
+    errors, outputs = [], []
+    refusals = batch["failed_casts"].to_pylist() if drop_failed_casts else repeat(())
+    for arguments, refused in zip(_arguments(batch, mode, param_names), refusals):
+        error_text = worker.output = None
+        try:
+            if refused:
+                error_text = f"not an integer: {', '.join(refused)}"
+            elif mode != "pairs":
+                script.handle(worker, *arguments)
+            elif not script.handle(worker, *arguments):
+                error_text = "declined by the handler"
+        except Exception as error:
+            error_text = describe_error(error)
+        errors.append(error_text)
+        outputs.append(worker.output)
+    emitted = _output_array(outputs, output_type, errors)
+    statuses = pa.array([DELIVERED if error_text is None else DROPPED for error_text in errors], pa.string())
+    columns = [statuses, pa.array(errors, pa.string()), emitted, batch["failed_casts"]]
+    return pa.StructArray.from_arrays(columns, ["status", "error_text", "output", "failed_casts"])
 
 
 def _output_array(outputs: list, output_type: pa.DataType, errors: list[str | None]) -> pa.Array:

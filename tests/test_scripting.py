@@ -1,12 +1,14 @@
 """User-written destinations and probes."""
 
+import os
+import sys
 import uuid
 from pathlib import Path
 
 import pytest
 
 from logflow import ConfigError
-from logflow.jobs.scripts import run_counting_scripts, run_script
+from logflow.jobs.scripts import run_counting_scripts, run_script, run_scripts
 from logflow.operators.records import Hinted, OnError
 from logflow.scripting import examples
 from logflow.scripting.api import Script, StartError
@@ -107,6 +109,43 @@ def test_each_counting_script_has_its_own_folder(spark, output):
         assert sorted(text_lines(f"{output}/lines/destination={name}")) == [" 2", "a 1", "c 3"]
 
 
+def test_the_scripts_of_a_task_share_a_process_but_not_a_worker(spark, output, tmp_path):
+    def handle(worker, text):
+        worker.seen += text
+        worker.emit((os.getpid(), worker.seen))
+
+    script = Script(
+        handle,
+        start=lambda worker: setattr(worker, "seen", worker.constants["name"]),
+        stop=lambda worker: (tmp_path / f"{worker.seen}.stopped").touch(),
+    )
+    destinations = {
+        name: ScriptDestination(script, constants={"name": Hinted(name)}, output_type="struct<pid:int,seen:string>")
+        for name in "xyz"
+    }
+    outputs = values(run_scripts(messages(spark, ["a", "b"]).coalesce(1), destinations, output).records, "output")
+    assert len({each["pid"] for each in outputs}) == 1
+    assert sorted(each["seen"] for each in outputs) == ["xa", "xab", "ya", "yab", "za", "zab"]
+    assert sorted(path.stem for path in tmp_path.glob("*ab.stopped")) == ["xab", "yab", "zab"]
+
+
+def test_only_a_part_of_a_batch_is_held_as_python_objects(spark):
+    script = Script(lambda worker, text: worker.emit((text, sys.getallocatedblocks())))
+    destination = ScriptDestination(script, output_type="struct<text:string,objects:bigint>")
+    texts = [f"message {number}" for number in range(9500)]
+    outputs = values(destination.run(messages(spark, texts).coalesce(1)), "output")
+    assert [each["text"] for each in outputs] == texts
+    assert outputs[-1]["objects"] - outputs[2500]["objects"] < 5000
+
+
+def test_outcomes_reach_their_folders_without_a_sort(spark, output, work_of):
+    destinations = {name: ScriptDestination(examples.LINE_CHECKER) for name in "xyz"}
+    work = work_of(lambda: run_scripts(messages(spark, ["a", "b"]), destinations, output).records)
+    assert work.sorted_rows == []
+    assert [len(parquet_rows(f"{output}/outcomes/destination={name}")) for name in destinations] == [2, 2, 2]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_probe_results_become_records(spark):
     results = ["up", 0.5, {"MESSAGE": "m", "n": 1, 2: "two", "flag": True, "nested": {}}, None, True, ["list"]]
     polls = call_probe(spark.range(len(results) + 1), lambda tick: results[tick["id"]])

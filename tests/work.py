@@ -16,10 +16,13 @@ class Work:
     """By the name of the table; intermediate ones have none."""
     shuffled_bytes: list[int]
     """What each shuffle wrote, the largest first."""
+    sorted_rows: list[int]
+    """How many rows each task wrote to files after sorting them, the most first."""
 
 
 def measure_work(spark: SparkSession, query: Callable[[], DataFrame]) -> Work:
-    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
+    # The session's own setting changes whenever the session is asked for again; the log stays where it began.
+    [log] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("[!.]*")
     with log.open() as file:
         _wait_for_log(spark)
         file.seek(0, 2)
@@ -28,13 +31,15 @@ def measure_work(spark: SparkSession, query: Callable[[], DataFrame]) -> Work:
         events = [json.loads(line) for line in file if line.startswith('{"Event"') and line.endswith("\n")]
 
     tables = dict(scan for event in events if "sparkPlanInfo" in event for scan in _scans(event["sparkPlanInfo"]))
-    rows_read, shuffled = Counter(), Counter()
+    rows_read, shuffled, sorted_rows = Counter(), Counter(), []
     for task in (event for event in events if "Task Metrics" in event):
         shuffled[task["Stage ID"]] += task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         for metric in task["Task Info"]["Accumulables"]:
             if metric["ID"] in tables:
                 rows_read[tables[metric["ID"]]] += int(metric["Update"])
-    return Work(rows_read, sorted(shuffled.values(), reverse=True))
+        if any(metric.get("Name") == "sort time" for metric in task["Task Info"]["Accumulables"]):
+            sorted_rows.append(task["Task Metrics"]["Output Metrics"]["Records Written"])
+    return Work(rows_read, sorted(shuffled.values(), reverse=True), sorted(sorted_rows, reverse=True))
 
 
 def _wait_for_log(spark: SparkSession) -> None:
