@@ -60,7 +60,9 @@ class ParsedTable(KeyedTable):
 
     def add(self, messages: DataFrame, parser: Parser, load_id: str) -> None:
         """Parse messages that the table does not hold yet, and store them."""
-        parsed = _with_outcome(messages.withColumnRenamed("tags", "own_tags"), parser)
+        # A row group of the input may be too much for one task to sort, and parsing makes the rows wider.
+        dealt = messages.hint("rebalance", "msg_id")
+        parsed = _with_outcome(dealt.withColumnRenamed("tags", "own_tags"), parser)
         unrevised = {
             "revision": F.lit(0),
             "old_rule_id": F.lit(None).cast("bigint"),

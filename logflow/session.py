@@ -1,6 +1,7 @@
 """The Spark session used by the command line."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,23 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return builder.getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Change a setting of the session for the work that is done inside."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def splits_of_at_most(spark: SparkSession, size: int) -> AbstractContextManager[None]:
+    """Inside, a task reads at most ``size`` bytes of files, or else a single row group."""
+    configured = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return setting(spark, "spark.sql.files.maxPartitionBytes", min(size, configured))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session of ``rows`` shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,17 +1,16 @@
 """Outputs of batch jobs. Each appears whole or not at all, and a rerun replaces it."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.errors import require
 from logflow.functions.text import without_suffix
+from logflow.session import setting
 from logflow.storage.folders import Folder
 
-_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-
 
 def output_folder(spark: SparkSession, output: str) -> Folder:
     """The folder under which a job keeps its outputs. No job starts without one."""
@@ -19,16 +18,10 @@ def output_folder(spark: SparkSession, output: str) -> Folder:
     return Folder(spark, output)
 
 
-@contextmanager
-def side_by_side(spark: SparkSession, subfolders: int) -> Iterator[None]:
+def side_by_side(spark: SparkSession, subfolders: int) -> AbstractContextManager[None]:
     """Inside, a task writes to so many subfolders at once, instead of first sorting all its rows by subfolder."""
-    before = spark.conf.get(_OPEN_FILES_SETTING)
     # Spark falls back to sorting as soon as the limit is reached.
-    spark.conf.set(_OPEN_FILES_SETTING, max(int(before), subfolders + 1))
-    try:
-        yield
-    finally:
-        spark.conf.set(_OPEN_FILES_SETTING, before)
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", subfolders + 1)
 
 
 def write_table(rows: DataFrame, target: Folder, *, by: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:

@@ -7,11 +7,14 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logflow.session import splits_of_at_most
 from logflow.storage.folders import Folder, read_folders
 
 BUCKETS = 8
 LOADS_PER_SNAPSHOT = 16
 MAX_LOADS_PER_SNAPSHOT = 256
+# A writing task sorts all that it reads, and rows take many times their compressed size in memory.
+SPLIT_BYTES = 32 * 2**20
 
 
 class KeyedTable:
@@ -85,7 +88,8 @@ class KeyedTable:
         bucketed = rows.withColumn("bucket", F.pmod(F.hash(*self._key), BUCKETS))
 
         def write(path: str) -> None:
-            bucketed.sortWithinPartitions("bucket", *self._key).write.partitionBy("bucket").parquet(path)
+            with splits_of_at_most(rows.sparkSession, SPLIT_BYTES):
+                bucketed.sortWithinPartitions("bucket", *self._key).write.partitionBy("bucket").parquet(path)
             for bucket in buckets:
                 (Folder(target.spark, path) / f"bucket={bucket}").create()
 

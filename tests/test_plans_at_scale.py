@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from logflow.functions.fields import field
 from logflow.jobs import publishing as publishing_jobs
+from logflow.jobs.parsing import ParsedTable
 from logflow.jobs.scripts import run_counting_scripts
 from logflow.operators import chains
 from logflow.operators.skew import salted_join
 from logflow.patterns import mining
+from logflow.patterns.parser import Parser
+from logflow.patterns.rules import Rule
 from logflow.plans import collecting, parsing, publishing, scripts, sending, shaping, state
 from logflow.scripting import examples
 from logflow.scripting.api import Script
@@ -143,6 +146,14 @@ def test_the_join_on_a_hot_parent_is_split(spark, largest_shares):
     assert max(shares) < 0.4
 
 
+def test_messages_that_come_in_one_piece_are_stored_by_many_tasks(spark, output, work_of, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"})
+    piece = messages(spark, [None] * 20_000).coalesce(1).withColumn("message", F.expr("sha2(uuid(), 512)"))
+    table, parser = ParsedTable(spark, output), Parser(spark, [Rule(1, "%{NUMBER:n}")], {"NUMBER": "[0-9]+"})
+    shares = work_of(lambda: table.add(piece, parser, "first") or table.read()).sorted_rows
+    assert sum(shares) == 20_000 and max(shares) < 14_000
+
+
 def test_retried_tasks_lose_and_repeat_nothing(spark, output):
     def fail_first_attempt(worker):
         if (task := TaskContext.get()) and task.attemptNumber() == 0:

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +144,17 @@ def test_a_read_regroups_only_the_keys_of_waiting_loads(spark, output, work_of):
     table.upsert(spark.range(3).selectExpr("nullif(id, 0) AS id", "1L AS n"), "small")
     assert sum(work_of(table.read).shuffled_bytes) < 2000
     assert dict(table.read().groupBy("n").count().collect()) == {1: 99_997, 2: 3}
+
+
+def test_a_load_is_sorted_in_small_splits(spark, output, tmp_path, work_of, monkeypatch):
+    monkeypatch.setattr("logflow.storage.keyed_table.SPLIT_BYTES", 200_000, raising=False)
+    rows = spark.range(20_000).selectExpr("-id AS id", "sha2(string(id), 256) AS text")
+    pq.write_table(rows.toArrow(), tmp_path / "load", row_group_size=1000)
+    table = KeyedTable(Folder(spark, output), "id bigint, text string", ["id"], lambda rows: rows.distinct())
+    configured = spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    shares = work_of(lambda: table.upsert(spark.read.parquet(str(tmp_path / "load")), 1, unique=True)).sorted_rows
+    assert sum(shares) == 20_000 and max(shares) <= 4000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == configured
+    files = [pq.ParquetFile(path).read()["id"].to_pylist() for path in Path(output).glob("loads/*/bucket=*/part-*")]
+    assert files and all(keys == sorted(keys) for keys in files)
