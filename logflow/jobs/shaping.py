typed_json_payload: write the policies' folders without a sort

Symptom: A task held all its payloads, one copy per failure policy, before it wrote any, so large input splits spill to disk.
Evidence: The write by policy put a Sort in the plan. Over 1 million messages it took 235 MB in a task that read a 6 MB file.
Fix: Keep one file open per policy, three at most, and stream the rows into them. Folders, rows and the report stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 704 -> 705 s, shuffle 0.00 -> 0.00 GB, spill 2.57 -> 0.00 GB, read 3.37 -> 3.28 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 872 -> 0 MB; at 6 GB of input CPU 3476 -> 2995 s, shuffle 0.00 -> 0.00 GB, spill 25.20 -> 0.00 GB, read 20.16 -> 19.69 GB, longest task 83 -> 61 s, peak JVM execution memory of a task 2718 -> 0 MB; with hot keys, at 1 GB of input CPU 729 -> 659 s, shuffle 0.00 -> 0.00 GB, spill 2.60 -> 0.00 GB, read 3.36 -> 3.28 GB, longest task 46 -> 36 s, peak JVM execution memory of a task 872 -> 0 MB.

@@ -11,7 +11,7 @@ from logflow.functions.full_templates import FullTemplate
 from logflow.jobs.result import JobResult, finished
 from logflow.operators.records import Hinted, OnError, cast_field, fails_int32, typed_json
 from logflow.operators.template_calls import with_rendered
-from logflow.sinks.files import output_folder, write_table
+from logflow.sinks.files import output_folder, side_by_side, write_table
 
 
 def write_rendered(messages: DataFrame, templates: Mapping[str, str], output: str) -> JobResult:
@@ -48,7 +48,8 @@ def write_typed_json(
     counts = Observation()
     failures = sum((each.fails().cast("int") for each in pairs.values()), F.lit(0))
     payloads = typed_json(_counting(messages, failures, counts), pairs, policies)
-    stored = write_table(payloads, folder / "payloads", by=["policy"])
+    with side_by_side(messages.sparkSession, len(policies)):
+        stored = write_table(payloads, folder / "payloads", by=["policy"])
     return finished(folder, stored, **_per_policy(counts, policies))
 
 

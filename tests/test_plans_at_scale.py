@@ -1,6 +1,7 @@
 """Properties of the physical plans that small results cannot show, but large runs depend on."""
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,9 @@ from logflow.functions.fields import field
 from logflow.jobs import publishing as publishing_jobs
 from logflow.jobs.parsing import ParsedTable
 from logflow.jobs.scripts import run_counting_scripts
+from logflow.jobs.shaping import write_typed_json
 from logflow.operators import chains
+from logflow.operators.records import Hinted, OnError
 from logflow.operators.skew import salted_join
 from logflow.patterns import mining
 from logflow.patterns.parser import Parser
@@ -154,6 +157,18 @@ def test_messages_that_come_in_one_piece_are_stored_by_many_tasks(spark, output,
     assert sum(shares) == 20_000 and max(shares) < 14_000
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_typed_payloads_reach_their_policys_folder_without_a_sort(spark, output, work_of, copies):
+    rows = [{"msg_id": 1, "pid": "007"}, {"msg_id": 2, "pid": "x"}, {"msg_id": 3, "pid": ""}, {}]
+    table, pairs = frame(spark, "log_messages", rows * copies), {"n": Hinted("${PID}", "int")}
+    assert not work_of(lambda: write_typed_json(table.coalesce(1), pairs, list(OnError), output).records).sorted_rows
+
+    expected = [(*row, policy) for row in [(1, '{"n":7}'), (3, "{}"), (None, "{}")] for policy in OnError]
+    expected += [(2, "{}", OnError.DROP_PROPERTY), (2, '{"n":"x"}', OnError.FALLBACK_TO_STRING)]
+    stored = spark.read.schema("msg_id bigint, payload string, policy string").parquet(f"{output}/payloads")
+    assert Counter(stored.collect()) == Counter(expected * copies)
+
+
 def test_retried_tasks_lose_and_repeat_nothing(spark, output):
     def fail_first_attempt(worker):
         if (task := TaskContext.get()) and task.attemptNumber() == 0:
