stream_bulk_batches: read each batch twice instead of six times

Symptom: Packing a stream into bulk requests read every message six times, and Spark decodes all columns of a stream's batch in each pass.
Evidence: 8,064,679 rows read for 1 million messages. Five passes (two counts, a sample, block sizes, block starts) needed only recvd and msg_id.
Fix: Keep those two columns on the executors' disks while the block starts are found, then release them, and take the row total from the scan instead of counting again. bulk_index_job shares this step.
Effect: at 1 GB of input CPU 769 -> 676 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.43 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2285 -> 2052 s, shuffle 7.48 -> 7.48 GB, spill 0.00 -> 0.00 GB, read 24.86 -> 12.80 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 652 -> 747 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.43 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -21,6 +21,7 @@ from itertools import groupby
 from math import isqrt
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -262,18 +263,25 @@ def in_aligned_blocks(rows: DataFrame, order: Sequence[str], name: str, first: i
     """Number the rows from ``first``, and partition them by a :data:`BLOCK` that starts at a ``multiple`` only.
 
     Grouping by the block and the number's quotient then needs no further shuffle. The exact starts come
-    from a scan of the ``order`` columns alone, so whole rows are shuffled once.
+    from a scan of the ``order`` columns alone, so whole rows are shuffled once. Those columns stay on the
+    executors' disks for the passes of that scan, so the rows are read only twice. That matters most for a
+    stream's batch, of which Spark decodes every column in every pass.
     """
-    places = rows.select(F.struct(*order).alias("place"))
     blocks = min(BLOCKS_PER_PARTITION * shuffle_partitions(rows), MAX_BLOCKS)
-    stride = multiple * (places.count() // (blocks * multiple) + 1)
-    number = F.col("number")
-    openers = scan(places, order=["place"], number=position(first)).where((number % stride == 0) & (number > first))
-    as_json = openers.select(number, F.to_json("place", EXACT_JSON))
-    starts = [json.loads(text) for _, text in sorted(as_json.collect())]
-
-    blocked = search_sorted(rows, starts, places.schema["place"].dataType.toNullable(), F.struct(*order), BLOCK)
-    block_first = F.greatest(F.lit(first), (F.col(BLOCK).cast("bigint") + first // stride) * stride)
+    number, stride = F.col("number"), multiple * (F.expr(f"total div {blocks * multiple:d}") + 1)
+    order_columns = rows.select(*order).persist(StorageLevel.DISK_ONLY)
+    try:
+        places = order_columns.select(F.struct(*order).alias("place"))
+        numbered = scan(places, order=["place"], number=position(first), total=key_total(F.lit(1)))
+        openers = numbered.where((number % stride == 0) & (number > first))
+        as_json = openers.select(number, F.to_json("place", EXACT_JSON))
+        starts = {opening: json.loads(text) for opening, text in sorted(as_json.collect())}
+    finally:
+        order_columns.unpersist()
+
+    place_type = places.schema["place"].dataType.toNullable()
+    blocked = search_sorted(rows, list(starts.values()), place_type, F.struct(*order), BLOCK)
+    block_first = F.coalesce(F.get(literal(list(starts), "array<bigint>"), F.col(BLOCK) - 1), F.lit(first))
     return blocked.withColumn(name, block_first + F.row_number().over(Window.partitionBy(BLOCK).orderBy(*order)) - 1)
 
 

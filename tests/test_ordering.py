@@ -75,6 +75,15 @@ def test_aligned_blocks_start_at_multiples(spark, first):
     assert len(starts) > 10 and all(start % 7 == 0 for start in starts)
 
 
+@pytest.mark.parametrize("count, copies", [(0, 1), (1, 1), (300, 1), (300, 2)])
+def test_aligned_blocks_number_null_and_repeated_places_like_a_window(spark, count, copies):
+    rows = spark.range(count * copies).selectExpr(f"nullif(id div {copies}, 0) AS msg_id")
+    rows = rows.withColumn("recvd", F.expr("make_timestamp_ntz(2025, 3, 9, 2, 30, nullif(msg_id % 5, 0))"))
+    aligned = ordering.in_aligned_blocks(rows, ordering.ARRIVAL, "number", first=4, multiple=2)
+    expected = rows.withColumn("number", F.row_number().over(Window.orderBy(*ordering.ARRIVAL)) + 3)
+    assert_same_rows(records(aligned.drop(ordering.BLOCK)), records(expected))
+
+
 @pytest.mark.parametrize("ascending", [True, False])
 def test_top_per_key_equals_a_window(spark, ascending):
     rows, host = skewed_rows(spark, 3000), Window.partitionBy("host")

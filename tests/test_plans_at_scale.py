@@ -107,7 +107,7 @@ def test_backlogs_are_cut_before_the_shuffle(spark, small_dir):
         (scripts.script_counter_job, 4, 1),
         (state.running_counter, 4, 1),
         (publishing.latest_n_per_host, 3, 1),
-        (publishing.bulk_index_job, 6, 1),
+        (publishing.bulk_index_job, 2, 1),
         (publishing.history_export_job, 1, 2),
     ],
 )

@@ -147,6 +147,18 @@ def test_requests_continue_over_empty_tiny_and_exactly_full_batches(spark, tmp_p
     assert values(job.read(), "msg_ids", "batch_no") == [[1, 2, 3], [4, 5, 6, 7]]
 
 
+def test_packing_reads_a_batch_twice_and_leaves_nothing_cached(spark, tmp_path, output, configure):
+    # The look at whether a batch is empty takes so many rows more.
+    configure({"spark.sql.parquet.columnarReaderBatchSize": 10})
+    inbox, job = Inbox(spark, tmp_path / "inbox"), BulkPacker(spark, output)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    for first_id in (1, 451):
+        inbox.receive(message_rows(["m", None, ""] * 150, first_id))
+        assert 450 <= inbox.feed(job).numInputRows <= 2 * 450 + 10
+    assert sum(values(job.read(), "msg_ids", "batch_no"), []) == list(range(1, 900))
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_an_archive_survives_a_reload_and_an_idle_restart(spark, tmp_path, output):
     inbox = Inbox(spark, tmp_path / "inbox")
     inbox.receive(MESSAGES[:1])
