simhash_groups: shuffle about 4 rows per fingerprint instead of 27

Symptom: The shuffle of SimHash near-dedup grew faster than the corpus: 39 MB for 0.10 GB, 245 MB for 0.51 GB.
Evidence: Three wide parts made every fingerprint probe 24 buckets. 235,850 fingerprints became 6.5 million rows, which were shuffled to count buckets (76 MB) and again to join the counts (142 MB).
Fix: Use the most parts whose average bucket still fits in a tile, with one row as both member and probe, and filter to crowded buckets before the join. Thresholds are still chosen per fingerprint and no link is missed. The pipeline's near-dedup stage shares this search.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 323 -> 298 s, shuffle 0.39 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 201 -> 69 MB; at 6 GB of input CPU 2118 -> 1295 s, shuffle 9.68 -> 0.57 GB, spill 3.23 -> 0.00 GB, read 6.40 -> 6.44 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 1208 -> 101 MB; with hot keys, at 0.6 GB of input CPU 238 -> 259 s, shuffle 0.30 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 50 MB.

@@ -10,7 +10,7 @@ together makes the parts differ in that respect, which gives the choice its wort
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import combinations, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,13 @@ from logflow.operators.skew import salted_join
 from logflow.storage.workspace import materialize
 
 BITS = 64
-# Parts are at least this wide, so that even a small corpus leaves most buckets empty.
-_MIN_PART_BITS = 21
+# Parts are at least this wide, so that there are enough buckets to spread evenly over the tasks.
+_MIN_PART_BITS = 16
 # Histograms are exact over pieces of at most this many bits, which bounds their size.
 _PIECE_BITS = 11
-_ENTRY_SCHEMA = "bucket bigint, is_probe boolean, node bigint, fingerprint bigint"
+# Crowded buckets are marked in this many slots, which bounds what is broadcast.
+_SLOTS = 1 << 16
+_ENTRY_SCHEMA = "bucket bigint, is_member boolean, is_probe boolean, node bigint, fingerprint bigint"
 _BATCH_ENTRIES = 1 << 17
 
 
@@ -60,12 +62,22 @@ def hamming_links(points: DataFrame, max_distance: int, tile_rows: int = 512) ->
     A bucket of any size is verified in tiles of about ``tile_rows`` members and as many probes.
     """
     size = points.count()
-    count = min(max_distance + 1, max(2, BITS // max(_MIN_PART_BITS, size.bit_length())))
+    count = count_parts(size, max_distance, tile_rows)
     parts = _measure(points, group_correlated(_correlations(points, size), count), max_distance, size)
     entries = points.mapInArrow(lambda batches: _members_and_probes(batches, parts, size), _ENTRY_SCHEMA)
     return _in_tiles(entries, tile_rows).mapInArrow(lambda batches: _verify(batches, max_distance), LINK_SCHEMA)
 
 
+def count_parts(size: int, max_distance: int, tile_rows: int) -> int:
+    """The most parts with which the average bucket of ``size`` fingerprints still fits in a tile.
+
+    Fewer parts need higher thresholds, and every probe is a shuffled row, which costs far more than a
+    comparison. So parts widen only when they must, to keep the comparisons of a probe bounded.
+    """
+    width = max(_MIN_PART_BITS, (size // tile_rows).bit_length())
+    return min(max_distance + 1, max(2, BITS // width))
+
+
 def group_correlated(correlations: np.ndarray, count: int) -> list[np.ndarray]:
     """Divide the bits into groups of equal size. Each grows by the free bit that is most tied to it."""
     ties, free, groups = np.abs(correlations), list(range(len(correlations))), []
@@ -136,19 +148,23 @@ def _measure(points: DataFrame, groups: list[np.ndarray], max_distance: int, siz
 
 
 def _members_and_probes(batches: Iterable[pa.RecordBatch], parts: list[Part], size: int) -> Iterator[pa.RecordBatch]:
-    """A fingerprint is a member of one bucket per part, and probes those within its threshold for the part."""
+    """A fingerprint is a member of one bucket per part, and probes those within its threshold for the part.
+
+    In its own bucket, one entry has both roles.
+    """
     for batch in batches:
         nodes, fingerprints = batch["node"].to_numpy(), batch["fingerprint"].to_numpy()
         thresholds = allocate_thresholds([part.costs(fingerprints, size) for part in parts])
         for number, (part, threshold) in enumerate(zip(parts, thresholds)):
-            values = _project(fingerprints, part.bits)
-            for distance in range(-1, threshold.max() + 1):
-                rows, flips = np.flatnonzero(threshold >= distance), _flips(len(part.bits), max(distance, 0))
+            values, reach = _project(fingerprints, part.bits), threshold.clip(0, len(part.bits))
+            for distance in range(reach.max() + 1):
+                rows, flips = np.flatnonzero(reach >= distance), _flips(len(part.bits), distance)
                 for some in np.array_split(rows, math.ceil(len(rows) * len(flips) / _BATCH_ENTRIES)):
                     owners = np.repeat(some, len(flips))
                     columns = {
                         "bucket": (values[some, None] ^ flips).ravel() * len(parts) + number,
-                        "is_probe": np.full(len(owners), distance >= 0),
+                        "is_member": np.full(len(owners), distance == 0),
+                        "is_probe": threshold[owners] >= 0,
                         "node": nodes[owners],
                         "fingerprint": fingerprints[owners],
                     }
@@ -158,38 +174,53 @@ def _members_and_probes(batches: Iterable[pa.RecordBatch], parts: list[Part], si
 def _in_tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
     """Let every slice of a bucket's probes meet every slice of its members, in a ``tile`` of their own.
 
-    Each pair is found from both its ends, so only buckets where a probe has a smaller member matter.
+    Most buckets are a single tile, and their entries are shuffled once. Only entries in a slot that a
+    crowded bucket has marked are first joined to the sizes.
     """
-    is_probe, node = F.col("is_probe"), F.col("node")
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("size"),
-        F.count_if(is_probe).alias("probes"),
-        (F.max(F.when(is_probe, node)) > F.min(F.when(~is_probe, node))).alias("matters"),
+        F.ceil(F.count_if("is_probe") / tile_rows).alias("across"),
+        F.ceil(F.count_if("is_member") / tile_rows).alias("down"),
     )
-    buckets = materialize(buckets.where("matters").drop("matters"))
-
-    across = F.ceil(F.col("probes") / tile_rows)
-    down = F.ceil((F.col("size") - F.col("probes")) / tile_rows)
-    column, row = F.pmod(F.xxhash64(node), across), F.pmod(F.xxhash64(node), down)
-    whole_column = F.sequence(column * down, (column + 1) * down - 1)
-    whole_row = F.sequence(row, across * down - 1, down)
-    tiled = salted_join(entries, buckets, "bucket", "node", counted_in="size").select(
-        *entries.columns, F.explode(F.when(is_probe, whole_column).otherwise(whole_row)).alias("tile")
+    crowded = materialize(buckets.where("across > 1 OR down > 1"))
+
+    slot = F.pmod(F.xxhash64("bucket"), _SLOTS)
+    marks = F.broadcast(crowded.select(slot.alias("marked")).distinct())
+    marked, unmarked = (entries.join(marks, slot == F.col("marked"), how) for how in ("semi", "anti"))
+    sized = salted_join(marked, crowded, "bucket", "node", how="left", counted_in="size")
+    tiled = _copy_to_tiles(sized.fillna(1, ["across", "down"])).select(*entries.columns, "tile")
+    tiled = tiled.unionByName(unmarked.withColumn("tile", F.lit(0)))
+    return tiled.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile")
+
+
+def _copy_to_tiles(entries: DataFrame) -> DataFrame:
+    """In a bucket's grid of tiles, ``across`` by ``down``, a probe goes to a whole column and a member to a row."""
+    is_member, is_probe, across, down, tile = map(F.col, ("is_member", "is_probe", "across", "down", "tile"))
+    column, row = F.pmod(F.xxhash64("node"), across), F.pmod(F.xxhash64("node"), down)
+    whole_column = F.when(is_probe, F.sequence(column * down, (column + 1) * down - 1)).otherwise(F.array())
+    whole_row = F.when(is_member, F.sequence(row, across * down - 1, down)).otherwise(F.array())
+    roles = {"is_member": is_member & (tile % down == row), "is_probe": is_probe & (F.floor(tile / down) == column)}
+    return (
+        entries.where((across > 0) & (down > 0))
+        .withColumn("tile", F.explode(F.array_union(whole_column, whole_row)))
+        .withColumns(roles)
     )
-    return tiled.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "is_probe")
 
 
 def _verify(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, ["bucket", "tile"], _BATCH_ENTRIES):
         nodes, fingerprints = batch["node"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)
         bounds = run_bounds(batch["bucket"].to_numpy(), batch["tile"].to_numpy())
-        probes = np.add.reduceat(batch["is_probe"].to_numpy(zero_copy_only=False), bounds[:-1], dtype=np.int64)
+        members = np.flatnonzero(batch["is_member"].to_numpy(zero_copy_only=False))
+        probes = np.flatnonzero(batch["is_probe"].to_numpy(zero_copy_only=False))
+        held, sought = fingerprints[members, None], fingerprints[probes]
+        tiles = zip(pairwise(members.searchsorted(bounds).tolist()), pairwise(probes.searchsorted(bounds).tolist()))
         found = [(nodes[:0], nodes[:0])]
-        for (start, end), middle in zip(pairwise(bounds.tolist()), (bounds[1:] - probes).tolist()):
-            distances = np.bitwise_count(fingerprints[start:middle, None] ^ fingerprints[middle:end])
+        for (top, bottom), (left, right) in compress(tiles, np.diff(bounds) > 1):
+            distances = np.bitwise_count(held[top:bottom] ^ sought[left:right])
             member, probe = np.nonzero((distances <= max_distance) & (distances > 0))
             if len(member):
-                found.append(spanning_stars(nodes[start + member], nodes[middle + probe]))
+                found.append(spanning_stars(nodes[members[top + member]], nodes[probes[left + probe]]))
         yield pa.record_batch(list(spanning_stars(*map(np.concatenate, zip(*found)))), names=["node", "root"])
 
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from logflow.llm import pigeonhole
 from logflow.llm.arrays import whole_groups
 from logflow.llm.components import LINK_SCHEMA, with_components
 from logflow.llm.embeddings import group_near_vectors
@@ -36,6 +37,11 @@ def hamming_components(fingerprints: list[int], distance: int) -> dict[int, int]
     return components(nodes, pairs)
 
 
+def points_table(spark, fingerprints: list[int]):
+    signed = np.array(fingerprints, np.uint64).view(np.int64)
+    return spark.createDataFrame(pa.table({"node": np.arange(len(signed)), "fingerprint": signed}))
+
+
 def vectors_table(spark, vectors: list):
     rows = [{"vec_id": number, "embedding": vector} for number, vector in enumerate(vectors)]
     return frame(spark, SCHEMAS["embeddings"], rows)
@@ -72,6 +78,38 @@ def test_no_link_is_missed_among_skewed_fingerprints(spark, distance):
     assert components(list(range(len(signed))), links) == hamming_components(fingerprints, distance)
 
 
+def test_the_search_shuffles_a_few_rows_per_fingerprint_also_when_joins_shuffle(spark, work_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    points = spark.range(50_000, numPartitions=2).selectExpr("id AS node", "xxhash64(id) AS fingerprint")
+    assert sum(work_of(lambda: hamming_links(points, 3)).shuffled_bytes) < 200 * 50_000
+
+
+@pytest.mark.parametrize("parts, slots", [(4, 1), (4, 64), (3, 64), (2, 64)])
+def test_no_link_is_missed_with_wider_parts_or_in_shared_slots(spark, monkeypatch, parts, slots):
+    monkeypatch.setattr(pigeonhole, "_MIN_PART_BITS", 64 // parts)
+    monkeypatch.setattr(pigeonhole, "_SLOTS", slots)
+    choose = random.Random(parts)
+    # Each has one partner, so that no other link makes up for a missed one.
+    firsts = [choose.getrandbits(choose.choice([30, 48, 64])) for _ in range(500)]
+    partners = [first ^ sum(1 << bit for bit in choose.sample(range(64), choose.choice([3, 4]))) for first in firsts]
+    fingerprints = list(dict.fromkeys(firsts + partners))
+    links = hamming_links(points_table(spark, fingerprints), 3, tile_rows=2).collect()
+    assert components(list(range(len(fingerprints))), links) == hamming_components(fingerprints, 3)
+
+
+def test_parts_widen_before_the_average_bucket_outgrows_a_tile():
+    counts = {size: pigeonhole.count_parts(size, 3, 512) for size in (0, 10**7, 10**8, 10**9, 10**10)}
+    assert list(counts.values()) == [4, 4, 3, 3, 2]
+    assert all(size <= 512 * 2 ** (64 // count) for size, count in counts.items())
+
+
+def test_simhash_groups_of_null_and_repeated_ids_and_of_texts_without_words(spark):
+    given = [*((doc_id, prose(1, 50)) for doc_id in (None, 5, 5, 7)), (2, None), (3, ""), (4, " ")]
+    table = frame(spark, SCHEMAS["documents"], [{"doc_id": doc_id, "text": text} for doc_id, text in given])
+    groups = group_near_duplicates(table).select("doc_id", "component_id")
+    assert sorted(groups.collect()) == [(2, 2), (3, 2), (4, 2), (5, 5), (7, 5)]
+
+
 def test_thresholds_are_the_cheapest_that_the_pigeonhole_principle_allows():
     steps = np.random.default_rng(0).exponential(size=(3, 4, 50)) ** 3
     costs = list(np.cumulative_sum(steps, axis=1, include_initial=True))
